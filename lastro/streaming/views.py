@@ -1,0 +1,289 @@
+"""Live views: stored results that absorb new silver transactions instead of being recomputed.
+
+Silver has already settled which version of a transaction counts, and never changes it. So a view
+only has to fold in the rows appended since the silver version that it last saw. That version is
+committed with the view's rows, which makes an update safe to repeat and lets a view that is added
+later catch up by itself.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lastro import runtime
+from lastro.functions import money
+from lastro.functions.clock import micros, ticks
+from lastro.lakehouse import Lakehouse
+from lastro.layers import gold, silver
+from lastro.layers.parties import payments
+from lastro.model import feeds, tables
+from lastro.model.labels import APPROVED, DECLINED, REFUND
+from lastro.operators.ordered import merge_spans
+from lastro.reports import ledger
+from lastro.sources.table import Layout, Marks, Table
+
+WEEK = timedelta(weeks=1)
+SESSION_GAP = timedelta(minutes=30)
+REFUND_PERIOD = timedelta(hours=168)
+BALANCE_SHARDS = 16
+
+_SOURCE_VERSION = "source_version"
+
+
+def _transactions(lake: Lakehouse) -> Table:
+    return lake.silver(tables.TRANSACTIONS)
+
+
+@dataclass(frozen=True)
+class View:
+    """A stored table, how to ``fold`` new rows into it, and the append-only table they come from."""
+
+    name: str
+    layout: Layout
+    fold: Callable[[Lakehouse, Table, DataFrame, Marks], Table]
+    source: Callable[[Lakehouse], Table] = _transactions
+
+    def stored(self, lake: Lakehouse) -> Table:
+        return lake.table(self.layout, "views", self.name)
+
+    def rows(self, lake: Lakehouse) -> DataFrame:
+        shown = (name for name in self.layout.columns if name != self.layout.partition_by)
+        return self.stored(lake).rows().select(*shown)
+
+    def update(self, lake: Lakehouse) -> Table:
+        stored, source = self.stored(lake), self.source(lake)
+        new = stored.unread(source, _SOURCE_VERSION)
+        if not new:
+            return stored
+        return self.fold(lake, stored, source.scan(new), {_SOURCE_VERSION: source.version})
+
+
+def _week(time: str) -> Column:
+    return ticks(time, WEEK)
+
+
+def _add_up(
+    stored: Table, delta: DataFrame, part: Column, totals: Mapping[str, str], marks: Marks
+) -> Table:
+    """Combine partial aggregates with the stored ones, rewriting only the partitions they reach."""
+    name = stored.layout.partition_by
+    keys = [column for column in stored.layout.columns if column not in totals]
+    with runtime.temporary_scratch(stored.spark) as steps:
+        delta, (touched,) = runtime.materialize_and_measure(
+            delta.withColumn(name, part), F.collect_set(name), within=steps
+        )
+        combined = stored.partitions(touched).unionByName(delta).groupBy(*keys)
+        combined = combined.agg(*(F.expr(f"{how}({c}) AS {c}") for c, how in totals.items()))
+        return stored.replace_partitions(touched, combined, marks)
+
+
+def _fold_daily_summary(lake: Lakehouse, stored: Table, new: DataFrame, marks: Marks) -> Table:
+    # Two rows a day: rewriting them all is cheaper than finding the ones that change.
+    both = stored.rows().unionByName(gold.daily_summary(payments(new)))
+    totals = (F.sum(name).alias(name) for name in ("n_transacoes", "valor_total"))
+    return stored.overwrite(both.groupBy("data", "canal").agg(*totals), marks)
+
+
+def _fold_decline_windows(lake: Lakehouse, stored: Table, new: DataFrame, marks: Marks) -> Table:
+    delta = (
+        silver.from_feed(new, feeds.PURCHASES)
+        .groupBy(F.window("timestamp_transacao", "1 hour", "15 minutes"), "categoria")
+        .agg(F.count("*").alias("n_attempts"), F.expr(f"count_if(status = {DECLINED}) n_declined"))
+        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
+    )
+    totals = {"n_attempts": "sum", "n_declined": "sum"}
+    return _add_up(stored, delta, _week("window_start"), totals, marks)
+
+
+def _fold_balances(lake: Lakehouse, stored: Table, new: DataFrame, marks: Marks) -> Table:
+    """Book movements on the cards and accounts that silver knows when they arrive."""
+    cards, accounts = lake.silver_rows(tables.CARDS), lake.silver_rows(tables.ACCOUNTS)
+    delta = (
+        ledger.movements(new, cards, accounts)
+        .groupBy("id_conta")
+        .agg(
+            F.sum("amount").alias("moved"),
+            F.count("*").alias("n_movements"),
+            F.max("timestamp_transacao").alias("last_movement"),
+        )
+    )
+    totals = {"moved": "sum", "n_movements": "sum", "last_movement": "max"}
+    return _add_up(stored, delta, F.pmod(F.xxhash64("id_conta"), BALANCE_SHARDS), totals, marks)
+
+
+def _fold_sessions(lake: Lakehouse, stored: Table, new: DataFrame, marks: Marks) -> Table:
+    """Treat new purchases as sessions of one, and merge them with their cards' stored sessions.
+
+    Sessions are filed by the week that they end in, so weeks before the first purchase stay.
+    """
+    arrived = silver.from_feed(new, feeds.PURCHASES).selectExpr(
+        "id_cartao",
+        "timestamp_transacao AS session_start",
+        "timestamp_transacao AS session_end",
+        "1L AS n_transacoes",
+        f"if(status = {APPROVED}, valor_total_transacao, 0) AS valor_approved",
+    )
+    (earliest,) = arrived.select(F.min(ticks("session_start"))).first()
+    if earliest is None:
+        return stored.mark(marks)
+    first_week = (earliest - micros(SESSION_GAP)) // micros(WEEK)
+    weeks = [week for week in stored.partition_values if int(week) >= first_week]
+    recent = stored.partitions(weeks).drop("week")
+    cards = arrived.select("id_cartao").distinct()
+    merged = merge_spans(
+        recent.join(cards, "id_cartao", "left_semi").unionByName(arrived),
+        key="id_cartao",
+        start="session_start",
+        end="session_end",
+        gap=SESSION_GAP,
+        sums=["n_transacoes", "valor_approved"],
+    )
+    sessions = recent.join(cards, "id_cartao", "left_anti").unionByName(merged)
+    return stored.replace_partitions(weeks, sessions.withColumn("week", _week("session_end")), marks)
+
+
+def _fold_approved_transfers(lake: Lakehouse, stored: Table, new: DataFrame, marks: Marks) -> Table:
+    transfers = payments(silver.approved(silver.from_feed(new, feeds.TRANSFERS)))
+    columns = {
+        "tick": ticks("timestamp_transacao"),
+        "is_refund": F.expr(f"descricao_pix <=> '{REFUND}'"),
+        "period": ticks("timestamp_transacao", REFUND_PERIOD),
+    }
+    return stored.append(transfers.withColumns(columns), marks)
+
+
+def _fold_refund_pairs(lake: Lakehouse, stored: Table, new: DataFrame, marks: Marks) -> Table:
+    """Add the pairs that have a new side, reading only the periods next to the new transfers."""
+    periods = [row.period for row in new.select("period").distinct().collect()]
+    nearby = {period + step for period in periods for step in (-1, 0, 1)}
+    seen = APPROVED_TRANSFERS.stored(lake).at(stored.marks.get(_SOURCE_VERSION, 0))
+    old = seen.partitions(nearby)
+    pairs = match_refunds(new, old.unionByName(new)).unionByName(match_refunds(old, new))
+    return stored.append(pairs, marks)
+
+
+def match_refunds(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Pair the refunds in ``later`` with opposite, equal transfers in ``earlier`` shortly before.
+
+    The join includes the period, so a refund meets only transfers of its own and the one before.
+    """
+    refunds = later.where("is_refund").selectExpr(
+        "id_transacao AS refund_id",
+        "id_conta_destino AS id_conta_origem",
+        "id_conta_origem AS id_conta_destino",
+        "valor",
+        "tick AS refunded",
+        "explode(array(period - 1, period)) AS period",
+    )
+    return (
+        refunds.join(earlier, ["id_conta_origem", "id_conta_destino", "valor", "period"])
+        .selectExpr("refund_id", "id_transacao AS original_id", "valor", "refunded - tick gap_micros")
+        .where(f"gap_micros BETWEEN 1 AND {micros(REFUND_PERIOD)}")
+    )
+
+
+DAILY_SUMMARY = View(
+    "daily_summary",
+    Layout({"data": "date", "canal": "string", "n_transacoes": "bigint", "valor_total": money.TOTAL}),
+    _fold_daily_summary,
+)
+
+DECLINE_WINDOWS = View(
+    "decline_windows",
+    Layout(
+        {
+            "window_start": "timestamp_ntz",
+            "categoria": "string",
+            "n_attempts": "bigint",
+            "n_declined": "bigint",
+            "week": "bigint",
+        },
+        partition_by="week",
+    ),
+    _fold_decline_windows,
+)
+
+BALANCES = View(
+    "balances",
+    Layout(
+        {
+            "id_conta": "string",
+            "moved": money.TOTAL,
+            "n_movements": "bigint",
+            "last_movement": "timestamp_ntz",
+            "shard": "bigint",
+        },
+        partition_by="shard",
+    ),
+    _fold_balances,
+)
+
+SESSIONS = View(
+    "card_sessions",
+    Layout(
+        {
+            "id_cartao": "string",
+            "session_start": "timestamp_ntz",
+            "session_end": "timestamp_ntz",
+            "n_transacoes": "bigint",
+            "valor_approved": money.TOTAL,
+            "week": "bigint",
+        },
+        partition_by="week",
+    ),
+    _fold_sessions,
+)
+
+# Silver is filed by processing date, which need not be the day of the event. This copy is filed by
+# event time, so that a refund's candidates can be read without scanning all history.
+APPROVED_TRANSFERS = View(
+    "approved_transfers",
+    Layout(
+        {
+            "id_transacao": "string",
+            "id_conta_origem": "string",
+            "id_conta_destino": "string",
+            "valor": money.AMOUNT,
+            "tick": "bigint",
+            "is_refund": "boolean",
+            "period": "bigint",
+        },
+        partition_by="period",
+    ),
+    _fold_approved_transfers,
+)
+
+REFUND_PAIRS = View(
+    "refund_pairs",
+    Layout(
+        {
+            "refund_id": "string",
+            "original_id": "string",
+            "valor": money.AMOUNT,
+            "gap_micros": "bigint",
+        }
+    ),
+    _fold_refund_pairs,
+    source=APPROVED_TRANSFERS.update,
+)
+
+ALL = (DAILY_SUMMARY, DECLINE_WINDOWS, BALANCES, SESSIONS, REFUND_PAIRS)
+
+
+def decline_rates(lake: Lakehouse) -> DataFrame:
+    """The stored hour-long windows, which start every quarter hour, with their share of declines."""
+    return DECLINE_WINDOWS.rows(lake).selectExpr("*", "n_declined / n_attempts AS decline_rate")
+
+
+def account_balances(lake: Lakehouse) -> DataFrame:
+    """Every silver account's opening balance plus the stored sum of its movements."""
+    accounts = lake.silver_rows(tables.ACCOUNTS)
+    return accounts.join(BALANCES.rows(lake), "id_conta", "left").selectExpr(
+        "id_conta",
+        f"CAST(coalesce(saldo_inicial, 0) + coalesce(moved, 0) AS {money.TOTAL}) AS balance",
+        "coalesce(n_movements, 0) AS n_movements",
+        "last_movement",
+    )
