@@ -6,6 +6,7 @@ Validation comes before the choice of a version, so a bad delivery never hides a
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lastro.layers.bronze import LOADED_AT
 from lastro.model import feeds, tables
@@ -101,23 +102,33 @@ def from_feed(transactions: DataFrame, feed: Feed) -> DataFrame:
 
 
 def current_from_feed(history: Mapping[Feed, DataFrame], feed: Feed) -> DataFrame:
-    """The silver transactions of one feed, without reading or shuffling the other's details.
+    """The silver transactions of one feed, without shuffling the other feed.
 
     The other feed can still take an id away by delivering it first. Between feeds that contest is
     over once load, file and ``id_cartao`` are compared, so its rows bring nothing else.
     """
     table = tables.TRANSACTIONS
     deciding = (table.key, "id_cartao", *ARRIVAL_ORDER)
-    contenders = []
-    for source, rows in history.items():
-        valid = project(accepted(rows, source), source)
-        unused = () if source is feed else (c for c in valid.columns if c not in deciding)
-        contenders.append(valid.drop(*unused))
-    united = frames.stack(contenders)
+    (other,) = (source for source in table.feeds if source is not feed)
+    own = project(accepted(history[feed], feed), feed)
+    rivals = project(accepted(_could_clash(history[other], other, history[feed]), other), other)
+    united = frames.stack([own, rivals.select(*(c for c in deciding if c in rivals.columns))])
     absent = (f"NULL AS {name}" for name in table.columns if name not in united.columns)
     return from_feed(current(table, conform(united.selectExpr("*", *absent), table)), feed)
 
 
+def _could_clash(rows: DataFrame, feed: Feed, others: DataFrame) -> DataFrame:
+    """A superset of a feed's rows whose id also occurs among ``others``; normally empty.
+
+    The feeds' ids have different prefixes, so a shared id is out of place in one of the two.
+    """
+    key = F.col(feed.key)
+    in_place = key.startswith(feed.id_prefix)
+    strays = others.where(in_place)
+    low, high = (strays.select(end(key)).scalar() for end in (F.min, F.max))
+    return rows.where(~in_place | key.between(low, high))
+
+
 def active(rows: DataFrame) -> DataFrame:
     """The silver accounts or cards that are in use."""
     return rows.where(f"status = {ACTIVE}")

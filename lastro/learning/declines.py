@@ -2,8 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,37 +12,52 @@ from lastro import runtime
 from lastro.model.labels import DECLINED, PENDING
 from lastro.operators.joins import lookup
 
-MEASURES = {
-    "log_amount": "log1p(abs(valor_total_transacao))",
-    "log_share_of_limit": "if(limite_total > 0, ln((abs(valor_total_transacao) + 1D) / limite_total), 0)",
+_LOG_AMOUNT = "log1p(abs(valor_total_transacao))"
+
+# Numbers enter the model as they are, and text as one indicator per value. Logarithms are kept to
+# steps of about 10%, so that the purchases fall into a limited number of equal cases.
+FEATURES = {
+    "log_amount": f"round({_LOG_AMOUNT}, 1)",
+    "log_share_of_limit": f"if(limite_total > 0, round({_LOG_AMOUNT} - ln(limite_total), 1), 0)",
     "has_limit": "if(limite_total > 0, 1D, 0D)",
-}
-TRAITS = {
     "time_of_day": "string(hour(timestamp_transacao) div 3)",
     "category": "categoria",
 }
 # Hashing bounds the model's size whatever the number of categories.
-_TRAIT_SLOTS = 1024
+_HASHER_SLOTS = 4096
 
 
 def decline_probabilities(purchases: DataFrame, cards: DataFrame, cutoff: date) -> DataFrame:
-    """Fit a logistic regression to the settled purchases before ``cutoff``, and score the rest."""
+    """Fit a logistic regression to the settled purchases before ``cutoff``, and score the rest.
+
+    The fit passes over its input many times, so it gets each distinct case once, with a weight.
+    """
     limits = cards.select("id_cartao", "limite_total")
     examples, (n_training,) = runtime.materialize_and_measure(
         lookup(purchases.where(f"status <> {PENDING}"), limits, "id_cartao").selectExpr(
             "id_transacao",
-            f"double(status = {DECLINED}) AS label",
+            f"status = {DECLINED} AS declined",
             f"data_processamento < DATE '{cutoff}' AS is_training",
-            *(f"{sql} AS {name}" for name, sql in {**MEASURES, **TRAITS}.items()),
+            *(f"{sql} AS {name}" for name, sql in FEATURES.items()),
         ),
         F.count_if("is_training"),
     )
-    hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="traits", numFeatures=_TRAIT_SLOTS)
-    assembler = VectorAssembler(inputCols=[*MEASURES, "traits"], outputCol="features")
-    examples = assembler.transform(hasher.transform(examples))
-    scored, probability = examples.where("NOT is_training"), F.lit(0.5)
-    if n_training:
-        learner = LogisticRegression(regParam=1e-3, tol=1e-4, probabilityCol="chances")
-        scored = learner.fit(examples.where("is_training")).transform(scored)
-        probability = vector_to_array(F.col("chances"))[1]
-    return scored.select("id_transacao", F.expr("label = 1 declined"), probability.alias("probability"))
+    scored = examples.where("NOT is_training")
+    if not n_training:
+        return scored.selectExpr("id_transacao", "declined", "0.5D AS probability")
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHER_SLOTS)
+    cases = examples.where("is_training").groupBy(F.expr("double(declined) AS label"), *FEATURES)
+    model = _fit(hasher.transform(runtime.materialize(cases.count())))
+    chance = vector_to_array(F.col("probability"))[1].alias("probability")
+    return model.transform(hasher.transform(scored)).select("id_transacao", "declined", chance)
+
+
+def _fit(cases: DataFrame) -> LogisticRegressionModel:
+    """The model as read back from scratch space.
+
+    A freshly fitted one holds its training summary and, through that, the session, which cannot be
+    sent to the tasks that score.
+    """
+    folder = runtime.scratch_folder(cases.sparkSession, "decline-model")
+    LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="count").fit(cases).save(folder)
+    return LogisticRegressionModel.load(folder)

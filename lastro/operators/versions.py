@@ -3,29 +3,29 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A whole row as one comparable value: by ``order``, then by its other columns in turn.
+def ranking(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    """The columns that rank a key's rows: those of ``order``, then all others in turn.
 
-    Nulls rank lowest. Only identical rows tie, so no choice depends on the order of the input.
+    Only identical rows tie, so no choice depends on the order of the input.
     """
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    return F.expr(f"struct({', '.join(f'`{name}`' for name in (*order, *rest))})")
+    return [*order, *(name for name in rows.columns if name not in (*keys, *order))]
 
 
 def one_row_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Literal["first", "last"]
 ) -> DataFrame:
-    """Each key's first or last row, taken whole.
+    """Each key's first or last row, taken whole. Nulls rank lowest.
 
-    Being an aggregate, it reduces a key to one row in every task before anything is shuffled.
+    Spark plans a filter on the first rank as a group limit that runs in every task before the
+    shuffle. However often a key repeats, it is shuffled at most once per task.
     """
-    pick = {"first": F.min, "last": F.max}[keep]
-    chosen = rows.groupBy(*keys).agg(pick(ranked(rows, keys, order)).alias("_row"))
-    return chosen.selectExpr(*(f"`{c}`" if c in keys else f"_row.`{c}`" for c in rows.columns))
+    direction = {"first": "ASC", "last": "DESC"}[keep]
+    ranks = ", ".join(f"`{name}` {direction}" for name in ranking(rows, keys, order))
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {ranks}) AS _place"
+    return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -41,9 +41,5 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[str
 
 
 def unseen(stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The first version of each incoming key that is not stored yet.
-
-    Stored keys are narrowed to the batch's own first, so a small batch does not shuffle them.
-    """
-    known = stored.select(key).join(incoming.select(key).distinct(), key, "left_semi")
-    return one_row_per_key(incoming, [key], order, "first").join(known, key, "left_anti")
+    """The first version of each incoming key that is not stored yet."""
+    return one_row_per_key(incoming, [key], order, "first").join(stored, key, "left_anti")

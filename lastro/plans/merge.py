@@ -75,28 +75,25 @@ def merge(
     """Merge the valid ones among some bronze rows of each of its feeds into a silver table."""
     incoming = silver.versions(table, loads)
     if table.insert_only:
-        known = _within_key_ranges(stored, table, loads)
+        known = _known_keys(stored, table.key, loads)
         return stored.append(unseen(known, incoming, table.key, silver.ARRIVAL_ORDER), marks)
     return stored.overwrite(upsert(stored.rows(), incoming, table.key, silver.ARRIVAL_ORDER), marks)
 
 
-def _within_key_ranges(
-    stored: Table, table: SilverTable, loads: Mapping[Feed, DataFrame]
-) -> DataFrame:
-    """The stored rows whose key lies between some feed's least and greatest incoming key.
+def _known_keys(stored: Table, key: str, loads: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The stored keys that some bronze rows name, found without shuffling the stored table.
 
-    Ids start with their day and files are sorted by id, so Parquet statistics skip old history.
-    Choosing partitions by the incoming dates would be wrong: an id can come back with another date.
+    Ids start with their day and files are sorted by id, so the range of each feed's ids lets
+    Parquet statistics skip old history. Choosing partitions by the incoming dates would be wrong:
+    an id can come back with another date.
     """
     if not stored.folders:
-        return stored.rows()
-    key = table.key
-    one_per_feed = frames.stack(
-        rows.where(f"trim({key}) <> ''").selectExpr(f"min({key}) AS low", f"max({key}) AS high")
-        for rows in loads.values()
-    )
+        return stored.rows().select(key)
+    named = [rows.select(key).where(f"trim({key}) <> ''") for rows in loads.values()]
+    one_per_feed = frames.stack(keys.selectExpr(f"min({key})", f"max({key})") for keys in named)
     ranges = [F.col(key).between(low, high) for low, high in one_per_feed.collect() if low]
-    return stored.rows().where(reduce(or_, ranges, F.lit(False)))
+    nearby = stored.rows().select(key).where(reduce(or_, ranges, F.lit(False)))
+    return nearby.join(frames.stack(named).distinct(), key, "left_semi")
 
 
 def accounting(lake: Lakehouse) -> DataFrame:

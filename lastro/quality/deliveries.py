@@ -10,7 +10,7 @@ from lastro.layers.parties import payments
 from lastro.layers.silver import ARRIVAL_ORDER
 from lastro.model.feeds import Feed
 from lastro.operators.ordered import missing_runs
-from lastro.operators.versions import ranked
+from lastro.operators.versions import ranking
 from lastro.sources import frames
 
 
@@ -28,7 +28,7 @@ def lateness(transactions: DataFrame) -> DataFrame:
 
 def conflicting_resends(versions: DataFrame) -> DataFrame:
     """Transactions whose last valid delivery has another status or amount than the stored first."""
-    version = ranked(versions, ["id_transacao"], ARRIVAL_ORDER)
+    version = F.struct(*ranking(versions, ["id_transacao"], ARRIVAL_ORDER))
     return (
         versions.groupBy("id_transacao")
         .agg(

@@ -79,7 +79,8 @@ def start_merging(
         return source.parquet(lake.bronze(feed).appends_glob).withColumn("feed", F.lit(feed.name))
 
     def process(batch: Batch) -> None:
-        merge_batch(lake, table, batch)
+        with runtime.cached(batch.rows):
+            merge_batch(lake, table, batch)
         runtime.for_each(lake.spark, lambda view: view.update(lake), views)
 
     arriving = frames.stack(appended(feed) for feed in table.feeds)
