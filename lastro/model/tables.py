@@ -147,7 +147,8 @@ TRANSACTIONS = SilverTable(
     partition_by="data_processamento",
 )
 
-ALL = (CUSTOMERS, ACCOUNTS, CARDS, TRANSACTIONS)
+MASTER_DATA = (CUSTOMERS, ACCOUNTS, CARDS)
+ALL = (*MASTER_DATA, TRANSACTIONS)
 
 
 def fed_by(feed: Feed) -> SilverTable:

@@ -25,8 +25,13 @@ def run_to_silver(lake: Lakehouse, clock: datetime | None = None) -> bool:
     return True
 
 
-def run_to_gold(lake: Lakehouse, clock: datetime | None = None) -> None:
-    """Take whatever files are waiting through bronze and silver to validated gold."""
+def run_to_gold(lake: Lakehouse, clock: datetime | None = None) -> bool:
+    """Take whatever files are waiting through bronze and silver to validated gold.
+
+    Returns False, stopping at bronze, while any bronze table is empty.
+    """
     ingest.ingest_all(lake, clock)
-    if merge.refresh_silver(lake):
-        publish.refresh_gold(lake)
+    if not merge.refresh_silver(lake):
+        return False
+    publish.refresh_gold(lake)
+    return True

@@ -15,12 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lastro import runtime
 from lastro.lakehouse import Lakehouse
+from lastro.model import feeds, tables
 from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
 from lastro.plans import ingest, merge
 from lastro.sources import frames, landing
 from lastro.sources.table import Marks, Table
-from lastro.streaming.views import View
+from lastro.streaming.views import ALL_VIEWS, View
 
 EVERY_MINUTE = "1 minute"
 MAX_FILES_PER_BATCH = 100_000
@@ -42,6 +43,22 @@ class Batch:
         return table.marks.get(self.stream_id, -1) >= self.number
 
 
+def start_all(lake: Lakehouse, every: str = EVERY_MINUTE) -> list[StreamingQuery]:
+    """Start the streams of every feed and every silver table, with all live views."""
+    return [
+        *(start_ingestion(lake, feed, every) for feed in feeds.ALL),
+        *(start_merging(lake, table, every) for table in tables.MASTER_DATA),
+        start_merging(lake, tables.TRANSACTIONS, every, ALL_VIEWS),
+    ]
+
+
+def catch_up(lake: Lakehouse) -> None:
+    """Run the same streams until the waiting files are done, each layer after the one before."""
+    wait_for([start_ingestion(lake, feed, every=None) for feed in feeds.ALL])
+    wait_for([start_merging(lake, table, every=None) for table in tables.MASTER_DATA])
+    wait_for([start_merging(lake, tables.TRANSACTIONS, every=None, views=ALL_VIEWS)])
+
+
 def start_ingestion(
     lake: Lakehouse,
     feed: Feed,

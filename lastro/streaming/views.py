@@ -270,7 +270,7 @@ REFUND_PAIRS = View(
     source=APPROVED_TRANSFERS.update,
 )
 
-ALL = (DAILY_SUMMARY, DECLINE_WINDOWS, BALANCES, SESSIONS, REFUND_PAIRS)
+ALL_VIEWS = (DAILY_SUMMARY, DECLINE_WINDOWS, BALANCES, SESSIONS, REFUND_PAIRS)
 
 
 def decline_rates(lake: Lakehouse) -> DataFrame:
