@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro import runtime
 from lastro.lakehouse import Lakehouse
 from lastro.layers import silver
 from lastro.model import feeds, tables
@@ -89,8 +90,9 @@ class ExportedBank(Bank):
     """Reads an export, and derives silver from its bronze history within each query."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        runtime.prepare(spark)
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = runtime.uri(spark, data_dir)
 
     def waiting_files(self) -> DataFrame:
         return export.read(self.spark, self.data_dir, export.WAITING_FILES, landing.FILE_COLUMNS)
@@ -106,7 +108,7 @@ class ExportedBank(Bank):
 
 
 def open_bank(spark: SparkSession, data_dir: str) -> Bank:
-    """The bank in ``data_dir``: a lakehouse if it has a landing or bronze folder, else an export."""
+    """The bank in a folder: a lakehouse if that has a landing or bronze folder, else an export."""
     lake = Lakehouse(spark, data_dir)
     if files.exists(lake.folder("bronze")) or files.exists(lake.landing_root):
         return StoredBank(lake)

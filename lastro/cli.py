@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -9,9 +10,10 @@ from pyspark.sql import SparkSession
 
 from lastro import registry, runtime
 from lastro.functions.draws import DEFAULT_SEED
-from lastro.lakehouse import Lakehouse
-from lastro.model import feeds
-from lastro.plans import catalog, compaction, ingest, merge, publish, replay, runs
+from lastro.lakehouse import DEFAULT_DATABASE, Lakehouse
+from lastro.model import feeds, tables
+from lastro.plans import catalog, compaction, ingest, merge, publish, runs
+from lastro.sources import dated
 from lastro.streaming import jobs
 from lastro.synthetic import backfill
 
@@ -35,8 +37,10 @@ def generate(options: argparse.Namespace) -> None:
 
 
 def adopt(options: argparse.Namespace) -> None:
-    """Make an export's history part of bronze, without copying it."""
-    replay.adopt_history(_lake(options), options.export)
+    """Make an export's history part of bronze."""
+    lake = _lake(options)
+    for feed in feeds.ALL:
+        ingest.adopt(lake, feed, options.export, options.copy)
 
 
 def status(options: argparse.Namespace) -> None:
@@ -84,13 +88,28 @@ def stream(options: argparse.Namespace) -> None:
 
 
 def compact(options: argparse.Namespace) -> None:
-    """Merge bronze's small files, and list the folders that its tables no longer read."""
-    lake = _lake(options)
-    for feed in feeds.ALL:
-        for path in compaction.compact(lake.bronze(feed)).retired():
+    """Merge the small files that loads leave, and list the folders that this has replaced."""
+    for table in compaction.compact_lakehouse(_lake(options)):
+        for path in table.retired():
             print(path)
 
 
+def locate(options: argparse.Namespace) -> None:
+    """List the Parquet folders of each silver and published gold table, for other engines."""
+    lake = _lake(options)
+    current = {**{table: lake.silver(table) for table in tables.ALL}, **lake.published_gold()}
+    for table, stored in current.items():
+        for folder in stored.folders:
+            print(table.name, stored.path(folder))
+
+
+def extract(options: argparse.Namespace) -> None:
+    """Write silver transactions to plain date folders, replacing only the dates written."""
+    rows = _lake(options).silver_rows(tables.TRANSACTIONS)
+    wanted = rows.where(f"data_processamento >= DATE '{options.since}'")
+    dated.write_by_date(wanted, options.output, "data_processamento", options.format)
+
+
 def query(options: argparse.Namespace) -> None:
     """Run a query and show its first rows, or store all of them."""
     result = registry.all_queries()[options.name](_spark(), options.folder)
@@ -121,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_job(command: Command) -> argparse.ArgumentParser:
         options = add(command)
         options.add_argument("root", help="the lakehouse's folder or URI")
-        options.add_argument("--database", default=Lakehouse.database, help="its catalog database")
+        options.add_argument("--database", default=DEFAULT_DATABASE, help="its catalog database")
         return options
 
     options = add_job(generate)
@@ -130,7 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--days", type=int, default=1, help="days of transactions")
     options.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    add_job(adopt).add_argument("export", help="the export's folder or URI")
+    options = add_job(adopt)
+    options.add_argument("export", help="the export's folder or URI")
+    options.add_argument("--copy", action="store_true", help="copy it instead of reading it there")
+
     for command in (status, create_tables, bronze, silver):
         add_job(command)
     add_job(gold).add_argument("--rebuild", action="store_true", help="rewrite every date")
@@ -141,6 +163,12 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--once", action="store_true", help="stop when the waiting files are done")
 
     add_job(compact)
+    add_job(locate)
+
+    options = add_job(extract)
+    options.add_argument("output", help="the folder or URI that holds the date folders")
+    options.add_argument("--since", type=date.fromisoformat, default=date.min, help="first day")
+    options.add_argument("--format", choices=dated.FORMAT_OPTIONS, default="parquet")
 
     options = add(query)
     options.add_argument("name", choices=registry.all_queries(), metavar="name")
@@ -154,4 +182,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lastro").setLevel(logging.INFO)
     return options.command(options) or 0

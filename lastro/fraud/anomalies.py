@@ -12,15 +12,21 @@ from lastro import runtime
 from lastro.layers.parties import payments, with_holder
 from lastro.operators.joins import lookup
 
-ASPECTS = ("amount", "hour", "place", "counterparty")
-HABITS = ASPECTS[1:]
 HOURS_PER_PERIOD = 3
+# The aspects that take one of a number of values, and how each is read from a transaction.
+HABITS = {
+    "hour": f"hour(timestamp_transacao) div {HOURS_PER_PERIOD}",
+    "place": "if(id_cartao IS NULL, estado, estado_estabelecimento)",
+    "counterparty": "coalesce(id_conta_destino, lower(trim(estabelecimento)))",
+}
+ASPECTS = ("amount", *HABITS)
 # The channel's behaviour weighs as much as this many of the payer's own transactions.
 PRIOR_WEIGHT = 5
 # Amounts are compared as logarithms; they are never expected to vary by less than about 10%.
 MIN_VARIANCE = 0.01
 # Degrees of freedom of the amount's distribution; fewer make very large amounts less surprising.
 TAIL_DEGREES = 10
+_ROUNDING_NOISE = 1e-9
 
 
 def describe(
@@ -29,23 +35,23 @@ def describe(
     """Each transaction with its ``payer`` and a value for each of the aspects.
 
     The place is the shop's state or the payee's home state. Where the customer is unknown, the
-    card or account stands in as the payer.
+    card or account stands in as the payer. Payers and habits are only ever compared for equality,
+    so they travel as 64-bit hashes.
     """
     homes = lookup(accounts, customers.select("id_cliente", "estado"), "id_cliente")
     paid = with_holder(payments(transactions), cards, accounts)
     # A purchase has no payee account; its own id spreads those rows evenly and matches none.
     paid = paid.selectExpr("*", "coalesce(id_conta_destino, id_transacao) AS payee")
-    return lookup(paid, homes.selectExpr("id_conta AS payee", "estado"), "payee").selectExpr(
+    located = lookup(paid, homes.selectExpr("id_conta AS payee", "estado"), "payee")
+    return located.select(
         "id_transacao",
         "id_cliente",
         "canal",
         "timestamp_transacao",
         "valor",
-        "coalesce(id_cliente, instrument) AS payer",
-        "log1p(abs(valor)) AS amount",
-        f"string(hour(timestamp_transacao) div {HOURS_PER_PERIOD}) AS hour",
-        "if(id_cartao IS NULL, estado, estado_estabelecimento) AS place",
-        "coalesce(id_conta_destino, lower(trim(estabelecimento))) AS counterparty",
+        F.expr("xxhash64(canal, coalesce(id_cliente, instrument)) AS payer"),
+        F.expr("log1p(abs(valor)) AS amount"),
+        *(F.expr(f"nvl2({sql}, xxhash64({sql}), NULL) AS {name}") for name, sql in HABITS.items()),
     )
 
 
@@ -56,9 +62,9 @@ def scores(described: DataFrame) -> DataFrame:
     surprises = _habit_surprises(described)
     for habit in HABITS:
         of_habit = surprises.where(f"habit = '{habit}'").selectExpr(
-            "payer", "canal", f"value AS {habit}", f"surprise AS {habit}_score"
+            "payer", f"value AS {habit}", f"surprise AS {habit}_score"
         )
-        scored = scored.join(of_habit, ["payer", "canal", habit], "left")
+        scored = scored.join(of_habit, ["payer", habit], "left")
     parts = [f"{aspect}_score" for aspect in ASPECTS]
     ranked = ", ".join(f"struct({aspect}_score AS bits, '{aspect}' AS name)" for aspect in ASPECTS)
     return scored.fillna(0.0, parts).selectExpr(
@@ -69,12 +75,12 @@ def scores(described: DataFrame) -> DataFrame:
         "valor",
         *parts,
         f"{' + '.join(parts)} AS anomaly_score",
-        f"greatest({ranked}).name AS reason",
+        f"if(anomaly_score > 0, greatest({ranked}).name, NULL) AS reason",
     )
 
 
 def _with_amount_surprise(described: DataFrame) -> DataFrame:
-    """Surprise under a heavy-tailed (Student) fit to the payer's other amounts; 0 below the mean."""
+    """Surprise under a Student's t fit to the payer's other amounts; 0 below their mean."""
     own = described.groupBy("payer", "canal").agg(
         F.expr("count(*) - 1 AS n_others"),
         F.expr("sum(amount) AS total"),
@@ -88,7 +94,7 @@ def _with_amount_surprise(described: DataFrame) -> DataFrame:
     mean_square = f"(squares - amount * amount + prior_squares) / {weight}"
     excess = "pow(greatest(amount - mean, 0), 2) / variance"
     return (
-        lookup(described, lookup(own, channel, "canal"), ["payer", "canal"])
+        lookup(described, lookup(own, channel, "canal").drop("canal"), "payer")
         .selectExpr("*", f"(total - amount + prior_total) / {weight} AS mean")
         .selectExpr("*", f"greatest({mean_square} - mean * mean, {MIN_VARIANCE}) AS variance")
         .selectExpr(
@@ -99,33 +105,26 @@ def _with_amount_surprise(described: DataFrame) -> DataFrame:
 
 
 def _habit_surprises(described: DataFrame) -> DataFrame:
-    """For each payer, channel, habit and value: how many bits rarer it is than the payer's usual.
+    """The values of each payer and habit that are rarer than the payer's usual, and by what bits.
 
-    Measuring from the payer's own mean keeps those who pay someone new every time from standing out.
+    Measuring from a payer's own mean keeps those who always pay someone new from standing out.
     """
-    pairs = ", ".join(f"'{habit}', {habit}" for habit in HABITS)
     counts = runtime.materialize(
-        described.selectExpr("payer", "canal", f"stack({len(HABITS)}, {pairs}) AS (habit, value)")
+        described.unpivot(["payer", "canal"], list(HABITS), "habit", "value")
         .where("value IS NOT NULL")
         .groupBy("payer", "canal", "habit", "value")
         .agg(F.count("*").alias("n"))
     )
 
-    def total(name: str, *keys: str) -> DataFrame:
-        return counts.groupBy("canal", "habit", *keys).agg(F.sum("n").alias(name))
+    def total(name: str, keys: list[str]) -> DataFrame:
+        return counts.groupBy(keys).agg(F.sum("n").alias(name))
 
-    owner = ["canal", "habit", "payer"]
-    popularity = lookup(total("n_value", "value"), total("n_channel"), ["canal", "habit"])
-    known = lookup(counts, popularity, ["canal", "habit", "value"])
+    owner, channel = ["payer", "habit"], ["canal", "habit"]
+    popularity = lookup(total("n_value", ["value", *channel]), total("n_channel", channel), channel)
+    known = lookup(lookup(counts, popularity, ["value", *channel]), total("n_own", owner), owner)
     chance = f"(n - 1 + {PRIOR_WEIGHT} * n_value / n_channel) / (n_own - 1 + {PRIOR_WEIGHT})"
-    rarities = runtime.materialize(
-        lookup(known, total("n_own", "payer"), owner).selectExpr(
-            *owner, "value", "n", f"-log2({chance}) AS bits"
-        )
-    )
+    rarities = runtime.materialize(known.selectExpr(*owner, "value", "n", f"-log2({chance}) bits"))
     usual = rarities.groupBy(owner).agg(F.expr("sum(n * bits) / sum(n) AS usual_bits"))
-    return runtime.materialize(
-        lookup(rarities, usual, owner).selectExpr(
-            *owner, "value", "greatest(bits - usual_bits, 0) AS surprise"
-        )
-    )
+    compared = lookup(rarities, usual, owner).withColumn("surprise", F.expr("bits - usual_bits"))
+    unusual = compared.where(f"surprise > {_ROUNDING_NOISE}")
+    return runtime.materialize(unusual.select(*owner, "value", "surprise"))

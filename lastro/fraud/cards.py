@@ -68,7 +68,7 @@ def double_charges(purchases: DataFrame, within: timedelta = timedelta(minutes=2
 
 
 def amount_outliers(purchases: DataFrame, min_purchases: int = 10, spreads: int = 3) -> DataFrame:
-    """Approved purchases more than ``spreads`` interquartile ranges above their card's third quartile."""
+    """Approved purchases over ``spreads`` interquartile ranges above their card's top quartile."""
     amounts = runtime.materialize(
         payments(approved(purchases)).select("id_transacao", "id_cartao", "valor")
     )

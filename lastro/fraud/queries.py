@@ -49,7 +49,7 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how far each transaction's amount, hour, place and payee stray from its payer's habits."""
+    """Score how far each transaction's amount, hour, place and payee stray from the usual."""
     bank = open_bank(spark, data_dir)
     return anomalies.scores(
         anomalies.describe(bank.transactions, bank.cards, bank.accounts, bank.customers)

@@ -20,7 +20,8 @@ def shared_keys(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     uses = (
         approved(transfers)
         .groupBy(
-            F.expr("lower(trim(chave_pix_destino)) AS chave"), F.expr("id_conta_destino AS id_conta")
+            F.expr("lower(trim(chave_pix_destino)) AS chave"),
+            F.expr("id_conta_destino AS id_conta"),
         )
         .agg(F.count("*").alias("n"), F.max("timestamp_transacao").alias("last_used"))
         .where("chave <> ''")
@@ -92,7 +93,7 @@ def circles(transfers: DataFrame) -> DataFrame:
 def trails_from_closed_accounts(
     transfers: DataFrame, accounts: DataFrame, max_hops: int = 5
 ) -> DataFrame:
-    """The accounts that money from now closed ones could have reached, how directly and how soon."""
+    """The accounts that money from closed ones could have reached, how directly and how soon."""
     steps = approved(transfers).selectExpr(
         "id_conta_origem AS src", "id_conta_destino AS dst", "timestamp_transacao AS time"
     )

@@ -12,7 +12,7 @@ def instant(moment: datetime) -> Column:
 
 
 def during(column: str, start: datetime | None, end: datetime | None) -> Column:
-    """Whether a time lies from ``start`` up to but excluding ``end``; None leaves that side open."""
+    """Whether a time is at or after ``start`` and before ``end``; None leaves that side open."""
     from_start = F.lit(True) if start is None else F.col(column) >= instant(start)
     return from_start if end is None else from_start & (F.col(column) < instant(end))
 

@@ -1,6 +1,6 @@
 """How a raw value becomes a typed one, and which raw values are refused.
 
-Each conversion is a pair of Spark SQL templates over ``$raw``. None of them raises on bad input,
+Each conversion is made of Spark SQL templates over ``$raw``. None of them raises on bad input,
 whether or not ANSI mode is on.
 """
 
@@ -11,17 +11,26 @@ from string import Template
 
 @dataclass(frozen=True)
 class Conversion:
-    """A target type, the expression that gives it and the test that non-null input must pass."""
+    """A target type, the expression that gives it and the test that non-null input must pass.
+
+    ``tidied`` rewrites other spellings of an acceptable value. Silver never applies it; it tells
+    slips of format, which the sender can correct, from values that are lost.
+    """
 
     data_type: str
     value: str = "$raw"
     accepts: str | None = None
     required: bool = False
+    tidied: str = "$raw"
 
     def convert(self, column: str) -> str:
         """SQL for the typed value of an accepted ``column``."""
         return f"try_cast({_fill(self.value, column)} AS {self.data_type})"
 
+    def tidy(self, column: str) -> str:
+        """SQL for ``column`` in the accepted spelling, where its meaning is clear."""
+        return _fill(self.tidied, column)
+
     def fault(self, column: str, raw_type: str) -> str | None:
         """SQL, never null, that is true where ``column`` is refused; None if nothing is."""
         faults = []
@@ -38,11 +47,12 @@ def _fill(template: str, column: str) -> str:
     return Template(template).substitute(raw=f"`{column}`")
 
 
-def _shaped(data_type: str, pattern: str) -> Conversion:
+def _shaped(data_type: str, pattern: str, tidied: str) -> Conversion:
     """A cast of text that matches ``pattern`` whole; a bare cast would forgive far more."""
     return Conversion(
         data_type,
         accepts=rf"$raw RLIKE r'^{pattern}\z' AND try_cast($raw AS {data_type}) IS NOT NULL",
+        tidied=tidied,
     )
 
 
@@ -55,21 +65,29 @@ def coded(labels: Sequence[str], data_type: str) -> Conversion:
     """A label's position in ``labels``, from 1. Labels must match exactly."""
     cases = " ".join(f"WHEN '{label}' THEN {code}" for code, label in enumerate(labels, 1))
     known = ", ".join(f"'{label}'" for label in labels)
-    return Conversion(data_type, f"CASE $raw {cases} END", f"$raw IN ({known})")
+    alike = " ".join(f"WHEN {_LOOSELY} = '{label}' THEN '{label}'" for label in labels)
+    tidied = f"CASE {alike} ELSE $raw END"
+    return Conversion(data_type, f"CASE $raw {cases} END", f"$raw IN ({known})", tidied=tidied)
 
 
+_LOOSELY = "collate(trim($raw), 'UNICODE_CI_AI')"
+_YEAR_FIRST = r"regexp_replace(trim($raw), r'^(\d\d)/(\d\d)/(\d{4})', '$$3-$$2-$$1')"
 _YEAR = r"(?!0000)\d{4}"
 _DIGITS = "regexp_replace($raw, '[^0-9]', '')"
 
 TEXT = Conversion("string")
 DIGITS_AS_TEXT = Conversion("string", _DIGITS, "$raw RLIKE '[0-9]'")
 DIGITS_AS_INT = Conversion("int", _DIGITS, f"try_cast({_DIGITS} AS int) IS NOT NULL")
-NUMERAL = _shaped("int", r"\d+")
+NUMERAL = _shaped("int", r"\d+", tidied="trim($raw)")
 INT = Conversion("int", accepts="try_cast($raw AS int) IS NOT NULL")
 # NaN sorts above every number, so the bound refuses it too.
 MONEY = Conversion("decimal(17,4)", accepts="$raw > -1e13 AND $raw < 1e13")
-DAY = _shaped("date", rf"{_YEAR}-\d\d-\d\d")
-INSTANT = _shaped("timestamp_ntz", rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{{1,6}})?")
+DAY = _shaped("date", rf"{_YEAR}-\d\d-\d\d", tidied=_YEAR_FIRST)
+INSTANT = _shaped(
+    "timestamp_ntz",
+    rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{{1,6}})?",
+    tidied=f"replace({_YEAR_FIRST}, ' ', 'T')",
+)
 MONTH_END = Conversion(
     "date",
     "last_day(try_cast(concat(right($raw, 4), '-', left($raw, 2)) AS date))",

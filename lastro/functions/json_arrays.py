@@ -46,3 +46,13 @@ def json_type(variant: str) -> str:
     return f"""CASE left(coalesce(to_json({variant}), 'null'), 1)
         WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+
+
+def common_type(variant: str) -> str:
+    """Aggregate SQL that names the narrowest column type for all of a field's variant values."""
+    given = f"nullif(to_json({variant}), 'null')"
+    return f"""CASE
+        WHEN bool_and({given} RLIKE '^-?[0-9]{{1,18}}$') THEN 'bigint'
+        WHEN bool_and({given} RLIKE '^[-0-9]') THEN 'double'
+        WHEN bool_and({given} IN ('true', 'false')) THEN 'boolean'
+        ELSE 'string' END"""

@@ -1,7 +1,5 @@
 """Where a stored lakehouse keeps things."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro import runtime
@@ -12,14 +10,17 @@ from lastro.model.tables import SilverTable
 from lastro.sources import files
 from lastro.sources.table import Layout, Table
 
+DEFAULT_DATABASE = "lastro"
+
 
-@dataclass(frozen=True)
 class Lakehouse:
     """The folders under ``root``, and the catalog ``database`` that shows its tables to SQL."""
 
-    spark: SparkSession
-    root: str
-    database: str = "lastro"
+    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE):
+        runtime.prepare(spark)
+        self.spark = spark
+        self.root = runtime.uri(spark, root)
+        self.database = database
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
@@ -28,7 +29,7 @@ class Lakehouse:
         return cls(spark, runtime.scratch_folder(spark, "lakehouse"), database)
 
     def folder(self, *names: str) -> str:
-        return "/".join([files.qualified(self.root), *names])
+        return "/".join([self.root, *names])
 
     @property
     def landing_root(self) -> str:

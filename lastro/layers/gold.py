@@ -11,6 +11,16 @@ from lastro.layers.parties import payments, with_holder
 from lastro.layers.silver import approved
 from lastro.model import labels, star
 
+# The columns of the silver transactions that the facts are made from.
+FACT_INPUTS = (
+    "id_transacao",
+    "id_cartao",
+    "id_conta_origem",
+    "valor_total_transacao",
+    "status",
+    "data_processamento",
+)
+
 
 def _decoded(code: str, names: Sequence[str]) -> Column:
     return F.try_element_at(F.lit(list(names)), F.col(code).cast("int"))

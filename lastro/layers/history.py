@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.layers.silver import after_each_load
-from lastro.model import tables
+from lastro import runtime
+from lastro.layers import gold
+from lastro.layers.parties import payments
+from lastro.layers.silver import after_each_load, from_feed
+from lastro.model import feeds, star, tables
 from lastro.model.labels import APPROVED, CARD_BLOCKED, CARD_CANCELLED
 from lastro.operators.ordered import as_of
+from lastro.sources import frames
 
 # A change in one of these starts a new period of an account's history.
 ACCOUNT_TERMS = ("id_cliente", "tipo_conta", "limite_cheque_especial", "status")
@@ -80,3 +84,22 @@ def cards_at_purchase(purchases: DataFrame, card_versions: DataFrame) -> DataFra
         "limite_total",
         f"(status = {APPROVED} AND ({unusable})) IS TRUE AS approved_unusable",
     )
+
+
+def payers_at_the_time(
+    transactions: DataFrame, card_versions: DataFrame, account_versions: DataFrame
+) -> DataFrame:
+    """The facts, with the account and customer that were on record when each transaction happened.
+
+    Gold gives a card's whole past to whoever holds it today; this keeps it with the earlier holder.
+    """
+    time, loaded = "timestamp_transacao", "timestamp_ingestao"
+    cards = after_each_load(tables.CARDS, card_versions).select("id_cartao", loaded, "id_conta")
+    owners = after_each_load(tables.ACCOUNTS, account_versions)
+    owners = owners.select("id_conta", loaded, "id_cliente")
+
+    paid = runtime.materialize(payments(transactions.select(*gold.FACT_INPUTS, time)))
+    purchases = as_of(from_feed(paid, feeds.PURCHASES), cards, "id_cartao", time, loaded)
+    transfers = from_feed(paid, feeds.TRANSFERS).withColumnRenamed("id_conta_origem", "id_conta")
+    booked = frames.stack([purchases, transfers]).drop("id_cartao", "instrument", loaded)
+    return as_of(booked, owners, "id_conta", time, loaded).select(*star.FACTS.columns)

@@ -27,7 +27,7 @@ def violations(gold: Mapping[GoldTable, DataFrame], transactions: DataFrame) ->
 def _key_checks(gold: Mapping[GoldTable, DataFrame]) -> DataFrame:
     """Count how often each table mentions each key value; every check follows from those counts.
 
-    So each table is read once, nothing is joined and a frequent value is reduced before the shuffle.
+    Each table is read once, nothing is joined and a frequent value is reduced before the shuffle.
     """
     mentions = []
     for table, rows in gold.items():

@@ -21,6 +21,14 @@ def bronze_lineage(
     return bronze.with_lineage(records, feed, clock)
 
 
+def scan_landing_inferred(
+    spark: SparkSession, data_dir: str, feed: Feed = feeds.TRANSFERS
+) -> DataFrame:
+    """Read a feed's waiting records with every field that they have, known or not."""
+    waiting = landing.eligible(open_bank(spark, data_dir).waiting_files(), feed)
+    return landing.inferred_records(waiting)
+
+
 def scan_bronze_parquet(
     spark: SparkSession, data_dir: str, feed: Feed = feeds.TRANSFERS
 ) -> DataFrame:
@@ -134,6 +142,13 @@ def card_state_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.cards_at_purchase(bank.purchases, bank.versions(tables.CARDS))
 
 
+def facts_as_booked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute each transaction to the account and customer on record at that moment."""
+    bank = open_bank(spark, data_dir)
+    cards, accounts = bank.versions(tables.CARDS), bank.versions(tables.ACCOUNTS)
+    return history.payers_at_the_time(bank.transactions, cards, accounts)
+
+
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and total the approved transactions of each day and channel."""
     return gold.daily_summary(parties.payments(open_bank(spark, data_dir).transactions))

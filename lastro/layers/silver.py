@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.functions.conversions import Conversion
 from lastro.layers.bronze import LOADED_AT
 from lastro.model import feeds, tables
 from lastro.model.feeds import Feed
@@ -20,16 +21,24 @@ from lastro.sources import frames
 ARRIVAL_ORDER = ("timestamp_ingestao", "filename")
 
 
+def _conversion(feed: Feed, column: str) -> Conversion:
+    table = tables.fed_by(feed)
+    return table.columns[table.renamed.get(column, column)]
+
+
 def _faults(feed: Feed) -> dict[str, str]:
     """For each feed column that can be at fault, by name, the SQL that says so."""
-    table = tables.fed_by(feed)
-    tests = {
-        name: table.columns[table.renamed.get(name, name)].fault(name, raw_type)
-        for name, raw_type in sorted(feed.columns.items())
-    }
+    columns = sorted(feed.columns.items())
+    tests = {name: _conversion(feed, name).fault(name, raw_type) for name, raw_type in columns}
     return {name: test for name, test in tests.items() if test}
 
 
+def bad_columns(feed: Feed) -> str:
+    """SQL for the names of a record's faulty columns, sorted and joined by commas."""
+    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in _faults(feed).items())
+    return f"concat_ws(',', {names})"
+
+
 def is_invalid(feed: Feed) -> str:
     """SQL, never null, that is true for a record of the feed that silver refuses."""
     return " OR ".join(f"({test})" for test in _faults(feed).values())
@@ -42,8 +51,12 @@ def accepted(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def rejected(rows: DataFrame, feed: Feed) -> DataFrame:
     """All other bronze rows, with the names of their faulty columns in ``bad_columns``."""
-    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in _faults(feed).items())
-    return rows.where(is_invalid(feed)).selectExpr("*", f"concat_ws(',', {names}) AS bad_columns")
+    return rows.where(is_invalid(feed)).selectExpr("*", f"{bad_columns(feed)} AS bad_columns")
+
+
+def tidied(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Bronze rows with slips of format put right: padding, case, accents and day-first dates."""
+    return rows.withColumns({c: F.expr(_conversion(feed, c).tidy(c)) for c in feed.columns})
 
 
 def project(rows: DataFrame, feed: Feed) -> DataFrame:

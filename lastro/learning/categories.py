@@ -19,7 +19,7 @@ OWN_RECORD = 2
 
 
 def predicted_categories(purchases: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the labelled purchases before ``cutoff``, and predict a category for all others."""
+    """Learn from the labelled purchases before ``cutoff``, and predict for all the others."""
     examples = runtime.materialize(
         purchases.selectExpr(
             "id_transacao",

@@ -13,7 +13,9 @@ HELD_OUT = "right(id_cliente, 1) IN ('0', '5')"
 
 # Roots and bounds keep an absurd amount or date from bending the fit.
 ACCOUNT_FEATURES = {
-    "overdraft": "avg(sqrt(if(limite_cheque_especial BETWEEN 0 AND 1e6, limite_cheque_especial, NULL)))",
+    "overdraft": (
+        "avg(sqrt(if(limite_cheque_especial BETWEEN 0 AND 1e6, limite_cheque_especial, NULL)))"
+    ),
     "balance": "avg(sqrt(if(abs(saldo_inicial) <= 1e6, abs(saldo_inicial), NULL)))",
 }
 DATE_FEATURES = {"born": "data_nascimento", "signed_up": "data_cadastro"}
@@ -45,8 +47,8 @@ def _examples(customers: DataFrame, accounts: DataFrame) -> DataFrame:
         *(F.expr(f"{sql} AS {name}") for name, sql in ACCOUNT_FEATURES.items())
     )
     years = (
-        f"if(year({day}) BETWEEN 1900 AND 2100, (unix_date({day}) - unix_date(date(timestamp_ingestao)))"
-        f" / 365.25D, NULL) AS {name}"
+        f"if(year({day}) BETWEEN 1900 AND 2100,"
+        f" datediff({day}, date(timestamp_ingestao)) / 365.25D, NULL) AS {name}"
         for name, day in DATE_FEATURES.items()
     )
     known = [*ACCOUNT_FEATURES, *DATE_FEATURES]

@@ -24,7 +24,7 @@ FEATURES = {
     "category": "categoria",
 }
 # Hashing bounds the model's size whatever the number of categories.
-_HASHER_SLOTS = 4096
+_HASH_SLOTS = 4096
 
 
 def decline_probabilities(purchases: DataFrame, cards: DataFrame, cutoff: date) -> DataFrame:
@@ -45,7 +45,7 @@ def decline_probabilities(purchases: DataFrame, cards: DataFrame, cutoff: date)
     scored = examples.where("NOT is_training")
     if not n_training:
         return scored.selectExpr("id_transacao", "declined", "0.5D AS probability")
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHER_SLOTS)
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASH_SLOTS)
     cases = examples.where("is_training").groupBy(F.expr("double(declined) AS label"), *FEATURES)
     model = _fit(hasher.transform(runtime.materialize(cases.count())))
     chance = vector_to_array(F.col("probability"))[1].alias("probability")

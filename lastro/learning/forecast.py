@@ -18,7 +18,8 @@ def volume_forecast(
     """
     last_day = origin + timedelta(days=horizon_days)
     ahead = summary.sparkSession.range(1, horizon_days + 1, numPartitions=1).select(
-        F.expr(f"DATE '{origin}' + int(id) AS data"), F.explode(F.lit(list(CHANNELS))).alias("canal")
+        F.expr(f"DATE '{origin}' + int(id) AS data"),
+        F.explode(F.lit(list(CHANNELS))).alias("canal"),
     )
     channel, weekday = "OVER (PARTITION BY canal)", "OVER (PARTITION BY canal, weekday(data))"
     latest = f"max(if(day <= 0, day, NULL)) {channel}"

@@ -13,7 +13,7 @@ from lastro.timeline import FORECAST_ORIGIN, TRAINING_CUTOFF
 def decline_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Estimate each purchase's chance of a decline from its amount, hour, category and card limit."""
+    """Estimate each purchase's chance of a decline from amount, hour, category and card limit."""
     bank = open_bank(spark, data_dir)
     return declines.decline_probabilities(bank.purchases, bank.cards, cutoff)
 
@@ -40,6 +40,6 @@ def merchant_category_model(
 def daily_volume_forecast(
     spark: SparkSession, data_dir: str, origin: date = FORECAST_ORIGIN
 ) -> DataFrame:
-    """Forecast each channel's approvals for the two weeks after ``origin``, beside the real ones."""
+    """Forecast each channel's approvals for two weeks after ``origin``, beside the real ones."""
     summary = gold.daily_summary(parties.payments(open_bank(spark, data_dir).transactions))
     return forecast.volume_forecast(summary, origin)

@@ -117,3 +117,11 @@ PURCHASES = Feed(
 )
 
 ALL = (CUSTOMERS, ACCOUNTS, CARDS, TRANSFERS, PURCHASES)
+
+# The columns of each feed that name a parent, and the parent's feed.
+PARENT_COLUMNS = {
+    ACCOUNTS: {"id_cliente": CUSTOMERS},
+    CARDS: {"id_conta": ACCOUNTS},
+    TRANSFERS: {"id_conta_origem": ACCOUNTS, "id_conta_destino": ACCOUNTS},
+    PURCHASES: {"id_cartao": CARDS},
+}

@@ -24,9 +24,8 @@ def persons(customers: DataFrame) -> DataFrame:
     that thousands have given costs thousands of links and not millions.
     """
     pairs = ", ".join(f"'{kind}', {value}" for kind, value in DETAILS.items())
-    details = runtime.materialize(
-        customers.selectExpr("id_cliente AS src", f"stack({len(DETAILS)}, {pairs}) AS (kind, value)")
-    )
+    one_by_one = f"stack({len(DETAILS)}, {pairs}) AS (kind, value)"
+    details = runtime.materialize(customers.selectExpr("id_cliente AS src", one_by_one))
     given = details.where("value <> ''")
     holders = given.groupBy("kind", "value").agg(F.min("src").alias("dst"), F.count("*").alias("n"))
     links = lookup(given, holders.where("n > 1"), ["kind", "value"], "inner")

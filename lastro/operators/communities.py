@@ -31,7 +31,8 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
         members = level.degrees.selectExpr("node", "node AS label")
         gain = min_gain
         while level.total_weight and gain >= min_gain:
-            merges = runtime.materialize(_merges(runtime.materialize(_choices(level), steps)), steps)
+            choices = runtime.materialize(_choices(level), steps)
+            merges = runtime.materialize(_merges(choices), steps)
             shrunk = _relabelled(_relabelled(level.edges, "src", merges), "dst", merges)
             previous, level = level, _measured(shrunk, steps)
             gain = level.modularity - previous.modularity

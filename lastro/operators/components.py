@@ -20,7 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = runtime.materialize(links.distinct(), steps)
         while True:
             neighbourhoods, (n_unsettled,) = runtime.materialize_and_measure(
-                _neighbourhoods(links), F.expr("count_if(least < node AND degree > 1)"), within=steps
+                _neighbourhoods(links),
+                F.expr("count_if(least < node AND degree > 1)"),
+                within=steps,
             )
             if not n_unsettled:
                 return runtime.materialize(links)

@@ -29,7 +29,8 @@ class Parents:
     @classmethod
     def of(cls, rows: DataFrame, key: str, description: str) -> "Parents":
         """Number rows with a unique ``key`` within hash buckets, which then follow each other."""
-        bucketed = runtime.materialize(rows.withColumn("_bucket", F.pmod(F.xxhash64(key), _BUCKETS)))
+        bucket = F.pmod(F.xxhash64(key), _BUCKETS)
+        bucketed = runtime.materialize(rows.withColumn("_bucket", bucket))
         sizes = dict(bucketed.groupBy("_bucket").count().collect())
         *starts, size = accumulate((sizes.get(bucket, 0) for bucket in range(_BUCKETS)), initial=0)
         start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), F.expr("int(_bucket)"))
@@ -55,7 +56,7 @@ class Parents:
     def draw_two(
         self, children: DataFrame, draws: Draws, first: Sequence[str], second: Sequence[str]
     ) -> DataFrame:
-        """Give each child columns of two different parents; all ordered pairs are equally likely."""
+        """Give each child columns of two different parents, any ordered pair as likely."""
         self.require(2)
         position = draws.below("parent", self.size)
         other = (position + draws.integer("other parent", 1, self.size - 1)) % self.size
@@ -63,4 +64,5 @@ class Parents:
 
     def _attach(self, children: DataFrame, position: Column, columns: Sequence[str]) -> DataFrame:
         parents = self.rows.selectExpr("_position", *columns)
-        return children.withColumn("_position", position).join(parents, "_position").drop("_position")
+        drawn = children.withColumn("_position", position)
+        return drawn.join(parents, "_position").drop("_position")

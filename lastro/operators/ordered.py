@@ -10,16 +10,35 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastro import runtime
 from lastro.functions.clock import micros, ticks
 
 # An hour of one key is about a core's fair share even if the key holds a third of a few months.
 TIME_BLOCK = timedelta(hours=1)
+# Where only the busiest keys are cut up, their blocks can be much finer at little cost.
+BUSY_KEY_BLOCK = timedelta(minutes=5)
 COUNTER_BLOCK = 65_536
 
+BLOCK = "_block"
 
-def time_block(time: str) -> Column:
-    """Consecutive blocks of a ``timestamp_ntz`` column."""
-    return ticks(time, TIME_BLOCK)
+
+def with_time_blocks(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Add a ``BLOCK`` that cuts the most frequent keys into stretches of time, and is else null.
+
+    So many keys are cut that each of the others holds less than a quarter of a task's fair share.
+    The rows are stored first, as they are counted before they are used.
+    """
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_busy = 4 * max(n_partitions, spark.sparkContext.defaultParallelism)
+    rows = runtime.materialize(rows)
+    sizes = rows.groupBy(F.xxhash64(key).alias("_busy")).count()
+    busy = sizes.orderBy(F.desc("count"), "_busy").limit(n_busy).select("_busy")
+    return (
+        rows.join(F.broadcast(busy), F.xxhash64(key) == F.col("_busy"), "left")
+        .withColumn(BLOCK, F.when(F.isnotnull("_busy"), ticks(time, BUSY_KEY_BLOCK)))
+        .drop("_busy")
+    )
 
 
 def magnitude_block(number: str) -> Column:
@@ -28,30 +47,29 @@ def magnitude_block(number: str) -> Column:
 
 
 def running_sum(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], value: str, name: str
+    blocked: DataFrame, key: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the key's rows up to and including this one.
+    """Replace ``BLOCK`` by ``name``: the sum of ``value`` over the key's rows up to this one.
 
-    Keys must not be null, and ``block`` must never decrease along ``order``.
+    A key's blocks never decrease along ``order``, or are all null. Null keys carry nothing over.
     """
 
     def add(earlier: Column, own: Column) -> Column:
         return F.coalesce(earlier + own, earlier, own)
 
-    return _running(rows, keys, block, order, value, name, F.sum, add)
+    return _running(blocked, key, order, value, name, F.sum, add)
 
 
 def running_max(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], value: str, name: str
+    blocked: DataFrame, key: str, order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Like :func:`running_sum`, for the greatest non-null ``value`` so far."""
-    return _running(rows, keys, block, order, value, name, F.max, F.greatest)
+    return _running(blocked, key, order, value, name, F.max, F.greatest)
 
 
 def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    block: Column,
+    blocked: DataFrame,
+    key: str,
     order: Sequence[str],
     value: str,
     name: str,
@@ -60,34 +78,36 @@ def _running(
 ) -> DataFrame:
     """Accumulate within each block and combine that with what all earlier blocks carry in.
 
-    The only window over a whole key sees one row per block.
+    The only window over a whole key that is cut into blocks sees one row per block.
     """
-    blocked = rows.withColumn("_block", block)
     start = Window.unboundedPreceding
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(start, -1)
+    earlier_blocks = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(start, -1)
     carried = (
-        blocked.groupBy(*keys, "_block")
+        blocked.where(F.isnotnull(BLOCK))
+        .groupBy(key, BLOCK)
         .agg(aggregate(value).alias("_carried"))
         .withColumn("_carried", aggregate("_carried").over(earlier_blocks))
     )
-    own_block = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(start, 0)
+    own_block = Window.partitionBy(key, BLOCK).orderBy(*order).rowsBetween(start, 0)
     return (
-        blocked.join(carried, [*keys, "_block"])
-        .withColumn(name, combine(F.col("_carried"), aggregate(value).over(own_block)))
-        .drop("_block", "_carried")
+        blocked.withColumn(name, aggregate(value).over(own_block))
+        .join(carried, [key, BLOCK], "left")
+        .withColumn(name, combine(F.col("_carried"), F.col(name)))
+        .drop(BLOCK, "_carried")
     )
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+def value_ranks(rows: DataFrame, key: str, number: str) -> DataFrame:
     """For each key and distinct ``number``: how many of the key's rows are equal and at most it."""
-    counts = rows.groupBy(*keys, number).agg(F.count("*").alias("n_equal"))
-    return running_sum(counts, keys, magnitude_block(number), [number], "n_equal", "n_at_most")
+    counts = rows.groupBy(key, number).agg(F.count("*").alias("n_equal"))
+    blocked = counts.withColumn(BLOCK, magnitude_block(number))
+    return running_sum(blocked, key, [number], "n_equal", "n_at_most")
 
 
 def exact_quantiles(
     rows: DataFrame, key: str, number: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Each key's row count ``n`` and, for each named q, its ``number`` at position q·n, rounded up.
+    """Each key's row count ``n`` and, for each named q, its ``number`` at position ceil(q * n).
 
     Counts per block of magnitude show which block holds a position; only that block is sorted.
     """
@@ -107,7 +127,7 @@ def exact_quantiles(
         .where(holds_one)
     )
     in_block = F.sum("n_equal").over(Window.partitionBy(key, "block").orderBy(number))
-    picks = (f"min({number}) FILTER (WHERE reached >= {at}) {name}" for name, at in positions.items())
+    picks = (f"min(if(reached >= {at}, {number}, NULL)) {name}" for name, at in positions.items())
     return (
         counts.join(wanted_blocks, [key, "block"])
         .withColumn("reached", F.col("below") + in_block)
@@ -122,6 +142,7 @@ def as_of(
     """Give each event the columns of its key's latest version at or before its time, else nulls.
 
     Events and versions are merged into one timeline, so no event is paired with more than one.
+    Versions must have a key; an event without one finds no version.
     """
     details = [name for name in versions.columns if name not in (key, version_time)]
     changes = versions.select(
@@ -131,8 +152,8 @@ def as_of(
         F.lit(False).alias("_is_event"),
     )
     timeline = events.withColumn("_is_event", F.lit(True)).unionByName(changes, True)
-    order = [event_time, "_is_event"]
-    known = running_max(timeline, [key], time_block(event_time), order, "_version", "_latest")
+    blocked = with_time_blocks(timeline, key, event_time)
+    known = running_max(blocked, key, [event_time, "_is_event"], "_version", "_latest")
     return known.where("_is_event").select(*events.columns, "_latest.*")
 
 

@@ -4,38 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro import runtime
+from lastro.operators.joins import lookup
+from lastro.sources import frames
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node``'s ``score`` after a fixed number of iterations from an even start.
 
-    An iteration is one join and one sum. What nodes without outgoing edges hand to everyone is a
-    single number, measured while the iteration's result is written.
+    One unit starts on every node and walks along the edges, a join and a sum per step. The scores
+    are a weighted mix of where the units stand after 0, 1, 2... steps. Restarts and dead ends only
+    affect those weights, so no step has to hand a share to every node. The edges are partitioned
+    once and stay in place; each step's result is written, which keeps the lineage short.
     """
     with runtime.temporary_scratch(edges.sparkSession) as steps:
         edges = runtime.materialize(edges, steps)
-        nodes, (n_nodes, n_sinks) = runtime.materialize_and_measure(
-            edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
-            .groupBy("node")
-            .agg(F.sum("weight").alias("sent")),
-            F.count("*"),
-            F.expr("count_if(sent IS NULL)"),
-            within=steps,
+        sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
+        shares = lookup(edges, sent, "src").selectExpr("src", "dst", "weight / sent AS share")
+        units = edges.selectExpr("explode(array(src, dst)) AS node", "1D AS units").distinct()
+        positions, totals = [], []
+        with runtime.cached(shares.repartition("src").sortWithinPartitions("src")) as links:
+            for _ in range(iterations + 1):
+                stored, (total,) = runtime.materialize_and_measure(
+                    units, F.sum("units"), within=steps
+                )
+                positions.append(stored)
+                totals.append(total or 0.0)
+                moved = links.join(stored.withColumnRenamed("node", "src"), "src")
+                units = moved.groupBy(F.expr("dst AS node")).agg(F.expr("sum(units * share) units"))
+        mixed = frames.stack(
+            position.select("node", (F.col("units") * weight).alias("score"))
+            for position, weight in zip(positions, _walk_weights(totals, damping))
         )
-        even_share = 1 / (n_nodes or 1)
-        scores = nodes.withColumn("score", F.lit(even_share))
-        held_by_sinks = n_sinks * even_share
-        everyone = nodes.selectExpr("node", "sent", "0D AS received")
-        for _ in range(iterations):
-            flows = edges.join(scores.toDF("src", "sent", "score"), "src")
-            received, (into_sinks,) = runtime.materialize_and_measure(
-                everyone.union(flows.selectExpr("dst", "NULL", "score * weight / sent"))
-                .groupBy("node")
-                .agg(F.expr("max(sent) AS sent"), F.expr("sum(received) AS received")),
-                F.expr("sum(if(sent IS NULL, received, 0))"),
-                within=steps,
-            )
-            base = (1 - damping + damping * held_by_sinks) * even_share
-            scores = received.selectExpr("node", "sent", f"{base}D + {damping}D * received score")
-            held_by_sinks = n_sinks * base + damping * (into_sinks or 0)
-        return runtime.materialize(scores.drop("sent"))
+        return runtime.materialize(mixed.groupBy("node").agg(F.sum("score").alias("score")))
+
+
+def _walk_weights(totals: list[float], damping: float) -> list[float]:
+    """The weight of each length of walk, given how many units last that many steps.
+
+    An iteration makes every walk one step longer and damps it. Whatever the scores then lack to
+    add up to 1 starts afresh, spread evenly over all nodes.
+    """
+    n_nodes = totals[0] or 1
+    weights = [1 / n_nodes]
+    for _ in totals[1:]:
+        longer = [damping * weight for weight in weights]
+        under_way = sum(weight * total for weight, total in zip(longer, totals[1:]))
+        weights = [(1 - under_way) / n_nodes, *longer]
+    return weights

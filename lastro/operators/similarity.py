@@ -7,31 +7,61 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastro import runtime
+from lastro.operators.joins import lookup
+
 # Sets become candidates when this many of their minimum hashes agree.
 HASHES_PER_BAND = 8
+# A bucket with more members is compared in pieces of about this size, by different tasks.
+TILE_SIZE = 256
 
 
 def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.001) -> DataFrame:
-    """Pairs ``id_a`` < ``id_b`` whose ``items`` have a Jaccard ``similarity`` of ``threshold`` or more.
+    """Pairs ``id_a``, ``id_b`` whose ``items`` have a Jaccard ``similarity`` from ``threshold`` up.
 
     ``sets`` has a unique ``id`` and non-empty, distinct ``items``, and is read several times.
     MinHash bands propose candidates, and each is verified exactly. A pair right at the threshold is
     missed with probability ``miss_rate``, a more similar one far less often.
     """
-    n_bands = math.ceil(math.log(miss_rate) / math.log1p(-min(threshold, 0.99) ** HASHES_PER_BAND))
-    bands = sets.select("id", F.size("items"), F.explode(_band_keys("items", n_bands)))
-    candidates = (
-        bands.toDF("id_a", "size_a", "band")
-        .join(bands.toDF("id_b", "size_b", "band").hint("merge"), "band")
-        .where(f"id_a < id_b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}D")
-        .select("id_a", "id_b")
-        .distinct()
+    band_agrees = min(threshold, 0.99) ** HASHES_PER_BAND
+    n_bands = math.ceil(math.log(miss_rate) / math.log1p(-band_agrees))
+    bucket = F.explode(_band_keys("items", n_bands))
+    members = sets.select(F.xxhash64("id"), F.size("items"), bucket).toDF("tag", "size", "bucket")
+    pairs = _candidates(runtime.materialize(members), threshold)
+    for side in "ab":
+        details = (f"xxhash64(id) AS tag_{side}", f"id AS id_{side}", f"items AS {side}")
+        pairs = pairs.join(sets.selectExpr(*details), f"tag_{side}")
+    similarity = F.expr("size(array_intersect(a, b)) / size(array_union(a, b)) AS similarity")
+    return pairs.select("id_a", "id_b", similarity).where(F.col("similarity") >= threshold)
+
+
+def _candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs that share a bucket and are close enough in size to reach ``threshold``.
+
+    A crowded bucket's members are dealt into tiles, and each two tiles meet under a join key of
+    their own. No candidate is dropped, and no task gets a whole bucket's worth.
+    """
+    tiles_needed = F.expr(f"ceil(count(*) / {TILE_SIZE}) AS n_tiles")
+    shared = members.groupBy("bucket").agg(tiles_needed, F.count("*").alias("n")).where("n > 1")
+    tiled = runtime.materialize(
+        lookup(members, shared, "bucket", "inner").withColumn("tile", F.pmod("tag", "n_tiles"))
     )
+    meeting = ["bucket", "tile_a", "tile_b"]
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(own: str, other: str, other_tiles: str) -> DataFrame:
+        renamed = (f"{column} AS {column}_{own}" for column in ("tag", "size", "tile"))
+        copies = tiled.selectExpr("bucket", *renamed, f"explode({other_tiles}) AS tile_{other}")
+        # The join gives far more rows than it reads, so its tasks must not be merged by input size.
+        return copies.repartition(n_tasks, *meeting)
+
     return (
-        candidates.join(sets.selectExpr("id AS id_a", "items AS a"), "id_a")
-        .join(sets.selectExpr("id AS id_b", "items AS b"), "id_b")
-        .selectExpr("id_a", "id_b", "size(array_intersect(a, b)) / size(array_union(a, b)) similarity")
-        .where(f"similarity >= {threshold}D")
+        side("a", "b", "sequence(tile, n_tiles - 1)")
+        .join(side("b", "a", "sequence(0, tile)").hint("merge"), meeting)
+        .where("tile_a < tile_b OR tag_a < tag_b")
+        .where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold)
+        .selectExpr("least(tag_a, tag_b) AS tag_a", "greatest(tag_a, tag_b) AS tag_b")
+        .distinct()
     )
 
 

@@ -38,7 +38,7 @@ def silver_columns(lake: Lakehouse) -> DataFrame:
     def describe(table: SilverTable) -> DataFrame:
         name = _qualified(lake, table.name)
         rows = lake.spark.table(name).drop(WRITE_COLUMN)
-        columns = ", ".join(f"'{column}', '{kind}', count({column})" for column, kind in rows.dtypes)
+        columns = ", ".join(f"'{field}', '{kind}', count({field})" for field, kind in rows.dtypes)
         commented = bool(lake.spark.catalog.getTable(name).description)
         return rows.selectExpr(
             f"'{table.name}' AS tabela",

@@ -5,10 +5,15 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 from lastro import runtime
+from lastro.lakehouse import Lakehouse
+from lastro.model import feeds, tables
+from lastro.plans import catalog
 from lastro.sources import files
 from lastro.sources.table import Table, partition_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Less data than fills a file for every core is still shared out, down to files of this size.
+MIN_FILE_BYTES = 2 * 1024 * 1024
 _LISTING_THREADS = 16
 
 
@@ -16,6 +21,15 @@ class CompactionError(RuntimeError):
     """The compacted files did not hold the same number of rows as the originals."""
 
 
+def compact_lakehouse(lake: Lakehouse) -> list[Table]:
+    """Compact every table that grows by appends: bronze, its quarantine and silver transactions."""
+    growing = [lake.silver(tables.TRANSACTIONS)]
+    growing += [table for feed in feeds.ALL for table in (lake.bronze(feed), lake.rejects(feed))]
+    compacted = runtime.for_each(lake.spark, compact, growing)
+    catalog.create_silver_tables(lake)
+    return compacted
+
+
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
     """Replace a table's small files by fewer, larger ones that hold the same rows.
 
@@ -31,7 +45,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
             candidates[partition_of(folder) if table.layout.partition_by else None].append(folder)
 
     def files_needed(folders: list[str]) -> int:
-        return max(1, math.ceil(sum(sum(sizes[folder]) for folder in folders) / target_bytes))
+        n_bytes = sum(sum(sizes[folder]) for folder in folders)
+        n_busy_cores = min(table.spark.sparkContext.defaultParallelism, n_bytes // MIN_FILE_BYTES)
+        return max(1, n_busy_cores, math.ceil(n_bytes / target_bytes))
 
     small = [
         folder

@@ -5,6 +5,7 @@ names that receipt, and the name is cleared once the files are moved. A run that
 finishes those moves before it looks for new files.
 """
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation
@@ -15,13 +16,23 @@ from lastro.lakehouse import Lakehouse
 from lastro.layers import bronze
 from lastro.model import feeds
 from lastro.model.feeds import Feed
-from lastro.sources import files, frames, landing
-from lastro.sources.table import Marks
+from lastro.sources import export, files, frames, landing
+from lastro.sources.table import WRITE_COLUMN, Marks, Table
 
+log = logging.getLogger(__name__)
+
+# Marks of a bronze table: the load whose files are not put away yet, and the version that last
+# took over history from an export.
 OPEN_RECEIPT = "open_receipt"
+LAST_ADOPTION = "last_adoption"
 
 # A corrupt file has no record count.
 RECEIPT_SCHEMA = "nome_arquivo string, recebido_em timestamp_ntz, n_records int"
+_LOAD_COUNTS = (
+    "count(*) AS files",
+    "count_if(n_records IS NULL) AS corrupt",
+    "coalesce(sum(n_records), 0) AS rows",
+)
 
 
 def readiness(lake: Lakehouse) -> DataFrame:
@@ -87,8 +98,8 @@ def load(
     counted = Observation()
     with runtime.cached(landing.parse_files(file_rows, landing.record_type(feed))) as parsed:
         listed = parsed.selectExpr("nome_arquivo", "recebido_em", "array_size(records) n_records")
-        listed.observe(counted, F.sum("n_records").alias("n")).write.parquet(lake.folder(receipt))
-        n_rows = counted.get["n"] or 0
+        listed.observe(counted, *map(F.expr, _LOAD_COUNTS)).write.parquet(lake.folder(receipt))
+        n_files, n_corrupt, n_rows = (counted.get[name] for name in ("files", "corrupt", "rows"))
         marks = {**(marks or {}), OPEN_RECEIPT: receipt}
         if n_rows:
             rows = bronze.with_lineage(landing.records(parsed, feed), feed, clock)
@@ -96,6 +107,7 @@ def load(
         else:
             lake.bronze(feed).mark(marks)
     settle_last_load(lake, feed)
+    log.info("%s: loaded %d rows from %d files, %d corrupt", feed.name, n_rows, n_files, n_corrupt)
     return n_rows
 
 
@@ -126,3 +138,25 @@ def _put_away(lake: Lakehouse, feed: Feed, receipt: str) -> None:
     files.make_folder(archive)
     files.make_folder(quarantine)
     frames.for_each_row(lake.spark.read.schema(RECEIPT_SCHEMA).parquet(lake.folder(receipt)), move)
+
+
+def adopt(lake: Lakehouse, feed: Feed, export_dir: str, copy: bool = False) -> Table:
+    """Make a feed's exported history part of bronze, lineage included, unless it already is.
+
+    Bronze reads it where it lies, or takes a ``copy`` with separate files for each day of loads.
+    """
+    table = lake.bronze(feed)
+    path = export.locate(runtime.uri(lake.spark, export_dir), feed.name)
+    if path is None or table.marks.get(f"adopted:{path}"):
+        return table
+    folders = _copy_by_day(table, path) if copy else [path]
+    return table.attach(folders, {f"adopted:{path}": True, LAST_ADOPTION: table.version + 1})
+
+
+def _copy_by_day(table: Table, path: str) -> list[str]:
+    name = f"{WRITE_COLUMN}={files.unique_name('adopted')}"
+    by_day = table.scan([path]).withColumn("day", F.to_date(bronze.LOADED_AT))
+    writer = by_day.hint("rebalance", "day").write.partitionBy("day")
+    writer.parquet(table.path(name), compression="zstd")
+    days = (entry.base_name for entry in files.entries(table.path(name)) if not entry.is_file)
+    return [f"{name}/{day}" for day in sorted(days)]

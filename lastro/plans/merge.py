@@ -1,6 +1,6 @@
 """Bronze to silver: quarantine what is invalid and merge the rest into the stored tables."""
 
-from collections.abc import Mapping
+import logging
 from functools import partial, reduce
 from operator import or_
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lastro import runtime
 from lastro.lakehouse import Lakehouse
 from lastro.layers import silver
+from lastro.layers.parties import payments
 from lastro.model import feeds, tables
 from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
@@ -18,6 +19,11 @@ from lastro.plans import catalog
 from lastro.sources import frames
 from lastro.sources.table import Marks, Table
 
+log = logging.getLogger(__name__)
+
+# Keys travel as 8-byte hashes, so this bounds the broadcast whatever their length.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def refresh_silver(lake: Lakehouse) -> bool:
     """The whole silver step. Returns False, merging nothing, while any bronze table is empty.
@@ -27,6 +33,7 @@ def refresh_silver(lake: Lakehouse) -> bool:
     """
     catalog.create_silver_tables(lake)
     if not gate_is_open(lake):
+        log.warning("silver is not merged, as a bronze table has no rows")
         return False
     runtime.together(
         lake.spark,
@@ -51,7 +58,8 @@ def update_table(lake: Lakehouse, table: SilverTable) -> Table:
     if not any(new.values()):
         return stored
     loads = {feed: source.scan(new[feed]) for feed, source in sources.items()}
-    return merge(stored, table, loads, {feed.name: sources[feed].version for feed in sources})
+    marks = {feed.name: source.version for feed, source in sources.items()}
+    return merge(stored, table, silver.versions(table, loads), marks)
 
 
 def update_quarantine(lake: Lakehouse, feed: Feed) -> Table:
@@ -70,30 +78,39 @@ def quarantine(stored: Table, feed: Feed, rows: DataFrame, marks: Marks | None =
 
 
 def merge(
-    stored: Table, table: SilverTable, loads: Mapping[Feed, DataFrame], marks: Marks | None = None
+    stored: Table, table: SilverTable, incoming: DataFrame, marks: Marks | None = None
 ) -> Table:
-    """Merge the valid ones among some bronze rows of each of its feeds into a silver table."""
-    incoming = silver.versions(table, loads)
+    """Merge valid, typed versions into a silver table. Merging them again changes no row."""
     if table.insert_only:
-        known = _known_keys(stored, table.key, loads)
-        return stored.append(unseen(known, incoming, table.key, silver.ARRIVAL_ORDER), marks)
-    return stored.overwrite(upsert(stored.rows(), incoming, table.key, silver.ARRIVAL_ORDER), marks)
-
-
-def _known_keys(stored: Table, key: str, loads: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The stored keys that some bronze rows name, found without shuffling the stored table.
-
-    Ids start with their day and files are sorted by id, so the range of each feed's ids lets
-    Parquet statistics skip old history. Choosing partitions by the incoming dates would be wrong:
-    an id can come back with another date.
+        known = _known_keys(stored, table, incoming)
+        merged = stored.append(unseen(known, incoming, table.key, silver.ARRIVAL_ORDER), marks)
+    else:
+        rows = upsert(stored.rows(), incoming, table.key, silver.ARRIVAL_ORDER)
+        merged = stored.overwrite(rows, marks)
+    log.info("%s: merged into version %d", table.name, merged.version)
+    return merged
+
+
+def _known_keys(stored: Table, table: SilverTable, incoming: DataFrame) -> DataFrame:
+    """The stored keys that the incoming versions could repeat, without all of history.
+
+    Ids start with their day and files are sorted by id, so the range of each channel's ids lets
+    Parquet statistics skip old files. Choosing partitions by the incoming dates would be wrong:
+    an id can come back with another date. A batch that is small enough to broadcast also sifts
+    that range where it is read; a larger one meets it in the shuffle.
     """
+    key = table.key
+    keys = stored.rows().select(key)
     if not stored.folders:
-        return stored.rows().select(key)
-    named = [rows.select(key).where(f"trim({key}) <> ''") for rows in loads.values()]
-    one_per_feed = frames.stack(keys.selectExpr(f"min({key})", f"max({key})") for keys in named)
-    ranges = [F.col(key).between(low, high) for low, high in one_per_feed.collect() if low]
-    nearby = stored.rows().select(key).where(reduce(or_, ranges, F.lit(False)))
-    return nearby.join(frames.stack(named).distinct(), key, "left_semi")
+        return keys
+    channels = payments(incoming).groupBy("canal").agg(F.min(key), F.max(key), F.count("*"))
+    ranges = channels.toDF("canal", "low", "high", "n_rows").collect()
+    in_range = (F.col(key).between(channel.low, channel.high) for channel in ranges)
+    nearby = keys.where(reduce(or_, in_range, F.lit(False)))
+    if sum(channel.n_rows for channel in ranges) > MAX_BROADCAST_KEYS:
+        return nearby
+    hashes = F.broadcast(incoming.select(F.xxhash64(key).alias("hash")))
+    return nearby.join(hashes, F.xxhash64(key) == F.col("hash"), "left_semi")
 
 
 def accounting(lake: Lakehouse) -> DataFrame:
@@ -125,7 +142,8 @@ def outcomes(lake: Lakehouse, table: SilverTable, before: Table) -> DataFrame:
     """
     after = lake.silver(table)
     sources = {feed: lake.bronze(feed).at(after.marks.get(feed.name, 0)) for feed in table.feeds}
-    loads = {feed: source.scan(before.unread(source, feed.name)) for feed, source in sources.items()}
+    new = {feed: before.unread(source, feed.name) for feed, source in sources.items()}
+    loads = {feed: source.scan(new[feed]) for feed, source in sources.items()}
     key = f"{table.key} AS record_id"
     offered = silver.survivors(table, silver.versions(table, loads))
     status = "status" if "status" in table.columns else "NULL"

@@ -1,5 +1,7 @@
 """Silver to gold: write the star, check what was written and publish it as one release."""
 
+import logging
+from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -13,10 +15,12 @@ from lastro.layers import gold, integrity
 from lastro.layers.parties import INSTRUMENT, instruments, payments
 from lastro.model import star, tables
 from lastro.model.labels import PIX_CHANNEL
+from lastro.model.star import GoldTable
+from lastro.model.tables import SilverTable
 from lastro.plans import catalog
 from lastro.sources.table import Marks, Table, partition_of
 
-_FACT_SOURCES = (tables.TRANSACTIONS, tables.CARDS, tables.ACCOUNTS)
+log = logging.getLogger(__name__)
 
 
 class Holdings(NamedTuple):
@@ -25,6 +29,13 @@ class Holdings(NamedTuple):
     cards: DataFrame
     accounts: DataFrame
 
+    def materialized(self) -> "Holdings":
+        """Just their ids, stored for repeated use."""
+        return Holdings(
+            runtime.materialize(self.cards.select("id_cartao", "id_conta")),
+            runtime.materialize(self.accounts.select("id_conta", "id_cliente")),
+        )
+
 
 def refresh_gold(lake: Lakehouse, rebuild: bool = False) -> None:
     """The whole gold step. Only outdated dates of the facts are rewritten, unless ``rebuild``.
@@ -34,29 +45,38 @@ def refresh_gold(lake: Lakehouse, rebuild: bool = False) -> None:
     """
     stored = {table: lake.silver(table) for table in tables.ALL}
     transactions = stored[tables.TRANSACTIONS].rows()
-    holdings = Holdings(stored[tables.CARDS].rows(), stored[tables.ACCOUNTS].rows())
     dimensions = {
         star.CUSTOMERS: gold.customer_dimension(stored[tables.CUSTOMERS].rows()),
-        star.ACCOUNTS: gold.account_dimension(holdings.accounts),
+        star.ACCOUNTS: gold.account_dimension(stored[tables.ACCOUNTS].rows()),
         star.CALENDAR: gold.calendar(gold.date_span(transactions)),
     }
 
-    def write(table: star.GoldTable) -> Table:
-        target = lake.gold(table)
+    def write(table: GoldTable) -> Table:
         if table in dimensions:
-            return target.overwrite(dimensions[table])
-        marks = {source.name: stored[source].version for source in _FACT_SOURCES}
-        if rebuild or not target.marks:
-            return target.overwrite(gold.facts(transactions, *holdings), marks)
-        log = stored[tables.TRANSACTIONS]
-        added = log.scan(target.unread(log, tables.TRANSACTIONS.name))
-        earlier = (stored[t].at(target.marks[t.name]).rows() for t in (tables.CARDS, tables.ACCOUNTS))
-        return refresh_facts(target, transactions, added, Holdings(*earlier), holdings, marks)
+            return lake.gold(table).overwrite(dimensions[table])
+        return _update_facts(lake.gold(table), stored, transactions, rebuild)
 
     written = dict(zip(star.ALL, runtime.for_each(lake.spark, write, star.ALL)))
-    report = integrity.violations({t: table.rows() for t, table in written.items()}, transactions)
-    lake.integrity_report().overwrite(report, {t.name: table.version for t, table in written.items()})
+    rows = {table: version.rows() for table, version in written.items()}
+    release = {table.name: version.version for table, version in written.items()}
+    lake.integrity_report().overwrite(integrity.violations(rows, transactions), release)
     catalog.create_gold_tables(lake)
+    log.info("gold: published %s", release)
+
+
+def _update_facts(
+    facts: Table, stored: Mapping[SilverTable, Table], transactions: DataFrame, rebuild: bool
+) -> Table:
+    """The facts remember the silver versions that they reflect, and so what has changed since."""
+    master_data = (tables.CARDS, tables.ACCOUNTS)
+    marks = {table.name: stored[table].version for table in (tables.TRANSACTIONS, *master_data)}
+    now = Holdings(*(stored[table].rows() for table in master_data))
+    if rebuild or not facts.marks:
+        return facts.overwrite(gold.facts(transactions, *now), marks)
+    before = Holdings(*(stored[table].at(facts.marks[table.name]).rows() for table in master_data))
+    source = stored[tables.TRANSACTIONS]
+    added = source.scan(facts.unread(source, tables.TRANSACTIONS.name))
+    return refresh_facts(facts, transactions, added, before, now, marks)
 
 
 def refresh_facts(

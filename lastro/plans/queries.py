@@ -21,7 +21,7 @@ from lastro.model.star import GoldTable
 from lastro.model.tables import SilverTable
 from lastro.operators.versions import unseen, upsert
 from lastro.plans import catalog, compaction, ingest, merge, publish, runs
-from lastro.plans.replay import append_day_by_day, merge_history, rehearsal
+from lastro.plans.replay import merge_history, rehearsal
 from lastro.reports import volumes
 from lastro.sources import dated, frames, landing
 from lastro.timeline import LOAD_CLOCK, REPLAY_SPLIT
@@ -29,14 +29,14 @@ from lastro.timeline import LOAD_CLOCK, REPLAY_SPLIT
 
 def landing_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which feeds have files waiting, and so whether the scheduled load may start."""
-    return ingest.readiness(rehearsal(spark, data_dir, waiting_files=True))
+    return ingest.readiness(rehearsal(spark, data_dir, waiting=feeds.ALL))
 
 
 def scan_landing_json(
     spark: SparkSession, data_dir: str, feed: Feed = feeds.TRANSFERS
 ) -> DataFrame:
     """Read a feed's records from its landing folder, passing over corrupt files and odd fields."""
-    lake = rehearsal(spark, data_dir, waiting_files=True)
+    lake = rehearsal(spark, data_dir, waiting=[feed])
     return landing.read_records(spark, lake.landing(feed), feed)
 
 
@@ -53,14 +53,14 @@ def sink_bronze_parquet(
     spark: SparkSession, data_dir: str, feed: Feed = feeds.CUSTOMERS, clock: datetime = LOAD_CLOCK
 ) -> DataFrame:
     """Append one feed's waiting files to its existing bronze table, and read the whole table."""
-    lake = rehearsal(spark, data_dir, history=True, waiting_files=True)
+    lake = rehearsal(spark, data_dir, history=[feed], waiting=[feed])
     ingest.ingest(lake, feed, clock)
     return lake.bronze(feed).rows()
 
 
 def ingest_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every feed's waiting files into an empty bronze, and count the rows of each."""
-    lake = rehearsal(spark, data_dir, waiting_files=True)
+    lake = rehearsal(spark, data_dir, waiting=feeds.ALL)
     ingest.ingest_all(lake)
     return bronze.row_counts({feed: lake.bronze(feed).rows() for feed in feeds.ALL})
 
@@ -69,7 +69,7 @@ def landing_to_bronze(
     spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK
 ) -> DataFrame:
     """Load and archive all waiting files; list each new bronze row's lineage and filled fields."""
-    lake = rehearsal(spark, data_dir, waiting_files=True)
+    lake = rehearsal(spark, data_dir, waiting=feeds.ALL)
     ingest.ingest_all(lake, clock)
 
     def outline(feed: Feed) -> DataFrame:
@@ -91,9 +91,8 @@ def bronze_compaction(
     spark: SparkSession, data_dir: str, feed: Feed = feeds.PURCHASES
 ) -> DataFrame:
     """Store a feed's history in separate files for each load day, compact them and read it all."""
-    table = Lakehouse.scratch(spark).bronze(feed)
-    loaded = append_day_by_day(table, ExportedBank(spark, data_dir).bronze(feed))
-    return compaction.compact(loaded).rows()
+    daily_files = ingest.adopt(Lakehouse.scratch(spark), feed, data_dir, copy=True)
+    return compaction.compact(daily_files).rows()
 
 
 def _merged(spark: SparkSession, data_dir: str, table: SilverTable, split: datetime) -> DataFrame:
@@ -122,7 +121,7 @@ def silver_cartoes(spark: SparkSession, data_dir: str, split: datetime = REPLAY_
 def silver_transacoes(
     spark: SparkSession, data_dir: str, split: datetime = REPLAY_SPLIT
 ) -> DataFrame:
-    """Insert both transaction feeds into a stored table that keeps each id's first valid version."""
+    """Insert both transaction feeds into a stored table of each id's first valid version."""
     return _merged(spark, data_dir, tables.TRANSACTIONS, split)
 
 
@@ -164,7 +163,7 @@ def insert_new_transacoes(
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bronze rows that silver refuses, and list them with their faulty columns."""
-    lake = rehearsal(spark, data_dir, history=True)
+    lake = rehearsal(spark, data_dir, history=feeds.ALL)
 
     def quarantined(feed: Feed) -> DataFrame:
         rows = merge.update_quarantine(lake, feed).rows()
@@ -181,7 +180,7 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the silver tables, load them, create them again and describe what the catalog has."""
-    lake = rehearsal(spark, data_dir, history=True)
+    lake = rehearsal(spark, data_dir, history=feeds.ALL)
     catalog.create_silver_tables(lake)
     runtime.for_each(spark, partial(merge.update_table, lake), tables.ALL)
     catalog.create_silver_tables(lake)
@@ -190,7 +189,7 @@ def create_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver step and account for every bronze row; no rows if a bronze table is empty."""
-    lake = rehearsal(spark, data_dir, history=True)
+    lake = rehearsal(spark, data_dir, history=feeds.ALL)
     merged = merge.refresh_silver(lake)
     return merge.accounting(lake).where(F.lit(merged))
 
@@ -199,7 +198,7 @@ def landing_to_silver(
     spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK
 ) -> DataFrame:
     """Run the scheduled job once on a loaded lakehouse, and tell what it did with each new key."""
-    lake = rehearsal(spark, data_dir, history=True, waiting_files=True)
+    lake = rehearsal(spark, data_dir, history=feeds.ALL, waiting=feeds.ALL)
     merge.refresh_silver(lake)
     before = {table: lake.silver(table) for table in tables.ALL}
     runs.run_to_silver(lake, clock)
@@ -209,7 +208,7 @@ def landing_to_silver(
 def sink_date_partitioned(
     spark: SparkSession, data_dir: str, split: datetime = REPLAY_SPLIT
 ) -> DataFrame:
-    """File transactions by date as Parquet and JSON, then rewrite the dates that later loads touch."""
+    """File transactions by date as Parquet and JSON, then rewrite the dates that get new rows."""
     transactions = runtime.materialize(ExportedBank(spark, data_dir).transactions)
     is_new = F.col("timestamp_ingestao") >= instant(split)
     touched = transactions.where(is_new).select("data_processamento").distinct()
@@ -262,7 +261,7 @@ def fct_transacoes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_gold(spark: SparkSession, data_dir: str) -> Lakehouse:
-    lake = rehearsal(spark, data_dir, history=True)
+    lake = rehearsal(spark, data_dir, history=feeds.ALL)
     runtime.for_each(spark, partial(merge.update_table, lake), tables.ALL)
     publish.refresh_gold(lake)
     return lake
@@ -285,12 +284,15 @@ def gold_incremental_refresh(
     """Store the facts as of ``split``, bring them up to date and report the dates that changed."""
     bank = ExportedBank(spark, data_dir)
     is_old = F.col("timestamp_ingestao") < instant(split)
-    before = publish.Holdings(
-        cards=silver.current(tables.CARDS, bank.versions(tables.CARDS).where(is_old)),
-        accounts=silver.current(tables.ACCOUNTS, bank.versions(tables.ACCOUNTS).where(is_old)),
+    earlier_cards = silver.current(tables.CARDS, bank.versions(tables.CARDS).where(is_old))
+    earlier_accounts = silver.current(tables.ACCOUNTS, bank.versions(tables.ACCOUNTS).where(is_old))
+    needed = bank.transactions.select(*gold.FACT_INPUTS, "timestamp_ingestao")
+    transactions, before, after = runtime.together(
+        spark,
+        partial(runtime.materialize, needed),
+        publish.Holdings(earlier_cards, earlier_accounts).materialized,
+        publish.Holdings(bank.cards, bank.accounts).materialized,
     )
-    after = publish.Holdings(bank.cards, bank.accounts)
-    transactions = runtime.materialize(bank.transactions)
     old_facts = gold.facts(transactions.where(is_old), *before)
     old = Lakehouse.scratch(spark).gold(star.FACTS).overwrite(old_facts)
     new = publish.refresh_facts(old, transactions, transactions.where(~is_old), before, after)
@@ -299,6 +301,6 @@ def gold_incremental_refresh(
 
 def landing_to_gold(spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK) -> DataFrame:
     """Run every layer from waiting files to checked gold; total approvals by day and channel."""
-    lake = rehearsal(spark, data_dir, history=True, waiting_files=True)
+    lake = rehearsal(spark, data_dir, history=feeds.ALL, waiting=feeds.ALL)
     runs.run_to_gold(lake, clock)
     return gold.daily_summary(lake.published_gold()[star.FACTS].rows())

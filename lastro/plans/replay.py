@@ -1,60 +1,47 @@
 """Setting up a lakehouse from an export, to rehearse a job or to restore the layers."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from lastro import runtime
 from lastro.bank import Bank, ExportedBank
 from lastro.functions.clock import during
 from lastro.lakehouse import Lakehouse
+from lastro.layers import silver
 from lastro.layers.bronze import LOADED_AT
-from lastro.model import feeds
+from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
-from lastro.plans import merge
-from lastro.sources import export, files, landing
-from lastro.sources.table import WRITE_COLUMN, Table
-
-
-def adopt_history(lake: Lakehouse, export_dir: str) -> None:
-    """Make an export's tables part of bronze where they lie, unless they already are."""
-    for feed in feeds.ALL:
-        table, path = lake.bronze(feed), export.locate(export_dir, feed.name)
-        if path and not table.marks.get(f"adopted:{path}"):
-            table.attach([path], {f"adopted:{path}": True})
+from lastro.plans import ingest, merge
+from lastro.sources import landing
 
 
 def rehearsal(
-    spark: SparkSession, export_dir: str, history: bool = False, waiting_files: bool = False
+    spark: SparkSession, export_dir: str, history: Sequence[Feed] = (), waiting: Sequence[Feed] = ()
 ) -> Lakehouse:
-    """A scratch lakehouse with the export's bronze ``history``, its ``waiting_files``, or both."""
+    """A scratch lakehouse with the bronze ``history`` and the ``waiting`` files of some feeds."""
     lake = Lakehouse.scratch(spark)
-    if history:
-        adopt_history(lake, export_dir)
-    if waiting_files:
-        landing.deliver(ExportedBank(spark, export_dir).waiting_files(), lake.landing_root)
+    for feed in history:
+        ingest.adopt(lake, feed, export_dir)
+    if waiting:
+        file_rows = ExportedBank(spark, export_dir).waiting_files()
+        landing.deliver(landing.in_folders_of(file_rows, *waiting), lake.landing_root)
     return lake
 
 
-def append_day_by_day(table: Table, history: DataFrame) -> Table:
-    """Append bronze rows in the files that one load a day would have left."""
-    write = f"{WRITE_COLUMN}={files.unique_name('daily')}"
-    by_day = history.withColumn("day", F.to_date(LOADED_AT)).hint("rebalance", "day")
-    by_day.write.parquet(table.path(write), partitionBy="day", compression="zstd")
-    days = (entry.base_name for entry in files.entries(table.path(write)) if not entry.is_file)
-    return table.attach([f"{write}/{day}" for day in sorted(days)])
-
-
 def merge_history(lake: Lakehouse, bank: Bank, table: SilverTable, *splits: datetime) -> None:
     """Merge a table's whole history into the lakehouse, one span between ``splits`` at a time."""
     history = bank.history(table)
-    for span in pairwise([None, *splits, None]):
-        loads = {feed: rows.where(during(LOADED_AT, *span)) for feed, rows in history.items()}
-        runtime.together(
-            lake.spark,
-            partial(merge.merge, lake.silver(table), table, loads),
-            *(partial(merge.quarantine, lake.rejects(feed), feed, loads[feed]) for feed in loads),
-        )
+
+    def merge_in_turn() -> None:
+        for span in pairwise([None, *splits, None]):
+            loads = {feed: rows.where(during(LOADED_AT, *span)) for feed, rows in history.items()}
+            merge.merge(lake.silver(table), table, silver.versions(table, loads))
+
+    quarantines = (
+        partial(merge.quarantine, lake.rejects(feed), feed, rows) for feed, rows in history.items()
+    )
+    runtime.together(lake.spark, merge_in_turn, *quarantines)

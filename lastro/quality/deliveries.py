@@ -1,17 +1,23 @@
-"""How reliably transactions are delivered: late, changed on a second try, or never."""
+"""How reliably the feeds deliver: late, twice, changed on a second try, or never."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastro import runtime
 from lastro.functions import money
+from lastro.functions.clock import micros, ticks
+from lastro.layers.bronze import LOADED_AT
 from lastro.layers.parties import payments
-from lastro.layers.silver import ARRIVAL_ORDER
+from lastro.layers.silver import ARRIVAL_ORDER, approved
+from lastro.model import feeds
 from lastro.model.feeds import Feed
+from lastro.operators.joins import lookup
 from lastro.operators.ordered import missing_runs
 from lastro.operators.versions import ranking
-from lastro.sources import frames
+from lastro.sources import frames, landing
 
 
 def lateness(transactions: DataFrame) -> DataFrame:
@@ -26,16 +32,20 @@ def lateness(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _first_and_last(versions: DataFrame) -> DataFrame:
+    """Each transaction's ``stored`` version, which is its first, and its ``latest``."""
+    version = F.struct(*ranking(versions, ["id_transacao"], ARRIVAL_ORDER))
+    return versions.groupBy("id_transacao").agg(
+        F.count("*").alias("n_versions"),
+        F.min(version).alias("stored"),
+        F.max(version).alias("latest"),
+    )
+
+
 def conflicting_resends(versions: DataFrame) -> DataFrame:
     """Transactions whose last valid delivery has another status or amount than the stored first."""
-    version = F.struct(*ranking(versions, ["id_transacao"], ARRIVAL_ORDER))
     return (
-        versions.groupBy("id_transacao")
-        .agg(
-            F.count("*").alias("n_versions"),
-            F.min(version).alias("stored"),
-            F.max(version).alias("latest"),
-        )
+        _first_and_last(versions)
         .selectExpr(
             "id_transacao",
             "n_versions",
@@ -49,6 +59,62 @@ def conflicting_resends(versions: DataFrame) -> DataFrame:
     )
 
 
+def restated_totals(versions: DataFrame) -> DataFrame:
+    """Approved volume per day and channel as stored, beside what the last deliveries would give."""
+    both = _first_and_last(versions).unpivot([], ["stored", "latest"], "basis", "version")
+    return (
+        approved(payments(both.select("basis", "version.*")))
+        .groupBy("data", "canal")
+        .agg(
+            F.expr("count_if(basis = 'stored') AS n_stored"),
+            F.expr("count_if(basis = 'latest') AS n_latest"),
+            money.total_if("basis = 'stored'", "valor").alias("valor_stored"),
+            money.total_if("basis = 'latest'", "valor").alias("valor_latest"),
+        )
+        .withColumn("valor_difference", F.expr("valor_latest - valor_stored").cast(money.TOTAL))
+    )
+
+
+def repeated_files(file_rows: DataFrame) -> DataFrame:
+    """Waiting files with the same text as an earlier one of their feed, which is the ``original``.
+
+    Only digests are shuffled, and each copy meets just the first of its kind.
+    """
+    digests = runtime.materialize(
+        landing.eligible(file_rows, *feeds.ALL).selectExpr(
+            "* EXCEPT (conteudo)",
+            "sha2(conteudo, 256) AS digest",
+            "bigint(octet_length(conteudo)) AS n_bytes",
+        )
+    )
+    earliest = F.expr("min(struct(recebido_em, nome_arquivo)).nome_arquivo AS original")
+    text = ["entidade", "digest"]
+    return (
+        lookup(digests, digests.groupBy(text).agg(earliest), text)
+        .where("nome_arquivo <> original")
+        .select("entidade", "nome_arquivo", "recebido_em", "n_bytes", "original")
+    )
+
+
+def silences(history: Mapping[Feed, DataFrame], tolerance: float = 1.5) -> DataFrame:
+    """The waits between a feed's loads that exceed ``tolerance`` times its median wait.
+
+    The windows see one row per load.
+    """
+    loads = frames.stack(
+        rows.selectExpr(f"'{feed.name}' AS entidade", f"{LOADED_AT} AS next_load")
+        for feed, rows in history.items()
+    ).distinct()
+    of_feed = Window.partitionBy("entidade")
+    minutes = (ticks("next_load") - ticks("last_load")) / micros(timedelta(minutes=1))
+    return (
+        loads.withColumn("last_load", F.lag("next_load").over(of_feed.orderBy("next_load")))
+        .select("entidade", "last_load", "next_load", minutes.alias("silent_minutes"))
+        .withColumn("usual_minutes", F.median("silent_minutes").over(of_feed))
+        .where(F.col("silent_minutes") > F.col("usual_minutes") * tolerance)
+    )
+
+
 def id_gaps(history: Mapping[Feed, DataFrame]) -> DataFrame:
     """The runs of daily counters that no bronze row of a transaction feed has, valid or not."""
 

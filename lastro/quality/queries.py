@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro.bank import open_bank
 from lastro.model import tables
-from lastro.quality import deliveries, profiles
+from lastro.quality import deliveries, faults, profiles
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls, blanks and distinct values of every raw column, and find its longest text."""
+    """Count each raw column's nulls, blanks and distinct values, and find its longest text."""
     return profiles.column_profile(open_bank(spark, data_dir).history())
 
 
@@ -40,3 +40,29 @@ def resent_transaction_conflicts(spark: SparkSession, data_dir: str) -> DataFram
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the transactions that never arrived, by the holes in each day's id counter."""
     return deliveries.id_gaps(open_bank(spark, data_dir).history(tables.TRANSACTIONS))
+
+
+def restated_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each day's approved totals would move if re-sent transactions were taken up."""
+    return deliveries.restated_totals(open_bank(spark, data_dir).versions(tables.TRANSACTIONS))
+
+
+def landing_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find waiting files that repeat an earlier one under a new name, before they are loaded."""
+    return deliveries.repeated_files(open_bank(spark, data_dir).waiting_files())
+
+
+def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches in which a feed delivered nothing for much longer than it usually does."""
+    return deliveries.silences(open_bank(spark, data_dir).history())
+
+
+def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each column's faults day by day, and tell slips of format from lost values."""
+    return faults.triage(open_bank(spark, data_dir).history())
+
+
+def late_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers, accounts and cards that were referred to before they were delivered."""
+    bank = open_bank(spark, data_dir)
+    return faults.early_references({table: bank.versions(table) for table in tables.ALL})

@@ -82,7 +82,7 @@ def rfm(facts: DataFrame) -> DataFrame:
     values = ", ".join(f"'{score}', CAST({of} AS {money.TOTAL})" for score, of in scores.items())
     long = measured.selectExpr("*", f"stack({len(scores)}, {values}) AS (score, value)")
     level = f"int(1 + {SCORE_LEVELS} * (n_at_most - n_equal) div {n_customers}) AS level"
-    levels = value_ranks(long, ["score"], "value").selectExpr("score", "value", level)
+    levels = value_ranks(long, "score", "value").selectExpr("score", "value", level)
     recency_days = (F.lit(latest) - F.col("last_day")).cast("int").alias("recency_days")
     return (
         lookup(long, levels, ["score", "value"], "inner")

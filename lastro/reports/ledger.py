@@ -3,32 +3,39 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro import runtime
 from lastro.functions import money
 from lastro.functions.clock import each_month, month_start
 from lastro.layers.parties import INSTRUMENT, instruments, legs
 from lastro.layers.silver import active, approved
 from lastro.model.labels import DEBIT, PIX_CHANNEL
 from lastro.operators.joins import lookup, with_scalars
-from lastro.operators.ordered import running_sum, time_block
+from lastro.operators.ordered import running_sum, with_time_blocks
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def movements(transactions: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The signed ``amount``s that approved transfers and debit purchases book on known accounts.
+def bookings(transactions: DataFrame) -> DataFrame:
+    """The signed ``amount`` of each leg of the approved transfers and debit purchases.
 
     Credit purchases go on the card's invoice instead.
     """
-    booked = legs(approved(transactions)).where(f"canal = '{PIX_CHANNEL}' OR modalidade = '{DEBIT}'")
+    return (
+        legs(approved(transactions))
+        .where(f"canal = '{PIX_CHANNEL}' OR modalidade = '{DEBIT}'")
+        .withColumn("amount", F.expr("if(direction = 'debit', -valor, valor)"))
+    )
+
+
+def movements(transactions: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The bookings on known accounts, each with its account's opening balance."""
     holders = instruments(cards, accounts, "saldo_inicial").where("account_known")
-    return lookup(booked, holders, INSTRUMENT, "inner").selectExpr(
+    return lookup(bookings(transactions), holders, INSTRUMENT, "inner").select(
         "id_transacao",
         "direction",
         "id_conta",
         "timestamp_transacao",
         "data",
-        "if(direction = 'debit', -valor, valor) AS amount",
+        "amount",
         "saldo_inicial",
     )
 
@@ -36,10 +43,11 @@ def movements(transactions: DataFrame, cards: DataFrame, accounts: DataFrame) ->
 def statement(moves: DataFrame) -> DataFrame:
     """Each movement with its account's balance just after it."""
     order = ["timestamp_transacao", "id_transacao", "direction"]
-    hours = time_block("timestamp_transacao")
-    moved = running_sum(runtime.materialize(moves), ["id_conta"], hours, order, "amount", "moved")
-    balance = F.expr(f"CAST(coalesce(saldo_inicial, 0) + moved AS {money.TOTAL})")
-    return moved.withColumn("balance", balance).select(*moves.columns, "balance").drop("saldo_inicial")
+    blocked = with_time_blocks(moves, "id_conta", "timestamp_transacao")
+    return running_sum(blocked, "id_conta", order, "amount", "moved").selectExpr(
+        *moves.drop("saldo_inicial").columns,
+        f"CAST(coalesce(saldo_inicial, 0) + moved AS {money.TOTAL}) AS balance",
+    )
 
 
 def monthly_balances(moves: DataFrame, accounts: DataFrame, span: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def monthly_cube(facts: DataFrame, customers: DataFrame) -> DataFrame:
     ``rollup_level`` adds 4, 2 and 1 for each of the three that a row sums over. The facts are
     reduced to customer months first, so the cube multiplies those and not the transactions.
     """
-    per_customer = facts.groupBy(month_start("data").alias("month_start"), "canal", "id_cliente").agg(
+    month = month_start("data").alias("month_start")
+    per_customer = facts.groupBy(month, "canal", "id_cliente").agg(
         F.count("*").alias("attempts"),
         F.expr(f"count_if({_IS_APPROVED}) AS approvals"),
         F.expr(f"count_if(status = {DECLINED}) AS declines"),
@@ -99,13 +100,14 @@ def category_trend(purchases: DataFrame, span: DataFrame) -> DataFrame:
 
 
 def state_flows(transfers: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Approved PIX money between the home states of payers and payees, and its net per direction."""
+    """Approved PIX money between the home states of payers and payees, gross and net."""
     homes = lookup(accounts, customers.select("id_cliente", "estado"), "id_cliente")
     located = approved(transfers)
     for end in ("origem", "destino"):
         states = homes.selectExpr(f"id_conta AS id_conta_{end}", f"estado AS estado_{end}")
         located = lookup(located, states, f"id_conta_{end}")
-    both_ways = "sum(valor_total) OVER (PARTITION BY sort_array(array(estado_origem, estado_destino)))"
+    either_way = "sort_array(array(estado_origem, estado_destino))"
+    both_ways = f"sum(valor_total) OVER (PARTITION BY {either_way})"
     net = f"if(estado_origem <=> estado_destino, 0, 2 * valor_total - {both_ways})"
     return (
         located.groupBy("estado_origem", "estado_destino")

@@ -4,9 +4,9 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from functools import partial
+from functools import lru_cache, partial
+from os import PathLike
 from typing import Any, TypeVar
-from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,15 +18,36 @@ Result = TypeVar("Result")
 
 
 def session_builder(name: str = "lastro") -> SparkSession.Builder:
-    """The recommended session settings. The cluster supplies master, memory and parallelism."""
-    return SparkSession.builder.appName(name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        }
-    )
+    """A session for the jobs. The cluster supplies master, memory and parallelism."""
+    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+
+
+def prepare(spark: SparkSession) -> None:
+    """Fill in the settings that the plans count on, where the session has not chosen its own.
+
+    None of them changes a result.
+    """
+    n_cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        # Split a hot key's share of a join even where the next step then has to shuffle again.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Spark would list folders with up to 10,000 tasks, however few cores there are to run them.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_cores),
+    }
+    for setting, value in defaults.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
+
+def uri(spark: SparkSession, path: str | PathLike) -> str:
+    """``path`` as a URI. As in Spark, one without a scheme lies on the default file system."""
+    return files.qualified(path, _default_file_system(spark))
+
+
+@lru_cache(maxsize=8)
+def _default_file_system(spark: SparkSession) -> str:
+    (setting,) = spark.sql("SET fs.defaultFS").collect()
+    return setting.value
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -35,16 +56,13 @@ def scratch_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = context.getCheckpointDir()
-    if configured:
-        if current is None or urlsplit(configured).path not in current:
-            context.setCheckpointDir(configured)
-    elif current is None:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lastro-"))
-    return context.getCheckpointDir()
+        shared = context.getCheckpointDir()
+    return f"{uri(spark, shared)}/lastro-{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -58,7 +76,7 @@ def temporary_scratch(spark: SparkSession) -> AbstractContextManager[str]:
 
 
 def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
-    """Write ``rows`` to shared scratch space, or ``within`` a given folder, and read them back.
+    """Write ``rows`` to shared scratch space, or ``within`` a folder there, and read them back.
 
     This cuts the lineage in a way that survives lost executors, and tells the planner the real
     size of the result.

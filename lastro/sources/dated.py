@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro import runtime
 from lastro.sources import files, frames
 
 # JSON would otherwise cut times to milliseconds and leave null fields out.
@@ -23,7 +24,7 @@ def write_by_date(rows: DataFrame, folder: str, date_column: str, file_format: s
         .options(partitionOverwriteMode="dynamic", **FORMAT_OPTIONS[file_format])
         .partitionBy("date")
         .mode("overwrite")
-        .save(files.qualified(folder))
+        .save(runtime.uri(rows.sparkSession, folder))
     )
 
 
@@ -32,7 +33,8 @@ def read_by_date(
 ) -> DataFrame:
     """The stored rows with the given columns, followed by their folder's ``date``."""
     columns = {**columns, "date": "date"}
+    folder = runtime.uri(spark, folder)
     if not files.exists(folder):
         return frames.empty(spark, columns)
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    return reader.schema(frames.ddl(columns)).load(files.qualified(folder))
+    return reader.schema(frames.ddl(columns)).load(folder)

@@ -19,13 +19,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_SCHEMES_WITH_FOLDERS = ("file", "hdfs", "viewfs", "abfs", "abfss")
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def qualified(path: str | os.PathLike) -> str:
+def qualified(path: str | os.PathLike, file_system: str = "file:///") -> str:
     """``path`` as a URI, so that Spark and Arrow mean the same place by it."""
     path = os.fspath(path)
-    return path.rstrip("/") if _URI.fullmatch(path) else f"file://{os.path.abspath(path)}"
+    if _URI.fullmatch(path):
+        return path.rstrip("/")
+    return file_system.removesuffix("/") + os.path.abspath(path)
 
 
 def resolve(folder: str, path: str) -> str:
@@ -77,8 +80,13 @@ def read(path: str) -> bytes:
         return stream.read()
 
 
+def moves_folders(path: str) -> bool:
+    """Whether the file system of ``path`` moves a folder in one step. Object stores do not."""
+    return qualified(path).partition(":")[0] in _SCHEMES_WITH_FOLDERS
+
+
 def move(source: str, target: str) -> None:
-    """Move a file within its file system, refusing to replace another."""
+    """Move a file or folder within its file system, refusing to replace another."""
     if exists(target):
         raise FileExistsError(target)
     system, location = _locate(source)

@@ -1,11 +1,14 @@
 """Small DataFrame helpers. Columns are declared as a mapping from name to SQL type."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as a schema string."""
@@ -35,6 +38,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def packed(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Read many small files of ``n_bytes`` in all with fewer tasks, but leave no core idle."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(n_cores, math.ceil(n_bytes / BYTES_PER_TASK)))
+
+
 def for_each_row(rows: DataFrame, action: Callable[[dict], None]) -> None:
     """Run a file operation for each row on the executors. It must be safe to repeat."""
 

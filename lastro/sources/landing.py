@@ -34,10 +34,14 @@ def waiting(folder: str) -> list[pa.fs.FileInfo]:
     return [e for e in files.entries(folder) if e.is_file and e.base_name.endswith(SUFFIX)]
 
 
+def in_folders_of(file_rows: DataFrame, *feeds: Feed) -> DataFrame:
+    """The files that belong to one of the feeds, unfinished uploads included."""
+    return file_rows.where(F.col("entidade").isin([feed.name for feed in feeds]))
+
+
 def eligible(file_rows: DataFrame, *feeds: Feed) -> DataFrame:
     """The files that belong to one of the feeds and are ready to be loaded."""
-    belongs = F.col("entidade").isin([feed.name for feed in feeds])
-    return file_rows.where(belongs & F.col("nome_arquivo").endswith(SUFFIX))
+    return in_folders_of(file_rows, *feeds).where(F.col("nome_arquivo").endswith(SUFFIX))
 
 
 def read_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -45,8 +49,7 @@ def read_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     if not files.exists(folder):
         return frames.empty(spark, FILE_COLUMNS)
     source = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
-    found = _as_file_rows(source.load(files.qualified(folder)), feed)
-    return with_overlooked_files(found, folder, feed)
+    return as_delivery(_as_file_rows(source.load(files.qualified(folder)), feed), folder, feed)
 
 
 def stream_files(spark: SparkSession, folder: str, feed: Feed, max_files: int) -> DataFrame:
@@ -68,9 +71,14 @@ def _as_file_rows(binary_files: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def with_overlooked_files(file_rows: DataFrame, folder: str, feed: Feed) -> DataFrame:
-    """Add the waiting files that Spark's sources skip: empty ones and names in ``_`` or ``.``."""
-    overlooked = [e for e in waiting(folder) if e.size == 0 or e.base_name[0] in "_."]
+def as_delivery(file_rows: DataFrame, folder: str, feed: Feed) -> DataFrame:
+    """The files that Spark found in ``folder``, packed into tasks by their real size.
+
+    Those that its sources skip are added: empty ones and names that start with ``_`` or ``.``.
+    """
+    listed = waiting(folder)
+    file_rows = frames.packed(file_rows, sum(entry.size for entry in listed))
+    overlooked = [entry for entry in listed if entry.size == 0 or entry.base_name[0] in "_."]
     if not overlooked:
         return file_rows
 
@@ -112,6 +120,23 @@ def records(parsed: DataFrame, feed: Feed) -> DataFrame:
     return parsed.selectExpr("inline(records)", LINEAGE_PATH).selectExpr(*fields, "filename")
 
 
+def inferred_records(file_rows: DataFrame) -> DataFrame:
+    """The records of the sound files with a column for every field in them, and the ``filename``.
+
+    A field that is always a whole number, a number or a boolean gets that type. Any other is text,
+    with objects and arrays as JSON.
+    """
+    parsed = parse_files(file_rows, "map<string, variant>")
+    objects = parsed.selectExpr("explode(records) AS record", LINEAGE_PATH)
+    kinds = objects.selectExpr("explode(record) AS (name, value)").groupBy("name")
+    kinds = kinds.agg(F.expr(f"{json_arrays.common_type('value')} AS data_type"))
+    fields = (
+        F.col("record")[name].cast(data_type).alias(name)
+        for name, data_type in sorted(kinds.collect())
+    )
+    return objects.select(*fields, "filename")
+
+
 def read_records(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The records of all sound files that wait in a feed's folder."""
     return records(parse_files(read_files(spark, folder, feed), record_type(feed)), feed)

@@ -9,9 +9,13 @@ folders that make up the table::
 
 A commit also carries *marks*: how far the table has got in its sources. As rows and marks change
 together, a job that is run again can tell what is left to do. A table has one writer at a time.
+
+Appended rows wait under ``_pending`` until their commit is written. So whoever lists the folder
+instead of the commits, such as a file stream, sees only committed appends, and each of them whole.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -58,21 +62,14 @@ class Table:
     @classmethod
     def open(cls, spark: SparkSession, root: str, layout: Layout) -> "Table":
         """The latest version of the table at ``root``; version 0, empty, if there is none."""
-        root = files.qualified(root)
-        commits = (entry.base_name for entry in files.entries(f"{root}/_commits") if entry.is_file)
-        latest = max((int(name.removesuffix(".json")) for name in commits), default=0)
-        return cls(spark, root, layout).at(latest)
+        table = cls(spark, files.qualified(root), layout)
+        return table.at(table._latest_version())._revealed()
 
     def at(self, version: int) -> "Table":
         """The table as it was at ``version``."""
         commit = json.loads(files.read(self._commit_file(version))) if version else {}
         return Table(self.spark, self.root, self.layout, version, **commit)
 
-    @property
-    def appends_glob(self) -> str:
-        """A pattern that lets a file stream see appended rows, but not rewritten ones."""
-        return f"{self.root}/{WRITE_COLUMN}=append-*"
-
     @property
     def partition_values(self) -> set[str]:
         return {partition_of(folder) for folder in self.folders}
@@ -114,12 +111,19 @@ class Table:
             return reader.parquet(*paths)
         return frames.typed(reader.option("basePath", self.root).parquet(*paths), columns)
 
+    def stream(self) -> DataFrame:
+        """The appended rows as a stream. Rewriting them, as compaction does, adds nothing to it."""
+        if not files.moves_folders(self.root):
+            raise ValueError(f"cannot stream {self.root}: its appends do not appear all at once")
+        source = self.spark.readStream.schema(frames.ddl(self.layout.columns))
+        return source.parquet(f"{self.root}/{WRITE_COLUMN}=append-*")
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
-        return self.attach(self.stage(rows, "append"), marks)
+        return self.attach(self.stage_append(rows), marks)
 
     def attach(self, folders: Sequence[str], marks: Marks | None = None) -> "Table":
         """Append Parquet data that is already written, here or at a URI, without copying it."""
-        return self.commit([*self.folders, *folders], marks, added=folders)
+        return self.commit([*self.folders, *folders], marks, added=folders)._revealed()
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         return self.commit(self.stage(rows), marks)
@@ -136,20 +140,14 @@ class Table:
         """Record progress without changing any row."""
         return self.commit(self.folders, marks)
 
-    def stage(self, rows: DataFrame, kind: str = "rewrite") -> list[str]:
-        """Write ``rows`` without making them part of the table, and return their folders."""
-        name = f"{WRITE_COLUMN}={files.unique_name(kind)}"
-        rows = frames.typed(rows, self.layout.columns)
-        partition = self.layout.partition_by
-        if partition is None:
-            rows.write.parquet(self.path(name), compression="zstd")
-            return [name]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", partition)
-        rows = rows.sortWithinPartitions(partition, *self.layout.sort_by)
-        rows.write.parquet(self.path(name), partitionBy=partition, compression="zstd")
-        written = (entry.base_name for entry in files.entries(self.path(name)))
-        return sorted(f"{name}/{leaf}" for leaf in written if leaf.startswith(f"{partition}="))
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` for a later :meth:`commit`, and return their folders."""
+        return self._write(rows, self.root, "rewrite")
+
+    def stage_append(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` for a later :meth:`attach`, and return the folders that they will have."""
+        parent = self._pending if files.moves_folders(self.root) else self.root
+        return self._write(rows, parent, "append")
 
     def commit(
         self, folders: Sequence[str], marks: Marks | None = None, added: Sequence[str] = ()
@@ -163,5 +161,47 @@ class Table:
             raise ConcurrentWriteError(message) from error
         return replace(self, version=self.version + 1, **commit)
 
+    @property
+    def _pending(self) -> str:
+        return f"{self.root}/_pending"
+
+    def _write(self, rows: DataFrame, parent: str, kind: str) -> list[str]:
+        name = f"{WRITE_COLUMN}={files.unique_name(kind)}"
+        rows = frames.typed(rows, self.layout.columns)
+        partition = self.layout.partition_by
+        if partition is None:
+            rows.write.parquet(f"{parent}/{name}", compression="zstd")
+            return [name]
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        rows = rows.hint("rebalance", partition)
+        rows = rows.sortWithinPartitions(partition, *self.layout.sort_by)
+        rows.write.parquet(f"{parent}/{name}", partitionBy=partition, compression="zstd")
+        written = (entry.base_name for entry in files.entries(f"{parent}/{name}"))
+        return sorted(f"{name}/{leaf}" for leaf in written if leaf.startswith(f"{partition}="))
+
+    def _revealed(self) -> "Table":
+        """This version with its appends in place. If their writer stopped, the next job does it."""
+        for name in {folder.partition("/")[0] for folder in self.added}:
+            pending = f"{self._pending}/{name}"
+            try:
+                if files.exists(pending):
+                    files.move(pending, self.path(name))
+            except OSError:
+                # Another job that opened the table may have been faster.
+                if files.exists(pending):
+                    raise
+        return self
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing years of them."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self._commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"

@@ -1,48 +1,31 @@
 """Streams from landing to bronze and from bronze to silver.
 
-The stored tables are the state, so there is no watermark and no row is ever too late. Each commit
-records the batch that it belongs to, which makes a batch that Spark replays change nothing.
-Feed a table either by its stream or by the scheduled job, not by both.
+The stored tables are the state, so there is no watermark and no row is ever too late. A batch that
+Spark replays changes nothing: bronze records the last batch that it took, and merges can be
+repeated. A table has one writer at a time, so stop its stream before running the scheduled job.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastro import runtime
 from lastro.lakehouse import Lakehouse
+from lastro.layers import silver
 from lastro.model import feeds, tables
 from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
 from lastro.plans import ingest, merge
-from lastro.sources import frames, landing
-from lastro.sources.table import Marks, Table
-from lastro.streaming.views import ALL_VIEWS, View
+from lastro.sources import landing
+from lastro.streaming.views import ALL_VIEWS
+from lastro.streaming.views.base import View
 
 EVERY_MINUTE = "1 minute"
 MAX_FILES_PER_BATCH = 100_000
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One micro-batch of one stream. The stream's id lasts as long as its checkpoint."""
-
-    rows: DataFrame
-    stream_id: str
-    number: int
-
-    @property
-    def marks(self) -> Marks:
-        return {self.stream_id: self.number}
-
-    def is_in(self, table: Table) -> bool:
-        return table.marks.get(self.stream_id, -1) >= self.number
-
-
 def start_all(lake: Lakehouse, every: str = EVERY_MINUTE) -> list[StreamingQuery]:
     """Start the streams of every feed and every silver table, with all live views."""
     return [
@@ -69,15 +52,18 @@ def start_ingestion(
 
     ``every`` is the trigger interval; with None the stream ends when the waiting files are done.
     """
-    arriving = landing.stream_files(lake.spark, lake.landing(feed), feed, max_files)
-    return _start(lake, f"landing_{feed.name}", arriving, partial(ingest_batch, lake, feed), every)
+    folder = lake.landing(feed)
 
+    def load(file_rows: DataFrame, batch: int) -> None:
+        # Batches are numbered within a checkpoint, and the stream's id lasts as long as that.
+        stream = f"stream:{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        ingest.settle_last_load(lake, feed)
+        if lake.bronze(feed).marks.get(stream, -1) < batch:
+            delivery = landing.as_delivery(file_rows, folder, feed)
+            ingest.load(lake, feed, delivery, marks={stream: batch})
 
-def ingest_batch(lake: Lakehouse, feed: Feed, batch: Batch) -> None:
-    ingest.settle_last_load(lake, feed)
-    if not batch.is_in(lake.bronze(feed)):
-        arrived = landing.with_overlooked_files(batch.rows, lake.landing(feed), feed)
-        ingest.load(lake, feed, arrived, marks=batch.marks)
+    arriving = landing.stream_files(lake.spark, folder, feed, max_files)
+    return _start(arriving, load, lake.checkpoint(f"landing_{feed.name}"), every)
 
 
 def start_merging(
@@ -86,46 +72,38 @@ def start_merging(
     every: str | None = EVERY_MINUTE,
     views: Sequence[View] = (),
 ) -> StreamingQuery:
-    """Merge new bronze loads into a silver table, updating the given views after each batch.
+    """Validate, type and merge new bronze loads, updating the given views after each batch.
 
     A batch takes all loads that are new, so that versions of a key meet in their proper order.
     """
 
-    def appended(feed: Feed) -> DataFrame:
-        source = lake.spark.readStream.schema(frames.ddl(feed.bronze_columns))
-        return source.parquet(lake.bronze(feed).appends_glob).withColumn("feed", F.lit(feed.name))
-
-    def process(batch: Batch) -> None:
-        with runtime.cached(batch.rows):
-            merge_batch(lake, table, batch)
+    def merge_and_fold(versions: DataFrame) -> None:
+        merge.merge(lake.silver(table), table, versions)
         runtime.for_each(lake.spark, lambda view: view.update(lake), views)
 
-    arriving = frames.stack(appended(feed) for feed in table.feeds)
-    return _start(lake, f"silver_{table.name}", arriving, process, every)
+    def process(versions: DataFrame, _batch: int) -> None:
+        quarantines = (partial(merge.update_quarantine, lake, feed) for feed in table.feeds)
+        runtime.together(lake.spark, partial(merge_and_fold, versions), *quarantines)
 
+    _merge_adopted_history(lake, table)
+    arriving = silver.versions(table, {feed: lake.bronze(feed).stream() for feed in table.feeds})
+    return _start(arriving, process, lake.checkpoint(f"silver_{table.name}"), every)
 
-def merge_batch(lake: Lakehouse, table: SilverTable, batch: Batch) -> None:
-    """Apply a batch to the silver table and to each feed's quarantine, where it is not in yet."""
-    loads = {feed: batch.rows.where(F.col("feed") == feed.name) for feed in table.feeds}
-    steps = []
-    if not batch.is_in(stored := lake.silver(table)):
-        steps.append(partial(merge.merge, stored, table, loads, batch.marks))
-    for feed, rows in loads.items():
-        if not batch.is_in(rejects := lake.rejects(feed)):
-            steps.append(partial(merge.quarantine, rejects, feed, rows, batch.marks))
-    runtime.together(lake.spark, *steps)
+
+def _merge_adopted_history(lake: Lakehouse, table: SilverTable) -> None:
+    """History that bronze took over from an export never arrives by stream, so it goes first."""
+    merged = lake.silver(table).marks
+    adopted = {feed: lake.bronze(feed).marks.get(ingest.LAST_ADOPTION, 0) for feed in table.feeds}
+    if any(merged.get(feed.name, 0) < version for feed, version in adopted.items()):
+        merge.update_table(lake, table)
 
 
 def _start(
-    lake: Lakehouse, name: str, rows: DataFrame, process: Callable[[Batch], None], every: str | None
+    rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    def on_batch(batch_rows: DataFrame, number: int) -> None:
-        stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        process(Batch(batch_rows, f"stream:{stream_id}", number))
-
-    writer = rows.writeStream.foreachBatch(on_batch)
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", lake.checkpoint(name)).start()
+    return writer.start()
 
 
 def wait_for(streams: Sequence[StreamingQuery]) -> None:

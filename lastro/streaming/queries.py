@@ -12,22 +12,29 @@ from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
 from lastro.plans import ingest, merge
 from lastro.plans.replay import merge_history
+from lastro.sources import landing
 from lastro.streaming import views
 from lastro.streaming.replay import replay_files, replay_loads
+from lastro.streaming.views.base import View
 
 
-def _streamed(spark: SparkSession, data_dir: str, table: SilverTable, *live: views.View) -> Lakehouse:
+def _streamed(spark: SparkSession, data_dir: str, table: SilverTable, *live: View) -> Lakehouse:
     lake = Lakehouse.scratch(spark)
     replay_loads(lake, ExportedBank(spark, data_dir), table, live)
     return lake
 
 
+def _kept_current(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
+    return view.rows(_streamed(spark, data_dir, tables.TRANSACTIONS, view))
+
+
 def stream_landing_to_bronze(
     spark: SparkSession, data_dir: str, feed: Feed = feeds.PURCHASES
 ) -> DataFrame:
     """Stream one feed's arriving files into bronze, each exactly once, and read that table."""
     lake = Lakehouse.scratch(spark)
-    replay_files(lake, ExportedBank(spark, data_dir).waiting_files(), [feed])
+    arriving = landing.in_folders_of(ExportedBank(spark, data_dir).waiting_files(), feed)
+    replay_files(lake, arriving, [feed])
     return lake.bronze(feed).rows()
 
 
@@ -59,25 +66,22 @@ def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the approved totals per day and channel current; a late row restates its own day."""
-    view = views.DAILY_SUMMARY
-    return view.rows(_streamed(spark, data_dir, tables.TRANSACTIONS, view))
+    return _kept_current(spark, data_dir, views.DAILY_SUMMARY)
 
 
 def stream_decline_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each category's share of declined purchases in sliding hours of event time."""
-    return views.decline_rates(_streamed(spark, data_dir, tables.TRANSACTIONS, views.DECLINE_WINDOWS))
+    return _kept_current(spark, data_dir, views.DECLINE_WINDOWS)
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each card's shopping sessions current; a late purchase can extend or bridge them."""
-    view = views.SESSIONS
-    return view.rows(_streamed(spark, data_dir, tables.TRANSACTIONS, view))
+    return _kept_current(spark, data_dir, views.SESSIONS)
 
 
 def stream_pix_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each refund with the past week's transfers that it could repay, as either side arrives."""
-    view = views.REFUND_PAIRS
-    return view.rows(_streamed(spark, data_dir, tables.TRANSACTIONS, view))
+    """Pair each refund with the past week's transfers that it may repay, as either side arrives."""
+    return _kept_current(spark, data_dir, views.REFUND_PAIRS)
 
 
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +89,4 @@ def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, bank = Lakehouse.scratch(spark), ExportedBank(spark, data_dir)
     runtime.for_each(spark, partial(merge_history, lake, bank), [tables.ACCOUNTS, tables.CARDS])
     replay_loads(lake, bank, tables.TRANSACTIONS, [views.BALANCES])
-    return views.account_balances(lake)
+    return views.BALANCES.rows(lake)

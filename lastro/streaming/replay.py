@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,7 @@ from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
 from lastro.sources import frames, landing
 from lastro.streaming import jobs
-from lastro.streaming.views import View
+from lastro.streaming.views.base import View
 
 WAVES = 3
 
@@ -43,8 +42,13 @@ def replay_loads(
 ) -> None:
     """Append whole loads to bronze in their order, streaming them into a table and its views."""
     history = bank.history(table)
-    for span in _spans(frames.stack(history.values()), LOADED_AT, waves):
-        wave = during(LOADED_AT, *span)
-        appends = (partial(lake.bronze(f).append, rows.where(wave)) for f, rows in history.items())
-        runtime.together(lake.spark, *appends)
+    spans = _spans(frames.stack(history.values()), LOADED_AT, waves)
+
+    def stage(feed: Feed) -> list[list[str]]:
+        loads = [history[feed].where(during(LOADED_AT, *span)) for span in spans]
+        return runtime.for_each(lake.spark, lake.bronze(feed).stage_append, loads)
+
+    for wave in zip(*runtime.for_each(lake.spark, stage, table.feeds)):
+        for feed, folders in zip(table.feeds, wave):
+            lake.bronze(feed).attach(folders)
         jobs.wait_for([jobs.start_merging(lake, table, every=None, views=views)])

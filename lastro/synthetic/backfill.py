@@ -11,19 +11,12 @@ from lastro.functions.draws import DEFAULT_SEED
 from lastro.lakehouse import Lakehouse
 from lastro.layers import parties, silver
 from lastro.model import feeds, labels
-from lastro.model.feeds import Feed
+from lastro.model.feeds import PARENT_COLUMNS, Feed
 from lastro.operators.foreign_keys import Parents
 from lastro.operators.joins import lookup
 from lastro.sources import frames, landing
 from lastro.synthetic import entities, vocabulary
 
-# The columns of each feed that name a parent, and the parent's feed.
-PARENT_COLUMNS = {
-    feeds.ACCOUNTS: {"id_cliente": feeds.CUSTOMERS},
-    feeds.CARDS: {"id_conta": feeds.ACCOUNTS},
-    feeds.TRANSFERS: {"id_conta_origem": feeds.ACCOUNTS, "id_conta_destino": feeds.ACCOUNTS},
-    feeds.PURCHASES: {"id_cartao": feeds.CARDS},
-}
 # Which landing records can be a parent.
 _USABLE = {
     feeds.CUSTOMERS: "true",
@@ -68,7 +61,8 @@ def generate(
 ) -> None:
     """Deliver a synthetic bank to a lakehouse's landing folders, in files with new names."""
     bank = synthetic_bank(lake.spark, n_customers, today, days, seed)
-    runtime.for_each(lake.spark, lambda f: landing.write_records(bank[f], lake.landing_root, f), bank)
+    root = lake.landing_root
+    runtime.for_each(lake.spark, lambda feed: landing.write_records(bank[feed], root, feed), bank)
 
 
 def consistency(records: Mapping[Feed, DataFrame]) -> DataFrame:

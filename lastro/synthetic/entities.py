@@ -26,6 +26,7 @@ def customers(spark: SparkSession, n: int, today: date, seed: int = DEFAULT_SEED
     names += [draw.choice(f"surname {position}", words.SURNAMES) for position in range(2)]
     cpf = [draw.below(f"cpf {position}", 1000) for position in range(3)]
     phone = [draw.integer("area", 11, 99), *(draw.below(f"phone {half}", 10_000) for half in "ab")]
+    postcode = (draw.integer("zone", 1000, 99_999), draw.below("cep", 1000))
     domain = draw.choice("domain", words.EMAIL_DOMAINS)
     columns = {
         "id_cliente": _id(feeds.CUSTOMERS, 6),
@@ -36,7 +37,7 @@ def customers(spark: SparkSession, n: int, today: date, seed: int = DEFAULT_SEED
         "telefone": F.format_string("+55 (%d) 9%04d-%04d", *phone),
         "cidade": _city(draw),
         "estado": draw.choice("state", words.STATES),
-        "cep": F.format_string("%05d-%03d", draw.integer("zone", 1000, 99_999), draw.below("cep", 1000)),
+        "cep": F.format_string("%05d-%03d", *postcode),
         "data_cadastro": _recent_day(draw, "sign-up", today, years=5),
         "score_credito": draw.integer("score", 300, 1000),
     }
@@ -65,13 +66,14 @@ def cards(active_accounts: Parents, n: int, today: date, seed: int = DEFAULT_SEE
     """Cards on the given accounts, with a tenth to all of their limit still available."""
     draw = Draws(seed, feeds.CARDS.name, ("number",))
     limit = draw.choice("limit", words.CARD_LIMITS)
+    expiry = draw.day("expiry", today, _years_from(today, 5))
     columns = {
         "id_cartao": _id(feeds.CARDS, 7),
         "bandeira": draw.choice("network", labels.CARD_NETWORKS),
         "ultimos_4_digitos": draw.integer("digits", 1000, 9999),
         "limite_total": limit,
         "limite_disponivel": draw.money("available", F.ceil(limit / 10), limit),
-        "data_expiracao": F.date_format(draw.day("expiry", today, _years_from(today, 5)), "MM/yyyy"),
+        "data_expiracao": F.date_format(expiry, "MM/yyyy"),
         "status": draw.weighted("status", words.CARD_STATUS_WEIGHTS),
         "modalidade": draw.choice("mode", labels.CARD_MODES),
         "data_emissao": _recent_day(draw, "issue", today, years=4),
@@ -83,7 +85,7 @@ def cards(active_accounts: Parents, n: int, today: date, seed: int = DEFAULT_SEE
 def transfers(
     active_accounts: Parents, per_day: int, last_day: date, days: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """PIX transfers between different ones of the given accounts, which carry their owner columns."""
+    """PIX transfers between different ones of the given accounts, which carry owner columns."""
     draw = Draws(seed, feeds.TRANSFERS.name, ("id_transacao",))
     columns = {
         "valor": draw.money("amount", 1, 5000),
@@ -142,15 +144,20 @@ def _transactions(
         f"string(DATE '{last_day}' - int((number - 1) div {divisor})) AS data_processamento",
         f"(number - 1) % {divisor} + 1 AS counter",
     )
-    id_format = f"'{feed.id_prefix}%s%06d', replace(data_processamento, '-'), counter"
-    time = (draw.below("hour", 24), draw.below("minute", 60), draw.below("second", 60))
-    return slots.selectExpr("*", f"format_string({id_format}) AS id_transacao").withColumn(
-        "timestamp", F.format_string("%sT%02d:%02d:%02d", "data_processamento", *time)
-    )
+    dated_prefix = F.expr(f"'{feed.id_prefix}' || replace(data_processamento, '-')")
+    clock = (draw.below("hour", 24), draw.below("minute", 60), draw.below("second", 60))
+    time = F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in clock))
+    named = slots.withColumn("id_transacao", F.concat(dated_prefix, _padded("counter", 6)))
+    return named.withColumn("timestamp", F.concat_ws("T", "data_processamento", time))
 
 
 def _id(feed: Feed, digits: int) -> Column:
-    return F.format_string(f"{feed.id_prefix}%0{digits}d", "number")
+    return F.concat(F.lit(feed.id_prefix), _padded("number", digits))
+
+
+def _padded(number: str, digits: int) -> Column:
+    """A number with leading zeros up to ``digits``; a longer one stays whole."""
+    return F.expr(f"repeat('0', {digits} - length(string({number}))) || string({number})")
 
 
 def _city(draw: Draws) -> Column:

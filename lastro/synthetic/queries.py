@@ -26,7 +26,8 @@ def _customer_ids_seen(bank: Bank) -> int:
 
 
 def _active_accounts(bank: Bank) -> Parents:
-    return Parents.of(silver.active(bank.accounts).select("id_conta"), "id_conta", "active accounts")
+    in_use = silver.active(bank.accounts).select("id_conta")
+    return Parents.of(in_use, "id_conta", "active accounts")
 
 
 def gen_clientes(

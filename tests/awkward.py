@@ -36,7 +36,8 @@ OFFSETS = [
 AMOUNTS = [100.0, 100.0, 90.0, 89.99, 5.01, 0.00005, 0.0, -7.5, 4000.0]
 
 _BLANKS = [None, "", "  "]
-_BAD_DAYS = ["", "2023-02-30", "17/05/1990", "2024-1-5", "2024-01-05 ", "0000-01-01", "2024-01-05\n"]
+_BAD_DAYS = ["", "2023-02-30", "17/05/1990", "2024-1-5", "0000-01-01"]
+_BAD_DAYS += ["2024-01-05 ", "2024-01-05\n"]
 _BAD_MONEY = [math.nan, math.inf, 1e15, -1e13]
 _BAD_TIMES = ["2024-01-10 12:00:00", "2024-01-10T24:00:00", "2024-01-10T12:00:00Z", None]
 

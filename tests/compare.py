@@ -33,7 +33,8 @@ class Expected:
         """Assert that ``actual`` has the specified columns, types and rows."""
         expected = self.relation(name, then)
         types = [str(data_type).lower().replace(" ", "") for data_type in expected.types]
-        assert actual.dtypes == [(c, _SPARK_NAMES.get(t, t)) for c, t in zip(expected.columns, types)]
+        in_spark = (_SPARK_NAMES.get(data_type, data_type) for data_type in types)
+        assert actual.dtypes == list(zip(expected.columns, in_spark))
         assert_same_rows(rows_of(actual), expected.fetchall())
 
 

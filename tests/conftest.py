@@ -16,7 +16,8 @@ from tests import awkward
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         runtime.session_builder("lastro-tests")
-        .master("local[*]")
+        # Each task may run twice, as on a cluster that loses an executor.
+        .master("local[*, 2]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with daylight saving time exposes any zoneless time that is treated as an instant.

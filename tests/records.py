@@ -115,6 +115,11 @@ def bronze_frame(spark: SparkSession, feed: Feed, rows: Sequence[dict]) -> DataF
     return spark.createDataFrame(_arrow(rows, columns), frames.ddl(columns))
 
 
+def load(lake: Lakehouse, feed: Feed, *rows: dict) -> None:
+    """Append bronze rows to a feed's table, as one load."""
+    lake.bronze(feed).append(bronze_frame(lake.spark, feed, rows))
+
+
 def deliver(lake: Lakehouse, feed: Feed, name: str, content: str | bytes | Sequence[dict]) -> Path:
     """Put a file with the given records, text or bytes into a feed's landing folder."""
     if not isinstance(content, str | bytes):

@@ -1,17 +1,21 @@
 """The command line, from an empty folder to a report."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from lastro import cli, registry
 from lastro.model import feeds, tables
 from lastro.streaming import views
 from tests.compare import Expected
-from tests.records import deliver_one_of_each
+from tests.records import deliver_one_of_each, local
 
 
 @pytest.fixture
 def run(lake):
-    return lambda command, *options: cli.main([command, lake.root, "--database", lake.database, *options])
+    def command_line(command: str, *options: str) -> int:
+        return cli.main([command, lake.root, "--database", lake.database, *options])
+
+    return command_line
 
 
 def test_generated_bank_passes_through_every_layer(spark, lake, run, tmp_path, capsys):
@@ -29,6 +33,14 @@ def test_generated_bank_passes_through_every_layer(spark, lake, run, tmp_path, c
     assert cli.main(["query", "gold_daily_summary", lake.root, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 3 * 2
 
+    assert run("extract", str(tmp_path / "days"), "--since", "2024-02-28") == 0
+    days = sorted(path.name for path in (tmp_path / "days").glob("date=*"))
+    assert days == ["date=2024-02-28", "date=2024-02-29"]
+    capsys.readouterr()
+    assert run("locate") == 0
+    folders = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert pq.read_table(local(folders["dim_cliente"])).num_rows == 50
+
 
 def test_reports_on_an_adopted_export_read_the_stored_tables(spark, lake, run, awkward_export):
     assert run("adopt", awkward_export) == 0
@@ -41,7 +53,7 @@ def test_streams_catch_up_and_stop(lake, run):
     deliver_one_of_each(lake)
     assert run("stream", "--once") == 0
     assert lake.silver_rows(tables.TRANSACTIONS).count() == 2
-    assert views.account_balances(lake).first().balance == 75
+    assert views.BALANCES.rows(lake).first().balance == 75
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

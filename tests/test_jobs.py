@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from lastro.layers import queries as layers
+from lastro.layers import silver
 from lastro.model import feeds, star, tables
 from lastro.plans import catalog, ingest, merge, publish, runs
 from lastro.plans import queries as rehearsals
@@ -17,6 +18,7 @@ from tests.records import (
     bronze_frame,
     deliver,
     deliver_one_of_each,
+    load,
     local,
     names_in,
     record,
@@ -29,10 +31,6 @@ DAY = date(2024, 1, 10)
 MONDAY, TUESDAY = datetime(2024, 4, 1), datetime(2024, 4, 2)
 
 
-def load(lake, feed, *rows):
-    lake.bronze(feed).append(bronze_frame(lake.spark, feed, rows))
-
-
 def update_silver(lake):
     for table in tables.ALL:
         merge.update_table(lake, table)
@@ -83,7 +81,8 @@ def test_upserts_give_the_same_table_in_any_order_and_twice(spark, lake):
     old = [row(feed, MONDAY), row(feed, MONDAY, id_cartao="left out later")]
     new = [row(feed, TUESDAY, status="bloqueado"), row(feed, TUESDAY, id_cartao="added")]
     for rows in (new, old, new):
-        merge.merge(lake.silver(table), table, {feed: bronze_frame(spark, feed, rows)})
+        incoming = silver.versions(table, {feed: bronze_frame(spark, feed, rows)})
+        merge.merge(lake.silver(table), table, incoming)
     stored = rows_of(lake.silver_rows(table).select("id_cartao", "status"))
     assert stored == [("CARD0000001", 2), ("added", 1), ("left out later", 1)]
 
@@ -164,7 +163,8 @@ def test_gold_refresh_rewrites_only_outdated_dates_and_equals_a_rebuild(lake):
     load(lake, feeds.TRANSFERS, transfer(3, "late"))
     after = refreshed()
 
-    assert [partition_of(kept) for kept in set(before.folders) & set(after.folders)] == ["2024-01-01"]
+    untouched = set(before.folders) & set(after.folders)
+    assert [partition_of(folder) for folder in untouched] == ["2024-01-01"]
     changes = publish.fact_changes(before, after).drop("valor_total")
     assert rows_of(changes) == [(date(2024, 1, 2), 0, 1, 1), (date(2024, 1, 3), 1, 0, 2)]
     assert refreshed().folders == after.folders

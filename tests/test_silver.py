@@ -18,10 +18,11 @@ JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 1) for month in (1, 2, 3))
 
 def history(spark, table, *rows):
     """Bronze rows sorted into the table's feeds by the source system that they name."""
-    return {
-        feed: bronze_frame(spark, feed, [r for r in rows if r["origem_arquivo"].startswith(feed.name)])
-        for feed in table.feeds
-    }
+
+    def sent_by(feed):
+        return [sent for sent in rows if sent["origem_arquivo"].startswith(feed.name)]
+
+    return {feed: bronze_frame(spark, feed, sent_by(feed)) for feed in table.feeds}
 
 
 def current(spark, table, *rows):
@@ -39,7 +40,8 @@ def test_customer_details_become_digits_and_dates(spark):
 
 def test_account_labels_become_codes_and_money_rounds_half_up(spark):
     unlimited = row(feeds.ACCOUNTS, id_conta="CONTA0000002", limite_cheque_especial=None)
-    first, second = current(spark, tables.ACCOUNTS, row(feeds.ACCOUNTS, saldo_inicial=1.00005), unlimited)
+    on_the_half = row(feeds.ACCOUNTS, saldo_inicial=1.00005)
+    first, second = current(spark, tables.ACCOUNTS, on_the_half, unlimited)
     assert (first.agencia_conta, first.numero_conta) == (42, 1234567)
     assert (first.tipo_conta, first.status) == (2, 1)
     assert first.saldo_inicial == Decimal("1.0001")
@@ -52,7 +54,8 @@ def test_card_expires_on_the_last_day_of_its_month(spark):
 
 
 def test_both_feeds_share_one_table(spark):
-    purchase, transfer = current(spark, tables.TRANSACTIONS, row(feeds.TRANSFERS), row(feeds.PURCHASES))
+    one_of_each = (row(feeds.TRANSFERS), row(feeds.PURCHASES))
+    purchase, transfer = current(spark, tables.TRANSACTIONS, *one_of_each)
     assert list(purchase.asDict()) == list(tables.TRANSACTIONS.columns)
     assert (purchase.id_conta_origem, transfer.id_cartao) == (None, None)
     assert purchase.estabelecimento == "Armazém Exemplo Ltda."

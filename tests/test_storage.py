@@ -78,7 +78,8 @@ def test_exported_files_are_bounded_arrays_that_lose_nothing(spark, lake):
 
     written = [path.read_text("utf-8") for path in local(lake.landing(feed)).iterdir()]
     arrays = [json.loads(text) for text in written]
-    assert all(n.startswith(feed.name) and n.endswith(".json") for n in names_in(lake.landing(feed)))
+    names = names_in(lake.landing(feed))
+    assert all(name.startswith(feed.name) and name.endswith(".json") for name in names)
     assert {len(array) for array in arrays} <= {1, 2}
     assert all(list(item) == list(feed.columns) for array in arrays for item in array)
     assert any("poupança" in text for text in written)
@@ -172,6 +173,8 @@ def test_follower_sees_each_append_once_across_a_compaction(spark, lake):
 
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     session = spark.newSession()
+    # A cluster sets the folder at start-up; a running session accepts it only with this switch.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     stored = runtime.materialize(numbers(session, 0, 4))
     assert all(local(path).is_relative_to(tmp_path) for path in stored.inputFiles())

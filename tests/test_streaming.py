@@ -5,19 +5,17 @@ from datetime import datetime, timedelta
 import pytest
 
 from lastro.model import feeds, labels, tables
+from lastro.plans import compaction, ingest, merge
 from lastro.streaming import jobs, views
 from lastro.streaming import queries as rehearsals
+from lastro.streaming.views.refunds import REFUND_PERIOD
 from tests.compare import Expected, rows_of
-from tests.records import bronze_frame, deliver, names_in, record, row
+from tests.records import deliver, load, names_in, record, row, write_export
 from tests.stops import stopped_at
 
 NOON = datetime(2024, 1, 10, 12)
 
 
-def load(lake, feed, *rows):
-    lake.bronze(feed).append(bronze_frame(lake.spark, feed, rows))
-
-
 def merge_transactions(lake, *live):
     jobs.wait_for([jobs.start_merging(lake, tables.TRANSACTIONS, every=None, views=live)])
 
@@ -85,8 +83,8 @@ def test_late_rows_bridge_sessions_and_complete_refunds(lake):
         return row(feeds.PURCHASES, id_transacao=f"CARD{minutes}", at=at)
 
     back = {"id_conta_origem": "CONTA0000002", "id_conta_destino": "CONTA0000001"}
-    refunded_at = NOON + views.REFUND_PERIOD
-    refund = row(feeds.TRANSFERS, id_transacao="back", descricao=labels.REFUND, at=refunded_at, **back)
+    back |= {"descricao": labels.REFUND, "at": NOON + REFUND_PERIOD}
+    refund = row(feeds.TRANSFERS, id_transacao="back", **back)
     live = (views.SESSIONS, views.REFUND_PAIRS)
 
     load(lake, feeds.PURCHASES, purchase(0), purchase(60), purchase(60 * 24 * 40))
@@ -101,3 +99,49 @@ def test_late_rows_bridge_sessions_and_complete_refunds(lake):
     bridged, _ = rows_of(views.SESSIONS.rows(lake))
     assert bridged == ("CARD0000001", NOON, NOON + timedelta(hours=1), 3, 300)
     assert rows_of(views.REFUND_PAIRS.rows(lake)) == [("back", "paid", 25, 168 * 3600 * 10**6)]
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_silver_takes_a_stopped_load_only_if_bronze_committed_it(lake, committed):
+    feed = feeds.TRANSFERS
+    load(lake, feed, row(feed, id_transacao="finished"))
+    with stopped_at("bronze/transacoes_pix", committed):
+        load(lake, feed, row(feed, id_transacao="stopped"))
+    merge_transactions(lake)
+    stored = rows_of(lake.silver_rows(tables.TRANSACTIONS).select("id_transacao"))
+    assert stored == [("finished",), ("stopped",)][: 1 + committed]
+
+
+def test_stream_and_scheduled_job_take_turns_on_adopted_history(lake, tmp_path):
+    feed = feeds.TRANSFERS
+    history = {feed: [row(feed, status="pendente"), row(feed, valor=None)]}
+    ingest.adopt(lake, feed, write_export(tmp_path / "export", history))
+    later = datetime(2024, 2, 1)
+    load(lake, feed, row(feed, later), row(feed, later, status=None))
+    merge_transactions(lake)
+    load(lake, feed, row(feed, later, id_transacao="streamed"))
+    merge_transactions(lake)
+    load(lake, feed, row(feed, later, id_transacao="scheduled"))
+    merge.update_table(lake, tables.TRANSACTIONS)
+    merge.update_quarantine(lake, feed)
+    compaction.compact_lakehouse(lake)
+    merge_transactions(lake, views.DAILY_SUMMARY)
+
+    stored = rows_of(lake.silver_rows(tables.TRANSACTIONS).select("id_transacao", "status"))
+    assert stored == [("PIX20240110000001", 3), ("scheduled", 1), ("streamed", 1)]
+    assert lake.rejects(feed).rows().count() == 2
+    assert rows_of(views.DAILY_SUMMARY.rows(lake)) == [(NOON.date(), "pix", 2, 50)]
+
+
+def test_purchase_counts_once_its_card_is_delivered(lake):
+    def balances():
+        for table in (tables.ACCOUNTS, tables.CARDS, tables.TRANSACTIONS):
+            merge.update_table(lake, table)
+        return rows_of(views.BALANCES.update(lake).rows())
+
+    load(lake, feeds.ACCOUNTS, row(feeds.ACCOUNTS))
+    debit = row(feeds.PURCHASES, modalidade=labels.DEBIT, valor_total=30.0, at=NOON)
+    load(lake, feeds.PURCHASES, debit)
+    assert balances() == [("CONTA0000001", 100, 0, None)]
+    load(lake, feeds.CARDS, row(feeds.CARDS))
+    assert balances() == [("CONTA0000001", 70, 1, NOON)]
