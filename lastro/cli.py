@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +15,14 @@ from lastro.model import feeds, tables
 from lastro.plans import catalog, compaction, ingest, merge, publish, runs
 from lastro.sources import dated
 from lastro.streaming import jobs
+from lastro.streaming.views import ALL_VIEWS
 from lastro.synthetic import backfill
 
 Command = Callable[[argparse.Namespace], int | None]
 
 # The exit status of a job that did nothing because its input is incomplete; "try again later".
 NOT_READY = 75
+VIEWS = {live.name: live for live in ALL_VIEWS}
 
 
 def _spark() -> SparkSession:
@@ -87,10 +89,21 @@ def stream(options: argparse.Namespace) -> None:
         jobs.wait_for(jobs.start_all(_lake(options), options.every))
 
 
+def view(options: argparse.Namespace) -> None:
+    """Show the first rows of a live view."""
+    VIEWS[options.name].rows(_lake(options)).show(truncate=False)
+
+
 def compact(options: argparse.Namespace) -> None:
-    """Merge the small files that loads leave, and list the folders that this has replaced."""
-    for table in compaction.compact_lakehouse(_lake(options)):
-        for path in table.retired():
+    """Merge the small files that frequent loads leave behind."""
+    compaction.compact_lakehouse(_lake(options))
+
+
+def retired(options: argparse.Namespace) -> None:
+    """List the folders that no table has needed for some days, which can be deleted."""
+    before = datetime.now(UTC) - timedelta(days=options.days)
+    for table in _lake(options).all_tables():
+        for path in table.retired(before):
             print(path)
 
 
@@ -162,7 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--every", default=jobs.EVERY_MINUTE, help="time between batches")
     pace.add_argument("--once", action="store_true", help="stop when the waiting files are done")
 
+    add_job(view).add_argument("name", choices=VIEWS)
     add_job(compact)
+    add_job(retired).add_argument("--days", type=float, default=7, help="days of history to keep")
     add_job(locate)
 
     options = add_job(extract)

@@ -53,6 +53,12 @@ class Lakehouse:
     def table(self, layout: Layout, *names: str) -> Table:
         return Table.open(self.spark, self.folder(*names), layout)
 
+    def all_tables(self) -> list[Table]:
+        """Every table that has been written, for upkeep that does not read its rows."""
+        areas = ("bronze", "quarantine/rows", "silver", "gold", "views")
+        found = ((area, entry) for area in areas for entry in files.entries(self.folder(area)))
+        return [self.table(Layout({}), area, entry.base_name) for area, entry in found]
+
     def bronze(self, feed: Feed) -> Table:
         return self.table(Layout(feed.bronze_columns), "bronze", feed.name)
 

@@ -1,16 +1,19 @@
 """Gold: the star schema and its daily summary, computed from silver."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions import money
 from lastro.functions.clock import each_day
-from lastro.layers.parties import payments, with_holder
+from lastro.layers.parties import INSTRUMENT, payments, with_holder
 from lastro.layers.silver import approved
 from lastro.model import labels, star
 
+Period = Literal["day", "month", "year"]
+
 # The columns of the silver transactions that the facts are made from.
 FACT_INPUTS = (
     "id_transacao",
@@ -62,6 +65,26 @@ def facts(transactions: DataFrame, cards: DataFrame, accounts: DataFrame) -> Dat
     return with_holder(payments(transactions), cards, accounts).select(*star.FACTS.columns)
 
 
+def fact_totals(
+    transactions: DataFrame, cards: DataFrame, accounts: DataFrame, period: Period
+) -> DataFrame:
+    """The facts added up per instrument, status and ``period``, with the latest ``data`` of each.
+
+    Holders are looked up after that, so the busiest card brings as few rows to the join as any.
+    """
+    grain = F.col("data") if period == "day" else F.trunc("data", period)
+    totals = (
+        payments(transactions)
+        .groupBy(*INSTRUMENT, "status", grain.alias("period"))
+        .agg(
+            F.count("*").alias("n_transacoes"),
+            money.total("valor").alias("valor"),
+            F.max("data").alias("data"),
+        )
+    )
+    return with_holder(totals, cards, accounts).drop("instrument", "period")
+
+
 def daily_summary(paid: DataFrame) -> DataFrame:
     """Count and total the approved ones among facts or payments, by day and channel."""
     return (

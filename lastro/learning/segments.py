@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lastro import runtime
 from lastro.functions.draws import DEFAULT_SEED
-from lastro.layers.parties import payments, with_holder
+from lastro.layers.parties import INSTRUMENT, payments, with_holder
 from lastro.layers.silver import approved
 from lastro.operators.joins import lookup
 
@@ -21,8 +21,9 @@ _CUSTOMERS_PER_TASK = 250_000
 def category_counts(purchases: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
     """The number ``n`` of approved purchases of each known customer in each named category."""
     named = payments(approved(purchases)).where("categoria IS NOT NULL")
-    owned = with_holder(named, cards, accounts).where("id_cliente IS NOT NULL")
-    return owned.groupBy("id_cliente", "categoria").agg(F.count("*").alias("n"))
+    per_card = named.groupBy(*INSTRUMENT, "categoria").count()
+    owned = with_holder(per_card, cards, accounts).where("id_cliente IS NOT NULL")
+    return owned.groupBy("id_cliente", "categoria").agg(F.sum("count").alias("n"))
 
 
 def segments(counts: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -65,7 +66,9 @@ def _assign(counts: DataFrame, k: int, seed: int) -> DataFrame:
     with runtime.cached(ordered.select("features")) as training:
 
         def fit(attempt: int) -> KMeansModel:
-            return KMeans(k=k, seed=seed + attempt, tol=1e-3, predictionCol="segment").fit(training)
+            # The block solver fails when there are fewer distinct profiles than segments.
+            kmeans = KMeans(k=k, seed=seed + attempt, tol=1e-3, solver="row")
+            return kmeans.setPredictionCol("segment").fit(training)
 
         models = runtime.for_each(counts.sparkSession, fit, range(RESTARTS))
     best = min(models, key=lambda model: round(model.summary.trainingCost / n_customers, 9))

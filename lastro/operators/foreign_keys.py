@@ -32,7 +32,8 @@ class Parents:
         bucket = F.pmod(F.xxhash64(key), _BUCKETS)
         bucketed = runtime.materialize(rows.withColumn("_bucket", bucket))
         sizes = dict(bucketed.groupBy("_bucket").count().collect())
-        *starts, size = accumulate((sizes.get(bucket, 0) for bucket in range(_BUCKETS)), initial=0)
+        *starts, size = accumulate((sizes.get(index, 0) for index in range(_BUCKETS)), initial=0)
+        # As one JSON text the offsets reach the JVM in one call instead of thousands.
         start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), F.expr("int(_bucket)"))
         rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
         numbered = bucketed.withColumn("_position", start + rank - 1).drop("_bucket")

@@ -28,9 +28,7 @@ def with_time_blocks(rows: DataFrame, key: str, time: str) -> DataFrame:
     So many keys are cut that each of the others holds less than a quarter of a task's fair share.
     The rows are stored first, as they are counted before they are used.
     """
-    spark = rows.sparkSession
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_busy = 4 * max(n_partitions, spark.sparkContext.defaultParallelism)
+    n_busy = 4 * runtime.parallelism(rows.sparkSession)
     rows = runtime.materialize(rows)
     sizes = rows.groupBy(F.xxhash64(key).alias("_busy")).count()
     busy = sizes.orderBy(F.desc("count"), "_busy").limit(n_busy).select("_busy")

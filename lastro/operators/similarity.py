@@ -47,7 +47,7 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
         lookup(members, shared, "bucket", "inner").withColumn("tile", F.pmod("tag", "n_tiles"))
     )
     meeting = ["bucket", "tile_a", "tile_b"]
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = runtime.parallelism(members.sparkSession)
 
     def side(own: str, other: str, other_tiles: str) -> DataFrame:
         renamed = (f"{column} AS {column}_{own}" for column in ("tag", "size", "tile"))

@@ -21,13 +21,12 @@ class CompactionError(RuntimeError):
     """The compacted files did not hold the same number of rows as the originals."""
 
 
-def compact_lakehouse(lake: Lakehouse) -> list[Table]:
+def compact_lakehouse(lake: Lakehouse) -> None:
     """Compact every table that grows by appends: bronze, its quarantine and silver transactions."""
     growing = [lake.silver(tables.TRANSACTIONS)]
     growing += [table for feed in feeds.ALL for table in (lake.bronze(feed), lake.rejects(feed))]
-    compacted = runtime.for_each(lake.spark, compact, growing)
+    runtime.for_each(lake.spark, compact, growing)
     catalog.create_silver_tables(lake)
-    return compacted
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:

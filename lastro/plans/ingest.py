@@ -2,7 +2,7 @@
 
 A load first writes a *receipt* that lists its files. The bronze commit that adds their rows also
 names that receipt, and the name is cleared once the files are moved. A run that finds it set
-finishes those moves before it looks for new files.
+finishes those moves before it looks for new files. Of two runs that overlap, only one can commit.
 """
 
 import logging
@@ -17,7 +17,7 @@ from lastro.layers import bronze
 from lastro.model import feeds
 from lastro.model.feeds import Feed
 from lastro.sources import export, files, frames, landing
-from lastro.sources.table import WRITE_COLUMN, Marks, Table
+from lastro.sources.table import Marks, Table
 
 log = logging.getLogger(__name__)
 
@@ -80,20 +80,25 @@ def ingest_all(lake: Lakehouse, clock: datetime | None = None) -> dict[Feed, int
 
 def ingest(lake: Lakehouse, feed: Feed, clock: datetime | None = None) -> int:
     """Load one feed's waiting files, and return how many rows that added."""
-    settle_last_load(lake, feed)
-    if not landing.waiting(lake.landing(feed)):
+    table, folder = settled_bronze(lake, feed), lake.landing(feed)
+    if not landing.waiting(folder):
         return 0
-    return load(lake, feed, landing.read_files(lake.spark, lake.landing(feed), feed), clock)
+    return load(lake, feed, table, landing.read_files(lake.spark, folder, feed), clock)
 
 
 def load(
     lake: Lakehouse,
     feed: Feed,
+    table: Table,
     file_rows: DataFrame,
     clock: datetime | None = None,
     marks: Marks | None = None,
 ) -> int:
-    """Append the records of some landing files to bronze, and put exactly those files away."""
+    """Append the records of some landing files to bronze, and put exactly those files away.
+
+    ``table`` is bronze as it was before the files were listed, so the commit fails if another run
+    could have loaded them meanwhile.
+    """
     receipt = f"receipts/{feed.name}/{files.unique_name('load')}"
     counted = Observation()
     with runtime.cached(landing.parse_files(file_rows, landing.record_type(feed))) as parsed:
@@ -103,20 +108,21 @@ def load(
         marks = {**(marks or {}), OPEN_RECEIPT: receipt}
         if n_rows:
             rows = bronze.with_lineage(landing.records(parsed, feed), feed, clock)
-            lake.bronze(feed).append(rows, marks)
+            table.append(rows, marks)
         else:
-            lake.bronze(feed).mark(marks)
-    settle_last_load(lake, feed)
+            table.mark(marks)
+    settled_bronze(lake, feed)
     log.info("%s: loaded %d rows from %d files, %d corrupt", feed.name, n_rows, n_files, n_corrupt)
     return n_rows
 
 
-def settle_last_load(lake: Lakehouse, feed: Feed) -> None:
-    """Put away the files of the last committed load, unless that is done already."""
+def settled_bronze(lake: Lakehouse, feed: Feed) -> Table:
+    """A feed's bronze table, after putting away any files that its last load left in landing."""
     table = lake.bronze(feed)
     if receipt := table.marks.get(OPEN_RECEIPT):
         _put_away(lake, feed, receipt)
-        table.mark({OPEN_RECEIPT: None})
+        return table.mark({OPEN_RECEIPT: None})
+    return table
 
 
 def _put_away(lake: Lakehouse, feed: Feed, receipt: str) -> None:
@@ -154,7 +160,7 @@ def adopt(lake: Lakehouse, feed: Feed, export_dir: str, copy: bool = False) -> T
 
 
 def _copy_by_day(table: Table, path: str) -> list[str]:
-    name = f"{WRITE_COLUMN}={files.unique_name('adopted')}"
+    name = table.new_folder("adopted")
     by_day = table.scan([path]).withColumn("day", F.to_date(bronze.LOADED_AT))
     writer = by_day.hint("rebalance", "day").write.partitionBy("day")
     writer.parquet(table.path(name), compression="zstd")

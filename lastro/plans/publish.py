@@ -22,6 +22,14 @@ from lastro.sources.table import Marks, Table, partition_of
 
 log = logging.getLogger(__name__)
 
+# What each gold table is made from. Its marks hold the versions of these that it reflects.
+SOURCES = {
+    star.FACTS: (tables.TRANSACTIONS, tables.CARDS, tables.ACCOUNTS),
+    star.CUSTOMERS: (tables.CUSTOMERS,),
+    star.ACCOUNTS: (tables.ACCOUNTS,),
+    star.CALENDAR: (tables.TRANSACTIONS,),
+}
+
 
 class Holdings(NamedTuple):
     """The silver cards and accounts, which together say who pays a transaction."""
@@ -38,23 +46,30 @@ class Holdings(NamedTuple):
 
 
 def refresh_gold(lake: Lakehouse, rebuild: bool = False) -> None:
-    """The whole gold step. Only outdated dates of the facts are rewritten, unless ``rebuild``.
+    """The whole gold step. Only outdated tables and fact dates are rewritten, unless ``rebuild``.
 
     The integrity report is committed last and names the versions that it checked. Readers follow
     it, so until then they see the previous gold. Violations are reported, not repaired.
     """
     stored = {table: lake.silver(table) for table in tables.ALL}
     transactions = stored[tables.TRANSACTIONS].rows()
-    dimensions = {
+    holdings = Holdings(stored[tables.CARDS].rows(), stored[tables.ACCOUNTS].rows())
+    contents = {
+        star.FACTS: gold.facts(transactions, *holdings),
         star.CUSTOMERS: gold.customer_dimension(stored[tables.CUSTOMERS].rows()),
-        star.ACCOUNTS: gold.account_dimension(stored[tables.ACCOUNTS].rows()),
+        star.ACCOUNTS: gold.account_dimension(holdings.accounts),
         star.CALENDAR: gold.calendar(gold.date_span(transactions)),
     }
 
     def write(table: GoldTable) -> Table:
-        if table in dimensions:
-            return lake.gold(table).overwrite(dimensions[table])
-        return _update_facts(lake.gold(table), stored, transactions, rebuild)
+        target = lake.gold(table)
+        marks = {source.name: stored[source].version for source in SOURCES[table]}
+        if marks == target.marks and not rebuild:
+            return target
+        if table is star.FACTS and target.marks and not rebuild:
+            added, before = _since(target, stored)
+            return refresh_facts(target, transactions, added, before, holdings, marks)
+        return target.overwrite(contents[table], marks)
 
     written = dict(zip(star.ALL, runtime.for_each(lake.spark, write, star.ALL)))
     rows = {table: version.rows() for table, version in written.items()}
@@ -64,19 +79,15 @@ def refresh_gold(lake: Lakehouse, rebuild: bool = False) -> None:
     log.info("gold: published %s", release)
 
 
-def _update_facts(
-    facts: Table, stored: Mapping[SilverTable, Table], transactions: DataFrame, rebuild: bool
-) -> Table:
-    """The facts remember the silver versions that they reflect, and so what has changed since."""
-    master_data = (tables.CARDS, tables.ACCOUNTS)
-    marks = {table.name: stored[table].version for table in (tables.TRANSACTIONS, *master_data)}
-    now = Holdings(*(stored[table].rows() for table in master_data))
-    if rebuild or not facts.marks:
-        return facts.overwrite(gold.facts(transactions, *now), marks)
-    before = Holdings(*(stored[table].at(facts.marks[table.name]).rows() for table in master_data))
+def _since(facts: Table, stored: Mapping[SilverTable, Table]) -> tuple[DataFrame, Holdings]:
+    """The transactions that the facts lack, and the holdings that they were made with."""
+
+    def back_then(table: SilverTable) -> DataFrame:
+        return stored[table].at(facts.marks[table.name]).rows()
+
     source = stored[tables.TRANSACTIONS]
     added = source.scan(facts.unread(source, tables.TRANSACTIONS.name))
-    return refresh_facts(facts, transactions, added, before, now, marks)
+    return added, Holdings(back_then(tables.CARDS), back_then(tables.ACCOUNTS))
 
 
 def refresh_facts(
@@ -106,7 +117,8 @@ def _outdated_dates(
         .join(holders(after, "new"), list(INSTRUMENT), "full")
         .where("NOT (old_account <=> new_account AND old_owner <=> new_owner)")
     )
-    touched = payments(transactions).join(reassigned, list(INSTRUMENT), "left_semi")
+    in_use = payments(transactions).select(*INSTRUMENT, "data").distinct()
+    touched = in_use.join(reassigned, list(INSTRUMENT), "left_semi")
     dates = touched.select("data").union(added.select("data_processamento")).distinct()
     return [row.data for row in dates.collect()]
 

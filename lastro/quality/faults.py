@@ -43,7 +43,7 @@ def triage(history: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def early_references(versions: Mapping[SilverTable, DataFrame]) -> DataFrame:
+def early_mentions(versions: Mapping[SilverTable, DataFrame]) -> DataFrame:
     """The customers, accounts and cards that valid rows named before their own first valid row.
 
     ``arrived`` is null for one that has still not come. Mentions are counted per load before they

@@ -65,4 +65,4 @@ def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers, accounts and cards that were referred to before they were delivered."""
     bank = open_bank(spark, data_dir)
-    return faults.early_references({table: bank.versions(table) for table in tables.ALL})
+    return faults.early_mentions({table: bank.versions(table) for table in tables.ALL})

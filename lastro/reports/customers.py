@@ -1,4 +1,7 @@
-"""Customers: what each holds and spends, how they compare and how long they stay."""
+"""Customers: what each holds and spends, how they compare and how long they stay.
+
+``totals`` are the facts as :func:`lastro.layers.gold.fact_totals` adds them up.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +24,8 @@ _IS_PIX = f"canal = '{PIX_CHANNEL}'"
 _IS_CARD = f"canal = '{CARD_CHANNEL}'"
 
 
-def _paid_by_customers(facts: DataFrame) -> DataFrame:
-    return approved(facts).where("id_cliente IS NOT NULL")
+def _paid_by_customers(totals: DataFrame) -> DataFrame:
+    return approved(totals).where("id_cliente IS NOT NULL")
 
 
 def overview(
@@ -33,9 +36,9 @@ def overview(
     holdings = holders.groupBy("id_cliente").agg(
         F.expr(f"count_if({_IS_PIX}) AS n_contas"), F.expr(f"count_if({_IS_CARD}) AS n_cartoes")
     )
-    by_category = (
-        lookup(legs(approved(transactions)), holders, INSTRUMENT, "inner")
-        .groupBy("id_cliente", "categoria")
+    by_instrument = (
+        legs(approved(transactions))
+        .groupBy(*INSTRUMENT, "categoria")
         .agg(
             money.total_if(f"{_IS_PIX} AND direction = 'debit'", "valor").alias("pix_sent"),
             money.total_if("direction = 'credit'", "valor").alias("pix_received"),
@@ -44,9 +47,12 @@ def overview(
         )
     )
     amounts = ("pix_sent", "pix_received", "card_spend")
+    added_up = [F.sum(amount).alias(amount) for amount in amounts]
+    added_up.append(F.max("last_activity").alias("last_activity"))
+    owned = by_instrument.join(holders, list(INSTRUMENT))
+    by_category = owned.groupBy("id_cliente", "categoria").agg(*added_up)
     activity = by_category.groupBy("id_cliente").agg(
-        *(F.sum(amount).alias(amount) for amount in amounts),
-        F.max("last_activity").alias("last_activity"),
+        *added_up,
         F.expr("min(struct(-card_spend, categoria)) FILTER (WHERE categoria IS NOT NULL) AS top"),
     )
     return (
@@ -63,16 +69,16 @@ def overview(
     )
 
 
-def rfm(facts: DataFrame) -> DataFrame:
+def rfm(totals: DataFrame) -> DataFrame:
     """Score paying customers from 1 to 5 by the share of customers that do strictly worse.
 
     The ranks are exact, and come from counts per distinct value instead of a global sort.
     """
-    paying = _paid_by_customers(facts).groupBy("id_cliente")
+    paying = _paid_by_customers(totals).groupBy("id_cliente")
     measured, (n_customers, latest) = runtime.materialize_and_measure(
         paying.agg(
             F.expr("unix_date(max(data)) AS last_day"),
-            F.count("*").alias("frequency"),
+            F.sum("n_transacoes").alias("frequency"),
             money.total("valor").alias("monetary"),
         ),
         F.count("*"),
@@ -91,13 +97,13 @@ def rfm(facts: DataFrame) -> DataFrame:
     )
 
 
-def retention(customers: DataFrame, facts: DataFrame, span: DataFrame) -> DataFrame:
+def retention(customers: DataFrame, totals: DataFrame, span: DataFrame) -> DataFrame:
     """For each sign-up month and each month of the span since: the share that paid something."""
     members = customers.where("data_cadastro IS NOT NULL").select(
         "id_cliente", month_start("data_cadastro").alias("cohort_month")
     )
     paying = (
-        _paid_by_customers(facts)
+        _paid_by_customers(totals)
         .select("id_cliente", month_start("data").alias("month_start"))
         .distinct()
         .join(members, "id_cliente")
@@ -121,16 +127,16 @@ def retention(customers: DataFrame, facts: DataFrame, span: DataFrame) -> DataFr
     )
 
 
-def active_counts(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+def active_counts(totals: DataFrame, calendar: DataFrame) -> DataFrame:
     """Estimate for each day the distinct paying customers of the 1, 7 and 30 days up to it.
 
-    The facts are reduced once to a HyperLogLog sketch per day; the windows merge those sketches.
+    Daily totals are reduced once to a HyperLogLog sketch per day; the windows merge those sketches.
     """
     daily = (
-        _paid_by_customers(facts)
+        _paid_by_customers(totals)
         .groupBy("data")
         # Sketches ignore empty text, so they get the id's hash.
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64("id_cliente"), _SKETCH_BITS))
+        .agg(F.sum("n_transacoes"), F.hll_sketch_agg(F.xxhash64("id_cliente"), _SKETCH_BITS))
         .toDF("day", "n", "sketch")
     )
     reached = daily.selectExpr("*", f"explode(sequence(0, {max(ACTIVITY_WINDOWS) - 1})) AS age")

@@ -40,6 +40,17 @@ def movements(transactions: DataFrame, cards: DataFrame, accounts: DataFrame) ->
     )
 
 
+def daily_flows(transactions: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The movements of each instrument and day added up, which leaves the join no hot key."""
+    return (
+        bookings(transactions)
+        .groupBy(*INSTRUMENT, "data")
+        .agg(F.count("*").alias("n_movements"), money.total("amount").alias("amount"))
+        .join(instruments(cards, accounts).where("account_known"), list(INSTRUMENT))
+        .select("id_conta", "data", "n_movements", "amount")
+    )
+
+
 def statement(moves: DataFrame) -> DataFrame:
     """Each movement with its account's balance just after it."""
     order = ["timestamp_transacao", "id_transacao", "direction"]
@@ -50,14 +61,14 @@ def statement(moves: DataFrame) -> DataFrame:
     )
 
 
-def monthly_balances(moves: DataFrame, accounts: DataFrame, span: DataFrame) -> DataFrame:
+def monthly_balances(flows: DataFrame, accounts: DataFrame, span: DataFrame) -> DataFrame:
     """Each account's flow, closing balance and mean daily balance in every month of the span.
 
     A movement lifts the balance on each day from its own to the month's last, so the mean follows
     from day-weighted sums and no row per account and day is needed.
     """
-    flows = moves.groupBy("id_conta", month_start("data").alias("month_start")).agg(
-        F.count("*").alias("n_movements"),
+    monthly = flows.groupBy("id_conta", month_start("data").alias("month_start")).agg(
+        F.sum("n_movements").alias("n_movements"),
         money.total("amount").alias("net_flow"),
         F.expr("sum(amount * day(data)) AS flow_days"),
     )
@@ -70,7 +81,7 @@ def monthly_balances(moves: DataFrame, accounts: DataFrame, span: DataFrame) ->
     )
     to_date = Window.partitionBy("id_conta").orderBy("month_start").rowsBetween(*_SO_FAR)
     return (
-        months.join(flows, ["id_conta", "month_start"], "left")
+        months.join(monthly, ["id_conta", "month_start"], "left")
         .withColumn("net_flow", money.or_zero("net_flow"))
         .withColumns(
             {
@@ -91,7 +102,7 @@ def monthly_balances(moves: DataFrame, accounts: DataFrame, span: DataFrame) ->
     )
 
 
-def overdrafts(moves: DataFrame, accounts: DataFrame, span: DataFrame) -> DataFrame:
+def overdrafts(flows: DataFrame, accounts: DataFrame, span: DataFrame) -> DataFrame:
     """Each run of days that an account ended below zero.
 
     The windows see one row per account and day on which its balance moved.
@@ -103,7 +114,7 @@ def overdrafts(moves: DataFrame, accounts: DataFrame, span: DataFrame) -> DataFr
         "struct(coalesce(limite_cheque_especial, 0) AS allowed, last_day) AS terms",
     )
     changes = (
-        moves.select("id_conta", "data", "amount")
+        flows.select("id_conta", "data", "amount")
         .unionByName(openings.where("data IS NOT NULL"), allowMissingColumns=True)
         .groupBy("id_conta", "data")
         .agg(

@@ -8,12 +8,12 @@ from lastro.model import feeds
 from lastro.reports import cards, customers, ledger, volumes
 
 
-def _facts(bank: Bank) -> DataFrame:
-    return gold.facts(bank.transactions, bank.cards, bank.accounts)
+def _totals(bank: Bank, period: gold.Period) -> DataFrame:
+    return gold.fact_totals(bank.transactions, bank.cards, bank.accounts, period)
 
 
-def _movements(bank: Bank) -> DataFrame:
-    return ledger.movements(bank.transactions, bank.cards, bank.accounts)
+def _flows(bank: Bank) -> DataFrame:
+    return ledger.daily_flows(bank.transactions, bank.cards, bank.accounts)
 
 
 def _span(bank: Bank) -> DataFrame:
@@ -22,19 +22,20 @@ def _span(bank: Bank) -> DataFrame:
 
 def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every account's movements with the balance after each."""
-    return ledger.statement(_movements(open_bank(spark, data_dir)))
+    bank = open_bank(spark, data_dir)
+    return ledger.statement(ledger.movements(bank.transactions, bank.cards, bank.accounts))
 
 
 def account_monthly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each account its net flow, closing balance and mean daily balance per month."""
     bank = open_bank(spark, data_dir)
-    return ledger.monthly_balances(_movements(bank), bank.accounts, _span(bank))
+    return ledger.monthly_balances(_flows(bank), bank.accounts, _span(bank))
 
 
 def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of days that accounts spent overdrawn, and those beyond their limit."""
     bank = open_bank(spark, data_dir)
-    return ledger.overdrafts(_movements(bank), bank.accounts, _span(bank))
+    return ledger.overdrafts(_flows(bank), bank.accounts, _span(bank))
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,25 +73,25 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each paying customer on how recently, how often and how much they pay."""
-    return customers.rfm(_facts(open_bank(spark, data_dir)))
+    return customers.rfm(_totals(open_bank(spark, data_dir), "year"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the share of each month's new customers who pay in the months since."""
     bank = open_bank(spark, data_dir)
-    return customers.retention(bank.customers, _facts(bank), _span(bank))
+    return customers.retention(bank.customers, _totals(bank, "month"), _span(bank))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the daily, weekly and monthly active customers as of every day."""
     bank = open_bank(spark, data_dir)
-    return customers.active_counts(_facts(bank), gold.calendar(_span(bank)))
+    return customers.active_counts(_totals(bank, "day"), gold.calendar(_span(bank)))
 
 
 def gold_monthly_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report volume, approval rate and customers by month, channel and state, with subtotals."""
     bank = open_bank(spark, data_dir)
-    return volumes.monthly_cube(_facts(bank), bank.customers)
+    return volumes.monthly_cube(_totals(bank, "month"), bank.customers)
 
 
 def category_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

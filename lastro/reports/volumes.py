@@ -41,17 +41,17 @@ def star_summary(gold: Mapping[GoldTable, DataFrame]) -> DataFrame:
     )
 
 
-def monthly_cube(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def monthly_cube(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Volumes by month, channel and state with all subtotals.
 
-    ``rollup_level`` adds 4, 2 and 1 for each of the three that a row sums over. The facts are
-    reduced to customer months first, so the cube multiplies those and not the transactions.
+    ``rollup_level`` adds 4, 2 and 1 for each of the three that a row sums over. The fact totals
+    are reduced to customer months first, so the cube multiplies those and not the transactions.
     """
     month = month_start("data").alias("month_start")
-    per_customer = facts.groupBy(month, "canal", "id_cliente").agg(
-        F.count("*").alias("attempts"),
-        F.expr(f"count_if({_IS_APPROVED}) AS approvals"),
-        F.expr(f"count_if(status = {DECLINED}) AS declines"),
+    per_customer = totals.groupBy(month, "canal", "id_cliente").agg(
+        F.sum("n_transacoes").alias("attempts"),
+        F.expr(f"sum(if({_IS_APPROVED}, n_transacoes, 0)) AS approvals"),
+        F.expr(f"sum(if(status = {DECLINED}, n_transacoes, 0)) AS declines"),
         money.total_if(_IS_APPROVED, "valor").alias("valor"),
     )
     return (
@@ -100,23 +100,32 @@ def category_trend(purchases: DataFrame, span: DataFrame) -> DataFrame:
 
 
 def state_flows(transfers: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Approved PIX money between the home states of payers and payees, gross and net."""
+    """Approved PIX money between the home states of payers and payees, gross and net.
+
+    Transfers are added up again before each join, so a busy payee arrives with one row per state.
+    """
     homes = lookup(accounts, customers.select("id_cliente", "estado"), "id_cliente")
-    located = approved(transfers)
-    for end in ("origem", "destino"):
+    totals = (
+        F.sum("n_transacoes").alias("n_transacoes"),
+        money.total("valor_total").alias("valor_total"),
+    )
+
+    def with_state(flows: DataFrame, end: str) -> DataFrame:
         states = homes.selectExpr(f"id_conta AS id_conta_{end}", f"estado AS estado_{end}")
-        located = lookup(located, states, f"id_conta_{end}")
+        return lookup(flows, states, f"id_conta_{end}")
+
+    flows = (
+        approved(transfers)
+        .selectExpr("*", "1 AS n_transacoes", "valor_total_transacao AS valor_total")
+        .groupBy("id_conta_origem", "id_conta_destino")
+        .agg(*totals)
+    )
+    flows = with_state(flows, "origem").groupBy("estado_origem", "id_conta_destino").agg(*totals)
+    flows = with_state(flows, "destino").groupBy("estado_origem", "estado_destino").agg(*totals)
     either_way = "sort_array(array(estado_origem, estado_destino))"
     both_ways = f"sum(valor_total) OVER (PARTITION BY {either_way})"
     net = f"if(estado_origem <=> estado_destino, 0, 2 * valor_total - {both_ways})"
-    return (
-        located.groupBy("estado_origem", "estado_destino")
-        .agg(
-            F.count("*").alias("n_transacoes"),
-            money.total("valor_total_transacao").alias("valor_total"),
-        )
-        .selectExpr("*", f"CAST({net} AS {money.TOTAL}) AS net_valor")
-    )
+    return flows.selectExpr("*", f"CAST({net} AS {money.TOTAL}) AS net_valor")
 
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:

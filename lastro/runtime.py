@@ -39,6 +39,12 @@ def prepare(spark: SparkSession) -> None:
             spark.conf.set(setting, value)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that a step should be spread over."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_partitions, spark.sparkContext.defaultParallelism)
+
+
 def uri(spark: SparkSession, path: str | PathLike) -> str:
     """``path`` as a URI. As in Spark, one without a scheme lies on the default file system."""
     return files.qualified(path, _default_file_system(spark))

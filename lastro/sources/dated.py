@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lastro import runtime
 from lastro.sources import files, frames
 
-# JSON would otherwise cut times to milliseconds and leave null fields out.
+# JSON would otherwise cut times to milliseconds.
 FORMAT_OPTIONS = {
     "parquet": {"compression": "zstd"},
-    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"},
+    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
 

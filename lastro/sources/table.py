@@ -5,7 +5,7 @@ rows behind. So every write goes to a folder of its own, and a small commit file
 folders that make up the table::
 
     <root>/_commits/000000000007.json
-    <root>/write=append-<id>/[<partition column>=<value>/]part-*.parquet
+    <root>/write=append-7-<id>/[<partition column>=<value>/]part-*.parquet
 
 A commit also carries *marks*: how far the table has got in its sources. As rows and marks change
 together, a job that is run again can tell what is left to do. A table has one writer at a time.
@@ -15,9 +15,11 @@ instead of the commits, such as a file stream, sees only committed appends, and
 """
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ from lastro.sources import files, frames
 Marks = Mapping[str, Any]
 
 WRITE_COLUMN = "write"
+_WRITE = re.compile(rf"{WRITE_COLUMN}=[a-z]+-(?P<version>\d+)-\w+")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -85,12 +88,17 @@ class Table:
         later = range(seen + 1, source.version + 1)
         return [folder for version in later for folder in source.at(version).added]
 
-    def retired(self) -> list[str]:
-        """The paths of earlier or abandoned writes that this version does not read."""
-        live = {folder.partition("/")[0] for folder in self.folders}
-        names = (entry.base_name for entry in files.entries(self.root))
-        writes = (name for name in names if name.startswith(f"{WRITE_COLUMN}="))
-        return sorted(self.path(name) for name in writes if name not in live)
+    def retired(self, before: datetime) -> list[str]:
+        """The paths of writes that were already replaced or abandoned at the time ``before``."""
+
+        def is_later(version: int) -> bool:
+            return files.stat(self._commit_file(version)).mtime >= before
+
+        then = self.at(bisect_left(range(1, self.version + 1), True, key=is_later))
+        needed = {folder.partition("/")[0] for folder in (*then.folders, *self.folders)}
+        writes = filter(None, (_WRITE.fullmatch(e.base_name) for e in files.entries(self.root)))
+        old = (write[0] for write in writes if int(write["version"]) <= then.version)
+        return sorted(self.path(name) for name in old if name not in needed)
 
     def rows(self) -> DataFrame:
         return self.scan(self.folders)
@@ -140,6 +148,10 @@ class Table:
         """Record progress without changing any row."""
         return self.commit(self.folders, marks)
 
+    def new_folder(self, kind: str) -> str:
+        """An unused folder name that tells the kind of write and the version it is meant for."""
+        return files.unique_name(f"{WRITE_COLUMN}={kind}-{self.version + 1}")
+
     def stage(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` for a later :meth:`commit`, and return their folders."""
         return self._write(rows, self.root, "rewrite")
@@ -166,7 +178,7 @@ class Table:
         return f"{self.root}/_pending"
 
     def _write(self, rows: DataFrame, parent: str, kind: str) -> list[str]:
-        name = f"{WRITE_COLUMN}={files.unique_name(kind)}"
+        name = self.new_folder(kind)
         rows = frames.typed(rows, self.layout.columns)
         partition = self.layout.partition_by
         if partition is None:

@@ -57,10 +57,10 @@ def start_ingestion(
     def load(file_rows: DataFrame, batch: int) -> None:
         # Batches are numbered within a checkpoint, and the stream's id lasts as long as that.
         stream = f"stream:{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        ingest.settle_last_load(lake, feed)
-        if lake.bronze(feed).marks.get(stream, -1) < batch:
+        table = ingest.settled_bronze(lake, feed)
+        if table.marks.get(stream, -1) < batch:
             delivery = landing.as_delivery(file_rows, folder, feed)
-            ingest.load(lake, feed, delivery, marks={stream: batch})
+            ingest.load(lake, feed, table, delivery, marks={stream: batch})
 
     arriving = landing.stream_files(lake.spark, folder, feed, max_files)
     return _start(arriving, load, lake.checkpoint(f"landing_{feed.name}"), every)

@@ -1 +1 @@
-SELECT nome_arquivo, entidade, outcome, len(records) AS n_rows FROM judged_files
+SELECT nome_arquivo, entidade, outcome, len(records) AS n_rows FROM classified_files

@@ -19,7 +19,7 @@ class Balances(Totals):
     So a purchase still counts if its card is delivered after it, or moves to another account.
     """
 
-    name = "instrument_totals"
+    name = "balances"
     layout = Layout(
         {
             "canal": "string",
@@ -50,6 +50,9 @@ class Balances(Totals):
             )
         )
 
+    def stored(self, lake: Lakehouse) -> Table:
+        return lake.table(self.layout, "views", "instrument_totals")
+
     def rows(self, lake: Lakehouse) -> DataFrame:
         return self._balances(lake).rows()
 
@@ -62,7 +65,7 @@ class Balances(Totals):
         return balances.overwrite(_by_account(*(table.rows() for table in inputs)), marks)
 
     def _balances(self, lake: Lakehouse) -> Table:
-        return lake.table(self.per_account, "views", "balances")
+        return lake.table(self.per_account, "views", self.name)
 
 
 def _by_account(totals: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:

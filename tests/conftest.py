@@ -47,6 +47,12 @@ def awkward_export(small_export, tmp_path_factory) -> str:
     return awkward.write(tmp_path_factory.mktemp("awkward"), small_export)
 
 
+@pytest.fixture(params=["awkward_export", "medium_export"])
+def export(request) -> str:
+    """An export with odd rows, and then one that is large enough for statistics."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"), Lakehouse.scratch(spark).database)

@@ -49,11 +49,19 @@ def test_reports_on_an_adopted_export_read_the_stored_tables(spark, lake, run, a
         Expected(awkward_export).check(registry.all_queries()[name](spark, lake.root), name)
 
 
-def test_streams_catch_up_and_stop(lake, run):
+def test_streams_catch_up_and_stop(lake, run, capsys):
     deliver_one_of_each(lake)
     assert run("stream", "--once") == 0
     assert lake.silver_rows(tables.TRANSACTIONS).count() == 2
     assert views.BALANCES.rows(lake).first().balance == 75
+    assert run("view", "balances") == 0
+    assert "75.0000" in capsys.readouterr().out
+
+    deliver_one_of_each(lake, "again.json")
+    assert run("run", "--to", "silver") == 0
+    assert run("retired", "--days", "0") == 0
+    replaced = {local(path).parent.name for path in capsys.readouterr().out.splitlines()}
+    assert replaced == {table.name for table in tables.MASTER_DATA}
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

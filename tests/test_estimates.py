@@ -2,8 +2,6 @@
 
 from bisect import bisect_left, bisect_right
 
-import pytest
-
 from lastro.network import queries as network
 from lastro.quality import queries as quality
 from lastro.reports import queries as reports
@@ -11,11 +9,6 @@ from lastro.reports.volumes import QUANTILES
 from tests.compare import Expected, rows_of
 
 
-@pytest.fixture(params=["awkward_export", "medium_export"])
-def export(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def test_active_customers_are_within_five_percent(spark, export):
     exact = sorted(Expected(export).rows("exact_active_customers"))
     estimated = rows_of(reports.approx_active_customers(spark, export))

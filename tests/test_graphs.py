@@ -101,16 +101,16 @@ def test_cliques_in_a_ring_are_told_apart(spark):
     assert rows_of(communities(spark.createDataFrame(edges, WEIGHTED))) == expected
 
 
-def test_payment_communities_are_dense_connected_and_repeatable(spark, medium_export):
-    edges = Expected(medium_export).rows("payment_edges", "FROM result WHERE payer <> payee")
-    rows = rows_of(queries.pix_communities(spark, medium_export))
+def test_payment_communities_are_dense_connected_and_repeatable(spark, export):
+    edges = Expected(export).rows("payment_edges", "FROM result WHERE payer <> payee")
+    rows = rows_of(queries.pix_communities(spark, export))
     community = {account: name for account, name, _ in rows}
     inner = [(a, b) for a, b, _ in edges if community[a] == community[b]]
     accounts = [(account, account) for a, b, _ in edges for account in (a, b)]
     assert community == least_reachable(inner + accounts)
     assert {name: size for _, name, size in rows} == Counter(community.values())
     assert modularity(edges, community) >= 0.4
-    assert rows_of(queries.pix_communities(spark, medium_export)) == rows
+    assert rows_of(queries.pix_communities(spark, export)) == rows
 
 
 def test_crowded_buckets_lose_no_similar_pair(spark, monkeypatch):

@@ -7,12 +7,14 @@ from decimal import Decimal
 
 import pytest
 
+from lastro import runtime
 from lastro.layers import queries as layers
 from lastro.layers import silver
 from lastro.model import feeds, star, tables
 from lastro.plans import catalog, ingest, merge, publish, runs
 from lastro.plans import queries as rehearsals
-from lastro.sources.table import partition_of
+from lastro.sources import landing
+from lastro.sources.table import ConcurrentWriteError, partition_of
 from tests.compare import Expected, assert_same_rows, rows_of
 from tests.records import (
     bronze_frame,
@@ -64,6 +66,17 @@ def test_stopped_load_takes_each_file_once(lake, committed):
     assert names_in(lake.archive(feed)) == ["before.json", "meanwhile.json"]
 
 
+def test_overlapping_loads_cannot_both_take_a_file(spark, lake):
+    feed = feeds.CARDS
+    deliver(lake, feed, "a.json", [record(feed)])
+    table = ingest.settled_bronze(lake, feed)
+    read_by_the_slower = runtime.materialize(landing.read_files(spark, lake.landing(feed), feed))
+    ingest.ingest(lake, feed)
+    with pytest.raises(ConcurrentWriteError):
+        ingest.load(lake, feed, table, read_by_the_slower)
+    assert lake.bronze(feed).rows().count() == 1
+
+
 def test_file_that_reuses_a_name_is_loaded_and_archived_too(lake):
     feed = feeds.CARDS
     earlier = deliver(lake, feed, "daily.json", [record(feed, id_cartao="first")])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lastro.bank import open_bank
 from lastro.fraud import queries as fraud
-from lastro.learning import categories, credit, declines, forecast, queries
+from lastro.learning import categories, credit, declines, forecast, queries, segments
 from lastro.model import feeds
 from lastro.timeline import TRAINING_CUTOFF
 from tests.compare import Expected, rows_of
@@ -72,14 +72,14 @@ def test_everyone_gets_a_score_that_owes_nothing_to_held_out_ones(spark, awkward
     assert predictions(bank.customers.withColumn("score_credito", lowered)) == pytest.approx(honest)
 
 
-def test_segments_are_tight_and_repeatable(spark, medium_export):
-    expected = Expected(medium_export)
+def test_segments_are_tight_and_repeatable(spark, export):
+    expected = Expected(export)
     owners = dict(expected.rows("fct_transacoes", "SELECT id_transacao, id_cliente FROM result"))
     bought = expected.relation("approved_purchases").df()
     profiles = pd.crosstab(bought.id_transacao.map(owners), bought.categoria, normalize="index")
 
     def segmented():
-        found = table_of(queries.customer_segments(spark, medium_export))
+        found = table_of(queries.customer_segments(spark, export))
         return found.set_index("id_cliente").sort_index()
 
     found = segmented()
@@ -90,6 +90,15 @@ def test_segments_are_tight_and_repeatable(spark, medium_export):
     assert segmented().segment.equals(found.segment)
 
 
+@pytest.mark.parametrize("last_category", ["saude", "farmacia"])
+def test_fewer_profiles_than_segments_get_one_each(spark, last_category):
+    rows = [("a", "saude", 1), ("b", "saude", 4), ("c", last_category, 2)]
+    counts = spark.createDataFrame(rows, "id_cliente string, categoria string, n bigint")
+    a, b, c = segments.segments(counts).orderBy("id_cliente").collect()
+    assert a.segment == b.segment and (a.segment == c.segment) == (last_category == "saude")
+    assert a.distance == b.distance == c.distance == 0
+
+
 def test_categories_of_later_purchases_are_mostly_right(spark, medium_export):
     scored = table_of(queries.merchant_category_model(spark, medium_export))
     labelled = scored.dropna(subset="categoria")

@@ -4,8 +4,8 @@ from datetime import date
 
 from lastro.layers import queries as layers
 from lastro.model import feeds
-from lastro.quality import faults
-from tests.compare import rows_of
+from lastro.quality import faults, queries
+from tests.compare import Expected, rows_of
 from tests.records import bronze_frame, deliver, row
 
 
@@ -45,3 +45,11 @@ def test_inferred_columns_hold_every_field_of_the_sound_files(spark, lake):
         (None, '{"c":[1]}', "5", 1, None, True, 2.0),
         ("null", None, "cinco", 2**40, None, None, 2.5),
     ]
+
+
+def test_triage_counts_every_fault_of_the_quarantine(spark, awkward_export):
+    one_by_one = "SELECT *, unnest(string_split(bad_columns, ',')) AS column_name FROM result"
+    per_day = "entidade, timestamp_ingestao_bronze::DATE AS load_day, column_name"
+    counted = f"SELECT {per_day}, count(*) AS n_faults FROM ({one_by_one}) GROUP BY ALL"
+    report = queries.quarantine_triage(spark, awkward_export)
+    Expected(awkward_export).check(report.select(report.columns[:4]), "silver_rejects", counted)

@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lastro import runtime
 from lastro.model import feeds
 from lastro.plans import compaction, ingest
-from lastro.sources import dated, landing
+from lastro.sources import dated, files, landing
 from lastro.sources.table import ConcurrentWriteError, Layout, Table
 from tests.compare import assert_same_rows, rows_of
 from tests.records import bronze_frame, deliver, local, names_in, record, row
@@ -25,6 +25,10 @@ def numbers(spark, start, end):
     return spark.range(start, end, numPartitions=2).withColumn("parity", F.col("id") % 2)
 
 
+def tomorrow():
+    return datetime.now(UTC) + timedelta(days=1)
+
+
 def ids(table):
     return sorted(value for (value,) in table.rows().select("id").collect())
 
@@ -124,7 +128,34 @@ def test_table_can_be_rewritten_from_itself_and_remembers_its_past(spark, lake):
     first = lake.table(NUMBERS, "t").append(numbers(spark, 0, 3))
     second = first.overwrite(first.rows().selectExpr("id + 10 AS id"))
     assert (ids(second), ids(second.at(first.version))) == ([10, 11, 12], [0, 1, 2])
-    assert second.retired() == [first.path(folder) for folder in first.folders]
+    assert second.retired(tomorrow()) == [first.path(folder) for folder in first.folders]
+
+
+def test_recent_versions_and_running_writes_are_not_retired(spark, lake):
+    first = lake.table(NUMBERS, "t").overwrite(numbers(spark, 0, 1))
+    second = first.overwrite(numbers(spark, 1, 2))
+    cutoff = datetime.now(UTC)
+    third = second.overwrite(numbers(spark, 2, 3))
+    third.stage(numbers(spark, 3, 4))
+    assert third.retired(cutoff) == [first.path(*first.folders)]
+    assert third.retired(tomorrow()) == [table.path(*table.folders) for table in (first, second)]
+
+
+def test_latest_version_is_found_however_many_there_are(lake):
+    for version in range(1, 20):
+        assert lake.table(NUMBERS, "t").mark({}).version == version
+
+
+@pytest.mark.parametrize(
+    ("path", "default", "expected"),
+    [
+        ("/data/bank/", "file:///", "file:///data/bank"),
+        ("/data/bank", "hdfs://cluster:8020", "hdfs://cluster:8020/data/bank"),
+        ("s3a://bucket/bank/", "hdfs://cluster:8020", "s3a://bucket/bank"),
+    ],
+)
+def test_path_without_a_scheme_lies_on_the_default_file_system(path, default, expected):
+    assert files.qualified(path, default) == expected
 
 
 def test_second_writer_is_refused(spark, lake):
