@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from lastro import registry, runtime
 from lastro.functions.draws import DEFAULT_SEED
 from lastro.lakehouse import DEFAULT_DATABASE, Lakehouse
+from lastro.layers import integrity
 from lastro.model import feeds, tables
 from lastro.plans import catalog, compaction, ingest, merge, publish, runs
 from lastro.sources import dated
@@ -18,10 +19,14 @@ from lastro.streaming import jobs
 from lastro.streaming.views import ALL_VIEWS
 from lastro.synthetic import backfill
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[argparse.Namespace], int | None]
 
 # The exit status of a job that did nothing because its input is incomplete; "try again later".
 NOT_READY = 75
+DAMAGED = 1
+
 VIEWS = {live.name: live for live in ALL_VIEWS}
 
 
@@ -33,6 +38,13 @@ def _lake(options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(_spark(), options.root, options.database)
 
 
+def _gold_status(lake: Lakehouse) -> int:
+    failed = dict(integrity.damage(lake.integrity_report().rows()).collect())
+    if failed:
+        log.error("gold is damaged and needs a rebuild: %s", failed)
+    return DAMAGED if failed else 0
+
+
 def generate(options: argparse.Namespace) -> None:
     """Deliver a synthetic bank to the landing folders."""
     backfill.generate(_lake(options), options.customers, options.date, options.days, options.seed)
@@ -68,17 +80,20 @@ def silver(options: argparse.Namespace) -> int:
     return 0 if merge.refresh_silver(_lake(options)) else NOT_READY
 
 
-def gold(options: argparse.Namespace) -> None:
+def gold(options: argparse.Namespace) -> int:
     """Bring gold up to date with silver and show its integrity report."""
     lake = _lake(options)
     publish.refresh_gold(lake, options.rebuild)
     lake.integrity_report().rows().show(truncate=False)
+    return _gold_status(lake)
 
 
 def run(options: argparse.Namespace) -> int:
     """Take the waiting files through to gold, or to silver once every feed has one."""
-    job = runs.run_to_gold if options.to == "gold" else runs.run_to_silver
-    return 0 if job(_lake(options)) else NOT_READY
+    lake = _lake(options)
+    if options.to == "silver":
+        return 0 if runs.run_to_silver(lake) else NOT_READY
+    return _gold_status(lake) if runs.run_to_gold(lake) else NOT_READY
 
 
 def stream(options: argparse.Namespace) -> None:

@@ -48,9 +48,11 @@ class Lakehouse:
         return self.folder("quarantine", "files", feed.name)
 
     def checkpoint(self, stream: str) -> str:
+        """Where a stream keeps its progress."""
         return self.folder("checkpoints", stream)
 
     def table(self, layout: Layout, *names: str) -> Table:
+        """The latest version of the table in the named folder."""
         return Table.open(self.spark, self.folder(*names), layout)
 
     def all_tables(self) -> list[Table]:
@@ -60,6 +62,7 @@ class Lakehouse:
         return [self.table(Layout({}), area, entry.base_name) for area, entry in found]
 
     def bronze(self, feed: Feed) -> Table:
+        """A feed's whole history."""
         return self.table(Layout(feed.bronze_columns), "bronze", feed.name)
 
     def rejects(self, feed: Feed) -> Table:
@@ -73,6 +76,7 @@ class Lakehouse:
         return self.table(layout, "silver", table.name)
 
     def silver_rows(self, table: SilverTable) -> DataFrame:
+        """A silver table's current rows, in its declared columns."""
         return self.silver(table).rows().drop("filename")
 
     def gold(self, table: GoldTable) -> Table:

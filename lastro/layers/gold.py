@@ -30,10 +30,12 @@ def _decoded(code: str, names: Sequence[str]) -> Column:
 
 
 def customer_dimension(customers: DataFrame) -> DataFrame:
+    """The silver customers without their documents and contact details."""
     return customers.select(*star.CUSTOMERS.columns)
 
 
 def account_dimension(accounts: DataFrame) -> DataFrame:
+    """The silver accounts with their type and status in words."""
     in_words = {
         "tipo_conta": _decoded("tipo_conta", labels.ACCOUNT_TYPES),
         "status": _decoded("status", labels.ACCOUNT_STATUSES),

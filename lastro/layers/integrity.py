@@ -24,6 +24,12 @@ def violations(gold: Mapping[GoldTable, DataFrame], transactions: DataFrame) ->
     return _key_checks(gold).unionByName(_drift_checks(gold[star.FACTS], transactions))
 
 
+def damage(report: DataFrame) -> DataFrame:
+    """The violations that no feed can cause: all but missing links."""
+    link_checks = [name for _, _, *names in LINKS for name in names if name]
+    return report.where((F.col("n_violations") > 0) & ~F.col("check_name").isin(link_checks))
+
+
 def _key_checks(gold: Mapping[GoldTable, DataFrame]) -> DataFrame:
     """Count how often each table mentions each key value; every check follows from those counts.
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True, eq=False)
 class GoldTable:
+    """A table of the star, with the date that its folders are split by, if any."""
+
     name: str
     comment: str
     columns: Mapping[str, str]

@@ -17,12 +17,10 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     once and stay in place; each step's result is written, which keeps the lineage short.
     """
     with runtime.temporary_scratch(edges.sparkSession) as steps:
-        edges = runtime.materialize(edges, steps)
-        sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
-        shares = lookup(edges, sent, "src").selectExpr("src", "dst", "weight / sent AS share")
+        edges, (n_edges,) = runtime.materialize_and_measure(edges, F.count("*"), within=steps)
         units = edges.selectExpr("explode(array(src, dst)) AS node", "1D AS units").distinct()
         positions, totals = [], []
-        with runtime.cached(shares.repartition("src").sortWithinPartitions("src")) as links:
+        with runtime.cached(_links(edges, n_edges)) as links:
             for _ in range(iterations + 1):
                 stored, (total,) = runtime.materialize_and_measure(
                     units, F.sum("units"), within=steps
@@ -38,6 +36,14 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         return runtime.materialize(mixed.groupBy("node").agg(F.sum("score").alias("score")))
 
 
+def _links(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Each edge's ``share`` of what leaves its source, laid out for joins on that source."""
+    sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
+    shares = lookup(edges, sent, "src").selectExpr("src", "dst", "weight / sent AS share")
+    n_tasks = runtime.tasks_for(edges.sparkSession, n_edges)
+    return shares.repartition(n_tasks, "src").sortWithinPartitions("src")
+
+
 def _walk_weights(totals: list[float], damping: float) -> list[float]:
     """The weight of each length of walk, given how many units last that many steps.
 

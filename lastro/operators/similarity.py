@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from lastro import runtime
 from lastro.operators.joins import lookup
 
-# Sets become candidates when this many of their minimum hashes agree.
-HASHES_PER_BAND = 8
+# Sets become candidates when all minimum hashes of a band agree. Bands grow by one hash for every
+# five times as many sets, so that chance agreements do not grow with the number of pairs.
+MIN_HASHES_PER_BAND = 6
+SETS_PER_EXTRA_HASH = 5
 # A bucket with more members is compared in pieces of about this size, by different tasks.
 TILE_SIZE = 256
 
@@ -23,9 +25,10 @@ def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.001) ->
     MinHash bands propose candidates, and each is verified exactly. A pair right at the threshold is
     missed with probability ``miss_rate``, a more similar one far less often.
     """
-    band_agrees = min(threshold, 0.99) ** HASHES_PER_BAND
+    band_size = max(MIN_HASHES_PER_BAND, round(math.log(sets.count() + 1, SETS_PER_EXTRA_HASH)))
+    band_agrees = min(threshold, 0.99) ** band_size
     n_bands = math.ceil(math.log(miss_rate) / math.log1p(-band_agrees))
-    bucket = F.explode(_band_keys("items", n_bands))
+    bucket = F.explode(_band_keys("items", n_bands, band_size))
     members = sets.select(F.xxhash64("id"), F.size("items"), bucket).toDF("tag", "size", "bucket")
     pairs = _candidates(runtime.materialize(members), threshold)
     for side in "ab":
@@ -43,11 +46,12 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     """
     tiles_needed = F.expr(f"ceil(count(*) / {TILE_SIZE}) AS n_tiles")
     shared = members.groupBy("bucket").agg(tiles_needed, F.count("*").alias("n")).where("n > 1")
-    tiled = runtime.materialize(
-        lookup(members, shared, "bucket", "inner").withColumn("tile", F.pmod("tag", "n_tiles"))
+    tiled, (n_comparisons,) = runtime.materialize_and_measure(
+        lookup(members, shared, "bucket", "inner").withColumn("tile", F.pmod("tag", "n_tiles")),
+        F.zeroifnull(F.sum("n")),
     )
     meeting = ["bucket", "tile_a", "tile_b"]
-    n_tasks = runtime.parallelism(members.sparkSession)
+    n_tasks = runtime.tasks_for(members.sparkSession, n_comparisons)
 
     def side(own: str, other: str, other_tiles: str) -> DataFrame:
         renamed = (f"{column} AS {column}_{own}" for column in ("tag", "size", "tile"))
@@ -65,9 +69,9 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _band_keys(items: str, n_bands: int) -> Column:
+def _band_keys(items: str, n_bands: int, band_size: int) -> Column:
     """One key per band of a set's MinHash signature."""
-    shape = (n_bands, HASHES_PER_BAND)
+    shape = (n_bands, band_size)
     # Multiplying by an odd number permutes the 64-bit hashes.
     multipliers = np.random.default_rng(0).integers(0, 2**64, shape, dtype=np.uint64) | 1
 

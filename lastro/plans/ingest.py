@@ -69,6 +69,7 @@ def whereabouts(lake: Lakehouse) -> DataFrame:
 
 
 def all_feeds_waiting(lake: Lakehouse) -> bool:
+    """Whether each of the five feeds has a file to load."""
     return all(landing.waiting(lake.landing(feed)) for feed in feeds.ALL)
 
 

@@ -16,6 +16,8 @@ from lastro.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MIN_ROWS_PER_TASK = 20_000
+
 
 def session_builder(name: str = "lastro") -> SparkSession.Builder:
     """A session for the jobs. The cluster supplies master, memory and parallelism."""
@@ -45,6 +47,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(n_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks for a step of known size: all there are, unless that starves them."""
+    return min(parallelism(spark), 1 + n_rows // MIN_ROWS_PER_TASK)
+
+
 def uri(spark: SparkSession, path: str | PathLike) -> str:
     """``path`` as a URI. As in Spark, one without a scheme lies on the default file system."""
     return files.qualified(path, _default_file_system(spark))

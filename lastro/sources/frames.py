@@ -33,9 +33,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are few but costly each, such as file names, to all cores."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that are few but costly each, such as file names, to all cores.
+
+    They go by ``key`` and not in turn, so a row keeps its task if a retry finds fewer rows.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def packed(rows: DataFrame, n_bytes: int) -> DataFrame:

@@ -7,6 +7,7 @@ They are read, written and moved by the executors.
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,15 +191,16 @@ def write_records(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, max_records):
-                objects = ",\n".join(batch["value"].slice(start, max_records).to_pylist())
-                yield pa.record_batch({"value": [f"[\n{objects}\n]"]})
+            bounds = [*range(0, batch.num_rows, max_records), batch.num_rows]
+            per_file = pa.ListArray.from_arrays(bounds, batch["record"])
+            yield pa.record_batch({"objects": pc.binary_join(per_file, ",\n")})
 
     root = files.qualified(landing_root)
     folder = f"{root}/{feed.name}"
     files.make_folder(folder)
     record = F.to_json(F.struct(*feed.columns), {"ignoreNullFields": "false"})
-    arrays = rows.select(record.alias("value")).mapInArrow(pack, "value string")
+    packed = rows.select(record.alias("record")).mapInArrow(pack, "objects string")
+    arrays = packed.select(F.concat(F.lit("[\n"), "objects", F.lit("\n]")))
     with files.temporary_folder(root) as staging:
         parts = f"{staging}/parts"
         arrays.write.options(maxRecordsPerFile=1, compression="none").text(parts)
@@ -213,4 +215,4 @@ def write_records(
             if not files.exists(move["target"]):
                 files.move(move["source"], move["target"])
 
-        frames.for_each_row(frames.spread(moves), publish)
+        frames.for_each_row(frames.spread(moves, "source"), publish)

@@ -78,6 +78,7 @@ class Table:
         return {partition_of(folder) for folder in self.folders}
 
     def path(self, folder: str) -> str:
+        """The URI of one of the table's folders."""
         return files.resolve(self.root, folder)
 
     def unread(self, source: "Table", mark: str) -> list[str]:
@@ -101,6 +102,7 @@ class Table:
         return sorted(self.path(name) for name in old if name not in needed)
 
     def rows(self) -> DataFrame:
+        """All rows of this version."""
         return self.scan(self.folders)
 
     def partitions(self, values: Iterable[Any]) -> DataFrame:
@@ -127,6 +129,7 @@ class Table:
         return source.parquet(f"{self.root}/{WRITE_COLUMN}=append-*")
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
+        """Add ``rows`` to those that the table has."""
         return self.attach(self.stage_append(rows), marks)
 
     def attach(self, folders: Sequence[str], marks: Marks | None = None) -> "Table":
@@ -134,6 +137,7 @@ class Table:
         return self.commit([*self.folders, *folders], marks, added=folders)._revealed()
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
+        """Put ``rows``, which may be computed from this version, in place of all others."""
         return self.commit(self.stage(rows), marks)
 
     def replace_partitions(

@@ -17,6 +17,7 @@ def _statements() -> dict[str, str]:
 
 
 def has_specification(name: str) -> bool:
+    """Whether there is a statement of this name. Estimates and models have none."""
     return name in _statements()
 
 

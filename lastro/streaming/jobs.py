@@ -37,11 +37,19 @@ def start_all(lake: Lakehouse, every: str = EVERY_MINUTE) -> list[StreamingQuery
 
 def catch_up(lake: Lakehouse) -> None:
     """Run the same streams until the waiting files are done, each layer after the one before."""
-    wait_for([start_ingestion(lake, feed, every=None) for feed in feeds.ALL])
+    drain_landing(lake, feeds.ALL)
     wait_for([start_merging(lake, table, every=None) for table in tables.MASTER_DATA])
     wait_for([start_merging(lake, tables.TRANSACTIONS, every=None, views=ALL_VIEWS)])
 
 
+def drain_landing(lake: Lakehouse, chosen: Sequence[Feed]) -> None:
+    """Stream the waiting files of some feeds into bronze, and stop when none is left."""
+    wait_for([start_ingestion(lake, feed, every=None) for feed in chosen])
+    # A stream does not wake for a hidden name or for one that it has seen before.
+    for feed in chosen:
+        ingest.ingest(lake, feed)
+
+
 def start_ingestion(
     lake: Lakehouse,
     feed: Feed,

@@ -34,7 +34,7 @@ def replay_files(
     """Deliver files in their order of arrival, streaming the given feeds into bronze."""
     for span in _spans(file_rows, "recebido_em", waves):
         landing.deliver(file_rows.where(during("recebido_em", *span)), lake.landing_root)
-        jobs.wait_for([jobs.start_ingestion(lake, feed, every=None) for feed in feeds])
+        jobs.drain_landing(lake, feeds)
 
 
 def replay_loads(

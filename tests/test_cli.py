@@ -1,10 +1,13 @@
 """The command line, from an empty folder to a report."""
 
+import shutil
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from lastro import cli, registry
-from lastro.model import feeds, tables
+from lastro.model import feeds, star, tables
 from lastro.streaming import views
 from tests.compare import Expected
 from tests.records import deliver_one_of_each, local
@@ -42,6 +45,15 @@ def test_generated_bank_passes_through_every_layer(spark, lake, run, tmp_path, c
     assert pq.read_table(local(folders["dim_cliente"])).num_rows == 50
 
 
+def test_damaged_gold_fails_the_command_until_it_is_rebuilt(lake, run):
+    deliver_one_of_each(lake)
+    assert run("run") == 0
+    (written,) = map(local, lake.gold(star.CALENDAR).rows().inputFiles())
+    shutil.copy(written, written.with_name("part-copy.parquet"))
+    assert run("gold") == cli.DAMAGED
+    assert run("gold", "--rebuild") == 0
+
+
 def test_reports_on_an_adopted_export_read_the_stored_tables(spark, lake, run, awkward_export):
     assert run("adopt", awkward_export) == 0
     assert run("silver") == 0
@@ -68,3 +80,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["list-queries"]) == 0
     described = (line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert [entry[0] for entry in described if len(entry) == 2] == list(registry.all_queries())
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parent.parent / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in registry.all_queries() if f"| `{name}` |" not in documented] == []

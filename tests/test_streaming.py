@@ -51,6 +51,15 @@ def test_stopped_ingestion_takes_each_file_once(lake, committed):
     assert names_in(lake.landing(feed)) == []
 
 
+def test_draining_also_takes_files_that_a_stream_does_not_wake_for(lake):
+    feed = feeds.CARDS
+    for name in ("daily.json", "daily.json", "_hidden.json"):
+        deliver(lake, feed, name, [record(feed)])
+        jobs.drain_landing(lake, [feed])
+    assert lake.bronze(feed).rows().count() == 3
+    assert names_in(lake.landing(feed)) == []
+
+
 def test_running_stream_picks_up_files_as_they_arrive(lake):
     feed = feeds.ACCOUNTS
     stream = jobs.start_ingestion(lake, feed, every="100 milliseconds")
