@@ -1,16 +1,21 @@
 """Strict parsing of texts that should each be one JSON array of objects."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark's parser stops at the end of the first JSON value and overlooks whatever follows it. So a
-# text is parsed as the first element of an outer array that ends in this tail: only a text that is
-# exactly one value lets the parser reach the tail in its expected place.
-_TAIL = ",null,[null,null,null]]"
-_REACHED_TAIL = "size({0}) = 3 AND get({0}, 1) IS NULL AND size(get({0}, 2)) = 3"
+# text is parsed as the first of two values of an outer object. No text can know the second key, so
+# only one that is exactly one value lets the parser find that key in its place.
+_END = uuid.uuid4().hex
+
+# The type that reads every field of an object as text, with nested values as JSON.
+ANY_OBJECT = "map<string, string>"
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _DECIMAL_NUMBER = r" *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *"
 # JSON has no spelling for these doubles; writers, Spark among them, put them in quotes.
 _SPECIAL_NUMBER = "NaN|-?Infinity"
@@ -18,15 +23,15 @@ _SPECIAL_NUMBER = "NaN|-?Infinity"
 
 def parse(text: str, object_type: str) -> Column:
     """Parse a text column, for :func:`objects`. Each object becomes a struct or map type."""
-    wrapped = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(_TAIL))
-    return F.from_json(wrapped, f"array<array<{object_type}>>", _STRICT)
+    wrapped = F.concat(F.lit('{"text":'), F.try_validate_utf8(text), F.lit(f',"{_END}":null}}'))
+    return F.from_json(wrapped, f"map<string, array<{object_type}>>", _STRICT)
 
 
 def objects(parsed: str) -> Column:
     """The objects of a parsed text; null unless the whole text was one array of objects."""
-    first = f"get({parsed}, 0)"
-    sound = f"{_REACHED_TAIL.format(parsed)} AND forall({first}, item -> item IS NOT NULL)"
-    return F.expr(f"if({sound}, {first}, NULL)")
+    items = f"{parsed}['text']"
+    whole = f"map_keys({parsed}) = array('text', '{_END}')"
+    return F.expr(f"if({whole} AND forall({items}, item -> item IS NOT NULL), {items}, NULL)")
 
 
 def field_as(text: str, data_type: str) -> str:
@@ -41,18 +46,25 @@ def field_as(text: str, data_type: str) -> str:
     return f"coalesce(try_cast({text} AS {data_type}), {whole})"
 
 
-def json_type(variant: str) -> str:
-    """SQL for the JSON type of a variant value, told by the character that it starts with."""
-    return f"""CASE left(coalesce(to_json({variant}), 'null'), 1)
-        WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+def with_tagged_strings(text: str) -> Column:
+    """JSON text with an ``s`` at the start of every string, field names included.
+
+    Once read as text, ``"5"`` and ``5`` could not otherwise be told apart.
+    """
+    return F.regexp_replace(F.try_validate_utf8(text), _STRING, '"s$1"')
+
+
+def json_type(tagged: str) -> str:
+    """SQL for the JSON type of a value from :func:`with_tagged_strings`, by its first character."""
+    return f"""CASE left(coalesce({tagged}, 'null'), 1)
+        WHEN 's' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
 
 
-def common_type(variant: str) -> str:
-    """Aggregate SQL that names the narrowest column type for all of a field's variant values."""
-    given = f"nullif(to_json({variant}), 'null')"
+def common_type(tagged: str) -> str:
+    """Aggregate SQL that names the narrowest column type for all such values of a field."""
     return f"""CASE
-        WHEN bool_and({given} RLIKE '^-?[0-9]{{1,18}}$') THEN 'bigint'
-        WHEN bool_and({given} RLIKE '^[-0-9]') THEN 'double'
-        WHEN bool_and({given} IN ('true', 'false')) THEN 'boolean'
+        WHEN bool_and({tagged} RLIKE '^-?[0-9]{{1,18}}$') THEN 'bigint'
+        WHEN bool_and({tagged} RLIKE '^[-0-9]') THEN 'double'
+        WHEN bool_and({tagged} IN ('true', 'false')) THEN 'boolean'
         ELSE 'string' END"""

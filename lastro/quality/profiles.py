@@ -27,15 +27,14 @@ def schema_drift(file_rows: DataFrame) -> DataFrame:
 
     Records are first counted by their shape, of which a file has few, and only those are unnested.
     """
-    parsed = landing.parse_files(landing.eligible(file_rows, *feeds.ALL), "map<string, variant>")
     shape = f"map_entries(transform_values(record, (name, value) -> {json_type('value')})) AS shape"
     known = " ".join(f"WHEN '{f.name}' THEN field_name IN {tuple(f.columns)}" for f in feeds.ALL)
     return (
-        parsed.selectExpr("* EXCEPT (records)", "explode(records) AS record")
+        landing.tagged_records(landing.eligible(file_rows, *feeds.ALL))
         .groupBy("entidade", "nome_arquivo", "recebido_em", F.expr(shape))
         .agg(F.count("*").alias("n_records"))
-        .selectExpr("*", "inline(array_distinct(shape)) AS (field_name, json_type)")
-        .groupBy("entidade", "field_name", "json_type")
+        .selectExpr("*", "inline(array_distinct(shape)) AS (tagged_name, json_type)")
+        .groupBy("entidade", F.expr("substr(tagged_name, 2) AS field_name"), "json_type")
         .agg(
             F.sum("n_records").alias("n_records"),
             F.count_distinct("nome_arquivo").alias("n_files"),

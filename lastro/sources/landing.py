@@ -121,21 +121,31 @@ def records(parsed: DataFrame, feed: Feed) -> DataFrame:
     return parsed.selectExpr("inline(records)", LINEAGE_PATH).selectExpr(*fields, "filename")
 
 
+def tagged_records(file_rows: DataFrame) -> DataFrame:
+    """Each ``record`` of the sound files as a map whose values show their JSON type."""
+    tagged = file_rows.withColumn("conteudo", json_arrays.with_tagged_strings("conteudo"))
+    parsed = parse_files(tagged, json_arrays.ANY_OBJECT)
+    return parsed.selectExpr("* EXCEPT (records)", "explode(records) AS record")
+
+
 def inferred_records(file_rows: DataFrame) -> DataFrame:
     """The records of the sound files with a column for every field in them, and the ``filename``.
 
     A field that is always a whole number, a number or a boolean gets that type. Any other is text,
     with objects and arrays as JSON.
     """
-    parsed = parse_files(file_rows, "map<string, variant>")
-    objects = parsed.selectExpr("explode(records) AS record", LINEAGE_PATH)
-    kinds = objects.selectExpr("explode(record) AS (name, value)").groupBy("name")
-    kinds = kinds.agg(F.expr(f"{json_arrays.common_type('value')} AS data_type"))
+    types = (
+        tagged_records(file_rows)
+        .selectExpr("explode(record) AS (name, value)")
+        .groupBy(F.expr("substr(name, 2)"))
+        .agg(F.expr(json_arrays.common_type("value")))
+    )
     fields = (
         F.col("record")[name].cast(data_type).alias(name)
-        for name, data_type in sorted(kinds.collect())
+        for name, data_type in sorted(types.collect())
     )
-    return objects.select(*fields, "filename")
+    parsed = parse_files(file_rows, json_arrays.ANY_OBJECT)
+    return parsed.selectExpr("explode(records) AS record", LINEAGE_PATH).select(*fields, "filename")
 
 
 def read_records(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:

@@ -47,6 +47,22 @@ def test_inferred_columns_hold_every_field_of_the_sound_files(spark, lake):
     ]
 
 
+def test_drift_tells_json_types_apart_as_they_are_written(spark, lake):
+    values = {
+        "string": ["5", "true", "null", "{}", "", '"\\' * 200_000],
+        "number": [5, -0.5, 10**40],
+        "boolean": [True, False],
+        "object": [{"s": "1"}],
+        "array": [[]],
+        "null": [None],
+    }
+    records = [{"valor": value} for of_type in values.values() for value in of_type]
+    deliver(lake, feeds.TRANSFERS, "a.json", records)
+    drift = queries.landing_schema_drift(spark, lake.root).where("field_name = 'valor'")
+    counts = dict(drift.select("json_type", "n_records").collect())
+    assert counts == {json_type: len(of_type) for json_type, of_type in values.items()}
+
+
 def test_triage_counts_every_fault_of_the_quarantine(spark, awkward_export):
     one_by_one = "SELECT *, unnest(string_split(bad_columns, ',')) AS column_name FROM result"
     per_day = "entidade, timestamp_ingestao_bronze::DATE AS load_day, column_name"
