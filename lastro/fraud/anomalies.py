@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lastro import runtime
 from lastro.layers.parties import payments, with_holder
-from lastro.operators.joins import lookup
+from lastro.operators.joins import enrich, lookup
 
 HOURS_PER_PERIOD = 3
 # The aspects that take one of a number of values, and how each is read from a transaction.
@@ -39,10 +39,9 @@ def describe(
     so they travel as 64-bit hashes.
     """
     homes = lookup(accounts, customers.select("id_cliente", "estado"), "id_cliente")
+    payees = homes.selectExpr("id_conta AS id_conta_destino", "estado")
     paid = with_holder(payments(transactions), cards, accounts)
-    # A purchase has no payee account; its own id spreads those rows evenly and matches none.
-    paid = paid.selectExpr("*", "coalesce(id_conta_destino, id_transacao) AS payee")
-    located = lookup(paid, homes.selectExpr("id_conta AS payee", "estado"), "payee")
+    located = enrich(paid, payees, "id_conta_destino", "id_transacao", counted_in=transactions)
     return located.select(
         "id_transacao",
         "id_cliente",
@@ -64,7 +63,7 @@ def scores(described: DataFrame) -> DataFrame:
         of_habit = surprises.where(f"habit = '{habit}'").selectExpr(
             "payer", f"value AS {habit}", f"surprise AS {habit}_score"
         )
-        scored = scored.join(of_habit, ["payer", habit], "left")
+        scored = enrich(scored, of_habit, ["payer", habit], "id_transacao", counted_in=described)
     parts = [f"{aspect}_score" for aspect in ASPECTS]
     ranked = ", ".join(f"struct({aspect}_score AS bits, '{aspect}' AS name)" for aspect in ASPECTS)
     return scored.fillna(0.0, parts).selectExpr(
@@ -94,7 +93,7 @@ def _with_amount_surprise(described: DataFrame) -> DataFrame:
     mean_square = f"(squares - amount * amount + prior_squares) / {weight}"
     excess = "pow(greatest(amount - mean, 0), 2) / variance"
     return (
-        lookup(described, lookup(own, channel, "canal").drop("canal"), "payer")
+        enrich(described, lookup(own, channel, "canal").drop("canal"), "payer", "id_transacao")
         .selectExpr("*", f"(total - amount + prior_total) / {weight} AS mean")
         .selectExpr("*", f"greatest({mean_square} - mean * mean, {MIN_VARIANCE}) AS variance")
         .selectExpr(

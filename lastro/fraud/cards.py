@@ -11,7 +11,7 @@ from lastro.functions.clock import micros
 from lastro.layers.parties import payments
 from lastro.layers.silver import approved
 from lastro.model.labels import DECLINED
-from lastro.operators.joins import lookup
+from lastro.operators.joins import enrich
 from lastro.operators.ordered import exact_quantiles, with_lookback
 
 
@@ -74,7 +74,7 @@ def amount_outliers(purchases: DataFrame, min_purchases: int = 10, spreads: int
     )
     usual = exact_quantiles(amounts, "id_cartao", "valor", {"q1": 0.25, "q3": 0.75})
     return (
-        lookup(amounts, usual.where(f"n >= {min_purchases}"), "id_cartao", "inner")
+        enrich(amounts, usual.where(f"n >= {min_purchases}"), "id_cartao", "id_transacao", "inner")
         .where(f"valor > q3 + {spreads} * (q3 - q1)")
         .selectExpr("id_transacao", "id_cartao", "valor", "q1", "q3", "n AS n_purchases")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions import money
 from lastro.functions.clock import each_day
-from lastro.layers.parties import INSTRUMENT, payments, with_holder
+from lastro.layers.parties import INSTRUMENT, payments, totals_with_holder, with_holder
 from lastro.layers.silver import approved
 from lastro.model import labels, star
 
@@ -84,7 +84,7 @@ def fact_totals(
             F.max("data").alias("data"),
         )
     )
-    return with_holder(totals, cards, accounts).drop("instrument", "period")
+    return totals_with_holder(totals, cards, accounts).drop("instrument", "period")
 
 
 def daily_summary(paid: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions.draws import DEFAULT_SEED, Draws
 from lastro.model.labels import CARD_CHANNEL, PIX_CHANNEL, RANDOM_KEY
-from lastro.operators.joins import lookup
+from lastro.operators.joins import enrich, lookup
 
 INSTRUMENT = ("canal", "instrument")
 
@@ -49,14 +49,21 @@ def instruments(cards: DataFrame, accounts: DataFrame, *details: str) -> DataFra
     return own.unionByName(lookup(card_links, held, "id_conta"))
 
 
-def with_holder(rows: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the ``id_conta`` and ``id_cliente`` behind each row's instrument, null if unknown.
+def with_holder(paid: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the ``id_conta`` and ``id_cliente`` behind each payment's instrument, null if unknown."""
+    holders = instruments(cards, accounts).drop("account_known")
+    return _with_named_account(enrich(paid, holders, INSTRUMENT, "id_transacao"))
 
-    A transfer names its account itself, so it keeps that id even if no such account is known.
-    """
-    account = F.expr(f"if(canal = '{PIX_CHANNEL}', instrument, id_conta)")
+
+def totals_with_holder(totals: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The same for payments that are already added up by instrument, and so have no hot key."""
     holders = instruments(cards, accounts).drop("account_known")
-    return lookup(rows, holders, INSTRUMENT).withColumn("id_conta", account)
+    return _with_named_account(totals.join(holders, list(INSTRUMENT), "left"))
+
+
+def _with_named_account(rows: DataFrame) -> DataFrame:
+    """A transfer names its account itself, so it keeps that id even if no such account is known."""
+    return rows.withColumn("id_conta", F.expr(f"if(canal = '{PIX_CHANNEL}', instrument, id_conta)"))
 
 
 def account_owners(accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -88,6 +95,7 @@ def with_pix_key(transfers: DataFrame, key_type: str, seed: int = DEFAULT_SEED)
 
 def pix_keys(transfers: DataFrame, owners: DataFrame) -> DataFrame:
     """The key of each silver transfer according to its payee's current details."""
-    payees = owners.withColumnRenamed("id_conta", "id_conta_destino")
-    keyed = with_pix_key(lookup(transfers, payees, "id_conta_destino"), "tipo_chave_pix_destino")
+    payees = owners.selectExpr("id_conta AS id_conta_destino", "owner_found", *OWNER_KEYS.values())
+    addressed = enrich(transfers, payees, "id_conta_destino", "id_transacao")
+    keyed = with_pix_key(addressed, "tipo_chave_pix_destino")
     return keyed.select("id_transacao", "id_conta_destino", "key_source", "owner_key", "random_key")

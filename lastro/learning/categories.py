@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lastro import runtime
 from lastro.functions import text
-from lastro.operators.joins import lookup, with_scalars
+from lastro.operators.joins import enrich, lookup, with_scalars
 
 # With this many purchases in agreement, a merchant's own record outranks the words in its name.
 OWN_RECORD = 2
@@ -32,7 +32,7 @@ def predicted_categories(purchases: DataFrame, cutoff: date) -> DataFrame:
     tallies = runtime.materialize(tallies.withColumn("name", text.folded("spelling", keep=" ")))
     tallies = tallies.withColumn("name", F.trim("name"))
     predictions = _predict(tallies.select("spelling", "name").distinct(), tallies.dropna())
-    return lookup(examples.where("label IS NULL"), predictions, "spelling").select(
+    return enrich(examples.where("label IS NULL"), predictions, "spelling", "id_transacao").select(
         "id_transacao", "categoria", "predicted_categoria"
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lastro import runtime
 from lastro.model.labels import DECLINED, PENDING
-from lastro.operators.joins import lookup
+from lastro.operators.joins import enrich
 
 _LOG_AMOUNT = "log1p(abs(valor_total_transacao))"
 
@@ -33,8 +33,9 @@ def decline_probabilities(purchases: DataFrame, cards: DataFrame, cutoff: date)
     The fit passes over its input many times, so it gets each distinct case once, with a weight.
     """
     limits = cards.select("id_cartao", "limite_total")
+    settled = purchases.where(f"status <> {PENDING}")
     examples, (n_training,) = runtime.materialize_and_measure(
-        lookup(purchases.where(f"status <> {PENDING}"), limits, "id_cartao").selectExpr(
+        enrich(settled, limits, "id_cartao", "id_transacao").selectExpr(
             "id_transacao",
             f"status = {DECLINED} AS declined",
             f"data_processamento < DATE '{cutoff}' AS is_training",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lastro import runtime
 from lastro.functions.draws import DEFAULT_SEED
-from lastro.layers.parties import INSTRUMENT, payments, with_holder
+from lastro.layers.parties import INSTRUMENT, payments, totals_with_holder
 from lastro.layers.silver import approved
 from lastro.operators.joins import lookup
 
@@ -22,7 +22,7 @@ def category_counts(purchases: DataFrame, cards: DataFrame, accounts: DataFrame)
     """The number ``n`` of approved purchases of each known customer in each named category."""
     named = payments(approved(purchases)).where("categoria IS NOT NULL")
     per_card = named.groupBy(*INSTRUMENT, "categoria").count()
-    owned = with_holder(per_card, cards, accounts).where("id_cliente IS NOT NULL")
+    owned = totals_with_holder(per_card, cards, accounts).where("id_cliente IS NOT NULL")
     return owned.groupBy("id_cliente", "categoria").agg(F.sum("count").alias("n"))
 
 

@@ -1,24 +1,82 @@
-"""Attaching looked-up values to a large table."""
+"""Attaching looked-up values to rows in which one key may be very frequent."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro import runtime
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+IS_BUSY = "_is_busy"
+
+Keys = str | Sequence[str]
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+    """Join master data or aggregates to a ``table`` with one row per key, lazily.
+
+    Adaptive execution broadcasts the table if it measures small, and otherwise splits a hot key's
+    partition over many tasks. It can only split a join whose two sides are shuffled for it, so the
+    table gives up any partitioning on the key that it got from an earlier aggregate.
+    """
+    return rows.join(table.hint("rebalance"), _listed(on), how)
+
+
+def enrich(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    row_id: str,
+    how: str = "left",
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to a ``table`` with one row per key.
+    """Join single transactions, where hot keys are the rule, to a ``table`` with one row per key.
+
+    The table is stored and measured first. A small one is broadcast, and the rows stay where they
+    are. Otherwise the rows of each busy key are dealt over all tasks by their ``row_id``, and just
+    that key's row of the table is copied to each. Keys are counted in ``rows``, or in a cheaper
+    frame ``counted_in`` that has the same ones.
+    """
+    keys = _listed(on)
+    sizes = (f"8L + coalesce(octet_length(string(`{name}`)), 0)" for name in table.columns)
+    total_size = F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+    table, (n_bytes,) = runtime.materialize_and_measure(table, total_size)
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, how)
 
-    Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot
-    key's partition over many tasks. It can only split a join whose two sides are shuffled for it,
-    so the table gives up any partitioning on the key that it got from an earlier aggregate.
+    busy = busy_keys(rows if counted_in is None else counted_in, keys)
+    n_salts = F.when(F.col(IS_BUSY), _n_shares(rows)).otherwise(1)
+    salted = flag_busy(rows, keys, busy).withColumn("_salt", F.pmod(F.xxhash64(row_id), n_salts))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1))
+    copied = flag_busy(table, keys, busy).withColumn("_salt", every_salt)
+    return salted.drop(IS_BUSY).join(copied.drop(IS_BUSY), [*keys, "_salt"], how).drop("_salt")
+
+
+def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The 8-byte hashes of the most frequent keys, four for each task.
+
+    Any other key then holds less than a quarter of a task's fair share.
     """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_busy")).count()
+    return counts.orderBy(F.desc("count"), "_busy").limit(_n_shares(rows)).select("_busy")
+
+
+def flag_busy(rows: DataFrame, keys: Sequence[str], busy: DataFrame) -> DataFrame:
+    """Add ``IS_BUSY``: whether a row's key is one of the :func:`busy_keys`."""
+    matched = rows.join(F.broadcast(busy), F.xxhash64(*keys) == F.col("_busy"), "left")
+    return matched.withColumn(IS_BUSY, F.isnotnull("_busy")).drop("_busy")
 
 
 def with_scalars(rows: DataFrame, single_row: DataFrame) -> DataFrame:
     """Give every row the columns of a one-row aggregate, through a scalar subquery."""
     packed = single_row.select(F.struct(*single_row.columns)).scalar()
     return rows.withColumn("_scalars", packed).selectExpr("*", "_scalars.*").drop("_scalars")
+
+
+def _n_shares(rows: DataFrame) -> int:
+    return 4 * runtime.parallelism(rows.sparkSession)
+
+
+def _listed(keys: Keys) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)

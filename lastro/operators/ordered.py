@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lastro import runtime
 from lastro.functions.clock import micros, ticks
+from lastro.operators.joins import IS_BUSY, busy_keys, flag_busy
 
 # An hour of one key is about a core's fair share even if the key holds a third of a few months.
 TIME_BLOCK = timedelta(hours=1)
@@ -25,18 +26,12 @@ BLOCK = "_block"
 def with_time_blocks(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Add a ``BLOCK`` that cuts the most frequent keys into stretches of time, and is else null.
 
-    So many keys are cut that each of the others holds less than a quarter of a task's fair share.
     The rows are stored first, as they are counted before they are used.
     """
-    n_busy = 4 * runtime.parallelism(rows.sparkSession)
     rows = runtime.materialize(rows)
-    sizes = rows.groupBy(F.xxhash64(key).alias("_busy")).count()
-    busy = sizes.orderBy(F.desc("count"), "_busy").limit(n_busy).select("_busy")
-    return (
-        rows.join(F.broadcast(busy), F.xxhash64(key) == F.col("_busy"), "left")
-        .withColumn(BLOCK, F.when(F.isnotnull("_busy"), ticks(time, BUSY_KEY_BLOCK)))
-        .drop("_busy")
-    )
+    flagged = flag_busy(rows, [key], busy_keys(rows, [key]))
+    block = F.when(F.col(IS_BUSY), ticks(time, BUSY_KEY_BLOCK))
+    return flagged.withColumn(BLOCK, block).drop(IS_BUSY)
 
 
 def magnitude_block(number: str) -> Column:

@@ -1,6 +1,7 @@
 """Catalog tables, through which SQL users read the silver and gold layers."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,14 @@ def create_silver_tables(lake: Lakehouse) -> None:
 
     Repeating this changes neither schemas nor rows. Any failure is raised.
     """
+    _create_database(lake)
+    runtime.for_each(lake.spark, partial(_publish_silver, lake), tables.ALL)
 
-    def create(table: SilverTable) -> None:
-        _publish(lake, table.name, table.comment, table.types, lake.silver(table))
 
-    _create_database(lake)
-    runtime.for_each(lake.spark, create, tables.ALL)
+def follow_silver_table(lake: Lakehouse, table: SilverTable) -> None:
+    """Show a silver table's latest rows in the catalog, if it has been created there."""
+    if lake.spark.catalog.tableExists(_qualified(lake, table.name)):
+        _publish_silver(lake, table)
 
 
 def create_gold_tables(lake: Lakehouse) -> None:
@@ -63,6 +66,10 @@ def _create_database(lake: Lakehouse) -> None:
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_qualified(lake)} LOCATION {location}")
 
 
+def _publish_silver(lake: Lakehouse, table: SilverTable) -> None:
+    _publish(lake, table.name, table.comment, table.types, lake.silver(table))
+
+
 def _publish(
     lake: Lakehouse, name: str, comment: str, columns: Mapping[str, str], stored: Table
 ) -> None:

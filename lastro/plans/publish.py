@@ -54,8 +54,7 @@ def refresh_gold(lake: Lakehouse, rebuild: bool = False) -> None:
     stored = {table: lake.silver(table) for table in tables.ALL}
     transactions = stored[tables.TRANSACTIONS].rows()
     holdings = Holdings(stored[tables.CARDS].rows(), stored[tables.ACCOUNTS].rows())
-    contents = {
-        star.FACTS: gold.facts(transactions, *holdings),
+    dimensions = {
         star.CUSTOMERS: gold.customer_dimension(stored[tables.CUSTOMERS].rows()),
         star.ACCOUNTS: gold.account_dimension(holdings.accounts),
         star.CALENDAR: gold.calendar(gold.date_span(transactions)),
@@ -66,10 +65,12 @@ def refresh_gold(lake: Lakehouse, rebuild: bool = False) -> None:
         marks = {source.name: stored[source].version for source in SOURCES[table]}
         if marks == target.marks and not rebuild:
             return target
-        if table is star.FACTS and target.marks and not rebuild:
-            added, before = _since(target, stored)
-            return refresh_facts(target, transactions, added, before, holdings, marks)
-        return target.overwrite(contents[table], marks)
+        if table in dimensions:
+            return target.overwrite(dimensions[table], marks)
+        if rebuild or not target.marks:
+            return target.overwrite(gold.facts(transactions, *holdings), marks)
+        added, before = _since(target, stored)
+        return refresh_facts(target, transactions, added, before, holdings, marks)
 
     written = dict(zip(star.ALL, runtime.for_each(lake.spark, write, star.ALL)))
     rows = {table: version.rows() for table, version in written.items()}

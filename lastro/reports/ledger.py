@@ -8,7 +8,7 @@ from lastro.functions.clock import each_month, month_start
 from lastro.layers.parties import INSTRUMENT, instruments, legs
 from lastro.layers.silver import active, approved
 from lastro.model.labels import DEBIT, PIX_CHANNEL
-from lastro.operators.joins import lookup, with_scalars
+from lastro.operators.joins import enrich, with_scalars
 from lastro.operators.ordered import running_sum, with_time_blocks
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -29,7 +29,7 @@ def bookings(transactions: DataFrame) -> DataFrame:
 def movements(transactions: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
     """The bookings on known accounts, each with its account's opening balance."""
     holders = instruments(cards, accounts, "saldo_inicial").where("account_known")
-    return lookup(bookings(transactions), holders, INSTRUMENT, "inner").select(
+    return enrich(bookings(transactions), holders, INSTRUMENT, "id_transacao", "inner").select(
         "id_transacao",
         "direction",
         "id_conta",

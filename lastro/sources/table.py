@@ -50,6 +50,12 @@ def partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _writes(folders: Iterable[str]) -> dict[str, int]:
+    """The writes that some folders belong to, each with the version that it was meant for."""
+    matches = filter(None, map(_WRITE.match, folders))
+    return {match[0]: int(match["version"]) for match in matches}
+
+
 @dataclass(frozen=True)
 class Table:
     """One version of a table. Writing returns the next version and leaves this one readable."""
@@ -96,10 +102,13 @@ class Table:
             return files.stat(self._commit_file(version)).mtime >= before
 
         then = self.at(bisect_left(range(1, self.version + 1), True, key=is_later))
-        needed = {folder.partition("/")[0] for folder in (*then.folders, *self.folders)}
-        writes = filter(None, (_WRITE.fullmatch(e.base_name) for e in files.entries(self.root)))
-        old = (write[0] for write in writes if int(write["version"]) <= then.version)
-        return sorted(self.path(name) for name in old if name not in needed)
+        needed = _writes([*then.folders, *self.folders])
+        return sorted(
+            f"{parent}/{name}"
+            for parent in (self.root, self._pending)
+            for name, version in _writes(e.base_name for e in files.entries(parent)).items()
+            if version <= then.version and name not in needed
+        )
 
     def rows(self) -> DataFrame:
         """All rows of this version."""
@@ -197,7 +206,7 @@ class Table:
 
     def _revealed(self) -> "Table":
         """This version with its appends in place. If their writer stopped, the next job does it."""
-        for name in {folder.partition("/")[0] for folder in self.added}:
+        for name in _writes(self.added):
             pending = f"{self._pending}/{name}"
             try:
                 if files.exists(pending):

@@ -17,7 +17,7 @@ from lastro.layers import silver
 from lastro.model import feeds, tables
 from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
-from lastro.plans import ingest, merge
+from lastro.plans import catalog, ingest, merge
 from lastro.sources import landing
 from lastro.streaming.views import ALL_VIEWS
 from lastro.streaming.views.base import View
@@ -87,6 +87,7 @@ def start_merging(
 
     def merge_and_fold(versions: DataFrame) -> None:
         merge.merge(lake.silver(table), table, versions)
+        catalog.follow_silver_table(lake, table)
         runtime.for_each(lake.spark, lambda view: view.update(lake), views)
 
     def process(versions: DataFrame, _batch: int) -> None:

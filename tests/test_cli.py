@@ -63,7 +63,9 @@ def test_reports_on_an_adopted_export_read_the_stored_tables(spark, lake, run, a
 
 def test_streams_catch_up_and_stop(lake, run, capsys):
     deliver_one_of_each(lake)
+    assert run("create-tables") == 0
     assert run("stream", "--once") == 0
+    assert lake.spark.table(f"{lake.database}.{tables.TRANSACTIONS.name}").count() == 2
     assert lake.silver_rows(tables.TRANSACTIONS).count() == 2
     assert views.BALANCES.rows(lake).first().balance == 75
     assert run("view", "balances") == 0
@@ -73,7 +75,8 @@ def test_streams_catch_up_and_stop(lake, run, capsys):
     assert run("run", "--to", "silver") == 0
     assert run("retired", "--days", "0") == 0
     replaced = {local(path).parent.name for path in capsys.readouterr().out.splitlines()}
-    assert replaced == {table.name for table in tables.MASTER_DATA}
+    # The re-sent transactions added no row, so their empty write was never moved into place.
+    assert replaced == {"_pending", *(table.name for table in tables.MASTER_DATA)}
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -107,6 +107,7 @@ def test_categories_of_later_purchases_are_mostly_right(spark, medium_export):
 
 
 def test_category_follows_the_name_then_its_words_then_the_majority(spark):
+    # The merchant names are made up.
     past = [("Farmácia Sol", "farmacia"), ("Farmácia Lua", "farmacia"), (None, None)]
     past += [("Posto Sul", "posto_combustivel")] * 4 + [("Farmácia do Livro", "educacao")] * 2
     asked = {

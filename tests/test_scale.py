@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from lastro import registry
 from lastro.layers import silver
 from lastro.model import feeds, tables
+from lastro.operators import joins
 from lastro.operators.frequent import frequent_items
-from lastro.operators.joins import lookup
 from lastro.operators.versions import one_row_per_key
 from lastro.plans import merge
 from lastro.runtime import prepare
 from lastro.sources import landing
-from tests.compare import rows_of
+from tests.compare import Expected, rows_of
 from tests.records import bronze_frame, load, row
 
 N_ROWS = 600_000
@@ -45,12 +45,30 @@ def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark
     session.conf.set("spark.sql.shuffle.partitions", "64")
     prepare(session)
     table = skewed(session).groupBy("key").agg(F.max("id").alias("value"))
-    joined = lookup(skewed(session), table, "key")
+    joined = joins.lookup(skewed(session), table, "key")
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count(F.expr("id + value")))
     sizes = [size for _, size in per_task.collect()]
     assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 10
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("limit", [0, 10**9], ids=["salted", "broadcast"])
+def test_enrich_equals_a_plain_join_and_spreads_hot_and_null_keys(spark, monkeypatch, limit, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = skewed(session).withColumn("key", F.expr("if(id % 4 = 0, NULL, key)"))
+    table = session.range(0, N_ROWS, 5).selectExpr("id AS key", "id * 2 AS value")
+    enriched = joins.enrich(rows, table, "key", "id", how)
+
+    summary = (F.count("*"), F.bit_xor(F.xxhash64("id", "key", "value")))
+    assert enriched.agg(*summary).first() == rows.join(table, "key", how).agg(*summary).first()
+    sizes = [n for _, n, _ in enriched.groupBy(F.spark_partition_id()).agg(*summary).collect()]
+    assert max(sizes) < sum(sizes) / 10
+
+
 def test_versions_of_a_key_are_thinned_before_the_shuffle(spark, plan_of):
     plan = plan_of(one_row_per_key(skewed(spark), ["key"], ["id"], "last"))
     assert re.search(r"Exchange \(\d+\)\s+\+- WindowGroupLimit", plan)
@@ -96,3 +114,11 @@ def test_tasks_that_fail_midway_and_run_again_deliver_each_record_once(spark, la
     landing.write_records(records.mapInArrow(failing_once, records.schema), lake.landing_root, feed)
     delivered = landing.read_records(spark, lake.landing(feed), feed)
     assert delivered.selectExpr("count(*)", "count(DISTINCT id_conta)").first() == (60_000, 60_000)
+
+
+@pytest.mark.parametrize("name", ["fct_transacoes", "account_statement", "resolve_pix_key"])
+def test_results_are_the_same_when_no_table_can_be_broadcast(
+    spark, awkward_export, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    Expected(awkward_export).check(registry.all_queries()[name](spark, awkward_export), name)
