@@ -1,8 +1,8 @@
 """Estimating credit scores from what else is known of a customer."""
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro import runtime
@@ -11,14 +11,11 @@ LOWEST_SCORE, HIGHEST_SCORE = 300, 1000
 # Customers whose id ends like this are kept out of training, to measure the model on.
 HELD_OUT = "right(id_cliente, 1) IN ('0', '5')"
 
-# Roots and bounds keep an absurd amount or date from bending the fit.
-ACCOUNT_FEATURES = {
-    "overdraft": (
-        "avg(sqrt(if(limite_cheque_especial BETWEEN 0 AND 1e6, limite_cheque_especial, NULL)))"
-    ),
-    "balance": "avg(sqrt(if(abs(saldo_inicial) <= 1e6, abs(saldo_inicial), NULL)))",
-}
-DATE_FEATURES = {"born": "data_nascimento", "signed_up": "data_cadastro"}
+AMOUNTS = ("limite_cheque_especial", "saldo_inicial")
+DATES = ("data_nascimento", "data_cadastro")
+# Values beyond these count as missing, so that an absurd amount or date does not bend the fit.
+MAX_AMOUNT = 1_000_000
+FIRST_YEAR, LAST_YEAR = 1900, 2100
 
 
 def credit_scores(customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -26,45 +23,49 @@ def credit_scores(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     examples, (n_training,) = runtime.materialize_and_measure(
         _examples(customers, accounts), F.count("label")
     )
-    predicted = examples.withColumn("prediction", F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2))
     if n_training:
-        inputs = [name for name in examples.columns if name.startswith("feature_")]
-        examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
+        examples = examples.withColumn("features", array_to_vector(F.col("features")))
         model = LinearRegression(regParam=1.0).fit(examples.where("label IS NOT NULL"))
         predicted = model.transform(examples)
-    return predicted.selectExpr(
-        "id_cliente", "score_credito", "held_out", f"{_on_scale('prediction')} AS predicted_score"
+    else:
+        predicted = examples.withColumn("prediction", F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2))
+    return predicted.select(
+        "id_cliente", "score_credito", "held_out", _on_scale("prediction").alias("predicted_score")
     )
 
 
-def _on_scale(score: str) -> str:
-    return f"least(greatest(double({score}), {LOWEST_SCORE}), {HIGHEST_SCORE})"
-
-
 def _examples(customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each customer's features, and a ``label`` if the model may learn from their score."""
-    holdings = accounts.groupBy("id_cliente").agg(
-        *(F.expr(f"{sql} AS {name}") for name, sql in ACCOUNT_FEATURES.items())
-    )
-    years = (
-        f"if(year({day}) BETWEEN 1900 AND 2100,"
-        f" datediff({day}, date(timestamp_ingestao)) / 365.25D, NULL) AS {name}"
-        for name, day in DATE_FEATURES.items()
-    )
-    known = [*ACCOUNT_FEATURES, *DATE_FEATURES]
-    features = [f"coalesce({name}, 0)" for name in known]
-    features += [f"double({name} IS NULL)" for name in known]
-    # Dates say more about those who have no account to speak for them.
-    features += [f"if(balance IS NULL, coalesce({name}, 0), 0)" for name in DATE_FEATURES]
-    unusable = f"{HELD_OUT} OR score_credito IS NULL"
-    return (
-        customers.selectExpr("*", *years)
-        .join(holdings, "id_cliente", "left")
-        .selectExpr(
-            "id_cliente",
-            "score_credito",
-            f"{HELD_OUT} AS held_out",
-            f"if({unusable}, NULL, {_on_scale('score_credito')}) AS label",
-            *(f"{sql} AS feature_{position}" for position, sql in enumerate(features)),
-        )
+    """Each customer's ``features``, and a ``label`` if the model may learn from their score."""
+    holdings = accounts.groupBy("id_cliente").agg(*(_typical(name).alias(name) for name in AMOUNTS))
+    ages = [_years_since(day) for day in DATES]
+    values = [*map(F.col, AMOUNTS), *ages]
+    features = [
+        *(F.zeroifnull(value) for value in values),
+        *(value.isNull().cast("double") for value in values),
+        # Dates say more about those who have no account to speak for them.
+        *(F.zeroifnull(F.when(F.isnull("saldo_inicial"), age)) for age in ages),
+    ]
+    held_out = F.expr(HELD_OUT)
+    label = F.when(~held_out & F.isnotnull("score_credito"), _on_scale("score_credito"))
+    return customers.join(holdings, "id_cliente", "left").select(
+        "id_cliente",
+        "score_credito",
+        held_out.alias("held_out"),
+        label.alias("label"),
+        F.array(features).alias("features"),
     )
+
+
+def _typical(amount: str) -> Column:
+    """The mean root of a customer's amounts; roots keep the rich from dominating the fit."""
+    size = F.abs(amount)
+    return F.avg(F.when(size <= MAX_AMOUNT, F.sqrt(size)))
+
+
+def _years_since(day: str) -> Column:
+    years = F.datediff(F.to_date("timestamp_ingestao"), day) / 365.25
+    return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), years)
+
+
+def _on_scale(score: str) -> Column:
+    return F.least(F.greatest(score, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE)).cast("double")

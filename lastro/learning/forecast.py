@@ -1,8 +1,8 @@
 """Forecasting the number of approved transactions per day and channel."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.model.labels import CHANNELS
@@ -16,28 +16,33 @@ def volume_forecast(
     The model is a straight trend times a factor per weekday, fitted to each channel's last weeks
     with data up to ``origin``. Days that the summary lacks count as outages, not as low demand.
     """
-    last_day = origin + timedelta(days=horizon_days)
     ahead = summary.sparkSession.range(1, horizon_days + 1, numPartitions=1).select(
-        F.expr(f"DATE '{origin}' + int(id) AS data"),
+        F.date_add(F.lit(origin), F.col("id").cast("int")).alias("data"),
         F.explode(F.lit(list(CHANNELS))).alias("canal"),
     )
-    channel, weekday = "OVER (PARTITION BY canal)", "OVER (PARTITION BY canal, weekday(data))"
-    latest = f"max(if(day <= 0, day, NULL)) {channel}"
-    slope = f"coalesce(regr_slope(level, day) {channel}, 0)"
-    trend = f"avg(level) {channel} + {slope} * (day - regr_avgx(level, day) {channel})"
+    days = summary.join(ahead, ["data", "canal"], "full")
+    days = days.withColumn("day", F.datediff("data", F.lit(origin)))
+
+    is_past = F.col("day") <= 0
+    last_known = F.max(F.when(is_past, F.col("day"))).over(Window.partitionBy("canal"))
+    is_training = is_past & (F.col("day") > last_known - 7 * history_weeks)
+    return (
+        _with_forecast(days.withColumn("seen", F.when(is_training, F.col("n_transacoes"))))
+        .where(F.col("day").between(1, horizon_days))
+        .select("canal", "data", F.zeroifnull("n_transacoes").alias("actual"), "forecast")
+    )
+
+
+def _with_forecast(days: DataFrame) -> DataFrame:
+    """Fit the ``seen`` counts and extend them to every ``day``. Windows hold one row per day."""
+    channel = Window.partitionBy("canal")
+    weekday = Window.partitionBy("canal", F.weekday("data"))
+    factor = F.avg("seen").over(weekday) / F.avg("seen").over(channel)
+    slope = F.zeroifnull(F.regr_slope("level", "day").over(channel))
+    mean_day = F.regr_avgx("level", "day").over(channel)
+    trend = F.avg("level").over(channel) + slope * (F.col("day") - mean_day)
     return (
-        summary.where(f"data <= DATE '{last_day}'")
-        .join(ahead, ["data", "canal"], "full")
-        .selectExpr("*", f"datediff(data, DATE '{origin}') AS day")
-        .selectExpr("*", f"day <= 0 AND day > {latest} - {7 * history_weeks} AS is_training")
-        .selectExpr("*", "if(is_training, n_transacoes, NULL) AS seen")
-        .selectExpr("*", f"coalesce(avg(seen) {weekday} / avg(seen) {channel}, 1) AS factor")
-        .selectExpr("*", "seen / factor AS level")
-        .selectExpr(
-            "canal",
-            "data",
-            "coalesce(n_transacoes, 0) AS actual",
-            f"greatest(factor * ({trend}), 0) AS forecast",
-        )
-        .where(f"data > DATE '{origin}'")
+        days.withColumn("factor", F.coalesce(factor, F.lit(1)))
+        .withColumn("level", F.col("seen") / F.col("factor"))
+        .withColumn("forecast", F.greatest(F.col("factor") * trend, F.lit(0)))
     )
