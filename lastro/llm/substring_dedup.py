@@ -185,15 +185,14 @@ def _cut(marked: DataFrame) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> list:
         found = words.split(batch["text"])
         texts, spans = batch["text"].to_pylist(), [[] for _ in range(batch.num_rows)]
-        offsets = words.terminated(batch["text"])[1]
         for row in np.flatnonzero(batch["starts"].is_valid()):
             starts, ends = (np.sort(batch[name][row].values) for name in ("starts", "ends"))
             apart = starts[1:] > ends[:-1]
             starts, ends = starts[np.append(True, apart)], ends[np.append(apart, True)]
             spans[row] = list(zip(starts.tolist(), ends.tolist()))
-            text_end = offsets[row + 1] - 1
+            text_end = found.offsets[row + 1] - 1
             places = np.append(found.starts[found.bounds[row] : found.bounds[row + 1]], text_end)
-            kept = zip([offsets[row], *places[ends]], [*places[starts], text_end])
+            kept = zip([found.offsets[row], *places[ends]], [*places[starts], text_end])
             texts[row] = b"".join(found.data[start:end] for start, end in kept).decode()
         n_removed = [sum(end - start for start, end in removed) for removed in spans]
         span_lists = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))

@@ -19,9 +19,10 @@ _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """Byte ranges within ``data``. Text ``i`` holds those from ``bounds[i]`` to the next bound."""
+    """Byte ranges within ``data``. Texts begin at the bytes ``offsets`` and the words ``bounds``."""
 
     data: np.ndarray
+    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
@@ -39,13 +40,13 @@ class Words(NamedTuple):
 
 def split(texts: pa.Array) -> Words:
     """The runs of characters between ASCII whitespace."""
-    data, offsets = terminated(texts)
+    data, offsets = _terminated(texts)
     return _runs(data, offsets, (data != 0x20) & ~between(data, "\t", "\r"))
 
 
 def split_plain(texts: pa.Array) -> Words:
     """The words in lower case and without punctuation, which separates them like whitespace."""
-    data, offsets = terminated(pc.utf8_lower(texts))
+    data, offsets = _terminated(pc.utf8_lower(texts))
     inside = between(data, "a", "z") | between(data, "0", "9") | (data >= 0x80)
     # In UTF-8, Latin-1 signs start with C2, and typographic spaces, dashes and quotes with E2 80.
     signs = np.flatnonzero(data == 0xC2)
@@ -54,7 +55,7 @@ def split_plain(texts: pa.Array) -> Words:
     return _runs(data, offsets, inside)
 
 
-def terminated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terminated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts with a line feed after each, and the bounds of the texts."""
     return ragged.from_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))
 
@@ -67,7 +68,7 @@ def between(data: np.ndarray, first: str, last: str) -> np.ndarray:
 def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges.reshape(-1, 2).T.copy()
-    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
 def mix(values: np.ndarray, seed: int | np.ndarray = 0) -> np.ndarray:
