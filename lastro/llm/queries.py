@@ -10,15 +10,27 @@ from pyspark.sql import functions as F
 
 from lastro.llm import (
     corpus,
+    decontamination,
     exact_dedup,
     jaccard_join,
+    language_model,
+    packing,
+    quality,
     secret_scan,
     sharding,
     substring_dedup,
+    toxicity,
 )
 from lastro.llm.words import WHITESPACE
 
+TOKENIZER = "byte_bpe_50k.json"
 N_SHARDS = 24
+GOOD_FROM = 0.5
+TOXIC_FROM = 0.7
+
+# The documents that models do not learn from, so that they can be judged on them.
+HELD_OUT_OF_CLASSIFIERS = "crc32(string(doc_id)) % 3 <=> 1"
+HELD_OUT_OF_LANGUAGE_MODEL = "crc32(string(doc_id)) % 7 <=> 2"
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +38,19 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.similarity_classes(corpus.read(spark, folder))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return packing.pack(corpus.read(spark, folder), packing.public_tokenizer(TOKENIZER)).drop("ids")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality by the line model, and whether it is predicted to be good."""
+    documents = corpus.read(spark, folder)
+    model = quality.fit(documents, training_labels(spark, folder, "quality"))
+    scored = quality.score(documents, model)
+    return scored.select(*_verdict(GOOD_FROM), F.size("bad_lines").alias("n_bad_lines"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts that are equal apart from whitespace, and their digest."""
     documents = corpus.identified(corpus.read(spark, folder))
@@ -34,6 +59,21 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.duplicate_groups(documents).join(digests, "doc_id")
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds half or more of a benchmark item, in any order."""
+    documents = corpus.read(spark, folder)
+    found = decontamination.leaks(documents, corpus.read(spark, folder, "benchmark"))
+    return decontamination.contamination(documents, found)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, the verdict, and its nearest example's similarity."""
+    documents = corpus.read(spark, folder)
+    model = toxicity.fit(documents, training_labels(spark, folder, "toxic"))
+    nearest = F.expr("coalesce(array_max(evidence.similarity), 0) AS nearest_similarity")
+    return toxicity.score(documents, model).select(*_verdict(TOXIC_FROM), nearest)
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' own."""
     documents = corpus.read(spark, folder)
@@ -74,3 +114,30 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         "CAST(NULL AS int) AS grown_shard",
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under the recurrent model and under a unigram one."""
+    documents = corpus.read(spark, folder)
+    model = language_model.fit(documents.where(f"NOT ({HELD_OUT_OF_LANGUAGE_MODEL})"))
+    return language_model.score(documents, model).selectExpr(
+        "doc_id",
+        f"{HELD_OUT_OF_LANGUAGE_MODEL} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def training_labels(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The folder's ``quality`` or ``toxic`` labels as ``label``, without the held-out ones."""
+    labels = corpus.read(spark, folder, "labels").where(f"NOT ({HELD_OUT_OF_CLASSIFIERS})")
+    return labels.select("doc_id", F.col(kind).alias("label"))
+
+
+def _verdict(threshold: float) -> list[Column]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    held_out = F.expr(HELD_OUT_OF_CLASSIFIERS).alias("held_out")
+    return [F.col("doc_id"), held_out, F.col("score"), predicted]
