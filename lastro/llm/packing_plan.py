@@ -13,10 +13,11 @@ from typing import NamedTuple
 import numpy as np
 
 # A length is small if at least this many fit into a sequence.
-_SMALL_PER_SEQUENCE = 16
+_SMALL_PER_SEQUENCE = 4
 # The linear program stops within this share of its optimum, or after so many rounds.
 _GAP = 1e-4
-_MAX_ROUNDS = 200
+_MAX_ROUNDS = 100
+_PIVOTS_PER_SIZE = 20
 _EPSILON = 1e-7
 
 
@@ -92,22 +93,18 @@ def linear_groups(histogram: Mapping[int, int], n_groups: int) -> dict[int, dequ
 def configurations(demands: Mapping[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """Ways to fill a sequence with the rounded sizes, and how often to use each, rounded down.
 
-    Solves the configuration program by the revised simplex method. A knapsack over the dual prices
-    supplies the columns, as in Gilmore and Gomory (1961).
+    Solves the configuration program by the revised simplex method. A greedy packing supplies the
+    first columns, and a knapsack over the dual prices further ones (Gilmore and Gomory, 1961).
     """
     if not demands:
         return []
     sizes, wanted = (np.array(column) for column in zip(*sorted(demands.items())))
     alone = capacity // sizes
     basis, inverse, uses = np.diag(alone), np.diag(1 / alone), wanted / alone
-    bound = sizes @ wanted / capacity
+    pool, bound = _greedy_fillings(sizes, demands, capacity), sizes @ wanted / capacity
     for _ in range(_MAX_ROUNDS):
         prices = inverse.sum(axis=0)
-        pool = _best_fillings(sizes, prices, capacity)
-        bound = max(bound, uses.sum() / (pool @ prices).max())
-        if uses.sum() <= bound * (1 + _GAP) + 1:
-            break
-        for _ in sizes:
+        for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
             entering = pool[(pool @ prices).argmax()]
             gain = entering @ prices - 1
             if gain <= _EPSILON:
@@ -115,6 +112,10 @@ def configurations(demands: Mapping[int, int], capacity: int) -> list[tuple[list
             leaving = _pivot(inverse, uses, entering)
             basis[leaving] = entering
             prices -= gain * inverse[leaving]
+        pool = _best_fillings(sizes, prices, capacity)
+        bound = max(bound, uses.sum() / (pool @ prices).max())
+        if uses.sum() <= bound * (1 + _GAP):
+            break
     counts = np.floor(uses + _EPSILON).astype(np.int64).tolist()
     return [(np.repeat(sizes, row).tolist(), n) for row, n in zip(basis, counts) if n > 0]
 
@@ -133,6 +134,16 @@ def _pivot(inverse: np.ndarray, uses: np.ndarray, entering: np.ndarray) -> int:
     return leaving
 
 
+def _greedy_fillings(sizes: np.ndarray, demands: Mapping[int, int], capacity: int) -> np.ndarray:
+    """How many of every size each kind of sequence holds in a best-fit packing."""
+    patterns = best_fit([], demands, capacity)
+    fillings = np.zeros((len(patterns), len(sizes)))
+    for filling, pattern in zip(fillings, patterns):
+        for size, how_many in pattern.contents:
+            filling[np.searchsorted(sizes, size)] += how_many
+    return fillings
+
+
 def _best_fillings(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, how many of every size the dearest sequence that contains it holds."""
     # The last choice is to leave the room empty.
