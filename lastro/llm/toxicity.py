@@ -1,8 +1,9 @@
 """Toxicity from the votes of the nearest labelled examples, by exact TF-IDF cosine.
 
 Abuse is a few words in a long text, so over all words the nearest examples would merely share its
-topic. As usual for nearest-neighbour text classification (Yang and Pedersen, 1997), the vector
-space therefore has only the terms that the labels show to matter.
+topic. As usual for nearest-neighbour text classification (Yang and Pedersen, 1997), texts are
+therefore matched only on the terms that the labels show to matter. Every word still adds one to its
+text's squared length, so a stray term in a long text is near to nothing.
 """
 
 from typing import NamedTuple
@@ -23,6 +24,8 @@ _TERM_BYTES = (None, 6, 4)
 # A term matters if its G statistic reaches this, and it is so many times likelier in toxic texts.
 _MIN_SIGNIFICANCE = 15
 _MIN_LIFT = 10
+# What is added to every distance, so that one exact match does not silence all other votes.
+_MIN_DISTANCE = 0.05
 
 
 class TermSpace(NamedTuple):
@@ -32,14 +35,15 @@ class TermSpace(NamedTuple):
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> Vectors:
-        """Unit vectors of ``(1 + log(count)) * idf``. A text without a term has no entry."""
-        rows, hashes = _terms(texts)
+        """Each text's ``count * idf`` of the terms that it has, over the text's length."""
+        found = words.split_plain(texts)
+        rows, hashes = _terms(found)
         terms = self.terms.get_indexer(hashes)
         width = max(len(self.terms), 1)
         cells, counts = np.unique((rows * width + terms)[terms >= 0], return_counts=True)
         rows, terms = np.divmod(cells, width)
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        norms = np.sqrt(np.bincount(rows, weights**2))
+        weights = counts * self.idf[terms]
+        norms = np.sqrt(np.bincount(rows, weights**2, len(texts)) + found.counts)
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
         return Vectors(terms, weights / norms[rows], bounds)
 
@@ -90,7 +94,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     That lists the ``doc_id``, ``label`` and ``similarity`` of the examples that voted, nearest
     first; ties go by their order in the index. A text without any of the model's terms, such as a
-    null or empty one, has no evidence and the score of an even vote. A model without examples
+    null or empty one, has no evidence and no vote against it. A model without examples
     scores everything 0.5.
 
     Every row is scored whole and on its own, without a shuffle, whether or not its id is null or
@@ -121,9 +125,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
     return corpus.without(documents, score(documents, model).where(F.col("score") >= threshold))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terms(found: words.Words) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of every occurrence of a term."""
-    found = words.split_plain(texts)
     hashes = [found.hashes(n_bytes) + kind for kind, n_bytes in enumerate(_TERM_BYTES)]
     return np.tile(ragged.owners(found.counts), len(hashes)), np.concatenate(hashes)
 
@@ -132,7 +135,7 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, max_terms: int
     """The terms whose presence depends most clearly on the label, by a likelihood-ratio test."""
 
     def count(batch: pa.RecordBatch) -> list:
-        rows, hashes = _terms(batch["text"])
+        rows, hashes = _terms(words.split_plain(batch["text"]))
         new = ~pd.Index(words.mix(hashes, rows)).duplicated()
         codes, terms = pd.factorize(hashes[new])
         toxic = np.bincount(codes, batch["label"].to_numpy()[rows[new]])
@@ -191,9 +194,9 @@ def _examples(sample: DataFrame, space: TermSpace) -> tuple[np.ndarray, np.ndarr
 
 
 def _votes(labels: np.ndarray, examples: np.ndarray, similarities: np.ndarray) -> np.ndarray:
-    """The balance of the neighbours from -1, clean, to 1. Each weighs its squared cosine."""
-    sides = np.append(2 * labels - 1, 0)
-    return (sides[examples] * similarities**2).mean(axis=1)
+    """The toxic share of the votes. Each weighs similarity over distance; one more says clean."""
+    weights = similarities / (1 - similarities + _MIN_DISTANCE)
+    return (np.append(labels, 0)[examples] * weights).sum(axis=1) / (1 + weights.sum(axis=1))
 
 
 def _calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
