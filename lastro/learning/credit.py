@@ -13,9 +13,9 @@ HELD_OUT = "right(id_cliente, 1) IN ('0', '5')"
 
 AMOUNTS = ("limite_cheque_especial", "saldo_inicial")
 DATES = ("data_nascimento", "data_cadastro")
-# Values beyond these count as missing, so that an absurd amount or date does not bend the fit.
-MAX_AMOUNT = 1_000_000
-FIRST_YEAR, LAST_YEAR = 1900, 2100
+# Well beyond these, values count by their logarithm, so that an absurd one does not bend the fit.
+USUAL_AMOUNT = 40_000
+USUAL_YEARS = 50
 
 
 def credit_scores(customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -58,13 +58,12 @@ def _examples(customers: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _typical(amount: str) -> Column:
     """The mean root of a customer's amounts; roots keep the rich from dominating the fit."""
-    size = F.abs(amount)
-    return F.avg(F.when(size <= MAX_AMOUNT, F.sqrt(size)))
+    return F.avg(F.asinh(F.sqrt(F.abs(amount) / float(USUAL_AMOUNT))))
 
 
 def _years_since(day: str) -> Column:
     years = F.datediff(F.to_date("timestamp_ingestao"), day) / 365.25
-    return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), years)
+    return F.asinh(years / USUAL_YEARS)
 
 
 def _on_scale(score: str) -> Column:

@@ -2,19 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lastro.model.labels import CHANNELS
 
 
 def volume_forecast(
-    summary: DataFrame, origin: date, horizon_days: int = 14, history_weeks: int = 8
+    summary: DataFrame, origin: date, horizon_days: int = 14, half_life_days: float = 28
 ) -> DataFrame:
     """Forecast the days after ``origin`` from a daily summary, next to what then happened.
 
-    The model is a straight trend times a factor per weekday, fitted to each channel's last weeks
-    with data up to ``origin``. Days that the summary lacks count as outages, not as low demand.
+    The model is a straight trend times a factor per weekday, fitted to all of a channel's days up
+    to ``origin``. A day's weight halves with every ``half_life_days`` of its age. Days that the
+    summary lacks count as outages, not as low demand.
     """
     ahead = summary.sparkSession.range(1, horizon_days + 1, numPartitions=1).select(
         F.date_add(F.lit(origin), F.col("id").cast("int")).alias("data"),
@@ -25,9 +26,10 @@ def volume_forecast(
 
     is_past = F.col("day") <= 0
     last_known = F.max(F.when(is_past, F.col("day"))).over(Window.partitionBy("canal"))
-    is_training = is_past & (F.col("day") > last_known - 7 * history_weeks)
+    seen = F.when(is_past, F.col("n_transacoes"))
+    weight = F.when(is_past, F.pow(0.5, (last_known - F.col("day")) / half_life_days))
     return (
-        _with_forecast(days.withColumn("seen", F.when(is_training, F.col("n_transacoes"))))
+        _with_forecast(days.withColumns({"seen": seen, "weight": weight}))
         .where(F.col("day").between(1, horizon_days))
         .select("canal", "data", F.zeroifnull("n_transacoes").alias("actual"), "forecast")
     )
@@ -37,12 +39,17 @@ def _with_forecast(days: DataFrame) -> DataFrame:
     """Fit the ``seen`` counts and extend them to every ``day``. Windows hold one row per day."""
     channel = Window.partitionBy("canal")
     weekday = Window.partitionBy("canal", F.weekday("data"))
-    factor = F.avg("seen").over(weekday) / F.avg("seen").over(channel)
-    slope = F.zeroifnull(F.regr_slope("level", "day").over(channel))
-    mean_day = F.regr_avgx("level", "day").over(channel)
-    trend = F.avg("level").over(channel) + slope * (F.col("day") - mean_day)
+    factor = F.try_divide(_mean("seen", weekday), _mean("seen", channel))
+    slope = F.try_divide(_mean("level * offset", channel), _mean("offset * offset", channel))
+    trend = _mean("level", channel) + F.zeroifnull(slope) * F.col("offset")
     return (
         days.withColumn("factor", F.coalesce(factor, F.lit(1)))
-        .withColumn("level", F.col("seen") / F.col("factor"))
+        .withColumn("level", F.try_divide("seen", "factor"))
+        .withColumn("offset", F.col("day") - _mean("day", channel))
         .withColumn("forecast", F.greatest(F.col("factor") * trend, F.lit(0)))
     )
+
+
+def _mean(value: str, window: WindowSpec) -> Column:
+    """The weighted mean over the days that were seen."""
+    return F.try_divide(F.expr(f"sum(weight * {value})").over(window), F.sum("weight").over(window))

@@ -1,7 +1,5 @@
 """Grouping customers by the categories in which they use their cards."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +7,9 @@ from lastro import runtime
 from lastro.functions.draws import DEFAULT_SEED
 from lastro.layers.parties import INSTRUMENT, payments, totals_with_holder
 from lastro.layers.silver import approved
+from lastro.operators.clustering import kmeans
 from lastro.operators.joins import lookup
 
-# The most widely used categories get an axis each in the clustering, and any others share one.
-# Distances are measured on all categories.
-MAX_AXES = 64
-RESTARTS = 3
-_CUSTOMERS_PER_TASK = 250_000
-
 
 def category_counts(purchases: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
     """The number ``n`` of approved purchases of each known customer in each named category."""
@@ -29,8 +22,11 @@ def category_counts(purchases: DataFrame, cards: DataFrame, accounts: DataFrame)
 def segments(counts: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each customer's k-means segment, and the squared distance to that segment's mean profile."""
     counts = runtime.materialize(counts)
-    assigned = runtime.materialize(_assign(counts, k, seed))
-    shares = counts.join(assigned, "id_cliente").selectExpr("*", "n / n_purchases AS share")
+    totals = counts.groupBy("id_cliente").agg(F.sum("n").alias("n_purchases"))
+    shares = counts.join(totals, "id_cliente").selectExpr("*", "n / n_purchases AS share")
+    profiles = shares.selectExpr("id_cliente AS point", "categoria AS axis", "share AS value")
+    assigned = kmeans(profiles, k, seed).toDF("id_cliente", "segment")
+    shares = shares.join(assigned, "id_cliente")
     centres = (
         shares.groupBy("segment", "categoria")
         .agg(F.sum("share").alias("total"))
@@ -45,31 +41,3 @@ def segments(counts: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFra
         .groupBy("id_cliente", "n_purchases", "segment")
         .agg(F.expr("greatest(sum(share * (share - 2 * centre)) + max(norm), 0) AS distance"))
     )
-
-
-def _assign(counts: DataFrame, k: int, seed: int) -> DataFrame:
-    popular = counts.groupBy("categoria").count().orderBy(F.desc("count"), "categoria")
-    axes = [row.categoria for row in popular.limit(MAX_AXES).collect()]
-    if not axes:
-        return counts.selectExpr("id_cliente", "n AS n_purchases", "0 AS segment")
-    shares = ", ".join(f"sum(if(axis = {axis}, n, 0)) / sum(n)" for axis in range(len(axes) + 1))
-    profiles, (n_customers,) = runtime.materialize_and_measure(
-        counts.withColumn("axis", F.array_position(F.lit(axes), F.col("categoria")))
-        .groupBy("id_cliente")
-        .agg(F.sum("n").alias("n_purchases"), F.expr(f"array({shares}) AS profile")),
-        F.count("*"),
-    )
-    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    # The starting centres are sampled by position, so a fixed layout makes the result repeatable.
-    tasks = n_customers // _CUSTOMERS_PER_TASK + 1
-    ordered = profiles.repartition(tasks, "id_cliente").sortWithinPartitions("id_cliente")
-    with runtime.cached(ordered.select("features")) as training:
-
-        def fit(attempt: int) -> KMeansModel:
-            # The block solver fails when there are fewer distinct profiles than segments.
-            kmeans = KMeans(k=k, seed=seed + attempt, tol=1e-3, solver="row")
-            return kmeans.setPredictionCol("segment").fit(training)
-
-        models = runtime.for_each(counts.sparkSession, fit, range(RESTARTS))
-    best = min(models, key=lambda model: round(model.summary.trainingCost / n_customers, 9))
-    return best.transform(profiles).select("id_cliente", "n_purchases", "segment")

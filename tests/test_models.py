@@ -99,6 +99,30 @@ def test_fewer_profiles_than_segments_get_one_each(spark, last_category):
     assert a.distance == b.distance == c.distance == 0
 
 
+def test_separate_groups_are_found_however_many_categories_they_use(spark):
+    rows = [(f"wide {n}", f"common {c}", 1) for n in range(60) for c in range(64)]
+    rows += [(f"narrow {group} {n}", f"rare {group}", 3) for group in range(4) for n in range(50)]
+    counts = spark.createDataFrame(rows, "id_cliente string, categoria string, n bigint")
+    found = rows_of(segments.segments(counts))
+    assert len({segment for _, _, segment, _ in found}) == 5
+    assert sum(distance for *_, distance in found) == pytest.approx(0, abs=1e-9)
+    assert rows_of(segments.segments(counts.repartition(7))) == found
+
+
+def test_very_large_balance_is_not_taken_for_no_account(spark, medium_export):
+    bank = open_bank(spark, medium_export)
+    ids = "explode(array('rich0', 'richer0', 'without0')) AS id_cliente"
+    twins = bank.customers.orderBy("id_cliente").limit(1).selectExpr(ids, "* EXCEPT (id_cliente)")
+    holdings = spark.createDataFrame(
+        [("rich0", 0, 900_000), ("richer0", 0, 2_000_000)], ["id_cliente", *credit.AMOUNTS]
+    )
+    features = dict(credit._examples(twins, holdings).select("id_cliente", "features").collect())
+    balance = credit.AMOUNTS.index("saldo_inicial")
+    assert features["richer0"].pop(balance) > features["rich0"].pop(balance) > 0
+    assert features["without0"].pop(balance) == 0
+    assert features["richer0"] == features["rich0"] != features["without0"]
+
+
 def test_categories_of_later_purchases_are_mostly_right(spark, medium_export):
     scored = table_of(queries.merchant_category_model(spark, medium_export))
     labelled = scored.dropna(subset="categoria")
@@ -142,6 +166,18 @@ def test_forecast_repeats_the_weekly_pattern_and_ignores_the_future(spark):
     assert predicted == {"cartao": [0] * 7, "pix": pytest.approx([100] * 5 + [50] * 2)}
 
 
+def test_oldest_day_moves_the_forecast(spark):
+    origin = date(2024, 3, 10)
+
+    def total(oldest: int) -> float:
+        rows = [(origin - timedelta(age), "pix", 100 if age < 100 else oldest) for age in range(101)]
+        summary = spark.createDataFrame(rows, "data date, canal string, n_transacoes bigint")
+        return sum(day.forecast for day in forecast.volume_forecast(summary, origin).collect())
+
+    assert total(100) == pytest.approx(1400)
+    assert abs(total(1000) - 1400) > 10
+
+
 def test_planted_anomalies_score_highest_for_their_own_reason(spark, tmp_path):
     noon = datetime(2024, 1, 10, 12)
     usual = {f"usual {n}": {"at": noon + timedelta(n), "valor_total": 90.0 + n} for n in range(30)}
