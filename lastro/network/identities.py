@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lastro import runtime
 from lastro.functions import text
 from lastro.operators.components import connected_components, label_groups
-from lastro.operators.joins import lookup
+from lastro.operators.joins import lookup, tiled_pairs
 from lastro.operators.similarity import similar_sets
 
 # How each personal detail is compared. Eleven digits are a mobile number without country code.
@@ -44,9 +44,9 @@ def merchant_spellings(purchases: DataFrame, threshold: float = 0.8) -> DataFram
     forms = spellings.select("id").where("length(id) >= 3").distinct()
     sets = runtime.materialize(forms.withColumn("items", text.trigrams("id")))
     matches = similar_sets(sets, threshold).union(sets.selectExpr("id", "id", "1D"))
+    half_spelled = runtime.materialize(matches.join(spellings.toDF("id_a", "a"), "id_a"))
     return (
-        matches.join(spellings.toDF("id_a", "a"), "id_a")
-        .join(spellings.toDF("id_b", "b"), "id_b")
+        tiled_pairs(half_spelled, spellings.toDF("id_b", "b"), "id_b")
         .where("id_a <> id_b OR a < b")
         .selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b", "similarity")
     )

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro import runtime
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 IS_BUSY = "_is_busy"
+SALT = "_salt"
+# A key with more rows than this is paired in tiles of about this size, by different tasks.
+TILE_SIZE = 256
 
 Keys = str | Sequence[str]
 
@@ -46,11 +49,49 @@ def enrich(
         return rows.join(F.broadcast(table), keys, how)
 
     busy = busy_keys(rows if counted_in is None else counted_in, keys)
-    n_salts = F.when(F.col(IS_BUSY), _n_shares(rows)).otherwise(1)
-    salted = flag_busy(rows, keys, busy).withColumn("_salt", F.pmod(F.xxhash64(row_id), n_salts))
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1))
-    copied = flag_busy(table, keys, busy).withColumn("_salt", every_salt)
-    return salted.drop(IS_BUSY).join(copied.drop(IS_BUSY), [*keys, "_salt"], how).drop("_salt")
+    copies = for_every_salt(table, keys, busy)
+    return salted(rows, keys, busy, row_id).join(copies, [*keys, SALT], how).drop(SALT)
+
+
+def salted(rows: DataFrame, keys: Sequence[str], busy: DataFrame, row_id: str) -> DataFrame:
+    """Add a ``SALT`` that deals out the rows of the :func:`busy_keys`, and is 0 for all others."""
+    salt = F.pmod(F.xxhash64(row_id), _n_salts(rows))
+    return flag_busy(rows, keys, busy).withColumn(SALT, salt).drop(IS_BUSY)
+
+
+def for_every_salt(table: DataFrame, keys: Sequence[str], busy: DataFrame) -> DataFrame:
+    """A copy of each row for every ``SALT`` that :func:`salted` can give its key."""
+    salts = F.explode(F.sequence(F.lit(0).cast("bigint"), _n_salts(table) - 1))
+    return flag_busy(table, keys, busy).withColumn(SALT, salts).drop(IS_BUSY)
+
+
+def tiled_pairs(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides. Each side is read twice.
+
+    Both sides of a key are dealt into tiles, and each two tiles meet under a join key of their
+    own, so no task makes all of one key's pairs.
+    """
+    keys, tiles = _listed(on), ["_left_tile", "_right_tile"]
+    sides = [left.selectExpr(*keys, "true AS _left"), right.selectExpr(*keys, "false AS _left")]
+    counts = sides[0].union(sides[1]).groupBy(keys)
+    counts = counts.agg(F.expr("count_if(_left) _n_left"), F.expr("count_if(NOT _left) _n_right"))
+    counts, (n_pairs,) = runtime.materialize_and_measure(
+        counts.where("_n_left > 0 AND _n_right > 0"),
+        F.expr("coalesce(sum(double(_n_left) * _n_right), 0)"),
+    )
+    n_tasks = runtime.tasks_for(left.sparkSession, int(n_pairs))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        copies = rows.join(counts, keys).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64(*), ceil(_n_{own} / {TILE_SIZE})) AS _{own}_tile",
+            f"explode(sequence(0, ceil(_n_{other} / {TILE_SIZE}) - 1)) AS _{other}_tile",
+        )
+        # The join gives far more rows than it reads, so its tasks must not be merged by input size.
+        return copies.repartition(n_tasks, *keys, *tiles)
+
+    other_side = dealt(right, "right", "left").hint("merge")
+    return dealt(left, "left", "right").join(other_side, [*keys, *tiles]).drop(*tiles)
 
 
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,5 +119,9 @@ def _n_shares(rows: DataFrame) -> int:
     return 4 * runtime.parallelism(rows.sparkSession)
 
 
+def _n_salts(rows: DataFrame) -> Column:
+    return F.when(F.col(IS_BUSY), _n_shares(rows)).otherwise(1)
+
+
 def _listed(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)

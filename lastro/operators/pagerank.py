@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro import runtime
-from lastro.operators.joins import lookup
+from lastro.operators.joins import SALT, busy_keys, for_every_salt, lookup, salted
 from lastro.sources import frames
 
 
@@ -14,20 +14,23 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     One unit starts on every node and walks along the edges, a join and a sum per step. The scores
     are a weighted mix of where the units stand after 0, 1, 2... steps. Restarts and dead ends only
     affect those weights, so no step has to hand a share to every node. The edges are partitioned
-    once and stay in place; each step's result is written, which keeps the lineage short.
+    once and stay in place, those of busy sources dealt over all tasks. Each step's result is
+    written, which keeps the lineage short.
     """
     with runtime.temporary_scratch(edges.sparkSession) as steps:
         edges, (n_edges,) = runtime.materialize_and_measure(edges, F.count("*"), within=steps)
         units = edges.selectExpr("explode(array(src, dst)) AS node", "1D AS units").distinct()
         positions, totals = [], []
-        with runtime.cached(_links(edges, n_edges)) as links:
+        busy = runtime.materialize(busy_keys(edges, ["src"]), steps)
+        with runtime.cached(laid_out(edges, busy, n_edges)) as links:
             for _ in range(iterations + 1):
                 stored, (total,) = runtime.materialize_and_measure(
                     units, F.sum("units"), within=steps
                 )
                 positions.append(stored)
                 totals.append(total or 0.0)
-                moved = links.join(stored.withColumnRenamed("node", "src"), "src")
+                leaving = for_every_salt(stored.withColumnRenamed("node", "src"), ["src"], busy)
+                moved = links.join(leaving, ["src", SALT])
                 units = moved.groupBy(F.expr("dst AS node")).agg(F.expr("sum(units * share) units"))
         mixed = frames.stack(
             position.select("node", (F.col("units") * weight).alias("score"))
@@ -36,12 +39,13 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         return runtime.materialize(mixed.groupBy("node").agg(F.sum("score").alias("score")))
 
 
-def _links(edges: DataFrame, n_edges: int) -> DataFrame:
-    """Each edge's ``share`` of what leaves its source, laid out for joins on that source."""
+def laid_out(edges: DataFrame, busy: DataFrame, n_edges: int) -> DataFrame:
+    """Each edge's ``share`` of what leaves its source, laid out for joins on source and salt."""
     sent = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
     shares = lookup(edges, sent, "src").selectExpr("src", "dst", "weight / sent AS share")
     n_tasks = runtime.tasks_for(edges.sparkSession, n_edges)
-    return shares.repartition(n_tasks, "src").sortWithinPartitions("src")
+    dealt = salted(shares, ["src"], busy, "dst").repartition(n_tasks, "src", SALT)
+    return dealt.sortWithinPartitions("src", SALT)
 
 
 def _walk_weights(totals: list[float], damping: float) -> list[float]:

@@ -8,24 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro import runtime
-from lastro.operators.joins import lookup
+from lastro.operators.joins import TILE_SIZE, lookup
 
-# Sets become candidates when all minimum hashes of a band agree. Bands grow by one hash for every
-# five times as many sets, so that chance agreements do not grow with the number of pairs.
-MIN_HASHES_PER_BAND = 6
-SETS_PER_EXTRA_HASH = 5
-# A bucket with more members is compared in pieces of about this size, by different tasks.
-TILE_SIZE = 256
 
-
-def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.001) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, threshold: float, miss_rate: float = 0.001, band_size: int = 8
+) -> DataFrame:
     """Pairs ``id_a``, ``id_b`` whose ``items`` have a Jaccard ``similarity`` from ``threshold`` up.
 
     ``sets`` has a unique ``id`` and non-empty, distinct ``items``, and is read several times.
     MinHash bands propose candidates, and each is verified exactly. A pair right at the threshold is
     missed with probability ``miss_rate``, a more similar one far less often.
+
+    Sets become candidates when all ``band_size`` minimum hashes of a band agree, so whether a pair
+    is found depends on that pair alone. Larger bands cost more hashing and give fewer chance
+    candidates; one more hash suits about five times as many sets.
     """
-    band_size = max(MIN_HASHES_PER_BAND, round(math.log(sets.count() + 1, SETS_PER_EXTRA_HASH)))
     band_agrees = min(threshold, 0.99) ** band_size
     n_bands = math.ceil(math.log(miss_rate) / math.log1p(-band_agrees))
     bucket = F.explode(_band_keys("items", n_bands, band_size))

@@ -12,6 +12,7 @@ from lastro.layers import silver
 from lastro.layers.parties import payments
 from lastro.model import feeds
 from lastro.model.labels import REFUND
+from lastro.operators.joins import tiled_pairs
 from lastro.sources.table import Layout, Marks, Table
 from lastro.streaming.views.base import SOURCE_VERSION, View
 
@@ -89,7 +90,7 @@ def _matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
         "explode(array(period - 1, period)) AS period",
     )
     return (
-        refunds.join(earlier, ["id_conta_origem", "id_conta_destino", "valor", "period"])
+        tiled_pairs(refunds, earlier, ["id_conta_origem", "id_conta_destino", "valor", "period"])
         .withColumnRenamed("id_transacao", "original_id")
         .selectExpr("refund_id", "original_id", "valor", "refunded - tick AS gap_micros")
         .where(f"gap_micros BETWEEN 1 AND {micros(REFUND_PERIOD)}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lastro import registry
 from lastro.layers import silver
 from lastro.model import feeds, tables
-from lastro.operators import joins
+from lastro.operators import joins, pagerank
 from lastro.operators.frequent import frequent_items
 from lastro.operators.versions import one_row_per_key
 from lastro.plans import merge
@@ -69,6 +69,32 @@ def test_enrich_equals_a_plain_join_and_spreads_hot_and_null_keys(spark, monkeyp
     assert max(sizes) < sum(sizes) / 10
 
 
+def largest_share(rows) -> float:
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def wide(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    return session
+
+
+def test_edges_of_a_busy_payer_are_spread_for_pagerank(wide):
+    edges = skewed(wide).selectExpr("key AS src", "id AS dst", "1 AS weight")
+    assert largest_share(pagerank.laid_out(edges, joins.busy_keys(edges, ["src"]), N_ROWS)) < 0.1
+
+
+def test_tiled_pairs_equal_a_plain_join_and_are_spread(wide):
+    left, right = (skewed(wide).where("id < 9000").toDF(name, "key") for name in "ab")
+    pairs = joins.tiled_pairs(left, right.where("b % 7 > 0"), "key")
+    summary = (F.count("*"), F.bit_xor(F.xxhash64("key", "a", "b")))
+    plain = left.join(right.where("b % 7 > 0"), "key")
+    assert pairs.agg(*summary).first() == plain.agg(*summary).first()
+    assert largest_share(pairs) < 0.1
+
+
 def test_versions_of_a_key_are_thinned_before_the_shuffle(spark, plan_of):
     plan = plan_of(one_row_per_key(skewed(spark), ["key"], ["id"], "last"))
     assert re.search(r"Exchange \(\d+\)\s+\+- WindowGroupLimit", plan)
