@@ -43,29 +43,32 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def outline(texts: DataFrame, width: int) -> DataFrame:
     """Each document's ``n_shingles``, a 128-bit ``fingerprint`` of its set, and ``sighted`` ones.
 
-    Those are its shingles that several documents next to it have too.
+    Those are the shingles that several documents of a slice have, listed once, with their count, at
+    the slice's first document.
     """
 
     def describe(batch: pa.RecordBatch) -> list:
         shingles, bounds = shingle_sets(batch["text"], width)
         halves = np.stack([ragged.sums(words.mix(shingles, seed), bounds) for seed in (1, 2)], 1)
-        codes, _ = pd.factorize(shingles)
-        sighted = np.flatnonzero(np.bincount(codes)[codes] >= _MIN_SIGHTINGS)
+        distinct, counts = np.unique(shingles, return_counts=True)
+        sighted = counts >= _MIN_SIGHTINGS
+        at_first = np.append(0, np.full(batch.num_rows, sighted.sum()))
         return [
             batch["doc_id"],
             np.diff(bounds),
             ragged.as_bytes(halves.ravel(), 2 * np.arange(len(bounds))),
-            ragged.as_lists(shingles[sighted], np.searchsorted(sighted, bounds)),
+            ragged.as_records(at_first, shingle=distinct[sighted], n=counts[sighted]),
         ]
 
-    schema = "doc_id long, n_shingles long, fingerprint binary, sighted array<long>"
+    sighted = "sighted array<struct<shingle: long, n: long>>"
+    schema = f"doc_id long, n_shingles long, fingerprint binary, {sighted}"
     return corpus.map_texts(texts, describe, schema)
 
 
 def busiest(outlines: DataFrame) -> np.ndarray:
     """The shingles sighted most often, the busiest last."""
-    sightings = outlines.select(F.explode("sighted").alias("shingle")).groupBy("shingle").count()
-    top = sightings.orderBy(F.desc("count"), "shingle").limit(MAX_BUSY_SHINGLES)
+    sightings = outlines.select(F.inline("sighted")).groupBy("shingle").agg(F.expr("sum(n) AS n"))
+    top = sightings.orderBy(F.desc("n"), "shingle").limit(MAX_BUSY_SHINGLES)
     return top.toArrow()["shingle"].to_numpy()[::-1].copy()
 
 
