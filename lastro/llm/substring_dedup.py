@@ -10,11 +10,15 @@ Three things keep that affordable, and none loses a repeat:
   joined into the maximal one in each document.
 - A suffix whose first words occur in no other document hangs above every deep node, so its words
   are not fetched at all.
+
+Boilerplate puts more suffixes under one long prefix than any group may hold. Their windows go on to
+a denser tree, in which prefixes can be longer still.
 """
 
 import math
 from collections.abc import Iterator
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,27 @@ from lastro.operators.joins import lookup
 
 _SUFFIXES_PER_BATCH = 10_000
 # A group is made of several prefixes, so that dealing them out by hash fills groups evenly.
-_MIN_PREFIXES_PER_GROUP = 8
+_MIN_PREFIXES_PER_GROUP = 16
+# The factors by which a full prefix gets longer, and the next tree denser.
+_PREFIX_GROWTH = 4
+_DENSITY_GROWTH = 6
+
+
+class _Shape(NamedTuple):
+    """A tree in which every suffix has at least ``head_words`` words within each of its windows."""
+
+    window_words: int
+    head_words: int
+    group_size: int
+
+    @property
+    def reach(self) -> int:
+        """The most windows that one anchor can have."""
+        return self.window_words - self.head_words + 1
+
+    def denser(self) -> "_Shape":
+        reach = max(self.reach // _DENSITY_GROWTH, 1)
+        return self._replace(head_words=self.window_words - reach + 1)
 
 
 def remove_repeats(
@@ -51,15 +75,9 @@ def remove_repeats(
     with runtime.temporary_scratch(texts.sparkSession) as scratch:
         anchors = _contested_anchors(texts, window_words, head_words, scratch)
         suffixes = corpus.store(_suffixes(texts, anchors, window_words), scratch)
-        leaves, (n_leaves,) = corpus.store_and_measure(
-            _leaves(suffixes), F.count("*"), within=scratch
-        )
-        capacity = math.ceil(group_size / _MIN_PREFIXES_PER_GROUP)
-        prefixed = _with_prefixes(leaves, head_words, capacity, scratch)
-        n_groups = max(runtime.parallelism(texts.sparkSession), math.ceil(n_leaves / group_size))
-        found = _search_subtrees(prefixed.where("NOT oversized"), window_words, n_groups)
-        found = found.union(_search_oversized(prefixed.where("oversized"), window_words))
-        repeats = corpus.store(_repeats(suffixes, leaves, found, window_words))
+        stretches = _repeats(suffixes, _Shape(window_words, head_words, group_size), scratch)
+        listed = F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
+        repeats = corpus.store(stretches.groupBy("doc_id").agg(*listed))
     return _cut(texts.join(repeats.hint("shuffle_hash"), "doc_id", "left"))
 
 
@@ -82,7 +100,7 @@ def _contested_anchors(
 
 
 def _suffixes(texts: DataFrame, anchors: DataFrame, window_words: int) -> DataFrame:
-    """Each anchor's ``suffix``, the words ``before`` it, and a digest of both as its ``leaf``."""
+    """Each anchor with its ``suffix``, and the words of its windows ``before`` that."""
     kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.string()]
     fields = pa.schema(zip(("doc_id", "start", "lead", "n_windows", "before", "suffix"), kinds))
 
@@ -101,82 +119,100 @@ def _suffixes(texts: DataFrame, anchors: DataFrame, window_words: int) -> DataFr
 
     schema = "doc_id long, start int, lead int, n_windows int, before string, suffix string"
     wanted = corpus.only(texts, anchors).join(anchors.hint("shuffle_hash"), "doc_id")
-    leaf = F.unhex(F.md5(F.concat_ws(" ", "before", "suffix")))
-    return wanted.mapInArrow(spell, schema).withColumn("leaf", leaf)
+    return _with_leaf(wanted.mapInArrow(spell, schema))
+
+
+def _with_leaf(suffixes: DataFrame) -> DataFrame:
+    """Equal suffixes with equal words before them are one ``leaf``, named by their digest."""
+    return suffixes.withColumn("leaf", F.unhex(F.md5(F.concat_ws(" ", "before", "suffix"))))
 
 
-def _leaves(suffixes: DataFrame) -> DataFrame:
-    """Equal suffixes with equal words before them are one leaf, under their least ``doc_id``."""
+def _repeats(suffixes: DataFrame, shape: _Shape, scratch: str) -> DataFrame:
+    """The ``doc_id``, ``start`` and ``end`` of stretches to remove, which may overlap."""
     same = suffixes.groupBy("leaf", "lead", "n_windows", "before", "suffix")
-    return same.agg(F.min("doc_id").alias("doc_id"))
+    leaves, (n_leaves,) = corpus.store_and_measure(
+        same.agg(F.min("doc_id").alias("doc_id")), F.count("*"), within=scratch
+    )
+    leaves, any_oversized = _with_prefixes(leaves, shape, scratch)
+    found = _search_subtrees(leaves.where("NOT oversized"), n_leaves, shape)
+    verdicts = leaves.selectExpr("leaf", "doc_id earliest", "oversized").join(found, "leaf", "left")
+    judged = suffixes.join(corpus.store(verdicts, scratch), "leaf")
+    stretches = judged.selectExpr(
+        "doc_id",
+        "start + if(doc_id > earliest, 0, first) AS start",
+        f"start + if(doc_id > earliest, n_windows - 1, last) + {shape.window_words} AS end",
+    ).dropna()
+    if not any_oversized:
+        return stretches
+    undecided = _reanchored(judged.where("oversized AND doc_id <= earliest"), shape.denser())
+    return stretches.union(_repeats(corpus.store(undecided, scratch), shape.denser(), scratch))
 
 
-def _with_prefixes(leaves: DataFrame, head_words: int, capacity: int, scratch: str) -> DataFrame:
-    """Give each leaf the hash of a ``prefix`` that at most ``capacity`` leaves have.
+def _with_prefixes(leaves: DataFrame, shape: _Shape, scratch: str) -> tuple[DataFrame, bool]:
+    """Give each leaf the hash of a ``prefix`` that few leaves have, and tell if any has none.
 
-    A prefix starts as one word and doubles while too many leaves share it. It cannot outgrow the
-    head without parting equal windows, so leaves under a boilerplate head stay ``oversized``.
+    A prefix starts as one word and grows while it is too frequent. It cannot outgrow the head
+    without parting equal windows, so the leaves under a frequent head stay ``oversized``.
     """
 
     def prefix(n_words: int) -> Column:
         return F.xxhash64(F.substring_index("suffix", " ", n_words))
 
-    n_words = 1
+    n_words, capacity = 1, math.ceil(shape.group_size / _MIN_PREFIXES_PER_GROUP)
     rows = leaves.withColumns({"prefix": prefix(n_words), "oversized": F.lit(True)})
     while True:
         counts = rows.where("oversized").groupBy("prefix").count()
         full = counts.where(F.col("count") > capacity).selectExpr("prefix", "true AS full")
         full, (n_full,) = corpus.store_and_measure(full, F.count("*"), within=scratch)
-        if not n_full:
-            return rows.withColumn("oversized", F.lit(False))
+        if not n_full or n_words == shape.window_words:
+            return rows.withColumn("oversized", F.lit(False)), False
         full = F.broadcast(full) if n_full <= corpus.MAX_BROADCAST_IDS else full
         rows = rows.join(full, "prefix", "left")
         rows = rows.withColumn("oversized", F.isnotnull("full")).drop("full")
-        if n_words == head_words:
-            return rows
-        n_words = min(2 * n_words, head_words)
+        if n_words == shape.head_words:
+            return rows, True
+        n_words = min(_PREFIX_GROWTH * n_words, shape.head_words)
         longer = F.when(F.col("oversized"), prefix(n_words)).otherwise(F.col("prefix"))
         rows = rows.withColumn("prefix", longer)
 
 
-def _search_subtrees(leaves: DataFrame, window_words: int, n_groups: int) -> DataFrame:
+def _search_subtrees(leaves: DataFrame, n_leaves: int, shape: _Shape) -> DataFrame:
     """The ``first`` and ``last`` repeated window of each ``leaf`` that has any."""
 
     def search(group: pa.Table) -> pa.Table:
-        first, last = suffix_trees.repeated_windows(group, window_words)
+        first, last = suffix_trees.repeated_windows(group, shape.window_words)
         return pa.table({"leaf": group["leaf"], "first": first, "last": last}).filter(last >= 0)
 
+    n_tasks = runtime.parallelism(leaves.sparkSession)
+    n_groups = n_tasks * max(1, math.ceil(n_leaves / shape.group_size / n_tasks))
     grouped = leaves.withColumn("group", F.pmod("prefix", F.lit(n_groups)).cast("int"))
-    grouped = grouped.repartitionById(runtime.parallelism(leaves.sparkSession), "group")
-    return grouped.groupBy("group").applyInArrow(search, "leaf binary, first int, last int")
+    grouped = grouped.repartitionById(n_tasks, "group").groupBy("group")
+    return grouped.applyInArrow(search, "leaf binary, first int, last int")
 
 
-def _search_oversized(leaves: DataFrame, window_words: int) -> DataFrame:
-    """The same below nodes that no task can hold. Their windows meet in an aggregate instead."""
-    spelled = leaves.withColumn("tokens", F.split(F.trim(F.concat_ws(" ", "before", "suffix")), " "))
-    digest = f"unhex(md5(array_join(slice(tokens, place, {window_words}), ' ')))"
-    windows = spelled.selectExpr(
-        "leaf",
+def _reanchored(suffixes: DataFrame, shape: _Shape) -> DataFrame:
+    """The same windows for a denser tree: each anchor steps back by whole multiples of its reach."""
+    reach = shape.reach
+    parts = suffixes.selectExpr(
         "doc_id",
-        f"posexplode(transform(sequence(1, n_windows), place -> {digest})) AS (window, digest)",
+        "start",
+        "n_windows",
+        "split(trim(concat_ws(' ', before, suffix)), ' ') AS tokens",
+        f"explode(sequence(lead % {reach}, lead, {reach})) AS anchor",
+    ).selectExpr(
+        "*", f"greatest(anchor - {reach} + 1, 0) AS first", "least(anchor, n_windows - 1) AS last"
     )
-    earliest = windows.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
-    later = lookup(windows, earliest, "digest", "inner").where("doc_id > earliest")
-    return later.groupBy("leaf").agg(F.min("window").alias("first"), F.max("window").alias("last"))
-
-
-def _repeats(
-    suffixes: DataFrame, leaves: DataFrame, found: DataFrame, window_words: int
-) -> DataFrame:
-    """For each ``doc_id``, the ``starts`` and ``ends`` of stretches to remove; they may overlap."""
-    verdicts = leaves.selectExpr("leaf", "doc_id AS earliest").join(found, "leaf", "left")
-    stretches = lookup(suffixes, verdicts, "leaf", "inner").selectExpr(
-        "doc_id",
-        "start + if(doc_id > earliest, 0, first) AS start",
-        f"start + if(doc_id > earliest, n_windows - 1, last) + {window_words} AS end",
+    n_onwards = f"last + {shape.window_words} - anchor"
+    return _with_leaf(
+        parts.where("first <= last").selectExpr(
+            "doc_id",
+            "start + first AS start",
+            "anchor - first AS lead",
+            "last - first + 1 AS n_windows",
+            "array_join(slice(tokens, first + 1, anchor - first), ' ') AS before",
+            f"array_join(slice(tokens, anchor + 1, {n_onwards}), ' ') AS suffix",
+        )
     )
-    listed = F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
-    return stretches.dropna().groupBy("doc_id").agg(*listed)
 
 
 def _cut(marked: DataFrame) -> DataFrame:
