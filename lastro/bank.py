@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro import runtime
-from lastro.lakehouse import Lakehouse
+from lastro.lakehouse import STORE, Lakehouse
 from lastro.layers import silver
 from lastro.model import feeds, tables
 from lastro.model.feeds import Feed
@@ -108,8 +108,8 @@ class ExportedBank(Bank):
 
 
 def open_bank(spark: SparkSession, data_dir: str) -> Bank:
-    """The bank in a folder: a lakehouse if that has a landing or bronze folder, else an export."""
+    """The bank in a folder: a lakehouse if that has a landing or store folder, else an export."""
     lake = Lakehouse(spark, data_dir)
-    if files.exists(lake.folder("bronze")) or files.exists(lake.landing_root):
+    if files.exists(lake.folder(STORE)) or files.exists(lake.landing_root):
         return StoredBank(lake)
     return ExportedBank(spark, data_dir)

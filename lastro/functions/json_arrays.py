@@ -34,11 +34,15 @@ def objects(parsed: str) -> Column:
     return F.expr(f"if({whole} AND forall({items}, item -> item IS NOT NULL), {items}, NULL)")
 
 
-def field_as(text: str, data_type: str) -> str:
-    """SQL that gives a field, read as text, its declared type; null if it does not spell one."""
+def field_as(text: str, data_type: str, special_numbers: bool = False) -> str:
+    """SQL that gives a field, read as text, its declared type; null if it does not spell one.
+
+    "NaN" and "Infinity" spell no number unless ``special_numbers`` is set.
+    """
     if data_type == "string":
         return text
-    spelled = rf"{text} RLIKE r'^({_DECIMAL_NUMBER}|{_SPECIAL_NUMBER})\z'"
+    pattern = f"{_DECIMAL_NUMBER}|{_SPECIAL_NUMBER}" if special_numbers else _DECIMAL_NUMBER
+    spelled = rf"{text} RLIKE r'^({pattern})\z'"
     number = f"if({spelled}, try_cast({text} AS double), NULL)"
     if data_type == "double":
         return number
@@ -54,6 +58,18 @@ def with_tagged_strings(text: str) -> Column:
     return F.regexp_replace(F.try_validate_utf8(text), _STRING, '"s$1"')
 
 
+def untagged(tagged: str) -> str:
+    """SQL for a value from :func:`with_tagged_strings` as it would have been read without tags."""
+    nested = f"""regexp_replace({tagged}, r'"s{_STRING[1:]}', '"$1"')"""
+    return f"if(startswith({tagged}, 's'), substr({tagged}, 2), {nested})"
+
+
+def as_json(tagged: str) -> str:
+    """SQL for JSON text that parses to such a value."""
+    quoted = f"trim(BOTH '[]' FROM to_json(array(substr({tagged}, 2))))"
+    return f"if(startswith({tagged}, 's'), {quoted}, coalesce({untagged(tagged)}, 'null'))"
+
+
 def json_type(tagged: str) -> str:
     """SQL for the JSON type of a value from :func:`with_tagged_strings`, by its first character."""
     return f"""CASE left(coalesce({tagged}, 'null'), 1)

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro import runtime
+from lastro.layers.bronze import LOADED_AT, RESCUED_COLUMNS
 from lastro.model import star
 from lastro.model.feeds import Feed
 from lastro.model.star import GoldTable
 from lastro.model.tables import SilverTable
-from lastro.sources import files
+from lastro.sources import buckets, files, frames, mirror
+from lastro.sources.plain_table import PlainTable
 from lastro.sources.table import Layout, Table
 
 DEFAULT_DATABASE = "lastro"
+# The folder with the commits and all versions of the tables, which only this library reads.
+STORE = "store"
 
 
 class Lakehouse:
@@ -52,28 +56,45 @@ class Lakehouse:
         return self.folder("checkpoints", stream)
 
     def table(self, layout: Layout, *names: str) -> Table:
-        """The latest version of the table in the named folder."""
-        return Table.open(self.spark, self.folder(*names), layout)
+        """The latest version of the named table."""
+        return Table(self.spark, self.folder(STORE, *names), layout).latest()
 
-    def all_tables(self) -> list[Table]:
+    def all_tables(self, *area: str) -> list[Table]:
         """Every table that has been written, for upkeep that does not read its rows."""
-        areas = ("bronze", "quarantine/rows", "silver", "gold", "views")
-        found = ((area, entry) for area in areas for entry in files.entries(self.folder(area)))
-        return [self.table(Layout({}), area, entry.base_name) for area, entry in found]
+        names = files.subfolders(self.folder(STORE, *area))
+        if "commits" in names:
+            return [self.table(Layout({}), *area)]
+        return [table for name in names for table in self.all_tables(*area, name)]
 
-    def bronze(self, feed: Feed) -> Table:
-        """A feed's whole history."""
-        return self.table(Layout(feed.bronze_columns), "bronze", feed.name)
+    def bronze(self, feed: Feed) -> PlainTable:
+        """A feed's whole history, in one folder for each day of loading."""
+        layout = Layout(feed.bronze_columns, "date", partition_as=f"date({LOADED_AT})")
+        store, public = self.folder(STORE, "bronze", feed.name), self.folder("bronze", feed.name)
+        return PlainTable(self.spark, store, layout, public=public).latest()
+
+    def rescued(self, feed: Feed) -> Table:
+        """The values of a feed's records that its bronze columns cannot hold."""
+        return self.table(Layout(RESCUED_COLUMNS), "rescued", feed.name)
 
     def rejects(self, feed: Feed) -> Table:
         """A feed's bronze rows that silver refused, with the columns at fault."""
-        layout = Layout({**feed.bronze_columns, "bad_columns": "string"})
-        return self.table(layout, "quarantine", "rows", feed.name)
+        return self.table(Layout(feed.rejected_columns), "quarantine", feed.name)
+
+    def released(self, feed: Feed) -> Table:
+        """A feed's rows that left the quarantine, as repaired and with their ``raw`` values."""
+        raw = f"struct<{frames.ddl(feed.columns)}>"
+        return self.table(Layout({**feed.rejected_columns, "raw": raw}), "released", feed.name)
+
+    def withdrawn(self, feed: Feed) -> Table:
+        """A feed's rows that a rollback took out of bronze."""
+        return self.table(Layout(feed.bronze_columns), "withdrawn", feed.name)
 
     def silver(self, table: SilverTable) -> Table:
         """A silver table as stored: with each row's ``filename``, which breaks ties in merges."""
-        layout = Layout({**table.types, "filename": "string"}, table.partition_by, (table.key,))
-        return self.table(layout, "silver", table.name)
+        columns, name = {**table.types, "filename": "string"}, ("silver", table.name)
+        if table.insert_only:
+            return self.table(Layout(columns, table.partition_by, (table.key,)), *name)
+        return buckets.bucketed(self.table(buckets.layout(columns, table.key), *name))
 
     def silver_rows(self, table: SilverTable) -> DataFrame:
         """A silver table's current rows, in its declared columns."""
@@ -83,6 +104,14 @@ class Lakehouse:
         """A gold table as last written, which a running rebuild may not have published yet."""
         return self.table(Layout(table.columns, table.partition_by), "gold", table.name)
 
+    def gold_folder(self, table: GoldTable) -> str:
+        """Where other engines read a gold table."""
+        return self.folder("gold", table.name)
+
+    def gold_folder_rows(self, table: GoldTable) -> DataFrame:
+        """What those engines find there."""
+        return mirror.read(self.spark, self.gold_folder(table), table.columns)
+
     def integrity_report(self) -> Table:
         """The checks of the published gold. Its marks name the table versions that were checked."""
         layout = Layout({"check_name": "string", "n_violations": "bigint"})

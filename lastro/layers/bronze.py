@@ -12,6 +12,19 @@ from lastro.sources import frames
 
 LOADED_AT = "timestamp_ingestao_bronze"
 
+# A value that bronze cannot hold: the record it came in, why, and the value as JSON and as text.
+RESCUED_COLUMNS = {
+    "filename": "string",
+    "record_number": "bigint",
+    "record_id": "string",
+    "field_name": "string",
+    "reason": "string",
+    "json_type": "string",
+    "json_value": "string",
+    "text_value": "string",
+    LOADED_AT: "timestamp_ntz",
+}
+
 
 def with_lineage(records: DataFrame, feed: Feed, clock: datetime | None = None) -> DataFrame:
     """Stamp landed records with their load's time, by default the session's wall clock."""

@@ -62,9 +62,11 @@ def calendar(span: DataFrame) -> DataFrame:
     )
 
 
-def facts(transactions: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each transaction with the account and customer that pay it today."""
-    return with_holder(payments(transactions), cards, accounts).select(*star.FACTS.columns)
+def facts(
+    transactions: DataFrame, cards: DataFrame, accounts: DataFrame, within: str | None = None
+) -> DataFrame:
+    """Each transaction with the account and customer that pay it today, looked up ``within``."""
+    return with_holder(payments(transactions), cards, accounts, within).select(*star.FACTS.columns)
 
 
 def fact_totals(

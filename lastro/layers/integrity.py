@@ -1,4 +1,8 @@
-"""Checks of the gold star: keys, links between its tables and agreement with silver."""
+"""Checks of the gold star: keys, links between its tables and agreement with silver.
+
+Checks first give *findings*: ``n`` violations of a ``check_name`` that concern a key ``value`` and,
+if they are about facts, a date. So the findings of dates that have not changed can be kept.
+"""
 
 from collections.abc import Mapping
 
@@ -17,64 +21,86 @@ LINKS = (
     (star.FACTS, star.CALENDAR, None, "fact_orphan_data"),
     (star.ACCOUNTS, star.CUSTOMERS, None, "conta_orphan_cliente"),
 )
+DRIFT_CHECKS = ("count_drift", "total_drift")
+FINDING_COLUMNS = {"check_name": "string", "data": "date", "value": "string", "n": "bigint"}
+
+_LINK_CHECKS = [name for _, _, *names in LINKS for name in names if name]
 
 
 def violations(gold: Mapping[GoldTable, DataFrame], transactions: DataFrame) -> DataFrame:
     """One row per check with its ``n_violations``, 0 included."""
-    return _key_checks(gold).unionByName(_drift_checks(gold[star.FACTS], transactions))
+    return report(findings(gold, transactions))
+
+
+def findings(
+    gold: Mapping[GoldTable, DataFrame], transactions: DataFrame, *earlier: DataFrame
+) -> DataFrame:
+    """What is wrong with the dimensions, and with the facts and transactions of some dates.
+
+    The ``earlier`` findings of other dates stay, but for orphans whose parent has arrived since.
+    """
+    mentions = [_mentions(table, gold[table]) for table in {source for source, *_ in LINKS}]
+    known = frames.stack(
+        gold[owner].selectExpr(f"'{check}' AS check_name", f"string({owner.key}) AS value")
+        for _, owner, _, check in LINKS
+    )
+    orphans = frames.stack([*mentions, *earlier]).join(known, ["check_name", "value"], "left_anti")
+    bad_keys = (_bad_keys(table, rows) for table, rows in gold.items())
+    return frames.stack([orphans, *bad_keys, _drift(gold[star.FACTS], transactions)])
+
+
+def report(found: DataFrame) -> DataFrame:
+    """The findings added up for each check."""
+    key_checks = [f"{kind}_key:{t.name}" for t in star.ALL for kind in ("duplicate", "null")]
+    names = F.lit([*key_checks, *_LINK_CHECKS, *DRIFT_CHECKS])
+    every_check = found.sparkSession.tvf.explode(names).toDF("check_name")
+    total = F.expr("coalesce(sum(n), 0) AS n_violations")
+    return frames.stack([found, every_check]).groupBy("check_name").agg(total)
 
 
 def damage(report: DataFrame) -> DataFrame:
     """The violations that no feed can cause: all but missing links."""
-    link_checks = [name for _, _, *names in LINKS for name in names if name]
-    return report.where((F.col("n_violations") > 0) & ~F.col("check_name").isin(link_checks))
+    return report.where((F.col("n_violations") > 0) & ~F.col("check_name").isin(_LINK_CHECKS))
+
+
+def _bad_keys(table: GoldTable, rows: DataFrame) -> DataFrame:
+    date = table.partition_by or "date(NULL)"
+    date_of_nulls = F.expr(f"if({table.key} IS NULL, {date}, NULL)")
+    return (
+        rows.groupBy(F.col(table.key).alias("key"), date_of_nulls)
+        .agg(F.count("*").alias("n"), F.expr(f"min({date}) AS first_date"))
+        .where("key IS NULL OR n > 1")
+        .selectExpr(
+            f"if(key IS NULL, 'null', 'duplicate') || '_key:{table.name}' AS check_name",
+            "first_date AS data",
+            "string(key) AS value",
+            "if(key IS NULL, n, 1) AS n",
+        )
+    )
 
 
-def _key_checks(gold: Mapping[GoldTable, DataFrame]) -> DataFrame:
-    """Count how often each table mentions each key value; every check follows from those counts.
+def _mentions(table: GoldTable, rows: DataFrame) -> DataFrame:
+    """Every link as a suspected orphan. A frequent value is reduced before it meets any join."""
+    pairs = [
+        f"if({owner.key} IS NULL, nullif('{null_check or ''}', ''), '{check}'), string({owner.key})"
+        for source, owner, null_check, check in LINKS
+        if source is table
+    ]
+    links = f"stack({len(pairs)}, {', '.join(pairs)}) AS (check_name, value)"
+    mentioned = rows.selectExpr(f"{table.partition_by or 'date(NULL)'} AS data", links)
+    counted = mentioned.groupBy("check_name", "data", "value").agg(F.count("*").alias("n"))
+    return counted.where("check_name IS NOT NULL")
 
-    Each table is read once, nothing is joined and a frequent value is reduced before the shuffle.
-    """
-    mentions = []
-    for table, rows in gold.items():
-        owners = [table, *(owner for source, owner, _, _ in LINKS if source is table)]
-        pairs = ", ".join(f"'{owner.name}', CAST({owner.key} AS string)" for owner in owners)
-        values = f"stack({len(owners)}, {pairs}) AS (owner, value)"
-        mentions.append(rows.selectExpr(f"'{table.name}' AS source", values))
-    per_table = (F.expr(f"count_if(source = '{table.name}') AS {table.name}") for table in gold)
-    counts = frames.stack(mentions).groupBy("owner", "value").agg(*per_table)
-
-    def tally(owner: GoldTable, condition: str, amount: str) -> str:
-        return f"sum({amount}) FILTER (WHERE owner = '{owner.name}' AND {condition})"
-
-    checks = {}
-    for table in gold:
-        repeated = f"value IS NOT NULL AND {table.name} > 1"
-        checks[f"duplicate_key:{table.name}"] = tally(table, repeated, "1")
-        checks[f"null_key:{table.name}"] = tally(table, "value IS NULL", table.name)
-    for source, owner, null_check, orphan_check in LINKS:
-        if null_check:
-            checks[null_check] = tally(owner, "value IS NULL", source.name)
-        checks[orphan_check] = tally(owner, f"value IS NOT NULL AND {owner.name} = 0", source.name)
-    return _report(counts, checks)
-
-
-def _drift_checks(facts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Count the dates whose facts differ from silver in number or in total."""
+
+def _drift(facts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The dates whose facts differ from silver in number or in total."""
     sides = facts.selectExpr("data", "valor", "true AS in_gold").union(
         transactions.selectExpr("data_processamento", "valor_total_transacao", "false")
     )
-    per_date = sides.groupBy("data").agg(
-        F.expr("count_if(in_gold) = count_if(NOT in_gold) AS same_count"),
-        F.expr("sum(if(in_gold, valor, NULL)) = sum(if(in_gold, NULL, valor)) AS same_total"),
+    same = (
+        "count_if(in_gold) = count_if(NOT in_gold)",
+        "sum(if(in_gold, valor, NULL)) = sum(if(in_gold, NULL, valor))",
     )
-    checks = {
-        "count_drift": "count_if(NOT same_count)",
-        "total_drift": "count_if(same_total IS NOT TRUE)",
-    }
-    return _report(per_date, checks)
-
-
-def _report(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
-    totals = rows.selectExpr(*(f"coalesce({sql}, 0) AS `{name}`" for name, sql in checks.items()))
-    return totals.unpivot([], None, "check_name", "n_violations")
+    per_date = sides.groupBy("data").agg(*map(F.expr, same)).toDF("data", *DRIFT_CHECKS)
+    checked = per_date.unpivot("data", None, "check_name", "same")
+    return checked.where("same IS NOT TRUE").selectExpr("check_name", "data", "1L AS n")

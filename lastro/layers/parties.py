@@ -49,10 +49,12 @@ def instruments(cards: DataFrame, accounts: DataFrame, *details: str) -> DataFra
     return own.unionByName(lookup(card_links, held, "id_conta"))
 
 
-def with_holder(paid: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
+def with_holder(
+    paid: DataFrame, cards: DataFrame, accounts: DataFrame, within: str | None = None
+) -> DataFrame:
     """Add the ``id_conta`` and ``id_cliente`` behind each payment's instrument, null if unknown."""
     holders = instruments(cards, accounts).drop("account_known")
-    return _with_named_account(enrich(paid, holders, INSTRUMENT, "id_transacao"))
+    return _with_named_account(enrich(paid, holders, INSTRUMENT, "id_transacao", within=within))
 
 
 def totals_with_holder(totals: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:

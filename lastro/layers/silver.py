@@ -142,6 +142,11 @@ def _could_clash(rows: DataFrame, feed: Feed, others: DataFrame) -> DataFrame:
     return rows.where(~in_place | key.between(low, high))
 
 
+def status_code(table: SilverTable) -> str:
+    """SQL for a row's status in a type that all tables share; null for customers."""
+    return f"CAST({'status' if 'status' in table.columns else 'NULL'} AS smallint)"
+
+
 def active(rows: DataFrame) -> DataFrame:
     """The silver accounts or cards that are in use."""
     return rows.where(f"status = {ACTIVE}")

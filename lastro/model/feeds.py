@@ -27,6 +27,10 @@ class Feed:
     def bronze_columns(self) -> dict[str, str]:
         return {**self.columns, **LINEAGE_COLUMNS}
 
+    @property
+    def rejected_columns(self) -> dict[str, str]:
+        return {**self.bronze_columns, "bad_columns": "string"}
+
 
 CUSTOMERS = Feed(
     name="clientes",

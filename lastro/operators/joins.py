@@ -33,18 +33,20 @@ def enrich(
     row_id: str,
     how: str = "left",
     counted_in: DataFrame | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Join single transactions, where hot keys are the rule, to a ``table`` with one row per key.
 
     The table is stored and measured first. A small one is broadcast, and the rows stay where they
     are. Otherwise the rows of each busy key are dealt over all tasks by their ``row_id``, and just
     that key's row of the table is copied to each. Keys are counted in ``rows``, or in a cheaper
-    frame ``counted_in`` that has the same ones.
+    frame ``counted_in`` that has the same ones. Jobs that run for long name a temporary folder to
+    store the table ``within``.
     """
     keys = _listed(on)
     sizes = (f"8L + coalesce(octet_length(string(`{name}`)), 0)" for name in table.columns)
     total_size = F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
-    table, (n_bytes,) = runtime.materialize_and_measure(table, total_size)
+    table, (n_bytes,) = runtime.materialize_and_measure(table, total_size, within=within)
     if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, how)
 
@@ -65,11 +67,13 @@ def for_every_salt(table: DataFrame, keys: Sequence[str], busy: DataFrame) -> Da
     return flag_busy(table, keys, busy).withColumn(SALT, salts).drop(IS_BUSY)
 
 
-def tiled_pairs(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+def tiled_pairs(
+    left: DataFrame, right: DataFrame, on: Keys, within: str | None = None
+) -> DataFrame:
     """An inner join in which a key may be frequent on both sides. Each side is read twice.
 
     Both sides of a key are dealt into tiles, and each two tiles meet under a join key of their
-    own, so no task makes all of one key's pairs.
+    own, so no task makes all of one key's pairs. The keys' counts are stored ``within``.
     """
     keys, tiles = _listed(on), ["_left_tile", "_right_tile"]
     sides = [left.selectExpr(*keys, "true AS _left"), right.selectExpr(*keys, "false AS _left")]
@@ -78,6 +82,7 @@ def tiled_pairs(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     counts, (n_pairs,) = runtime.materialize_and_measure(
         counts.where("_n_left > 0 AND _n_right > 0"),
         F.expr("coalesce(sum(double(_n_left) * _n_right), 0)"),
+        within=within,
     )
     n_tasks = runtime.tasks_for(left.sparkSession, int(n_pairs))
 

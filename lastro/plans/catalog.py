@@ -1,6 +1,9 @@
-"""Catalog tables, through which SQL users read the silver and gold layers."""
+"""Catalog tables, through which SQL users read the silver and gold layers.
 
-from collections.abc import Mapping
+No statement leaves a partition missing or doubled, so a job may stop after any of them.
+"""
+
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +13,11 @@ from lastro.lakehouse import Lakehouse
 from lastro.model import tables
 from lastro.model.tables import SilverTable
 from lastro.sources import files, frames
-from lastro.sources.table import WRITE_COLUMN, Table
+from lastro.sources.buckets import BUCKET
+from lastro.sources.table import WRITE_COLUMN, Table, partition_of
+
+# The table property that tells which version of a stored table the catalog shows.
+_SHOWN = "lastro.version"
 
 
 def create_silver_tables(lake: Lakehouse) -> None:
@@ -32,7 +39,8 @@ def create_gold_tables(lake: Lakehouse) -> None:
     """The same for the published gold tables."""
     _create_database(lake)
     for table, stored in lake.published_gold().items():
-        _publish(lake, table.name, table.comment, table.columns, stored)
+        publish = _publish_at_once if table.partition_by else _publish
+        publish(lake, table.name, table.comment, table.columns, stored)
 
 
 def silver_columns(lake: Lakehouse) -> DataFrame:
@@ -40,7 +48,7 @@ def silver_columns(lake: Lakehouse) -> DataFrame:
 
     def describe(table: SilverTable) -> DataFrame:
         name = _qualified(lake, table.name)
-        rows = lake.spark.table(name).drop(WRITE_COLUMN)
+        rows = lake.spark.table(name).drop(BUCKET)
         columns = ", ".join(f"'{field}', '{kind}', count({field})" for field, kind in rows.dtypes)
         commented = bool(lake.spark.catalog.getTable(name).description)
         return rows.selectExpr(
@@ -67,39 +75,110 @@ def _create_database(lake: Lakehouse) -> None:
 
 
 def _publish_silver(lake: Lakehouse, table: SilverTable) -> None:
-    _publish(lake, table.name, table.comment, table.types, lake.silver(table))
+    publish = _publish_at_once if table.insert_only else _publish
+    publish(lake, table.name, table.comment, table.types, lake.silver(table))
 
 
-def _publish(
-    lake: Lakehouse, name: str, comment: str, columns: Mapping[str, str], stored: Table
-) -> None:
-    """Create an external table if it is missing, and point it at the folders of ``stored``."""
-    spark, table, partition = lake.spark, _qualified(lake, name), stored.layout.partition_by
+def _create(
+    lake: Lakehouse, name: str, comment: str, columns: Mapping[str, str], split_by: dict[str, str]
+) -> str:
+    """Create an external table without any rows if it is missing, and return its full name."""
+    spark, table, columns = lake.spark, _qualified(lake, name), {**columns, **split_by}
     if not spark.catalog.tableExists(table):
-        location = stored.root if partition else lake.folder("catalog", name)
+        location = lake.folder("catalog", name)
         files.make_folder(location)
-        declared = frames.ddl({**columns, WRITE_COLUMN: "string"} if partition else columns)
-        layout = f"PARTITIONED BY ({WRITE_COLUMN}, {partition})" if partition else ""
+        layout = f"PARTITIONED BY ({', '.join(split_by)})" if split_by else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({declared}) USING parquet {layout}"
+            f"CREATE TABLE IF NOT EXISTS {table} ({frames.ddl(columns)}) USING parquet {layout}"
             f" COMMENT {_text(comment)} LOCATION {_text(location)}"
         )
-    elif dict(spark.table(table).drop(WRITE_COLUMN).dtypes) != dict(columns):
+    elif dict(spark.table(table).dtypes) != columns:
         raise ValueError(f"{table} already exists with other columns")
-    if partition and stored.version:
-        _register_partitions(lake, table, stored)
-    elif stored.folders:
-        (snapshot,) = stored.folders
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(stored.path(snapshot))}")
-
-
-def _register_partitions(lake: Lakehouse, table: str, stored: Table) -> None:
-    def clause(folder: str) -> str:
-        pairs = (part.split("=") for part in folder.split("/"))
-        return f"PARTITION ({', '.join(f'{column} = {_text(value)}' for column, value in pairs)})"
-
-    registered = {row.partition for row in lake.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    if stale := sorted(registered - set(stored.folders)):
-        lake.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(clause, stale))}")
-    if missing := sorted(set(stored.folders) - registered):
-        lake.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(clause, missing))}")
+    return table
+
+
+def _publish(
+    lake: Lakehouse, name: str, comment: str, columns: Mapping[str, str], stored: Table
+) -> None:
+    """Show a table that is one folder, or one for each bucket, by changing their locations."""
+    sql, has_buckets = lake.spark.sql, stored.layout.partition_by == BUCKET
+    table = _create(lake, name, comment, columns, {BUCKET: "bigint"} if has_buckets else {})
+    if not has_buckets:
+        for folder in stored.folders:
+            sql(f"ALTER TABLE {table} SET LOCATION {_text(stored.path(folder))}")
+        return
+    shown = stored.at(_shown_version(lake, name))
+    if shown.version == stored.version:
+        return
+    registered = _partitions(lake, table)
+    wanted = {f"{BUCKET}={partition_of(folder)}": folder for folder in stored.folders}
+    _add(lake, table, {part: stored.path(wanted[part]) for part in wanted.keys() - registered})
+    for part in registered & wanted.keys():
+        if wanted[part] not in shown.folders:
+            location = _text(stored.path(wanted[part]))
+            sql(f"ALTER TABLE {table} PARTITION ({_values(part, ', ')}) SET LOCATION {location}")
+    _drop(lake, table, registered - wanted.keys())
+    sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_SHOWN}' = '{stored.version}')")
+
+
+def _publish_at_once(
+    lake: Lakehouse, name: str, comment: str, columns: Mapping[str, str], stored: Table
+) -> None:
+    """Show a table with many folders, all of which switch in one statement.
+
+    The table ``<name>_writes`` has a partition for each folder, and ``name`` is a view of it.
+    While folders are replaced, the view hides first the new ones and then the old.
+    """
+    date = stored.layout.partition_by
+    split_by = {WRITE_COLUMN: "string", date: columns[date]}
+    table = _create(lake, f"{name}_writes", comment, columns, split_by)
+    registered, wanted = _partitions(lake, table), set(stored.folders)
+
+    def show(version: Table) -> None:
+        hidden = sorted((registered | wanted) - set(version.folders))
+        is_hidden = " OR ".join(_values(folder, " AND ") for folder in hidden) or "false"
+        lake.spark.sql(
+            f"CREATE OR REPLACE VIEW {_qualified(lake, name)} COMMENT {_text(comment)}"
+            f" TBLPROPERTIES ('{_SHOWN}' = '{version.version}')"
+            f" AS SELECT {', '.join(columns)} FROM {table} WHERE NOT ({is_hidden})"
+        )
+
+    shown = stored.at(_shown_version(lake, name))
+    if shown.version and shown.version == stored.version and registered == wanted:
+        return
+    if registered - wanted:
+        show(shown)
+    _add(lake, table, {folder: stored.path(folder) for folder in wanted - registered})
+    show(stored)
+    _drop(lake, table, registered - wanted)
+
+
+def _shown_version(lake: Lakehouse, name: str) -> int:
+    table = _qualified(lake, name)
+    if not lake.spark.catalog.tableExists(table):
+        return 0
+    return int(dict(lake.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_SHOWN, 0))
+
+
+def _partitions(lake: Lakehouse, table: str) -> set[str]:
+    return {row.partition for row in lake.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def _values(partition: str, separator: str) -> str:
+    pairs = (part.split("=") for part in partition.split("/"))
+    return separator.join(f"{column} = {_text(value)}" for column, value in pairs)
+
+
+def _add(lake: Lakehouse, table: str, locations: Mapping[str, str]) -> None:
+    if locations:
+        added = (
+            f"PARTITION ({_values(partition, ', ')}) LOCATION {_text(location)}"
+            for partition, location in locations.items()
+        )
+        lake.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+
+
+def _drop(lake: Lakehouse, table: str, partitions: set[str]) -> None:
+    if partitions:
+        dropped = (f"PARTITION ({_values(partition, ', ')})" for partition in partitions)
+        lake.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(dropped)}")

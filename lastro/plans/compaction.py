@@ -1,20 +1,20 @@
 """Merging the small files that frequent loads leave behind."""
 
 import math
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter, defaultdict
+from collections.abc import Collection
 
 from lastro import runtime
 from lastro.lakehouse import Lakehouse
 from lastro.model import feeds, tables
 from lastro.plans import catalog
-from lastro.sources import files
-from lastro.sources.table import Table, partition_of
+from lastro.sources.table import Table, partition_of, writes_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Less data than fills a file for every core is still shared out, down to files of this size.
 MIN_FILE_BYTES = 2 * 1024 * 1024
-_LISTING_THREADS = 16
+# A partition is compacted as it grows, whenever its folders reach a multiple of this number.
+APPENDS_PER_COMPACTION = 16
 
 
 class CompactionError(RuntimeError):
@@ -22,26 +22,46 @@ class CompactionError(RuntimeError):
 
 
 def compact_lakehouse(lake: Lakehouse) -> None:
-    """Compact every table that grows by appends: bronze, its quarantine and silver transactions."""
+    """Compact the layers that grow by appends: bronze, its side tables and the transactions."""
     growing = [lake.silver(tables.TRANSACTIONS)]
-    growing += [table for feed in feeds.ALL for table in (lake.bronze(feed), lake.rejects(feed))]
+    for feed in feeds.ALL:
+        growing += [lake.bronze(feed), lake.rescued(feed), lake.rejects(feed)]
     runtime.for_each(lake.spark, compact, growing)
     catalog.create_silver_tables(lake)
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
-    """Replace a table's small files by fewer, larger ones that hold the same rows.
+def keep_compact(table: Table) -> Table:
+    """Call after an append: compacts the partitions that it has made due."""
+    n_folders = Counter(map(partition_of, table.folders))
+    appended = set(map(partition_of, table.added))
+    due = {value for value in appended if n_folders[value] % APPENDS_PER_COMPACTION == 0}
+    return compact(table, only=due) if due else table
+
+
+def compact_closed_day(bronze: Table) -> Table:
+    """Call when bronze starts a day: compacts the last day but two.
+
+    Compaction moves bronze files, so it keeps away from those that a merge may still be reading.
+    """
+    return compact(bronze, only=sorted(bronze.partition_values)[-3:-2])
+
+
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, only: Collection[str | None] | None = None
+) -> Table:
+    """Replace the small files of a table, or ``only`` of some partitions, by fewer, larger ones.
 
     Folders whose files are large enough stay as they are, so the work follows the recent loads
     and not the table's size. The table switches over in one commit, after the rows are counted.
     The old files remain for readers of earlier versions; :meth:`Table.retired` lists them.
     """
-    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
-        sizes = dict(zip(table.folders, pool.map(_file_sizes, map(table.path, table.folders))))
+    own = [f for f in table.folders if writes_of([f]) and (only is None or partition_of(f) in only)]
+    listings = table.files_of(own).items()
+    sizes = {folder: [entry.size for entry in found.values()] for folder, found in listings}
     candidates = defaultdict(list)
     for folder, found in sizes.items():
         if sum(found) <= len(found) * target_bytes / 2:
-            candidates[partition_of(folder) if table.layout.partition_by else None].append(folder)
+            candidates[partition_of(folder)].append(folder)
 
     def files_needed(folders: list[str]) -> int:
         n_bytes = sum(sum(sizes[folder]) for folder in folders)
@@ -63,9 +83,3 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
     if n_old != n_new:
         raise CompactionError(f"{table.root}: read {n_old} rows but wrote {n_new}")
     return table.commit([*sorted(set(table.folders) - set(small)), *merged])
-
-
-def _file_sizes(path: str) -> list[int]:
-    found = files.stat(path)
-    listed = [found] if found.is_file else files.entries(path)
-    return [entry.size for entry in listed if entry.is_file and entry.base_name[0] not in "_."]

@@ -1,8 +1,9 @@
 """Landing to bronze: load each waiting file exactly once, then put it away.
 
 A load first writes a *receipt* that lists its files. The bronze commit that adds their rows also
-names that receipt, and the name is cleared once the files are moved. A run that finds it set
-finishes those moves before it looks for new files. Of two runs that overlap, only one can commit.
+names that receipt and the load's rescued values. The name is cleared once those are stored and the
+files are moved, and a run that finds it set finishes that before it looks for new files. Of two
+runs that overlap, only one can commit.
 """
 
 import logging
@@ -16,15 +17,18 @@ from lastro.lakehouse import Lakehouse
 from lastro.layers import bronze
 from lastro.model import feeds
 from lastro.model.feeds import Feed
+from lastro.plans import compaction
 from lastro.sources import export, files, frames, landing
-from lastro.sources.table import Marks, Table
+from lastro.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# Marks of a bronze table: the load whose files are not put away yet, and the version that last
-# took over history from an export.
+# Marks of a bronze table: the load whose files are not put away yet, and its rescued values.
 OPEN_RECEIPT = "open_receipt"
-LAST_ADOPTION = "last_adoption"
+RESCUED = "rescued"
+_ADOPTED = "adopted:"
+
+MAX_FILES_PER_LOAD = 100_000
 
 # A corrupt file has no record count.
 RECEIPT_SCHEMA = "nome_arquivo string, recebido_em timestamp_ntz, n_records int"
@@ -50,7 +54,7 @@ def readiness(lake: Lakehouse) -> DataFrame:
 
 def whereabouts(lake: Lakehouse) -> DataFrame:
     """Every delivered file: whether it is archived, quarantined or left, and its bronze rows."""
-    inboxes = (entry.base_name for entry in files.entries(lake.landing_root) if not entry.is_file)
+    inboxes = files.subfolders(lake.landing_root)
     places = {
         "archived": {feed.name: lake.archive(feed) for feed in feeds.ALL},
         "quarantined": {feed.name: lake.corrupt_files(feed) for feed in feeds.ALL},
@@ -79,48 +83,63 @@ def ingest_all(lake: Lakehouse, clock: datetime | None = None) -> dict[Feed, int
     return dict(zip(feeds.ALL, added))
 
 
-def ingest(lake: Lakehouse, feed: Feed, clock: datetime | None = None) -> int:
-    """Load one feed's waiting files, and return how many rows that added."""
-    table, folder = settled_bronze(lake, feed), lake.landing(feed)
-    if not landing.waiting(folder):
-        return 0
-    return load(lake, feed, table, landing.read_files(lake.spark, folder, feed), clock)
+def ingest(
+    lake: Lakehouse, feed: Feed, clock: datetime | None = None, max_files: int = MAX_FILES_PER_LOAD
+) -> int:
+    """Load one feed's waiting files, oldest first and ``max_files`` at a time; count their rows."""
+    table, folder, n_rows = settled_bronze(lake, feed), lake.landing(feed), 0
+    listed = sorted(landing.waiting(folder), key=lambda entry: (entry.mtime, entry.base_name))
+    for start in range(0, len(listed), max_files):
+        file_rows = landing.read_files(lake.spark, folder, feed, listed[start : start + max_files])
+        table, n_loaded = load(lake, feed, table, file_rows, clock)
+        n_rows += n_loaded
+    return n_rows
 
 
 def load(
-    lake: Lakehouse,
-    feed: Feed,
-    table: Table,
-    file_rows: DataFrame,
-    clock: datetime | None = None,
-    marks: Marks | None = None,
-) -> int:
+    lake: Lakehouse, feed: Feed, table: Table, file_rows: DataFrame, clock: datetime | None = None
+) -> tuple[Table, int]:
     """Append the records of some landing files to bronze, and put exactly those files away.
 
     ``table`` is bronze as it was before the files were listed, so the commit fails if another run
-    could have loaded them meanwhile.
+    could have loaded them meanwhile. Returns bronze afterwards, and the number of new rows.
     """
     receipt = f"receipts/{feed.name}/{files.unique_name('load')}"
-    counted = Observation()
-    with runtime.cached(landing.parse_files(file_rows, landing.record_type(feed))) as parsed:
+    clock = clock or lake.spark.sql("SELECT localtimestamp()").first()[0]
+    counted, lost = Observation(), Observation()
+    parsed = landing.parse_files(file_rows, landing.record_type(feed))
+
+    def stage_records() -> list[str]:
         listed = parsed.selectExpr("nome_arquivo", "recebido_em", "array_size(records) n_records")
-        listed.observe(counted, *map(F.expr, _LOAD_COUNTS)).write.parquet(lake.folder(receipt))
-        n_files, n_corrupt, n_rows = (counted.get[name] for name in ("files", "corrupt", "rows"))
-        marks = {**(marks or {}), OPEN_RECEIPT: receipt}
-        if n_rows:
+        with runtime.cached(parsed):
+            listed.observe(counted, *map(F.expr, _LOAD_COUNTS)).write.parquet(lake.folder(receipt))
             rows = bronze.with_lineage(landing.records(parsed, feed), feed, clock)
-            table.append(rows, marks)
-        else:
-            table.mark(marks)
-    settled_bronze(lake, feed)
-    log.info("%s: loaded %d rows from %d files, %d corrupt", feed.name, n_rows, n_files, n_corrupt)
-    return n_rows
+            return table.stage_partition(rows, clock.date()) if counted.get["rows"] else []
+
+    def stage_rescued() -> list[str]:
+        values = bronze.with_lineage(landing.rescued_values(file_rows, feed), feed, clock)
+        folders = lake.rescued(feed).stage(values.observe(lost, F.count("*").alias("values")))
+        return folders if lost.get["values"] else []
+
+    folders, rescued = runtime.together(lake.spark, stage_records, stage_rescued)
+    loaded = table.attach(folders, {OPEN_RECEIPT: receipt, RESCUED: rescued})
+    settled = _settle(lake, feed, loaded)
+    if rescued:
+        compaction.keep_compact(lake.rescued(feed))
+    log.info("%s: loaded %s", feed.name, counted.get)
+    if loaded.partition_values != table.partition_values:
+        settled = compaction.compact_closed_day(settled)
+    return settled, counted.get["rows"]
 
 
 def settled_bronze(lake: Lakehouse, feed: Feed) -> Table:
     """A feed's bronze table, after putting away any files that its last load left in landing."""
-    table = lake.bronze(feed)
+    return _settle(lake, feed, lake.bronze(feed))
+
+
+def _settle(lake: Lakehouse, feed: Feed, table: Table) -> Table:
     if receipt := table.marks.get(OPEN_RECEIPT):
+        lake.rescued(feed).attach_named(table, RESCUED)
         _put_away(lake, feed, receipt)
         return table.mark({OPEN_RECEIPT: None})
     return table
@@ -150,20 +169,16 @@ def _put_away(lake: Lakehouse, feed: Feed, receipt: str) -> None:
 def adopt(lake: Lakehouse, feed: Feed, export_dir: str, copy: bool = False) -> Table:
     """Make a feed's exported history part of bronze, lineage included, unless it already is.
 
-    Bronze reads it where it lies, or takes a ``copy`` with separate files for each day of loads.
+    Bronze reads it where it lies, or takes a ``copy`` into its own date folders.
     """
     table = lake.bronze(feed)
     path = export.locate(runtime.uri(lake.spark, export_dir), feed.name)
-    if path is None or table.marks.get(f"adopted:{path}"):
+    if path is None or table.marks.get(_ADOPTED + path):
         return table
-    folders = _copy_by_day(table, path) if copy else [path]
-    return table.attach(folders, {f"adopted:{path}": True, LAST_ADOPTION: table.version + 1})
+    folders = table.stage(table.scan([path])) if copy else [path]
+    return table.attach(folders, {_ADOPTED + path: True})
 
 
-def _copy_by_day(table: Table, path: str) -> list[str]:
-    name = table.new_folder("adopted")
-    by_day = table.scan([path]).withColumn("day", F.to_date(bronze.LOADED_AT))
-    writer = by_day.hint("rebalance", "day").write.partitionBy("day")
-    writer.parquet(table.path(name), compression="zstd")
-    days = (entry.base_name for entry in files.entries(table.path(name)) if not entry.is_file)
-    return [f"{name}/{day}" for day in sorted(days)]
+def adopted_paths(table: Table) -> list[str]:
+    """The exported tables that a bronze table has taken over."""
+    return [mark.removeprefix(_ADOPTED) for mark in table.marks if mark.startswith(_ADOPTED)]

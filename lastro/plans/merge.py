@@ -1,28 +1,39 @@
 """Bronze to silver: quarantine what is invalid and merge the rest into the stored tables."""
 
 import logging
-from functools import partial, reduce
-from operator import or_
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lastro import runtime
 from lastro.lakehouse import Lakehouse
 from lastro.layers import silver
-from lastro.layers.parties import payments
 from lastro.model import feeds, tables
 from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
 from lastro.operators.versions import unseen, upsert
-from lastro.plans import catalog
-from lastro.sources import frames
+from lastro.plans import catalog, compaction
+from lastro.sources import buckets, frames
 from lastro.sources.table import Marks, Table
 
 log = logging.getLogger(__name__)
 
 # Keys travel as 8-byte hashes, so this bounds the broadcast whatever their length.
 MAX_BROADCAST_KEYS = 500_000
+# A batch whose ids start in more different ways than this is not worth a filter for each.
+MAX_ID_RANGES = 256
+
+# The mark that lists the dates on which some stored id names another day, or none.
+STRAY_DATES = "stray_dates"
+
+# A well-formed transaction id starts with its channel's prefix and its day.
+_ID_STEM = r"regexp_extract(id_transacao, r'^\D{0,8}\d{0,8}', 0)"
+_ID_DIGITS = r"regexp_extract(id_transacao, r'^\D*([12]\d{7})', 1)"
+_ID_DAY = f"try_cast(regexp_replace({_ID_DIGITS}, '(....)(..)(..)', '$1-$2-$3') AS date)"
+STRAYS = f"collect_set(if({_ID_DAY} <=> data_processamento, NULL, data_processamento))"
 
 
 def refresh_silver(lake: Lakehouse) -> bool:
@@ -35,13 +46,18 @@ def refresh_silver(lake: Lakehouse) -> bool:
     if not gate_is_open(lake):
         log.warning("silver is not merged, as a bronze table has no rows")
         return False
+    catch_up(lake)
+    catalog.create_silver_tables(lake)
+    return True
+
+
+def catch_up(lake: Lakehouse) -> None:
+    """Let every silver table and quarantine take the bronze loads that it has not seen."""
     runtime.together(
         lake.spark,
         *(partial(update_table, lake, table) for table in tables.ALL),
         *(partial(update_quarantine, lake, feed) for feed in feeds.ALL),
     )
-    catalog.create_silver_tables(lake)
-    return True
 
 
 def gate_is_open(lake: Lakehouse) -> bool:
@@ -74,7 +90,8 @@ def update_quarantine(lake: Lakehouse, feed: Feed) -> Table:
 def quarantine(stored: Table, feed: Feed, rows: DataFrame, marks: Marks | None = None) -> Table:
     """Add the invalid ones among some bronze rows to their feed's quarantine."""
     # Rejects are few per scan task; rebalancing keeps them from scattering over tiny files.
-    return stored.append(silver.rejected(rows, feed).hint("rebalance"), marks)
+    refused = silver.rejected(rows, feed).hint("rebalance")
+    return compaction.keep_compact(stored.append(refused, marks))
 
 
 def merge(
@@ -82,35 +99,50 @@ def merge(
 ) -> Table:
     """Merge valid, typed versions into a silver table. Merging them again changes no row."""
     if table.insert_only:
-        known = _known_keys(stored, table, incoming)
-        merged = stored.append(unseen(known, incoming, table.key, silver.ARRIVAL_ORDER), marks)
+        merged = compaction.keep_compact(_insert(stored, table.key, incoming, marks or {}))
     else:
-        rows = upsert(stored.rows(), incoming, table.key, silver.ARRIVAL_ORDER)
-        merged = stored.overwrite(rows, marks)
+        upserted = partial(upsert, key=table.key, order=silver.ARRIVAL_ORDER)
+        merged = buckets.rewrite(stored, incoming, upserted, marks)
     log.info("%s: merged into version %d", table.name, merged.version)
     return merged
 
 
-def _known_keys(stored: Table, table: SilverTable, incoming: DataFrame) -> DataFrame:
-    """The stored keys that the incoming versions could repeat, without all of history.
+def with_strays(stored: Table, dates: Sequence[date]) -> Marks:
+    """The transactions' ``STRAY_DATES`` once rows with these ``STRAYS`` are stored."""
+    return {STRAY_DATES: sorted({*stored.marks.get(STRAY_DATES, ()), *map(str, dates)})}
+
+
+def _insert(stored: Table, key: str, incoming: DataFrame, marks: Marks) -> Table:
+    with runtime.temporary_scratch(stored.spark) as steps:
+        known, seen = stored.scan([]).select(key), Observation()
+        if stored.folders:
+            incoming, (id_days, n_rows) = runtime.materialize_and_measure(
+                incoming, F.collect_set(F.expr(_ID_DAY)), F.count("*"), within=steps
+            )
+            known = known_keys(stored, incoming.select(key), id_days, n_rows)
+        rows = unseen(known, incoming, key, silver.ARRIVAL_ORDER)
+        folders = stored.stage(rows.observe(seen, F.expr(f"{STRAYS} AS strays")))
+    strays = seen.get["strays"] if folders else []
+    return stored.attach(folders, {**marks, **with_strays(stored, strays)})
+
+
+def known_keys(stored: Table, ids: DataFrame, id_days: Sequence[date], n_ids: int) -> DataFrame:
+    """The stored transaction ids that a batch's ``ids`` could repeat, without all of history.
 
-    Ids start with their day and files are sorted by id, so the range of each channel's ids lets
-    Parquet statistics skip old files. Choosing partitions by the incoming dates would be wrong:
-    an id can come back with another date. A batch that is small enough to broadcast also sifts
-    that range where it is read; a larger one meets it in the shuffle.
+    An id is stored on the day that it names or on one of the ``STRAY_DATES``, so no other date is
+    listed. Files are sorted by id, so one range for each prefix and day lets Parquet statistics
+    skip most of those too. A batch that is small enough to broadcast also sifts the rest where it
+    is read; a larger one meets it in the shuffle.
     """
-    key = table.key
-    keys = stored.rows().select(key)
-    if not stored.folders:
+    (key,) = ids.columns
+    keys = stored.partitions([*id_days, *stored.marks.get(STRAY_DATES, ())]).select(key)
+    ranges = ids.groupBy(F.expr(_ID_STEM)).agg(F.min(key), F.max(key)).take(MAX_ID_RANGES + 1)
+    if len(ranges) <= MAX_ID_RANGES:
+        keys = keys.where(frames.any_of([F.col(key).between(low, high) for _, low, high in ranges]))
+    if n_ids > MAX_BROADCAST_KEYS:
         return keys
-    channels = payments(incoming).groupBy("canal").agg(F.min(key), F.max(key), F.count("*"))
-    ranges = channels.toDF("canal", "low", "high", "n_rows").collect()
-    in_range = (F.col(key).between(channel.low, channel.high) for channel in ranges)
-    nearby = keys.where(reduce(or_, in_range, F.lit(False)))
-    if sum(channel.n_rows for channel in ranges) > MAX_BROADCAST_KEYS:
-        return nearby
-    hashes = F.broadcast(incoming.select(F.xxhash64(key).alias("hash")))
-    return nearby.join(hashes, F.xxhash64(key) == F.col("hash"), "left_semi")
+    hashes = F.broadcast(ids.select(F.xxhash64(key).alias("hash")))
+    return keys.join(hashes, F.xxhash64(key) == F.col("hash"), "left_semi")
 
 
 def accounting(lake: Lakehouse) -> DataFrame:
@@ -146,7 +178,6 @@ def outcomes(lake: Lakehouse, table: SilverTable, before: Table) -> DataFrame:
     loads = {feed: source.scan(new[feed]) for feed, source in sources.items()}
     key = f"{table.key} AS record_id"
     offered = silver.survivors(table, silver.versions(table, loads))
-    status = "status" if "status" in table.columns else "NULL"
     replaced = "false" if table.insert_only else "stored = offered"
     return (
         offered.selectExpr(key, "struct(*) AS offered")
@@ -156,7 +187,7 @@ def outcomes(lake: Lakehouse, table: SilverTable, before: Table) -> DataFrame:
             f"'{table.name}' AS tabela",
             "record_id",
             f"if(existed, if({replaced}, 'updated', 'kept'), 'inserted') AS action",
-            f"CAST({status} AS smallint) AS status",
+            f"{silver.status_code(table)} AS status",
             "timestamp_ingestao",
         )
     )

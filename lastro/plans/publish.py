@@ -18,7 +18,8 @@ from lastro.model.labels import PIX_CHANNEL
 from lastro.model.star import GoldTable
 from lastro.model.tables import SilverTable
 from lastro.plans import catalog
-from lastro.sources.table import Marks, Table, partition_of
+from lastro.sources import mirror
+from lastro.sources.table import REVISED, Layout, Marks, Table, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +46,13 @@ class Holdings(NamedTuple):
         )
 
 
-def refresh_gold(lake: Lakehouse, rebuild: bool = False) -> None:
+def refresh_gold(lake: Lakehouse, rebuild: bool = False, recheck: bool = False) -> None:
     """The whole gold step. Only outdated tables and fact dates are rewritten, unless ``rebuild``.
 
     The integrity report is committed last and names the versions that it checked. Readers follow
-    it, so until then they see the previous gold. Violations are reported, not repaired.
+    it, so until then they see the previous gold. Violations are reported, not repaired. Facts are
+    checked only on the dates that changed, unless ``recheck``; so a key that recurs on an unchanged
+    date, or damage done to one from outside, shows only then.
     """
     stored = {table: lake.silver(table) for table in tables.ALL}
     transactions = stored[tables.TRANSACTIONS].rows()
@@ -63,65 +66,118 @@ def refresh_gold(lake: Lakehouse, rebuild: bool = False) -> None:
     def write(table: GoldTable) -> Table:
         target = lake.gold(table)
         marks = {source.name: stored[source].version for source in SOURCES[table]}
-        if marks == target.marks and not rebuild:
+        if marks.items() <= target.marks.items() and not rebuild:
             return target
         if table in dimensions:
             return target.overwrite(dimensions[table], marks)
         if rebuild or not target.marks:
-            return target.overwrite(gold.facts(transactions, *holdings), marks)
+            with runtime.temporary_scratch(lake.spark) as steps:
+                return target.overwrite(gold.facts(transactions, *holdings, steps), marks)
         added, before = _since(target, stored)
         return refresh_facts(target, transactions, added, before, holdings, marks)
 
     written = dict(zip(star.ALL, runtime.for_each(lake.spark, write, star.ALL)))
-    rows = {table: version.rows() for table, version in written.items()}
     release = {table.name: version.version for table, version in written.items()}
-    lake.integrity_report().overwrite(integrity.violations(rows, transactions), release)
+    report = lake.integrity_report()
+    if recheck or report.marks != release:
+        report.overwrite(integrity.report(_check(lake, written, stored, recheck).rows()), release)
+    update_folders(lake, written)
     catalog.create_gold_tables(lake)
     log.info("gold: published %s", release)
 
 
-def _since(facts: Table, stored: Mapping[SilverTable, Table]) -> tuple[DataFrame, Holdings]:
-    """The transactions that the facts lack, and the holdings that they were made with."""
+def update_folders(lake: Lakehouse, versions: Mapping[GoldTable, Table]) -> None:
+    """Show these versions in the plain gold folders, where they are not there yet."""
+    journal = lake.table(Layout({}), "gold", "folders")
+    shown = {table: journal.marks.get(table.name, 0) for table in versions}
+    behind = {table: stored for table, stored in versions.items() if stored.version != shown[table]}
+    if behind:
+        mirrors = [mirror.Mirror(lake.gold_folder(t), behind[t], shown[t]) for t in behind]
+        mirror.update(lake.spark, mirrors)
+        journal.mark({table.name: stored.version for table, stored in behind.items()})
+
+
+def check_folders(lake: Lakehouse) -> DataFrame:
+    """The integrity report of gold as other engines read it, from its folders alone."""
+    read = {table: lake.gold_folder_rows(table) for table in star.ALL}
+    return integrity.violations(read, lake.silver_rows(tables.TRANSACTIONS))
+
+
+def _check(
+    lake: Lakehouse,
+    written: Mapping[GoldTable, Table],
+    stored: Mapping[SilverTable, Table],
+    everything: bool,
+) -> Table:
+    """Bring the stored findings up to date. A rollback can orphan facts of any date."""
+    found = lake.table(Layout(integrity.FINDING_COLUMNS), "gold", "findings")
+    facts, source = written[star.FACTS], stored[tables.TRANSACTIONS]
+    revisions = [table.marks.get(REVISED, 0) for table in stored.values()]
+    marks = {"facts": facts.version, "source": source.version, "revisions": revisions}
+    if everything or found.marks.get("revisions") != revisions:
+        dates, earlier = facts.partition_values | source.partition_values, []
+    else:
+        dates = facts.changed_partitions(facts.at(found.marks["facts"]))
+        dates |= source.changed_partitions(source.at(found.marks["source"]))
+        unchanged = F.isnotnull("data") & ~F.col("data").isin(*map(date.fromisoformat, dates))
+        earlier = [found.rows().where(unchanged)]
+    rows = {table: version.partitions(dates) for table, version in written.items()}
+    return found.overwrite(integrity.findings(rows, source.partitions(dates), *earlier), marks)
+
+
+def _since(facts: Table, stored: Mapping[SilverTable, Table]) -> tuple[DataFrame, Holdings | None]:
+    """The transactions that the facts have missed, and the holdings back then if they differ."""
 
     def back_then(table: SilverTable) -> DataFrame:
         return stored[table].at(facts.marks[table.name]).rows()
 
-    source = stored[tables.TRANSACTIONS]
-    added = source.scan(facts.unread(source, tables.TRANSACTIONS.name))
-    return added, Holdings(back_then(tables.CARDS), back_then(tables.ACCOUNTS))
+    source, mark = stored[tables.TRANSACTIONS], tables.TRANSACTIONS.name
+    if facts.missed_revision(source, mark):
+        missed = source.changed_rows(source.at(facts.marks[mark]))
+    else:
+        missed = source.scan(facts.unread(source, mark))
+    if all(stored[t].version == facts.marks[t.name] for t in (tables.CARDS, tables.ACCOUNTS)):
+        return missed, None
+    return missed, Holdings(back_then(tables.CARDS), back_then(tables.ACCOUNTS))
 
 
 def refresh_facts(
     facts: Table,
     transactions: DataFrame,
     added: DataFrame,
-    before: Holdings,
+    before: Holdings | None,
     after: Holdings,
     marks: Marks | None = None,
 ) -> Table:
     """Rewrite just the dates that have ``added`` transactions or whose payers have changed."""
-    dates = _outdated_dates(transactions, added, before, after)
-    affected = transactions.where(F.col("data_processamento").isin(dates))
-    return facts.replace_partitions(dates, gold.facts(affected, *after), marks)
-
+    with runtime.temporary_scratch(facts.spark) as steps:
+        outdated = added.selectExpr("data_processamento AS data")
+        if before:
+            reassigned = runtime.materialize(_reassigned(before, after), steps)
+            if not reassigned.isEmpty():
+                theirs = payments(transactions).join(reassigned, list(INSTRUMENT), "left_semi")
+                outdated = outdated.union(theirs.select("data"))
+        dates = [row.data for row in outdated.distinct().collect()]
+        if not dates:
+            return facts.mark(marks or {})
+        affected = transactions.where(F.col("data_processamento").isin(dates))
+        return facts.replace_partitions(dates, gold.facts(affected, *after, steps), marks)
+
+
+def _reassigned(before: Holdings, after: Holdings) -> DataFrame:
+    """The cards and accounts whose facts now get another account or customer."""
 
-def _outdated_dates(
-    transactions: DataFrame, added: DataFrame, before: Holdings, after: Holdings
-) -> list[date]:
     def holders(holdings: Holdings, era: str) -> DataFrame:
         # A transfer's fact has its account id whether or not that account is known.
         account = f"if(canal = '{PIX_CHANNEL}', NULL, id_conta) AS {era}_account"
         return instruments(*holdings).selectExpr(*INSTRUMENT, account, f"id_cliente {era}_owner")
 
-    reassigned = (
+    return (
         holders(before, "old")
         .join(holders(after, "new"), list(INSTRUMENT), "full")
         .where("NOT (old_account <=> new_account AND old_owner <=> new_owner)")
+        .select(*INSTRUMENT)
     )
-    in_use = payments(transactions).select(*INSTRUMENT, "data").distinct()
-    touched = in_use.join(reassigned, list(INSTRUMENT), "left_semi")
-    dates = touched.select("data").union(added.select("data_processamento")).distinct()
-    return [row.data for row in dates.collect()]
 
 
 def fact_changes(before: Table, after: Table) -> DataFrame:

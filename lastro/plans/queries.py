@@ -5,8 +5,9 @@ The export is never changed. To run the jobs on a lasting lakehouse, see ``pytho
 
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro import runtime
@@ -14,7 +15,7 @@ from lastro.bank import ExportedBank
 from lastro.functions import money
 from lastro.functions.clock import instant
 from lastro.lakehouse import Lakehouse
-from lastro.layers import bronze, gold, silver
+from lastro.layers import bronze, gold, integrity, silver
 from lastro.model import feeds, star, tables
 from lastro.model.feeds import Feed
 from lastro.model.star import GoldTable
@@ -23,7 +24,7 @@ from lastro.operators.versions import unseen, upsert
 from lastro.plans import catalog, compaction, ingest, merge, publish, runs
 from lastro.plans.replay import merge_history, rehearsal
 from lastro.reports import volumes
-from lastro.sources import dated, frames, landing
+from lastro.sources import dated, frames, landing, mirror
 from lastro.timeline import LOAD_CLOCK, REPLAY_SPLIT
 
 
@@ -46,7 +47,8 @@ def sink_landing_json(
     """Export a feed's bronze rows as landing files, and read what those files hold."""
     lake = Lakehouse.scratch(spark)
     landing.write_records(ExportedBank(spark, data_dir).bronze(feed), lake.landing_root, feed)
-    return landing.read_records(spark, lake.landing(feed), feed).drop("filename")
+    folder = lake.landing(feed)
+    return landing.read_records(spark, folder, feed, special_numbers=True).drop("filename")
 
 
 def sink_bronze_parquet(
@@ -87,12 +89,51 @@ def landing_to_bronze(
     return frames.stack(outline(feed) for feed in feeds.ALL)
 
 
+def bronze_rescued_values(
+    spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK
+) -> DataFrame:
+    """Load all waiting files, and list the unknown fields and unparsable values set aside."""
+    lake = rehearsal(spark, data_dir, waiting=feeds.ALL)
+    ingest.ingest_all(lake, clock)
+    return frames.stack(
+        lake.rescued(feed).rows().selectExpr(f"'{feed.name}' AS entidade", "*")
+        for feed in feeds.ALL
+    )
+
+
+def bronze_by_load_date(
+    spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK
+) -> DataFrame:
+    """File history and a new load in a folder per load day, and count what each folder holds."""
+    lake = rehearsal(spark, data_dir, waiting=feeds.ALL)
+
+    def filed(feed: Feed) -> DataFrame:
+        folder = ingest.adopt(lake, feed, data_dir, copy=True).public
+        ingest.ingest(lake, feed, clock)
+        return (
+            mirror.read(spark, folder, {**feed.bronze_columns, "date": "date"})
+            .groupBy(F.lit(feed.name).alias("entidade"), F.col("date").alias("load_date"))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.count_distinct(bronze.LOADED_AT).alias("n_loads"),
+                F.count_distinct("filename").alias("n_source_files"),
+                F.count_distinct(feed.key).alias("n_keys"),
+            )
+        )
+
+    return frames.stack(runtime.for_each(spark, filed, feeds.ALL))
+
+
 def bronze_compaction(
     spark: SparkSession, data_dir: str, feed: Feed = feeds.PURCHASES
 ) -> DataFrame:
-    """Store a feed's history in separate files for each load day, compact them and read it all."""
-    daily_files = ingest.adopt(Lakehouse.scratch(spark), feed, data_dir, copy=True)
-    return compaction.compact(daily_files).rows()
+    """Store a feed's history in two files for each load day, compact them and read the folder."""
+    table = Lakehouse.scratch(spark).bronze(feed)
+    history = ExportedBank(spark, data_dir).bronze(feed)
+    half_days = (history.where(f"hour({bronze.LOADED_AT}) DIV 12 = {half}") for half in (0, 1))
+    for folders in runtime.for_each(spark, table.stage, half_days):
+        table = table.attach(folders)
+    return mirror.read(spark, compaction.compact(table).public, feed.bronze_columns)
 
 
 def _merged(spark: SparkSession, data_dir: str, table: SilverTable, split: datetime) -> DataFrame:
@@ -233,7 +274,9 @@ def sink_date_partitioned(
 
 
 def _written(spark: SparkSession, table: GoldTable, rows: DataFrame) -> DataFrame:
-    return Lakehouse.scratch(spark).gold(table).overwrite(rows).rows()
+    lake = Lakehouse.scratch(spark)
+    publish.update_folders(lake, {table: lake.gold(table).overwrite(rows)})
+    return lake.gold_folder_rows(table)
 
 
 def dim_cliente(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,8 +317,54 @@ def gold_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check gold, then total it by month, channel, account type and customer state."""
-    published = _with_gold(spark, data_dir).published_gold()
-    return volumes.star_summary({table: stored.rows() for table, stored in published.items()})
+    lake = _with_gold(spark, data_dir)
+    return volumes.star_summary({table: lake.gold_folder_rows(table) for table in star.ALL})
+
+
+def gold_open_publication(
+    spark: SparkSession, data_dir: str, split: datetime = REPLAY_SPLIT
+) -> DataFrame:
+    """Build, refresh and rebuild gold, and tell what a plain reader of its folders then finds."""
+    lake, bank = Lakehouse.scratch(spark), ExportedBank(spark, data_dir)
+    is_old = F.col("timestamp_ingestao") < instant(split)
+    reads = {table: [frames.empty(spark, table.columns)] for table in star.ALL}
+
+    def merge_loads(loads: Column, table: SilverTable) -> None:
+        merge.merge(lake.silver(table), table, bank.versions(table).where(loads))
+
+    def read(table: GoldTable) -> None:
+        reads[table].append(runtime.materialize(lake.gold_folder_rows(table)))
+
+    def validate() -> None:
+        if failed := integrity.damage(publish.check_folders(lake)).collect():
+            raise RuntimeError(f"the gold folders are damaged: {failed}")
+
+    stages = {"first": is_old, "refresh": ~is_old, "rebuild": None}
+    for loads in stages.values():
+        if loads is not None:
+            runtime.for_each(spark, partial(merge_loads, loads), tables.ALL)
+        publish.refresh_gold(lake, rebuild=loads is None)
+        runtime.together(spark, validate, *(partial(read, table) for table in star.ALL))
+    return frames.stack(
+        _compared(table, *pair).selectExpr(f"'{stage}' AS stage", f"'{table.name}' AS tabela", "*")
+        for table in star.ALL
+        for stage, pair in zip(stages, pairwise(reads[table]))
+    )
+
+
+def _compared(table: GoldTable, before: DataFrame, now: DataFrame) -> DataFrame:
+    known = before.selectExpr("struct(*) AS row", "true AS known").distinct()
+    total = money.total("valor") if table is star.FACTS else F.lit(None).cast(money.TOTAL)
+    return (
+        now.selectExpr("*", "struct(*) AS row")
+        .join(known, "row", "left")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct(table.key).alias("n_keys"),
+            F.expr("count_if(known IS NULL) AS n_new"),
+            total.alias("valor_total"),
+        )
+    )
 
 
 def gold_incremental_refresh(
@@ -294,8 +383,11 @@ def gold_incremental_refresh(
         publish.Holdings(bank.cards, bank.accounts).materialized,
     )
     old_facts = gold.facts(transactions.where(is_old), *before)
-    old = Lakehouse.scratch(spark).gold(star.FACTS).overwrite(old_facts)
+    lake = Lakehouse.scratch(spark)
+    old = lake.gold(star.FACTS).overwrite(old_facts)
+    publish.update_folders(lake, {star.FACTS: old})
     new = publish.refresh_facts(old, transactions, transactions.where(~is_old), before, after)
+    publish.update_folders(lake, {star.FACTS: new})
     return publish.fact_changes(old, new)
 
 

@@ -1,5 +1,6 @@
 """Setting up a lakehouse from an export, to rehearse a job or to restore the layers."""
 
+import hashlib
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -33,7 +34,10 @@ def rehearsal(
 
 
 def merge_history(lake: Lakehouse, bank: Bank, table: SilverTable, *splits: datetime) -> None:
-    """Merge a table's whole history into the lakehouse, one span between ``splits`` at a time."""
+    """Merge a table's whole history into the lakehouse, one span between ``splits`` at a time.
+
+    Merging the same history again adds no row, to the table or to the quarantine.
+    """
     history = bank.history(table)
 
     def merge_in_turn() -> None:
@@ -41,7 +45,10 @@ def merge_history(lake: Lakehouse, bank: Bank, table: SilverTable, *splits: date
             loads = {feed: rows.where(during(LOADED_AT, *span)) for feed, rows in history.items()}
             merge.merge(lake.silver(table), table, silver.versions(table, loads))
 
-    quarantines = (
-        partial(merge.quarantine, lake.rejects(feed), feed, rows) for feed, rows in history.items()
-    )
-    runtime.together(lake.spark, merge_in_turn, *quarantines)
+    def quarantine_once(feed: Feed) -> None:
+        source = hashlib.sha256(repr(sorted(history[feed].inputFiles())).encode()).hexdigest()
+        stored, mark = lake.rejects(feed), f"replayed:{source}"
+        if not stored.marks.get(mark):
+            merge.quarantine(stored, feed, history[feed], {mark: True})
+
+    runtime.together(lake.spark, merge_in_turn, *(partial(quarantine_once, f) for f in history))

@@ -3,11 +3,12 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from functools import lru_cache, partial
 from os import PathLike
 from typing import Any, TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,6 +18,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MIN_ROWS_PER_TASK = 20_000
+EXCLUSIVE_RENAME_SCHEMES = ("hdfs:", "viewfs:", "abfs:", "abfss:")
 
 
 def session_builder(name: str = "lastro") -> SparkSession.Builder:
@@ -63,6 +65,28 @@ def _default_file_system(spark: SparkSession) -> str:
     return setting.value
 
 
+def move_exclusively(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file, or raise ``FileExistsError``. On HDFS only one of several movers succeeds.
+
+    Object stores have no such rename, so there the target is merely looked for first.
+    """
+    if not target.startswith(EXCLUSIVE_RENAME_SCHEMES):
+        files.move(source, target)
+        return
+    # Arrow's rename replaces an existing file, so this takes Hadoop's own.
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    settings = context._jsc.hadoopConfiguration()
+    system = hadoop.FileContext.getFileContext(hadoop.Path(target).toUri(), settings)
+    no_overwrite = context._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        system.rename(hadoop.Path(source), hadoop.Path(target), no_overwrite)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            raise FileExistsError(target) from error
+        raise
+
+
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder within the shared one that ``spark.checkpoint.dir`` names.
 
@@ -83,9 +107,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{files.unique_name(purpose)}"
 
 
-def temporary_scratch(spark: SparkSession) -> AbstractContextManager[str]:
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared scratch space, for tables that are of no use after a block."""
-    return files.temporary_folder(scratch_root(spark))
+    folder, context = scratch_folder(spark, "temporary"), spark.sparkContext
+    try:
+        yield folder
+    finally:
+        # The scratch space may lie in a store that only Spark's own file systems can reach.
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:

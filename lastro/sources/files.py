@@ -3,13 +3,16 @@
 A path is a URI as Spark spells it. One without a scheme is local.
 """
 
+import ctypes
 import os
 import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
+from typing import Any
 
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -19,7 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_SCHEMES_WITH_FOLDERS = ("file", "hdfs", "viewfs", "abfs", "abfss")
+_THREADS = 16
+# Linux's AT_FDCWD and RENAME_EXCHANGE.
+_CURRENT_FOLDER, _EXCHANGE = -100, 2
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -69,6 +74,26 @@ def entries(folder: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(location, allow_not_found=True))
 
 
+def subfolders(folder: str) -> list[str]:
+    """The sorted names of the folders directly in ``folder``."""
+    return sorted(entry.base_name for entry in entries(folder) if not entry.is_file)
+
+
+def data_files(path: str) -> dict[str, fs.FileInfo]:
+    """By their URI, the file at ``path`` or the files that Spark would read directly in it."""
+    found = stat(path)
+    if found and found.is_file:
+        return {path: found}
+    visible = (e for e in entries(path) if e.is_file and e.base_name[0] not in "_.")
+    return {f"{path}/{entry.base_name}": entry for entry in visible}
+
+
+def in_parallel(operation: Callable, items: Iterable) -> list[Any]:
+    """The results of a file operation on each item, which may each wait for a remote store."""
+    with ThreadPoolExecutor(_THREADS) as pool:
+        return list(pool.map(operation, items))
+
+
 def make_folder(folder: str) -> None:
     system, location = _locate(folder)
     system.create_dir(location)
@@ -80,11 +105,6 @@ def read(path: str) -> bytes:
         return stream.read()
 
 
-def moves_folders(path: str) -> bool:
-    """Whether the file system of ``path`` moves a folder in one step. Object stores do not."""
-    return qualified(path).partition(":")[0] in _SCHEMES_WITH_FOLDERS
-
-
 def move(source: str, target: str) -> None:
     """Move a file or folder within its file system, refusing to replace another."""
     if exists(target):
@@ -93,15 +113,55 @@ def move(source: str, target: str) -> None:
     system.move(location, _locate(target)[1])
 
 
-def create(path: str, content: bytes) -> None:
-    """Write a new file so that it appears whole or not at all."""
+def exchange(first: str, second: str) -> None:
+    """Let two folders change places, in one step on Linux's local disks. One may be missing."""
+    present = [folder for folder in (first, second) if exists(folder)]
+    if len(present) == 1:
+        move(present[0], second if present == [first] else first)
+    elif present and not _exchange_at_once(first, second):
+        aside = unique_name(first)
+        for source, target in ((second, aside), (first, second), (aside, first)):
+            move(source, target)
+
+
+def _exchange_at_once(first: str, second: str) -> bool:
+    (system, one), (_, other) = _locate(first), _locate(second)
+    if sys.platform != "linux" or not isinstance(system, fs.LocalFileSystem):
+        return False
+    rename = getattr(ctypes.CDLL(None), "renameat2", None)
+    arguments = _CURRENT_FOLDER, os.fsencode(one), _CURRENT_FOLDER, os.fsencode(other), _EXCHANGE
+    return rename is not None and rename(*arguments) == 0
+
+
+def duplicate(source: str, target: str) -> None:
+    """Give a file that never changes a second path; a local one shares its bytes with the first."""
+    (system, one), (_, other) = _locate(source), _locate(target)
+    if isinstance(system, fs.LocalFileSystem):
+        with suppress(FileExistsError):
+            os.link(one, other)
+    else:
+        system.copy_file(one, other)
+
+
+def create(path: str, content: bytes, claim: Callable[[str, str], None] = move) -> None:
+    """Write a new file so that it appears whole or not at all, or raise ``FileExistsError``.
+
+    Of simultaneous writers on a local disk, only one succeeds. Elsewhere that is up to ``claim``,
+    which moves the finished draft to ``path``.
+    """
     drafts = f"{posixpath.dirname(path)}/_drafts"
     make_folder(drafts)
     draft = f"{drafts}/{unique_name('draft')}"
     system, location = _locate(draft)
     with system.open_output_stream(location, compression=None) as stream:
         stream.write(content)
-    move(draft, path)
+    if not isinstance(system, fs.LocalFileSystem):
+        claim(draft, path)
+        return
+    try:
+        os.link(location, _locate(path)[1])
+    finally:
+        os.unlink(location)
 
 
 @contextmanager

@@ -1,11 +1,12 @@
 """Small DataFrame helpers. Columns are declared as a mapping from name to SQL type."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -33,6 +34,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds, as a balanced tree so that many do not exhaust the stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal out rows that are few but costly each, such as file names, to all cores.
 

@@ -1,10 +1,11 @@
 """Landing files: each one UTF-8 JSON array of a feed's records, in the feed's folder.
 
-Files travel as rows of ``FILE_COLUMNS``, whether they come from a folder, a stream or an export.
+Files travel as rows of ``FILE_COLUMNS``, whether they come from a folder or an export.
 They are read, written and moved by the executors.
 """
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,11 +24,14 @@ FILE_COLUMNS = {
     "conteudo": "string",
 }
 MAX_RECORDS_PER_FILE = 10_000
+MAX_INFERRED_COLUMNS = 1_000
 
 # Lineage names a file by this relative path, wherever the lakehouse lies.
 LINEAGE_PATH = "concat_ws('/', 'data/landing', entidade, nome_arquivo) AS filename"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+# Names that Spark's file sources skip, take for patterns or cannot turn into a path.
+_AWKWARD_NAME = re.compile(r"^[_.]|[:*?\\{}\[\]]")
 
 
 def waiting(folder: str) -> list[pa.fs.FileInfo]:
@@ -45,21 +49,25 @@ def eligible(file_rows: DataFrame, *feeds: Feed) -> DataFrame:
     return in_folders_of(file_rows, *feeds).where(F.col("nome_arquivo").endswith(SUFFIX))
 
 
-def read_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The waiting files of a feed, with their arrival in UTC; none if the folder is missing."""
-    if not files.exists(folder):
-        return frames.empty(spark, FILE_COLUMNS)
-    source = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
-    return as_delivery(_as_file_rows(source.load(files.qualified(folder)), feed), folder, feed)
+def read_files(
+    spark: SparkSession, folder: str, feed: Feed, listed: Sequence[pa.fs.FileInfo] | None = None
+) -> DataFrame:
+    """The ``listed`` or else all waiting files of a feed, with their arrival in UTC.
 
-
-def stream_files(spark: SparkSession, folder: str, feed: Feed, max_files: int) -> DataFrame:
-    """The files of a feed as they arrive, up to ``max_files`` in each batch."""
-    files.make_folder(folder)
-    source = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    # Spark would otherwise skip a file whose time is a week older than the newest that it has seen.
-    source = source.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
-    return _as_file_rows(source.load(files.qualified(folder), pathGlobFilter=f"*{SUFFIX}"), feed)
+    Spark reads them, except for empty ones and those with names that it cannot handle.
+    """
+    listed, folder = waiting(folder) if listed is None else listed, files.qualified(folder)
+    plain, awkward = [], []
+    for entry in listed:
+        is_plain = entry.size and not _AWKWARD_NAME.search(entry.base_name)
+        (plain if is_plain else awkward).append(entry)
+    parts = [frames.empty(spark, FILE_COLUMNS)]
+    if plain:
+        read = spark.read.format("binaryFile").load([f"{folder}/{e.base_name}" for e in plain])
+        parts.append(_as_file_rows(frames.packed(read, sum(e.size for e in plain)), feed))
+    if awkward:
+        parts.append(_as_file_rows(_fetched(spark, folder, awkward), feed))
+    return frames.stack(parts)
 
 
 def _as_file_rows(binary_files: DataFrame, feed: Feed) -> DataFrame:
@@ -72,17 +80,7 @@ def _as_file_rows(binary_files: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def as_delivery(file_rows: DataFrame, folder: str, feed: Feed) -> DataFrame:
-    """The files that Spark found in ``folder``, packed into tasks by their real size.
-
-    Those that its sources skip are added: empty ones and names that start with ``_`` or ``.``.
-    """
-    listed = waiting(folder)
-    file_rows = frames.packed(file_rows, sum(entry.size for entry in listed))
-    overlooked = [entry for entry in listed if entry.size == 0 or entry.base_name[0] in "_."]
-    if not overlooked:
-        return file_rows
-
+def _fetched(spark: SparkSession, folder: str, listed: Sequence[pa.fs.FileInfo]) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for position, path in enumerate(batch["path"].to_pylist()):
@@ -90,13 +88,12 @@ def as_delivery(file_rows: DataFrame, folder: str, feed: Feed) -> DataFrame:
 
     listing = pa.table(
         {
-            "path": [f"{files.qualified(folder)}/{entry.base_name}" for entry in overlooked],
-            "modificationTime": [entry.mtime for entry in overlooked],
-            "length": [entry.size for entry in overlooked],
+            "path": [f"{folder}/{entry.base_name}" for entry in listed],
+            "modificationTime": [entry.mtime for entry in listed],
+            "length": [entry.size for entry in listed],
         }
     )
-    fetched = file_rows.sparkSession.createDataFrame(listing).mapInArrow(fetch, _BINARY_FILE)
-    return file_rows.unionByName(_as_file_rows(fetched, feed))
+    return frames.spread(spark.createDataFrame(listing), "path").mapInArrow(fetch, _BINARY_FILE)
 
 
 def parse_files(file_rows: DataFrame, object_type: str) -> DataFrame:
@@ -112,45 +109,95 @@ def record_type(feed: Feed) -> str:
     return f"struct<{frames.ddl(dict.fromkeys(feed.columns, 'string'))}>"
 
 
-def records(parsed: DataFrame, feed: Feed) -> DataFrame:
+def records(parsed: DataFrame, feed: Feed, special_numbers: bool = False) -> DataFrame:
     """One row per record of the parsed files: the feed's columns and the ``filename``."""
     fields = (
-        f"{json_arrays.field_as(f'`{name}`', data_type)} AS `{name}`"
+        f"{json_arrays.field_as(f'`{name}`', data_type, special_numbers)} AS `{name}`"
         for name, data_type in feed.columns.items()
     )
     return parsed.selectExpr("inline(records)", LINEAGE_PATH).selectExpr(*fields, "filename")
 
 
 def tagged_records(file_rows: DataFrame) -> DataFrame:
-    """Each ``record`` of the sound files as a map whose values show their JSON type."""
+    """Each ``record`` of the sound files at its ``position``, as a map that shows JSON types."""
     tagged = file_rows.withColumn("conteudo", json_arrays.with_tagged_strings("conteudo"))
     parsed = parse_files(tagged, json_arrays.ANY_OBJECT)
-    return parsed.selectExpr("* EXCEPT (records)", "explode(records) AS record")
+    return parsed.selectExpr("* EXCEPT (records)", "posexplode(records) AS (position, record)")
+
+
+def rescued_values(file_rows: DataFrame, feed: Feed) -> DataFrame:
+    """The fields of the sound files that :func:`records` drops or turns into null.
+
+    A name that a record repeats counts once, with its last value.
+    """
+    keys = "map_keys(record)"
+    is_last = f"NOT array_contains(slice({keys}, at + 2, size(record)), entry.key)"
+    deduplicated = f"map_from_entries(filter(map_entries(record), (entry, at) -> {is_last}))"
+    once = f"if(size(array_distinct({keys})) = size(record), record, {deduplicated}) AS record"
+    known = f"key IN {tuple(f's{name}' for name in feed.columns)}"
+    text = "if(startswith(value, 's'), substr(value, 2), value)"
+    unparsable = " OR ".join(
+        f"key = 's{name}' AND value IS NOT NULL AND {json_arrays.field_as(text, kind)} IS NULL"
+        for name, kind in feed.columns.items()
+        if kind != "string"
+    )
+    record_id = json_arrays.untagged(f"record['s{feed.key}']")
+    return (
+        tagged_records(file_rows)
+        .selectExpr(LINEAGE_PATH, "position + 1L AS record_number", once)
+        .selectExpr("filename", "record_number", f"{record_id} AS record_id", "explode(record)")
+        .where(f"NOT {known} OR {unparsable}")
+        .selectExpr(
+            "* EXCEPT (key, value)",
+            "substr(key, 2) AS field_name",
+            f"if({known}, 'unparsable', 'unknown_field') AS reason",
+            f"{json_arrays.json_type('value')} AS json_type",
+            f"{json_arrays.as_json('value')} AS json_value",
+            "if(startswith(value, 's'), substr(value, 2), NULL) AS text_value",
+        )
+    )
 
 
-def inferred_records(file_rows: DataFrame) -> DataFrame:
+def inferred_records(file_rows: DataFrame, max_columns: int = MAX_INFERRED_COLUMNS) -> DataFrame:
     """The records of the sound files with a column for every field in them, and the ``filename``.
 
     A field that is always a whole number, a number or a boolean gets that type. Any other is text,
-    with objects and arrays as JSON.
+    with objects and arrays as JSON. A name that is taken, whatever its case, gets underscores at
+    its end; commoner fields choose first. Fields beyond ``max_columns`` are kept as text in a map,
+    ``other_fields``.
     """
-    types = (
+    commonest = (
         tagged_records(file_rows)
         .selectExpr("explode(record) AS (name, value)")
-        .groupBy(F.expr("substr(name, 2)"))
-        .agg(F.expr(json_arrays.common_type("value")))
-    )
-    fields = (
-        F.col("record")[name].cast(data_type).alias(name)
-        for name, data_type in sorted(types.collect())
+        .groupBy(F.expr("substr(name, 2) AS name"))
+        .agg(F.expr(json_arrays.common_type("value")), F.count("*").alias("n"))
+        .orderBy(F.desc("n"), "name")
+        .take(max_columns + 1)
     )
+    taken, fields = {"filename", "other_fields"}, {}
+    for name, data_type, _ in commonest[:max_columns]:
+        free_name = name
+        while free_name.casefold() in taken:
+            free_name += "_"
+        taken.add(free_name.casefold())
+        fields[name] = F.col("record")[name].cast(data_type).alias(free_name)
+    columns = [fields[name] for name in sorted(fields)]
+    if len(commonest) > max_columns:
+        others = F.map_filter("record", lambda name, _: ~name.isin(*fields))
+        columns.append(others.alias("other_fields"))
     parsed = parse_files(file_rows, json_arrays.ANY_OBJECT)
-    return parsed.selectExpr("explode(records) AS record", LINEAGE_PATH).select(*fields, "filename")
+    return parsed.selectExpr("explode(records) record", LINEAGE_PATH).select(*columns, "filename")
 
 
-def read_records(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The records of all sound files that wait in a feed's folder."""
-    return records(parse_files(read_files(spark, folder, feed), record_type(feed)), feed)
+def read_records(
+    spark: SparkSession, folder: str, feed: Feed, special_numbers: bool = False
+) -> DataFrame:
+    """The records of all sound files that wait in a feed's folder.
+
+    Set ``special_numbers`` to read back the quoted "NaN" and "Infinity" of :func:`write_records`.
+    """
+    parsed = parse_files(read_files(spark, folder, feed), record_type(feed))
+    return records(parsed, feed, special_numbers)
 
 
 def list_files(spark: SparkSession, folders: Mapping[str, str], label: str) -> DataFrame:

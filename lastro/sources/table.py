@@ -4,14 +4,12 @@ Spark cannot safely overwrite a folder that it is reading, and a stopped append
 rows behind. So every write goes to a folder of its own, and a small commit file then names the
 folders that make up the table::
 
-    <root>/_commits/000000000007.json
-    <root>/write=append-7-<id>/[<partition column>=<value>/]part-*.parquet
+    <root>/commits/000000000007.json
+    <root>/write=7-<id>/[<partition column>=<value>/]part-*.parquet
 
 A commit also carries *marks*: how far the table has got in its sources. As rows and marks change
-together, a job that is run again can tell what is left to do. A table has one writer at a time.
-
-Appended rows wait under ``_pending`` until their commit is written. So whoever lists the folder
-instead of the commits, such as a file stream, sees only committed appends, and each of them whole.
+together, a job that is run again can tell what is left to do. Of two writers that start from the
+same version, only one can commit.
 """
 
 import json
@@ -20,16 +18,23 @@ from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from typing import Any
+from functools import partial
+from typing import Any, Self
 
+from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lastro import runtime
 from lastro.sources import files, frames
 
 Marks = Mapping[str, Any]
 
 WRITE_COLUMN = "write"
-_WRITE = re.compile(rf"{WRITE_COLUMN}=[a-z]+-(?P<version>\d+)-\w+")
+# The mark of a table that otherwise only grows: the last version that changed or removed rows.
+REVISED = "revised"
+
+_WRITE = re.compile(rf"{WRITE_COLUMN}=(?P<version>\d+)-\w+")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -38,19 +43,24 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the non-null date or number that splits it and the order in its files."""
+    """A table's columns, the non-null date or number that splits it and the order in its files.
+
+    ``partition_by`` is one of the columns, or else the name of the SQL in ``partition_as``.
+    """
 
     columns: Mapping[str, str]
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    partition_as: str | None = None
 
 
-def partition_of(folder: str) -> str:
-    """The partition value, as text, of a folder of a partitioned table."""
-    return folder.rpartition("=")[2]
+def partition_of(folder: str) -> str | None:
+    """The partition value of a folder as text; None if it may hold rows of any."""
+    _, _, leaf = folder.partition("/")
+    return leaf.partition("=")[2] if leaf and _WRITE.match(folder) else None
 
 
-def _writes(folders: Iterable[str]) -> dict[str, int]:
+def writes_of(folders: Iterable[str]) -> dict[str, int]:
     """The writes that some folders belong to, each with the version that it was meant for."""
     matches = filter(None, map(_WRITE.match, folders))
     return {match[0]: int(match["version"]) for match in matches}
@@ -68,25 +78,34 @@ class Table:
     added: Sequence[str] = ()
     marks: Marks = field(default_factory=dict)
 
-    @classmethod
-    def open(cls, spark: SparkSession, root: str, layout: Layout) -> "Table":
-        """The latest version of the table at ``root``; version 0, empty, if there is none."""
-        table = cls(spark, files.qualified(root), layout)
-        return table.at(table._latest_version())._revealed()
+    def latest(self) -> Self:
+        """The table's newest version; version 0, empty, if it was never written."""
+        return self.at(self._latest_version())
 
-    def at(self, version: int) -> "Table":
+    def at(self, version: int) -> Self:
         """The table as it was at ``version``."""
-        commit = json.loads(files.read(self._commit_file(version))) if version else {}
-        return Table(self.spark, self.root, self.layout, version, **commit)
+        commit = {"folders": (), "added": (), "marks": {}}
+        if version:
+            commit = json.loads(files.read(self._commit_file(version)))
+        return replace(self, version=version, **commit)
 
     @property
     def partition_values(self) -> set[str]:
-        return {partition_of(folder) for folder in self.folders}
+        return {partition_of(folder) for folder in self.folders} - {None}
 
     def path(self, folder: str) -> str:
         """The URI of one of the table's folders."""
         return files.resolve(self.root, folder)
 
+    def files_of(self, folders: Sequence[str]) -> dict[str, dict[str, FileInfo]]:
+        """The data files of each folder, by their URI."""
+        return dict(zip(folders, files.in_parallel(files.data_files, map(self.path, folders))))
+
+    def folders_of(self, values: Iterable[Any]) -> list[str]:
+        """The folders that may hold rows of the given partition values."""
+        wanted = {None, *map(str, values)}
+        return [folder for folder in self.folders if partition_of(folder) in wanted]
+
     def unread(self, source: "Table", mark: str) -> list[str]:
         """The folders that an append-only ``source`` has gained since the version in ``mark``."""
         seen = self.marks.get(mark, 0)
@@ -95,127 +114,133 @@ class Table:
         later = range(seen + 1, source.version + 1)
         return [folder for version in later for folder in source.at(version).added]
 
+    def missed_revision(self, source: "Table", mark: str) -> bool:
+        """Whether ``source`` has changed rows since then, so that new ones alone will not do."""
+        return 0 < self.marks.get(mark, 0) < source.marks.get(REVISED, 0)
+
+    def changed_partitions(self, other: "Table") -> set[str | None]:
+        """The partitions whose folders differ from those of another version."""
+        return {partition_of(folder) for folder in set(self.folders) ^ set(other.folders)}
+
+    def changed_rows(self, other: "Table") -> DataFrame:
+        """The rows that only one of two versions has. Folders that they share are not read."""
+        own = self.scan(sorted(set(self.folders) - set(other.folders)))
+        theirs = self.scan(sorted(set(other.folders) - set(self.folders)))
+        balance = own.selectExpr("*", "1 AS _side").union(theirs.selectExpr("*", "-1"))
+        differing = balance.groupBy(own.columns).agg(F.expr("sum(_side) AS _side"))
+        return differing.where("_side <> 0").drop("_side")
+
     def retired(self, before: datetime) -> list[str]:
-        """The paths of writes that were already replaced or abandoned at the time ``before``."""
+        """The paths of folders that were already replaced or abandoned at the time ``before``."""
 
         def is_later(version: int) -> bool:
             return files.stat(self._commit_file(version)).mtime >= before
 
         then = self.at(bisect_left(range(1, self.version + 1), True, key=is_later))
-        needed = _writes([*then.folders, *self.folders])
-        return sorted(
-            f"{parent}/{name}"
-            for parent in (self.root, self._pending)
-            for name, version in _writes(e.base_name for e in files.entries(parent)).items()
-            if version <= then.version and name not in needed
-        )
+        needed, unneeded = {*then.folders, *self.folders}, []
+        in_use = writes_of(needed)
+        for write, version in writes_of(files.subfolders(self.root)).items():
+            if version <= then.version and write not in needed:
+                parts = (f"{write}/{leaf}" for leaf in files.subfolders(self.path(write)))
+                unneeded += set(parts) - needed if write in in_use else [write]
+        return sorted(map(self.path, unneeded))
 
     def rows(self) -> DataFrame:
         """All rows of this version."""
         return self.scan(self.folders)
 
     def partitions(self, values: Iterable[Any]) -> DataFrame:
-        """The rows of the partitions with the given values; no other folder is even listed."""
-        wanted = {str(value) for value in values}
-        return self.scan([folder for folder in self.folders if partition_of(folder) in wanted])
+        """The rows in the :meth:`folders_of` some partitions; no other folder is even listed."""
+        return self.scan(self.folders_of(values))
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders."""
-        columns = self.layout.columns
-        if not folders:
-            return frames.empty(self.spark, columns)
-        reader = self.spark.read.schema(frames.ddl(columns))
-        paths = [self.path(folder) for folder in folders]
-        if self.layout.partition_by is None:
-            return reader.parquet(*paths)
-        return frames.typed(reader.option("basePath", self.root).parquet(*paths), columns)
+        return self._read([self.path(folder) for folder in folders])
 
-    def stream(self) -> DataFrame:
-        """The appended rows as a stream. Rewriting them, as compaction does, adds nothing to it."""
-        if not files.moves_folders(self.root):
-            raise ValueError(f"cannot stream {self.root}: its appends do not appear all at once")
-        source = self.spark.readStream.schema(frames.ddl(self.layout.columns))
-        return source.parquet(f"{self.root}/{WRITE_COLUMN}=append-*")
+    def commits(self) -> DataFrame:
+        """A stream with a row for every commit."""
+        files.make_folder(self.path("commits"))
+        return self.spark.readStream.text(self.path("commits"))
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> Self:
         """Add ``rows`` to those that the table has."""
-        return self.attach(self.stage_append(rows), marks)
+        return self.attach(self.stage(rows), marks)
 
-    def attach(self, folders: Sequence[str], marks: Marks | None = None) -> "Table":
+    def attach(self, folders: Sequence[str], marks: Marks | None = None) -> Self:
         """Append Parquet data that is already written, here or at a URI, without copying it."""
-        return self.commit([*self.folders, *folders], marks, added=folders)._revealed()
+        return self.commit([*self.folders, *folders], marks, added=folders)
+
+    def attach_named(self, owner: "Table", mark: str) -> Self:
+        """Append, once, the staged folders that a ``mark`` of another table names.
 
-    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
+        This lets a side table change with its ``owner`` as if they had a single commit.
+        """
+        folders = owner.marks.get(mark)
+        if not folders or self.marks.get(mark) == folders:
+            return self
+        return self.attach(folders, {mark: folders})
+
+    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> Self:
         """Put ``rows``, which may be computed from this version, in place of all others."""
         return self.commit(self.stage(rows), marks)
 
     def replace_partitions(
         self, values: Iterable[Any], rows: DataFrame, marks: Marks | None = None
-    ) -> "Table":
-        """Put ``rows`` in place of the partitions with the given values; the rest stay as is."""
-        replaced = {str(value) for value in values}
-        kept = [folder for folder in self.folders if partition_of(folder) not in replaced]
+    ) -> Self:
+        """Put ``rows`` in place of what :meth:`partitions` reads; the rest stays as it is."""
+        replaced = set(self.folders_of(values))
+        kept = [folder for folder in self.folders if folder not in replaced]
         return self.commit([*kept, *self.stage(rows)], marks)
 
-    def mark(self, marks: Marks) -> "Table":
+    def mark(self, marks: Marks) -> Self:
         """Record progress without changing any row."""
         return self.commit(self.folders, marks)
 
-    def new_folder(self, kind: str) -> str:
-        """An unused folder name that tells the kind of write and the version it is meant for."""
-        return files.unique_name(f"{WRITE_COLUMN}={kind}-{self.version + 1}")
+    def new_folder(self) -> str:
+        """An unused folder name that tells the version it is meant for."""
+        return files.unique_name(f"{WRITE_COLUMN}={self.version + 1}")
 
     def stage(self, rows: DataFrame) -> list[str]:
-        """Write ``rows`` for a later :meth:`commit`, and return their folders."""
-        return self._write(rows, self.root, "rewrite")
+        """Write ``rows`` for a later :meth:`commit` or :meth:`attach`, and return their folders."""
+        name, layout = self.new_folder(), self.layout
+        rows, partition = frames.typed(rows, layout.columns), layout.partition_by
+        if partition is None:
+            rows.write.parquet(self.path(name), compression="zstd")
+            return [name]
+        rows = rows.withColumn(partition, F.expr(layout.partition_as or partition))
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        rows = rows.hint("rebalance", partition).sortWithinPartitions(partition, *layout.sort_by)
+        rows.write.parquet(self.path(name), partitionBy=partition, compression="zstd")
+        written = files.subfolders(self.path(name))
+        return [f"{name}/{leaf}" for leaf in written if leaf.startswith(f"{partition}=")]
 
-    def stage_append(self, rows: DataFrame) -> list[str]:
-        """Write ``rows`` for a later :meth:`attach`, and return the folders that they will have."""
-        parent = self._pending if files.moves_folders(self.root) else self.root
-        return self._write(rows, parent, "append")
+    def stage_partition(self, rows: DataFrame, value: Any) -> list[str]:
+        """Stage rows that are all known to belong to one partition, without a shuffle."""
+        folder = f"{self.new_folder()}/{self.layout.partition_by}={value}"
+        frames.typed(rows, self.layout.columns).write.parquet(self.path(folder), compression="zstd")
+        return [folder]
 
     def commit(
         self, folders: Sequence[str], marks: Marks | None = None, added: Sequence[str] = ()
-    ) -> "Table":
+    ) -> Self:
         """Make ``folders`` the table's content; ``added`` are those that hold new rows."""
         commit = {"folders": folders, "added": added, "marks": {**self.marks, **(marks or {})}}
+        claim = partial(runtime.move_exclusively, self.spark)
         try:
-            files.create(self._commit_file(self.version + 1), json.dumps(commit).encode())
+            files.create(self._commit_file(self.version + 1), json.dumps(commit).encode(), claim)
         except FileExistsError as error:
             message = f"{self.root} has moved on from version {self.version}"
             raise ConcurrentWriteError(message) from error
         return replace(self, version=self.version + 1, **commit)
 
-    @property
-    def _pending(self) -> str:
-        return f"{self.root}/_pending"
-
-    def _write(self, rows: DataFrame, parent: str, kind: str) -> list[str]:
-        name = self.new_folder(kind)
-        rows = frames.typed(rows, self.layout.columns)
-        partition = self.layout.partition_by
-        if partition is None:
-            rows.write.parquet(f"{parent}/{name}", compression="zstd")
-            return [name]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", partition)
-        rows = rows.sortWithinPartitions(partition, *self.layout.sort_by)
-        rows.write.parquet(f"{parent}/{name}", partitionBy=partition, compression="zstd")
-        written = (entry.base_name for entry in files.entries(f"{parent}/{name}"))
-        return sorted(f"{name}/{leaf}" for leaf in written if leaf.startswith(f"{partition}="))
-
-    def _revealed(self) -> "Table":
-        """This version with its appends in place. If their writer stopped, the next job does it."""
-        for name in _writes(self.added):
-            pending = f"{self._pending}/{name}"
-            try:
-                if files.exists(pending):
-                    files.move(pending, self.path(name))
-            except OSError:
-                # Another job that opened the table may have been faster.
-                if files.exists(pending):
-                    raise
-        return self
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        columns = self.layout.columns
+        if not paths:
+            return frames.empty(self.spark, columns)
+        reader = self.spark.read.schema(frames.ddl(columns))
+        if self.layout.partition_by not in columns:
+            return reader.parquet(*paths, recursiveFileLookup=True)
+        return frames.typed(reader.option("basePath", self.root).parquet(*paths), columns)
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing years of them."""
@@ -229,4 +254,4 @@ class Table:
         return bisect_left(range(1, beyond), True, key=is_missing)
 
     def _commit_file(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:012d}.json"
+        return self.path(f"commits/{version:012d}.json")

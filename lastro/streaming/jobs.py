@@ -1,8 +1,8 @@
 """Streams from landing to bronze and from bronze to silver.
 
 The stored tables are the state, so there is no watermark and no row is ever too late. A batch that
-Spark replays changes nothing: bronze records the last batch that it took, and merges can be
-repeated. A table has one writer at a time, so stop its stream before running the scheduled job.
+Spark replays changes nothing: loaded files have left landing, and each table records how far it has
+read. A table has one writer at a time, so stop its stream before running the scheduled job.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,17 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lastro import runtime
 from lastro.lakehouse import Lakehouse
-from lastro.layers import silver
 from lastro.model import feeds, tables
 from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
 from lastro.plans import catalog, ingest, merge
-from lastro.sources import landing
+from lastro.sources import frames
+from lastro.streaming.arrivals import arrivals
 from lastro.streaming.views import ALL_VIEWS
 from lastro.streaming.views.base import View
 
 EVERY_MINUTE = "1 minute"
-MAX_FILES_PER_BATCH = 100_000
 
 
 def start_all(lake: Lakehouse, every: str = EVERY_MINUTE) -> list[StreamingQuery]:
@@ -45,32 +44,24 @@ def catch_up(lake: Lakehouse) -> None:
 def drain_landing(lake: Lakehouse, chosen: Sequence[Feed]) -> None:
     """Stream the waiting files of some feeds into bronze, and stop when none is left."""
     wait_for([start_ingestion(lake, feed, every=None) for feed in chosen])
-    # A stream does not wake for a hidden name or for one that it has seen before.
-    for feed in chosen:
-        ingest.ingest(lake, feed)
 
 
 def start_ingestion(
     lake: Lakehouse,
     feed: Feed,
     every: str | None = EVERY_MINUTE,
-    max_files: int = MAX_FILES_PER_BATCH,
+    max_files: int = ingest.MAX_FILES_PER_LOAD,
 ) -> StreamingQuery:
     """Load a feed's files into bronze as they arrive, and put each away once its rows are stored.
 
     ``every`` is the trigger interval; with None the stream ends when the waiting files are done.
+    Each trigger takes whatever is waiting, in loads of up to ``max_files``.
     """
-    folder = lake.landing(feed)
 
-    def load(file_rows: DataFrame, batch: int) -> None:
-        # Batches are numbered within a checkpoint, and the stream's id lasts as long as that.
-        stream = f"stream:{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        table = ingest.settled_bronze(lake, feed)
-        if table.marks.get(stream, -1) < batch:
-            delivery = landing.as_delivery(file_rows, folder, feed)
-            ingest.load(lake, feed, table, delivery, marks={stream: batch})
+    def load(_arrival: DataFrame, _batch: int) -> None:
+        ingest.ingest(lake, feed, max_files=max_files)
 
-    arriving = landing.stream_files(lake.spark, folder, feed, max_files)
+    arriving = arrivals(lake.spark, lake.landing(feed))
     return _start(arriving, load, lake.checkpoint(f"landing_{feed.name}"), every)
 
 
@@ -82,29 +73,21 @@ def start_merging(
 ) -> StreamingQuery:
     """Validate, type and merge new bronze loads, updating the given views after each batch.
 
-    A batch takes all loads that are new, so that versions of a key meet in their proper order.
+    The stream follows bronze's commits, not its files. A batch takes all loads that are new, so
+    that versions of a key meet in their proper order.
     """
 
-    def merge_and_fold(versions: DataFrame) -> None:
-        merge.merge(lake.silver(table), table, versions)
+    def merge_and_fold() -> None:
+        merge.update_table(lake, table)
         catalog.follow_silver_table(lake, table)
         runtime.for_each(lake.spark, lambda view: view.update(lake), views)
 
-    def process(versions: DataFrame, _batch: int) -> None:
+    def process(_commits: DataFrame, _batch: int) -> None:
         quarantines = (partial(merge.update_quarantine, lake, feed) for feed in table.feeds)
-        runtime.together(lake.spark, partial(merge_and_fold, versions), *quarantines)
-
-    _merge_adopted_history(lake, table)
-    arriving = silver.versions(table, {feed: lake.bronze(feed).stream() for feed in table.feeds})
-    return _start(arriving, process, lake.checkpoint(f"silver_{table.name}"), every)
+        runtime.together(lake.spark, merge_and_fold, *quarantines)
 
-
-def _merge_adopted_history(lake: Lakehouse, table: SilverTable) -> None:
-    """History that bronze took over from an export never arrives by stream, so it goes first."""
-    merged = lake.silver(table).marks
-    adopted = {feed: lake.bronze(feed).marks.get(ingest.LAST_ADOPTION, 0) for feed in table.feeds}
-    if any(merged.get(feed.name, 0) < version for feed, version in adopted.items()):
-        merge.update_table(lake, table)
+    commits = frames.stack(lake.bronze(feed).commits() for feed in table.feeds)
+    return _start(commits, process, lake.checkpoint(f"silver_{table.name}"), every)
 
 
 def _start(

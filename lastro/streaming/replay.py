@@ -46,7 +46,7 @@ def replay_loads(
 
     def stage(feed: Feed) -> list[list[str]]:
         loads = [history[feed].where(during(LOADED_AT, *span)) for span in spans]
-        return runtime.for_each(lake.spark, lake.bronze(feed).stage_append, loads)
+        return runtime.for_each(lake.spark, lake.bronze(feed).stage, loads)
 
     for wave in zip(*runtime.for_each(lake.spark, stage, table.feeds)):
         for feed, folders in zip(table.feeds, wave):

@@ -1,5 +1,7 @@
 """Live account balances."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,10 @@ from lastro.functions import money
 from lastro.lakehouse import Lakehouse
 from lastro.layers.parties import INSTRUMENT, instruments
 from lastro.model import tables
+from lastro.model.labels import CARD_CHANNEL, PIX_CHANNEL
 from lastro.reports import ledger
-from lastro.sources.table import Layout, Table
+from lastro.sources import buckets, frames
+from lastro.sources.table import Table
 from lastro.streaming.views.base import Totals
 
 
@@ -20,23 +24,25 @@ class Balances(Totals):
     """
 
     name = "balances"
-    layout = Layout(
+    layout = buckets.layout(
         {
             "canal": "string",
             "instrument": "string",
             "moved": money.TOTAL,
             "n_movements": "bigint",
             "last_movement": "timestamp_ntz",
-        }
+        },
+        "instrument",
     )
     combine = {"moved": "sum", "n_movements": "sum", "last_movement": "max"}
-    per_account = Layout(
+    per_account = buckets.layout(
         {
             "id_conta": "string",
             "balance": money.TOTAL,
             "n_movements": "bigint",
             "last_movement": "timestamp_ntz",
-        }
+        },
+        "id_conta",
     )
 
     def aggregate(self, transactions: DataFrame) -> DataFrame:
@@ -60,14 +66,31 @@ class Balances(Totals):
         inputs = (super().update(lake), lake.silver(tables.CARDS), lake.silver(tables.ACCOUNTS))
         marks = {"input_versions": [table.version for table in inputs]}
         balances = self._balances(lake)
-        if balances.marks == marks:
+        if marks.items() <= balances.marks.items():
             return balances
-        return balances.overwrite(_by_account(*(table.rows() for table in inputs)), marks)
+        totals, cards, accounts = (table.rows() for table in inputs)
+
+        def restated(stored: DataFrame, ids: DataFrame) -> DataFrame:
+            fresh = _by_account(totals, cards, accounts.join(ids, "id_conta", "left_semi"))
+            return stored.join(ids, "id_conta", "left_anti").unionByName(fresh)
+
+        seen = balances.marks.get("input_versions")
+        outdated = _outdated_accounts(inputs, seen) if seen else accounts.select("id_conta")
+        return buckets.rewrite(balances, outdated, restated, marks)
 
     def _balances(self, lake: Lakehouse) -> Table:
         return lake.table(self.per_account, "views", self.name)
 
 
+def _outdated_accounts(inputs: Sequence[Table], seen: Sequence[int]) -> DataFrame:
+    """The accounts whose totals, cards or own row differ from the versions that were ``seen``."""
+    totals, cards, accounts = (now.changed_rows(now.at(then)) for now, then in zip(inputs, seen))
+    used = totals.where(f"canal = '{CARD_CHANNEL}'").selectExpr("instrument AS id_cartao")
+    paying = totals.where(f"canal = '{PIX_CHANNEL}'").selectExpr("instrument AS id_conta")
+    concerned = (inputs[1].rows().join(used, "id_cartao", "left_semi"), paying, cards, accounts)
+    return frames.stack(rows.select("id_conta") for rows in concerned).dropna().distinct()
+
+
 def _by_account(totals: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
     return (
         instruments(cards, accounts, "saldo_inicial")

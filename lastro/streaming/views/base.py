@@ -3,7 +3,7 @@
 Silver has already settled which version of a transaction counts, and never changes it. So a view
 only has to fold in the rows appended since the silver version that it last saw. That version is
 committed with the view's rows, which makes an update safe to repeat and lets a view that is added
-later catch up by itself.
+later catch up by itself. Only after a rollback does a view start afresh.
 """
 
 from abc import ABC, abstractmethod
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from lastro import runtime
 from lastro.lakehouse import Lakehouse
 from lastro.model import tables
-from lastro.sources.table import Layout, Marks, Table
+from lastro.plans import compaction
+from lastro.sources import buckets
+from lastro.sources.table import REVISED, Layout, Marks, Table
 
 WEEK = timedelta(weeks=1)
 SOURCE_VERSION = "source_version"
@@ -46,10 +48,13 @@ class View(ABC):
     def update(self, lake: Lakehouse) -> Table:
         """Fold in whatever the source has gained since the last update."""
         stored, source = self.stored(lake), self.source(lake)
+        if stored.missed_revision(source, SOURCE_VERSION):
+            stored = stored.commit([], {SOURCE_VERSION: 0, REVISED: stored.version + 1})
         new = stored.unread(source, SOURCE_VERSION)
         if not new:
             return stored
-        return self.fold(lake, stored, source.scan(new), {SOURCE_VERSION: source.version})
+        folded = self.fold(lake, stored, source.scan(new), {SOURCE_VERSION: source.version})
+        return compaction.keep_compact(folded)
 
 
 class Totals(View):
@@ -68,6 +73,8 @@ class Totals(View):
         partition = self.layout.partition_by
         if partition is None:
             return stored.overwrite(self._combined(stored.rows(), self.aggregate(new)), marks)
+        if partition == buckets.BUCKET:
+            return buckets.rewrite(stored, self.aggregate(new), self._combined, marks)
         with runtime.temporary_scratch(lake.spark) as steps:
             delta, (touched,) = runtime.materialize_and_measure(
                 self.aggregate(new), F.collect_set(partition), within=steps

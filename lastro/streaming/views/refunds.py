@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro import runtime
 from lastro.functions import money
 from lastro.functions.clock import micros, ticks
 from lastro.lakehouse import Lakehouse
@@ -13,6 +14,7 @@ from lastro.layers.parties import payments
 from lastro.model import feeds
 from lastro.model.labels import REFUND
 from lastro.operators.joins import tiled_pairs
+from lastro.sources import frames
 from lastro.sources.table import Layout, Marks, Table
 from lastro.streaming.views.base import SOURCE_VERSION, View
 
@@ -72,11 +74,12 @@ class RefundPairs(View):
         nearby = {period + step for period in periods for step in (-1, 0, 1)}
         seen = self.transfers.stored(lake).at(stored.marks.get(SOURCE_VERSION, 0))
         old = seen.partitions(nearby)
-        pairs = _matches(new, old.unionByName(new)).unionByName(_matches(old, new))
-        return stored.append(pairs, marks)
+        with runtime.temporary_scratch(lake.spark) as steps:
+            sides = ((new, old.unionByName(new)), (old, new))
+            return stored.append(frames.stack(_matches(*pair, steps) for pair in sides), marks)
 
 
-def _matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
+def _matches(later: DataFrame, earlier: DataFrame, steps: str) -> DataFrame:
     """Pair the refunds in ``later`` with opposite, equal transfers in ``earlier`` shortly before.
 
     The join includes the period, so a refund meets only transfers of its own and the one before.
@@ -89,8 +92,9 @@ def _matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
         "tick AS refunded",
         "explode(array(period - 1, period)) AS period",
     )
+    alike = ["id_conta_origem", "id_conta_destino", "valor", "period"]
     return (
-        tiled_pairs(refunds, earlier, ["id_conta_origem", "id_conta_destino", "valor", "period"])
+        tiled_pairs(refunds, earlier, alike, steps)
         .withColumnRenamed("id_transacao", "original_id")
         .selectExpr("refund_id", "original_id", "valor", "refunded - tick AS gap_micros")
         .where(f"gap_micros BETWEEN 1 AND {micros(REFUND_PERIOD)}")

@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastro import runtime
 from lastro.functions import money
 from lastro.functions.clock import micros, ticks
 from lastro.lakehouse import Lakehouse
@@ -13,15 +14,21 @@ from lastro.model import feeds
 from lastro.model.labels import APPROVED
 from lastro.operators.ordered import merge_spans
 from lastro.sources.table import Layout, Marks, Table
-from lastro.streaming.views.base import WEEK, View
+from lastro.streaming.views.base import View
 
 SESSION_GAP = timedelta(minutes=30)
 
+_DAY = timedelta(days=1)
+_SESSION = ["id_cartao", "session_start"]
+# The mark that tells over how many midnights the longest session so far has run.
+_LONGEST = "longest"
+
 
 class CardSessions(View):
     """New purchases count as sessions of one, and are merged with their cards' stored sessions.
 
-    Sessions are filed by the week that they end in, so weeks before a batch's first purchase stay.
+    Sessions are filed by the day that they end on. A batch reads the days near its purchases, and
+    rewrites those on which a session of its cards may have changed.
     """
 
     name = "card_sessions"
@@ -32,9 +39,9 @@ class CardSessions(View):
             "session_end": "timestamp_ntz",
             "n_transacoes": "bigint",
             "valor_approved": money.TOTAL,
-            "week": "bigint",
+            "day": "bigint",
         },
-        partition_by="week",
+        partition_by="day",
     )
 
     def fold(self, lake: Lakehouse, stored: Table, new: DataFrame, marks: Marks) -> Table:
@@ -45,21 +52,47 @@ class CardSessions(View):
             "1L AS n_transacoes",
             f"if(status = {APPROVED}, valor_total_transacao, 0) AS valor_approved",
         )
-        (earliest,) = arrived.select(F.min(ticks("session_start"))).first()
-        if earliest is None:
-            return stored.mark(marks)
-        first_week = (earliest - micros(SESSION_GAP)) // micros(WEEK)
-        weeks = [week for week in stored.partition_values if int(week) >= first_week]
-        recent = stored.partitions(weeks).drop("week")
-        cards = arrived.select("id_cartao").distinct()
-        merged = merge_spans(
-            recent.join(cards, "id_cartao", "left_semi").unionByName(arrived),
-            key="id_cartao",
-            start="session_start",
-            end="session_end",
-            gap=SESSION_GAP,
-            sums=["n_transacoes", "valor_approved"],
-        )
-        sessions = recent.join(cards, "id_cartao", "left_anti").unionByName(merged)
-        filed = sessions.withColumn("week", ticks("session_end", WEEK))
-        return stored.replace_partitions(weeks, filed, marks)
+        with runtime.temporary_scratch(lake.spark) as steps:
+            visits, (days,) = runtime.materialize_and_measure(
+                arrived.select("id_cartao", _days(SESSION_GAP)).distinct(),
+                F.collect_set("day"),
+                within=steps,
+            )
+            if not days:
+                return stored.mark(marks)
+            longest = stored.marks.get(_LONGEST, 0)
+            ends = [int(value) for value in stored.partition_values]
+            nearby = [end for end in ends if any(day <= end <= day + longest for day in days)]
+            absorbed = _visited(stored.partitions(nearby), visits)
+            merged = merge_spans(
+                absorbed.unionByName(arrived),
+                key="id_cartao",
+                start="session_start",
+                end="session_end",
+                gap=SESSION_GAP,
+                sums=["n_transacoes", "valor_approved"],
+            )
+            changes, (touched, midnights) = runtime.materialize_and_measure(
+                merged.selectExpr("*", "true AS is_new").union(absorbed.selectExpr("*", "false")),
+                F.collect_set(ticks("session_end", _DAY)),
+                F.max(ticks("session_end", _DAY) - ticks("session_start", _DAY)),
+                within=steps,
+            )
+            kept = stored.partitions(touched).join(changes, _SESSION, "left_anti").drop("day")
+            sessions = kept.unionByName(changes.where("is_new").drop("is_new"))
+            filed = sessions.withColumn("day", ticks("session_end", _DAY))
+            marks = {**marks, _LONGEST: max(longest, midnights)}
+            return stored.replace_partitions(touched, filed, marks)
+
+
+def _days(margin: timedelta = timedelta()) -> Column:
+    """A row for each ``day`` that a session reaches, if it is extended by a margin at both ends."""
+    first, last = ticks("session_start") - micros(margin), ticks("session_end") + micros(margin)
+    days = (F.call_function("div", end, F.lit(micros(_DAY))) for end in (first, last))
+    return F.explode(F.sequence(*days)).alias("day")
+
+
+def _visited(sessions: DataFrame, visits: DataFrame) -> DataFrame:
+    """The sessions that reach a day of their card's ``visits``."""
+    each_day = sessions.drop("day").select("*", _days())
+    return each_day.join(visits, ["id_cartao", "day"], "left_semi").drop("day").distinct()

@@ -4,10 +4,11 @@ All names, documents and contact details here are made up for the tests.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -144,6 +145,19 @@ def names_in(uri: str) -> list[str]:
     return sorted(path.name for path in local(uri).glob("*") if path.is_file())
 
 
+def plain_rows(uri: str, columns: Iterable[str]) -> list[tuple]:
+    """What an outsider finds in every Parquet file beneath a folder, whatever its name."""
+    paths = [str(path) for path in local(uri).rglob("*") if path.is_file()]
+    if not paths:
+        return []
+    rows = duckdb.connect().read_parquet(paths, hive_partitioning=True)
+    return rows.select(*(f'"{name}"' for name in columns)).fetchall()
+
+
+def versions_of(lake: Lakehouse) -> dict[str, int]:
+    return {table.root: table.version for table in lake.all_tables()}
+
+
 def write_export(
     folder: Path,
     history: Mapping[Feed, Sequence[dict]],

@@ -1,6 +1,6 @@
 """Stopping a job just before or after one of its commits, as a crash would."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -24,3 +24,23 @@ def stopped_at(table_name: str, committed: bool = False) -> Iterator[None]:
         patch.setattr(Table, "commit", stopping)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def stops_after_call(number: int, owner: object, name: str, job: Callable[[], object]) -> bool:
+    """Run a job, but fail after its ``number``-th call of a function. Tells if it got that far."""
+    function, calls = getattr(owner, name), []
+
+    def stopping(*arguments, **options):
+        result = function(*arguments, **options)
+        calls.append(name)
+        if len(calls) >= number:
+            raise KeyboardInterrupt
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, stopping)
+        try:
+            job()
+        except KeyboardInterrupt:
+            return True
+    return False

@@ -2,17 +2,21 @@
 
 import json
 import os
+import re
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from lastro import runtime
+from lastro.bank import ExportedBank
+from lastro.layers import integrity, silver
 from lastro.layers import queries as layers
-from lastro.layers import silver
 from lastro.model import feeds, star, tables
 from lastro.plans import catalog, ingest, merge, publish, runs
 from lastro.plans import queries as rehearsals
+from lastro.plans.replay import merge_history
 from lastro.sources import landing
 from lastro.sources.table import ConcurrentWriteError, partition_of
 from tests.compare import Expected, assert_same_rows, rows_of
@@ -89,6 +93,58 @@ def test_file_that_reuses_a_name_is_loaded_and_archived_too(lake):
     assert sorted(records[0]["id_cartao"] for records in archived) == ["first", "second"]
 
 
+def test_load_rescues_what_bronze_cannot_hold(lake):
+    feed = feeds.TRANSFERS
+    nested = {"s": ['q"\\', 1.5, None, {"é": "s"}]}
+    drifted = record(feed, id_transacao="a", valor="R$ 12,50", extra=nested, Valor=None)
+    repeating = '{"valor": "N/D", "valor": 1, "x": 1, "x": "[b]"}'
+    fine = json.dumps(record(feed, valor="12.5"))
+    records = ", ".join([fine, json.dumps(drifted), repeating, '{"valor": true}'])
+    deliver(lake, feed, "a.json", f"[{records}]")
+    deliver(lake, feed, "cut.json", json.dumps([drifted])[:-1])
+    ingest.ingest(lake, feed, MONDAY)
+    rescued = lake.rescued(feed).rows().orderBy("record_number", "field_name").collect()
+    assert [(*r[1:6], json.loads(r.json_value), r.text_value) for r in rescued] == [
+        (2, "a", "Valor", "unknown_field", "null", None, None),
+        (2, "a", "extra", "unknown_field", "object", nested, None),
+        (2, "a", "valor", "unparsable", "string", "R$ 12,50", "R$ 12,50"),
+        (3, None, "x", "unknown_field", "string", "[b]", "[b]"),
+        (4, None, "valor", "unparsable", "boolean", True, None),
+    ]
+    assert {(r[0], r[-1]) for r in rescued} == {("data/landing/transacoes_pix/a.json", MONDAY)}
+
+
+def test_rescued_values_of_an_export_are_those_that_python_finds(spark, awkward_export):
+    columns, expected = {feed.name: feed.columns for feed in feeds.ALL}, Counter()
+    landed = Expected(awkward_export).rows("landed_records", "SELECT entidade, record FROM result")
+    for name, text in landed:
+        for field, value in json.loads(text).items():
+            is_lost = isinstance(value, str) and not re.fullmatch(r"-?[\d.]+", value)
+            if field not in columns[name] or (columns[name][field] != "string" and is_lost):
+                expected[name, field, json.dumps(value)] += 1
+    found = rehearsals.bronze_rescued_values(spark, awkward_export).collect()
+    values = ((r.entidade, r.field_name, json.dumps(json.loads(r.json_value))) for r in found)
+    assert Counter(values) == expected
+
+
+@pytest.mark.parametrize("committed", [False, True])
+@pytest.mark.parametrize("table", ["bronze/cartoes", "rescued/cartoes"])
+def test_stopped_load_rescues_each_value_once(lake, table, committed):
+    deliver(lake, feeds.CARDS, "a.json", [record(feeds.CARDS, extra=1)])
+    with stopped_at(table, committed):
+        ingest.ingest(lake, feeds.CARDS)
+    ingest.ingest(lake, feeds.CARDS)
+    assert lake.rescued(feeds.CARDS).rows().count() == lake.bronze(feeds.CARDS).rows().count() == 1
+
+
+def test_merging_a_history_twice_quarantines_it_once(spark, lake, tmp_path):
+    history = {feeds.CARDS: [row(feeds.CARDS, status="perdido")] * 2}
+    bank = ExportedBank(spark, write_export(tmp_path / "export", history))
+    for _ in range(2):
+        merge_history(lake, bank, tables.CARDS)
+    assert lake.rejects(feeds.CARDS).rows().count() == 2
+
+
 def test_upserts_give_the_same_table_in_any_order_and_twice(spark, lake):
     feed, table = feeds.CARDS, tables.CARDS
     old = [row(feed, MONDAY), row(feed, MONDAY, id_cartao="left out later")]
@@ -184,6 +240,32 @@ def test_gold_refresh_rewrites_only_outdated_dates_and_equals_a_rebuild(lake):
     assert rows_of(refreshed(rebuild=True).rows()) == rows_of(after.rows())
 
 
+def test_scheduled_checks_read_only_changed_dates_and_equal_a_full_check(lake, monkeypatch):
+    checked, findings = [], integrity.findings
+
+    def spying(gold, *others):
+        checked.append(gold[star.FACTS].count())
+        return findings(gold, *others)
+
+    def refreshed():
+        update_silver(lake)
+        publish.refresh_gold(lake)
+        return dict(lake.integrity_report().rows().collect())
+
+    monkeypatch.setattr(integrity, "findings", spying)
+    days = [datetime(2024, 1, day) for day in (1, 2, 3)]
+    load(lake, feeds.ACCOUNTS, row(feeds.ACCOUNTS))
+    load(lake, feeds.TRANSFERS, *(row(feeds.TRANSFERS, id_transacao=str(at), at=at) for at in days))
+    assert refreshed()["fact_orphan_cliente"] == refreshed()["fact_orphan_cliente"] == 3
+    load(lake, feeds.TRANSFERS, row(feeds.TRANSFERS, at=days[0], id_conta_origem="unknown"))
+    assert refreshed()["fact_orphan_cliente"] == 3
+    load(lake, feeds.CUSTOMERS, row(feeds.CUSTOMERS))
+    report = refreshed()
+    assert checked == [3, 2, 0]
+    assert (report["fact_orphan_cliente"], report["fact_orphan_conta"]) == (0, 1)
+    assert report == dict(publish.check_folders(lake).collect())
+
+
 def test_creating_a_table_that_exists_with_other_columns_fails(spark, lake):
     spark.sql(f"CREATE DATABASE {lake.database}")
     spark.sql(f"CREATE TABLE {lake.database}.contas_clientes (other int) USING parquet")

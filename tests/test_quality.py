@@ -39,7 +39,7 @@ def test_inferred_columns_hold_every_field_of_the_sound_files(spark, lake):
     deliver(lake, feeds.TRANSFERS, "a.json", [first, second])
     deliver(lake, feeds.TRANSFERS, "cut.json", '[{"never": 1}')
     read = layers.scan_landing_inferred(spark, lake.root).drop("filename")
-    texts = dict.fromkeys(["N", "a.b", "mixed", "none"], "string")
+    texts = dict.fromkeys(["N_", "a.b", "mixed", "none"], "string")
     assert dict(read.dtypes) == texts | {"n": "bigint", "ok": "boolean", "valor": "double"}
     assert rows_of(read) == [
         (None, '{"c":[1]}', "5", 1, None, True, 2.0),

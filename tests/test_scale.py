@@ -1,6 +1,7 @@
 """What small data does not show by itself: pruned scans, split keys and retried tasks."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark import TaskContext
@@ -14,7 +15,7 @@ from lastro.operators.frequent import frequent_items
 from lastro.operators.versions import one_row_per_key
 from lastro.plans import merge
 from lastro.runtime import prepare
-from lastro.sources import landing
+from lastro.sources import buckets, landing
 from tests.compare import Expected, rows_of
 from tests.records import bronze_frame, load, row
 
@@ -128,6 +129,37 @@ def test_stored_ids_are_recognized_whatever_the_size_of_the_batch(spark, lake, m
     assert stored == [(prefix + name,) for prefix in ("CARD", "PIX") for name in "abcde"]
 
 
+def test_late_row_makes_a_merge_read_only_the_days_that_its_batch_names(spark, lake):
+    feed, table = feeds.TRANSFERS, tables.TRANSACTIONS
+    days = [datetime(2024, 1, 1) + timedelta(n) for n in range(41)]
+    stray = row(feed, id_transacao="PIX20240101000002", at=days[7])
+    load(lake, feed, stray, *(row(feed, id_transacao=f"PIX{d:%Y%m%d}000001", at=d) for d in days))
+    batch = [("PIX20240101000001",), ("PIX20240101000002",), ("PIX20240210000009",), ("odd",)]
+    ids = spark.createDataFrame(batch, [table.key])
+    stored = merge.update_table(lake, table)
+    known = merge.known_keys(stored, ids, [days[0].date(), days[40].date()], len(batch))
+    assert rows_of(known) == batch[:2]
+    read = {re.search("data_processamento=(.*)/", path)[1] for path in known.inputFiles()}
+    assert read == {"2024-01-01", "2024-01-08", "2024-02-10"}
+
+
+def test_small_upsert_rewrites_one_bucket_and_full_buckets_are_split(lake, monkeypatch):
+    feed, table = feeds.CARDS, tables.CARDS
+
+    def upserted(day, numbers):
+        load(lake, feed, *(row(feed, datetime(2024, 1, day), id_cartao=str(n)) for n in numbers))
+        return merge.update_table(lake, table)
+
+    before = upserted(1, range(300))
+    assert len(upserted(2, [5]).changed_partitions(before)) == 1
+    with monkeypatch.context() as patch:
+        patch.setattr(buckets, "MAX_BUCKET_BYTES", 3_000)
+        assert len(upserted(3, [6]).folders) > len(before.folders)
+    loaded = upserted(4, [5]).rows().selectExpr("id_cartao", "day(timestamp_ingestao)")
+    assert dict(loaded.collect()) == {str(n): {5: 4, 6: 3}.get(n, 1) for n in range(300)}
+    assert lake.silver_rows(table).count() == 300
+
+
 def test_tasks_that_fail_midway_and_run_again_deliver_each_record_once(spark, lake):
     def failing_once(batches):
         yield from batches

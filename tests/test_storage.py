@@ -2,6 +2,8 @@
 
 import json
 import math
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -47,13 +49,28 @@ def test_corrupt_files_load_nothing_and_spoil_nothing(spark, lake):
 
 
 def test_text_in_a_number_field_spoils_only_that_field(spark, lake):
-    amounts = ["N/D", "R$ 12,50", "12.5", 7, "1d", ""]
+    amounts = ["N/D", "R$ 12,50", "12.5", 7, "1d", "", "NaN", "Infinity"]
     deliver(lake, feeds.TRANSFERS, "a.json", [record(feeds.TRANSFERS, valor=v) for v in amounts])
     read = landing.read_records(spark, lake.landing(feeds.TRANSFERS), feeds.TRANSFERS).collect()
-    assert [transfer.valor for transfer in read] == [None, None, 12.5, 7.0, None, None]
+    assert [transfer.valor for transfer in read] == [None, None, 12.5, 7.0, *[None] * 4]
     assert {transfer.status for transfer in read} == {"aprovada"}
 
 
+def test_inferred_fields_get_names_of_their_own_and_rare_ones_a_map(spark, lake, tmp_path):
+    feed = feeds.CARDS
+    deliver(lake, feed, "a.json", [{"filename": "x", "id": 1, "ID": 2, "rare": 3}, {"id": 4}])
+    file_rows = landing.read_files(spark, lake.landing(feed), feed)
+    inferred = landing.inferred_records(file_rows, max_columns=3)
+    inferred.write.parquet(str(tmp_path / "inferred"))
+    assert inferred.first().asDict() == {
+        "ID_": 2,
+        "filename_": "x",
+        "id": 1,
+        "other_fields": {"rare": "3"},
+        "filename": "data/landing/cartoes/a.json",
+    }
+
+
 def test_missing_and_empty_folders_have_no_records(spark, lake):
     deliver(lake, feeds.CARDS, "unfinished.json.tmp", [record(feeds.CARDS)])
     for feed in (feeds.CARDS, feeds.ACCOUNTS):
@@ -87,7 +104,8 @@ def test_exported_files_are_bounded_arrays_that_lose_nothing(spark, lake):
     assert {len(array) for array in arrays} <= {1, 2}
     assert all(list(item) == list(feed.columns) for array in arrays for item in array)
     assert any("poupança" in text for text in written)
-    read = landing.read_records(spark, lake.landing(feed), feed).drop("filename")
+    read = landing.read_records(spark, lake.landing(feed), feed, special_numbers=True)
+    read = read.drop("filename")
     assert sorted(map(repr, read.collect())) == sorted(map(repr, source.collect() * 2))
 
 
@@ -166,6 +184,32 @@ def test_second_writer_is_refused(spark, lake):
     assert ids(lake.table(NUMBERS, "t")) == [0]
 
 
+def test_exactly_one_of_simultaneous_commits_wins(lake):
+    start = threading.Barrier(4)
+
+    def commit(table: Table, writer: int) -> int:
+        start.wait()
+        return table.mark({"writer": writer}).marks["writer"]
+
+    with ThreadPoolExecutor(4) as pool:
+        for _ in range(300):
+            table = lake.table(NUMBERS, "t")
+            attempts = [pool.submit(commit, table, writer) for writer in range(4)]
+            (won,) = (a for a in attempts if not isinstance(a.exception(), ConcurrentWriteError))
+            assert won.result() == table.latest().marks["writer"]
+
+
+def test_rename_through_hadoop_replaces_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "EXCLUSIVE_RENAME_SCHEMES", ("file:",))
+    for name in "ab":
+        (tmp_path / name).write_text(name)
+    first, second, target = (files.qualified(tmp_path / name) for name in "abc")
+    runtime.move_exclusively(spark, first, target)
+    with pytest.raises(FileExistsError):
+        runtime.move_exclusively(spark, second, target)
+    assert (tmp_path / "c").read_text() == "a"
+
+
 def test_replacing_a_partition_keeps_the_files_of_the_others(spark, lake):
     table = lake.table(BY_PARITY, "t").append(numbers(spark, 0, 4))
     replaced = table.replace_partitions([1], numbers(spark, 7, 8))
@@ -195,6 +239,15 @@ def test_compaction_that_loses_rows_is_not_committed(spark, lake, monkeypatch):
     assert ids(lake.table(NUMBERS, "t")) == [0, 1, 2, 3]
 
 
+def test_growing_table_is_compacted_on_the_way(spark, lake, monkeypatch):
+    monkeypatch.setattr(compaction, "APPENDS_PER_COMPACTION", 3)
+    table = lake.table(NUMBERS, "t")
+    for number in range(7):
+        table = compaction.keep_compact(table.append(numbers(spark, number, number + 1)))
+        assert len(table.folders) < 3
+    assert ids(table) == list(range(7))
+
+
 def test_follower_sees_each_append_once_across_a_compaction(spark, lake):
     source = lake.table(NUMBERS, "source").append(numbers(spark, 0, 2))
     follower = lake.table(NUMBERS, "follower").mark({"seen": source.version})

@@ -51,7 +51,7 @@ def test_stopped_ingestion_takes_each_file_once(lake, committed):
     assert names_in(lake.landing(feed)) == []
 
 
-def test_draining_also_takes_files_that_a_stream_does_not_wake_for(lake):
+def test_draining_also_takes_reused_and_hidden_names(lake):
     feed = feeds.CARDS
     for name in ("daily.json", "daily.json", "_hidden.json"):
         deliver(lake, feed, name, [record(feed)])
@@ -64,13 +64,16 @@ def test_running_stream_picks_up_files_as_they_arrive(lake):
     feed = feeds.ACCOUNTS
     stream = jobs.start_ingestion(lake, feed, every="100 milliseconds")
     try:
-        for name in "ab":
+        for name in ("a", "a", "_late", "pix2024-03-25T10:00:00", "odd [*] {name}"):
             upload = deliver(lake, feed, f"{name}.json.tmp", [record(feed)])
             upload.rename(upload.with_suffix(""))
             stream.processAllAvailable()
+            # The first wait may end with a trigger that had looked before the file arrived.
+            stream.processAllAvailable()
+            assert names_in(lake.landing(feed)) == []
     finally:
         stream.stop()
-    assert lake.bronze(feed).rows().count() == 2
+    assert lake.bronze(feed).rows().count() == 5
 
 
 @pytest.mark.parametrize("committed", [False, True])
@@ -154,3 +157,35 @@ def test_purchase_counts_once_its_card_is_delivered(lake):
     assert balances() == [("CONTA0000001", 100, 0, None)]
     load(lake, feeds.CARDS, row(feeds.CARDS))
     assert balances() == [("CONTA0000001", 70, 1, NOON)]
+
+
+def test_late_purchase_rewrites_only_the_sessions_near_it(lake):
+    def sessions_after(*times):
+        feed = feeds.PURCHASES
+        load(lake, feed, *(row(feed, id_transacao=str(at), at=at) for at in times))
+        merge.update_table(lake, tables.TRANSACTIONS)
+        return views.SESSIONS.update(lake)
+
+    three_days = [NOON + timedelta(days=30, minutes=30 * step) for step in range(145)]
+    before = sessions_after(*(NOON + timedelta(days=days) for days in range(20)), *three_days)
+    after = sessions_after(NOON + timedelta(minutes=5), datetime(1999, 1, 1))
+    assert len(set(before.folders) - set(after.folders)) == 1
+    assert after.rows().count() == 22
+    longest = sessions_after(three_days[0] - timedelta(minutes=30)).rows().where("n_transacoes > 2")
+    assert rows_of(longest.select("n_transacoes", "session_end")) == [(146, three_days[-1])]
+
+
+def test_one_movement_or_moved_card_leaves_most_balances_untouched(lake):
+    def balances():
+        merge.catch_up(lake)
+        return views.BALANCES.update(lake)
+
+    load(lake, feeds.ACCOUNTS, *(row(feeds.ACCOUNTS, id_conta=f"c{n}") for n in range(100)))
+    load(lake, feeds.CARDS, row(feeds.CARDS, id_conta="c1"))
+    before = balances()
+    load(lake, feeds.PURCHASES, row(feeds.PURCHASES, modalidade=labels.DEBIT))
+    assert len(balances().changed_partitions(before)) == 1
+    load(lake, feeds.CARDS, row(feeds.CARDS, datetime(2024, 2, 1), id_conta="c2"))
+    after = balances()
+    assert len(after.changed_partitions(before)) <= 2 and after.rows().count() == 100
+    assert [found[:2] for found in after.rows().where("balance <> 100").collect()] == [("c2", 0)]
