@@ -6,9 +6,10 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lastro import registry, runtime
+from lastro.corrections import erasure, release, rollback
 from lastro.functions.draws import DEFAULT_SEED
 from lastro.lakehouse import DEFAULT_DATABASE, Lakehouse
 from lastro.layers import integrity
@@ -38,8 +39,8 @@ def _lake(options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(_spark(), options.root, options.database)
 
 
-def _gold_status(lake: Lakehouse) -> int:
-    failed = dict(integrity.damage(lake.integrity_report().rows()).collect())
+def _gold_status(report: DataFrame) -> int:
+    failed = dict(integrity.damage(report).collect())
     if failed:
         log.error("gold is damaged and needs a rebuild: %s", failed)
     return DAMAGED if failed else 0
@@ -81,11 +82,12 @@ def silver(options: argparse.Namespace) -> int:
 
 
 def gold(options: argparse.Namespace) -> int:
-    """Bring gold up to date with silver and show its integrity report."""
+    """Bring gold up to date with silver, check all of it and show the report."""
     lake = _lake(options)
-    publish.refresh_gold(lake, options.rebuild)
-    lake.integrity_report().rows().show(truncate=False)
-    return _gold_status(lake)
+    publish.refresh_gold(lake, options.rebuild, recheck=True)
+    report = lake.integrity_report().rows()
+    report.show(truncate=False)
+    return _gold_status(report) or _gold_status(publish.check_folders(lake))
 
 
 def run(options: argparse.Namespace) -> int:
@@ -93,7 +95,7 @@ def run(options: argparse.Namespace) -> int:
     lake = _lake(options)
     if options.to == "silver":
         return 0 if runs.run_to_silver(lake) else NOT_READY
-    return _gold_status(lake) if runs.run_to_gold(lake) else NOT_READY
+    return _gold_status(lake.integrity_report().rows()) if runs.run_to_gold(lake) else NOT_READY
 
 
 def stream(options: argparse.Namespace) -> None:
@@ -109,6 +111,29 @@ def view(options: argparse.Namespace) -> None:
     VIEWS[options.name].rows(_lake(options)).show(truncate=False)
 
 
+def release_rows(options: argparse.Namespace) -> None:
+    """Repair the quarantined rows that only have slips of format, and merge them into silver."""
+    release.release(_lake(options))
+
+
+def roll_back(options: argparse.Namespace) -> int:
+    """Withdraw a period's loads from every layer."""
+    lake = _lake(options)
+    rollback.roll_back(lake, options.start, options.end)
+    return _gold_status(lake.integrity_report().rows())
+
+
+def erase(options: argparse.Namespace) -> None:
+    """Erase customers' details, and list the old folders and archived files that hold them."""
+    lake = _lake(options)
+    customers = lake.spark.read.text(options.ids).toDF("id_cliente")
+    erasure.erase(lake, customers)
+    for path in erasure.old_folders(lake):
+        print(path)
+    for file in erasure.delivered_files(lake, customers).toLocalIterator():
+        print(file.filename)
+
+
 def compact(options: argparse.Namespace) -> None:
     """Merge the small files that frequent loads leave behind."""
     compaction.compact_lakehouse(_lake(options))
@@ -191,6 +216,11 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--once", action="store_true", help="stop when the waiting files are done")
 
     add_job(view).add_argument("name", choices=VIEWS)
+    add_job(release_rows)
+    options = add_job(roll_back)
+    options.add_argument("start", type=datetime.fromisoformat, help="the first load time to undo")
+    options.add_argument("end", type=datetime.fromisoformat, help="the first one to keep again")
+    add_job(erase).add_argument("ids", help="a text file or folder with one customer id per line")
     add_job(compact)
     add_job(retired).add_argument("--days", type=float, default=7, help="days of history to keep")
     add_job(locate)

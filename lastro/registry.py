@@ -12,6 +12,7 @@ PACKAGES = (
     "layers",
     "plans",
     "streaming",
+    "corrections",
     "quality",
     "reports",
     "fraud",

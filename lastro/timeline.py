@@ -9,6 +9,8 @@ from datetime import date, datetime
 REPLAY_SPLIT = datetime(2024, 3, 1)
 # The time at which replays load the waiting files.
 LOAD_CLOCK = datetime(2024, 4, 2)
+# The start and end of the loads that the rehearsal of a rollback withdraws.
+BAD_LOADS = (datetime(2024, 3, 1), datetime(2024, 3, 2))
 # Models learn from the purchases before this day and score the rest.
 TRAINING_CUTOFF = date(2024, 3, 1)
 # The last day that the volume forecast may look at.

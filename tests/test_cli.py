@@ -10,7 +10,7 @@ from lastro import cli, registry
 from lastro.model import feeds, star, tables
 from lastro.streaming import views
 from tests.compare import Expected
-from tests.records import deliver_one_of_each, local
+from tests.records import deliver, deliver_one_of_each, local, record
 
 
 @pytest.fixture
@@ -75,8 +75,24 @@ def test_streams_catch_up_and_stop(lake, run, capsys):
     assert run("run", "--to", "silver") == 0
     assert run("retired", "--days", "0") == 0
     replaced = {local(path).parent.name for path in capsys.readouterr().out.splitlines()}
-    # The re-sent transactions added no row, so their empty write was never moved into place.
-    assert replaced == {"_pending", *(table.name for table in tables.MASTER_DATA)}
+    # The re-sent transactions added no row, so their write is empty and no version needs it.
+    assert replaced == {table.name for table in tables.ALL}
+
+
+def test_corrections_run_from_the_command_line(lake, run, tmp_path, capsys):
+    deliver_one_of_each(lake)
+    deliver(lake, feeds.CARDS, "slip.json", [record(feeds.CARDS, id_cartao="b", status=" ATIVO")])
+    assert run("run") == run("release-rows") == 0
+    assert lake.silver_rows(tables.CARDS).count() == 2
+
+    (tmp_path / "ids.txt").write_text("CLI000001\n")
+    capsys.readouterr()
+    assert run("erase", str(tmp_path / "ids.txt")) == 0
+    assert "data/landing/clientes/first.json" in capsys.readouterr().out.splitlines()
+    assert lake.gold_folder_rows(star.CUSTOMERS).first().nome_cliente is None
+
+    assert run("roll-back", "2000-01-01", "3000-01-01") == 0
+    assert lake.gold_folder_rows(star.FACTS).isEmpty()
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
