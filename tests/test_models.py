@@ -170,7 +170,7 @@ def test_oldest_day_moves_the_forecast(spark):
     origin = date(2024, 3, 10)
 
     def total(oldest: int) -> float:
-        rows = [(origin - timedelta(age), "pix", 100 if age < 100 else oldest) for age in range(101)]
+        rows = [(origin - timedelta(age), "pix", n) for age, n in enumerate([100] * 100 + [oldest])]
         summary = spark.createDataFrame(rows, "data date, canal string, n_transacoes bigint")
         return sum(day.forecast for day in forecast.volume_forecast(summary, origin).collect())
 
