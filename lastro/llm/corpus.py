@@ -113,7 +113,8 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def map_texts(
@@ -137,4 +138,10 @@ def map_texts(
                 columns = compute(batch.slice(start, end - start))
                 yield pa.record_batch(list(columns), names=target.names).cast(target)
 
-    return rows.mapInArrow(run, schema)
+    def run_and_tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        # An idle worker would otherwise keep its peak memory while later stages fill the heap.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_and_tidy, schema)

@@ -15,7 +15,7 @@ from lastro.llm.encoding import Encoder
 from lastro.llm.packing_plan import Run
 
 # The more text is encoded together, the more of its words are repeats.
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 10 << 20
 
 
 def public_tokenizer(name: str) -> Path:
@@ -66,7 +66,7 @@ def pack(
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The result of :func:`pack` as one row per sequence: its ``ids``, ``doc_ids`` and ``offsets``."""
+    """What :func:`pack` gave, as a row per sequence: its ``ids``, ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")
