@@ -57,7 +57,7 @@ class BlockMaxIndex:
         self._cells_of_term = np.searchsorted(self._cells, np.arange(n_terms + 1) * self._n_blocks)
 
     def search(self, queries: Vectors, k: int) -> Neighbours:
-        """Each query's ``k`` examples with the greatest positive dot product, the first in a tie."""
+        """Each query's ``k`` examples of greatest positive dot product, the first in a tie."""
         shape = len(queries.lengths), k
         examples, similarities, n_blocks_read = np.full(shape, -1), np.zeros(shape), 0
         filled = np.flatnonzero(queries.lengths)

@@ -158,7 +158,8 @@ def _signatures(items: DataFrame, min_match: int, min_coverage: float) -> DataFr
     )
     enough = covered.where(F.col("coverage") >= min_coverage)
     needed = enough.groupBy("item").agg(F.min("rank").alias("first_needed"))
-    return ranked.join(needed, "item").where("rank >= first_needed").select("seed", "item").distinct()
+    kept = ranked.join(needed, "item").where("rank >= first_needed")
+    return kept.select("seed", "item").distinct()
 
 
 def _tile(pairs: DataFrame, min_match: int) -> DataFrame:
@@ -176,8 +177,8 @@ def _tile(pairs: DataFrame, min_match: int) -> DataFrame:
             bounds = ragged.bounds_of(np.array([len(tiles) for tiles in each]))
             fields = dict(zip(tiling.Match._fields, np.concatenate(each).T))
             n_words = batch["item_tokens"].value_lengths().to_numpy()
-            result = batch.select(["doc_id", "item_id"])
-            result = result.append_column("coverage", ragged.sums(fields["length"], bounds) / n_words)
+            coverage = ragged.sums(fields["length"], bounds) / n_words
+            result = batch.select(["doc_id", "item_id"]).append_column("coverage", coverage)
             yield result.append_column("tiles", ragged.as_records(bounds, **fields))
 
     tiles = "tiles array<struct<item_start: long, start: long, length: long>>"

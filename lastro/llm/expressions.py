@@ -45,6 +45,6 @@ def running_totals(numbers: Column) -> Column:
 
 def _scan(numbers: Column) -> Column:
     def extended(sums: Column, one: Column) -> Column:
-        return F.concat(sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + one))
+        return F.concat(sums, F.array(F.zeroifnull(F.try_element_at(sums, F.lit(-1))) + one))
 
     return F.aggregate(numbers, F.array().cast("array<long>"), extended)

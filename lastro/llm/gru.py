@@ -167,7 +167,10 @@ class Network(NamedTuple):
         targets: np.ndarray,
         into: Weights | None = None,
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log chance of each target, and the loss's gradient by state if weights go ``into``."""
+        """The log chance of each target, and when learning also the loss's gradient by state.
+
+        The output weights' gradient then goes ``into`` the given views.
+        """
         n_steps, units, n_lanes = states.shape
         order = np.argsort(targets, kind="stable")
         targets, places = targets[order], np.flatnonzero(real)[order]

@@ -18,8 +18,9 @@ _CLASSES = {
     "space": string.whitespace.encode(),
     "pause": b".,;:?\"'()-",
 }
+# A byte belongs to the last class that lists it.
 _CLASS_OF_BYTE = np.array(
-    [max(n for n, members in enumerate(_CLASSES.values()) if byte in members) for byte in range(256)]
+    [max(n for n, listed in enumerate(_CLASSES.values()) if byte in listed) for byte in range(256)]
 )
 
 

@@ -82,9 +82,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    def spelled(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
     def listed(spans: Column) -> Column:
-        spelled = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.array_join(spelled, ",")
+        return F.array_join(F.transform(spans, spelled), ",")
 
     kinds = [rule.kind for rule in secret_scan.RULES]
     return found.select(

@@ -12,11 +12,14 @@ NEAR_DUPLICATE_CLASSES = f"""
 WITH RECURSIVE
 words AS (SELECT doc_id, {_LOWER_WORDS} AS w FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) shingle
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]
+    ) AS shingle
     FROM words WHERE len(w) > 0
 ),
-sizes AS (SELECT doc_id, count(shingle) n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+),
 links AS (
     SELECT a, b
     FROM (

@@ -105,7 +105,8 @@ def _suffixes(texts: DataFrame, anchors: DataFrame, window_words: int) -> DataFr
     fields = pa.schema(zip(("doc_id", "start", "lead", "n_windows", "before", "suffix"), kinds))
 
     def spelled(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["anchors"]):
+        ids = batch["doc_id"].to_pylist()
+        for doc_id, text, places in zip(ids, batch["text"], batch["anchors"]):
             tokens = text.as_buffer().to_pybytes().split()
             for start, lead, n_windows in map(dict.values, places.as_py()):
                 before = b" ".join(tokens[start : start + lead])
@@ -191,7 +192,7 @@ def _search_subtrees(leaves: DataFrame, n_leaves: int, shape: _Shape) -> DataFra
 
 
 def _reanchored(suffixes: DataFrame, shape: _Shape) -> DataFrame:
-    """The same windows for a denser tree: each anchor steps back by whole multiples of its reach."""
+    """The same windows for a denser tree: anchors step back by whole multiples of its reach."""
     reach = shape.reach
     parts = suffixes.selectExpr(
         "doc_id",
@@ -216,7 +217,7 @@ def _reanchored(suffixes: DataFrame, shape: _Shape) -> DataFrame:
 
 
 def _cut(marked: DataFrame) -> DataFrame:
-    """Join each text's stretches into maximal ones, and drop them with the whitespace after them."""
+    """Join each text's stretches into maximal ones; drop them and the whitespace after them."""
 
     def cut(batch: pa.RecordBatch) -> list:
         found = words.split(batch["text"])

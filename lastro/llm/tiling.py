@@ -62,7 +62,8 @@ def _maximal_matches(item: _Sequence, text: _Sequence, length: int) -> Iterator[
     hits = np.isin(keys, np.array(list(item_starts), np.int64))
     for start, key in zip(starts[hits].tolist(), keys[hits]):
         for item_start in item_starts[key]:
-            if min(item_start, start) and _agree(item, text, Match(item_start - 1, start - 1, 1))[0]:
+            word_before = Match(item_start - 1, start - 1, 1)
+            if item_start and start and _agree(item, text, word_before).all():
                 continue
             reach = min(len(item.tokens) - item_start, len(text.tokens) - start)
             agreed = _agree(item, text, Match(item_start, start, reach))

@@ -116,7 +116,8 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         return [batch["doc_id"], scores, evidence]
 
     evidence = "evidence array<struct<doc_id: long, label: int, similarity: double>>"
-    return corpus.map_texts(corpus.texts(documents), judge, f"doc_id long, score double, {evidence}")
+    schema = f"doc_id long, score double, {evidence}"
+    return corpus.map_texts(corpus.texts(documents), judge, schema)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -189,7 +190,8 @@ def _examples(sample: DataFrame, space: TermSpace) -> tuple[np.ndarray, np.ndarr
     table = rows.toArrow().sort_by("draw")
     listed = table["terms"].to_pylist()
     table = table.take(np.array(sorted(range(len(listed)), key=listed.__getitem__), np.int64))
-    (terms, bounds), (weights, _) = (ragged.from_lists(table[name]) for name in ("terms", "weights"))
+    terms, bounds = ragged.from_lists(table["terms"])
+    weights, _ = ragged.from_lists(table["weights"])
     return table["doc_id"].to_numpy(), table["label"].to_numpy(), Vectors(terms, weights, bounds)
 
 

@@ -19,7 +19,7 @@ _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """Byte ranges within ``data``. Texts begin at the bytes ``offsets`` and the words ``bounds``."""
+    """Byte ranges within ``data``. Texts begin at byte ``offsets`` and at word ``bounds``."""
 
     data: np.ndarray
     offsets: np.ndarray
