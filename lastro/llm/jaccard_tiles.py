@@ -1,5 +1,6 @@
 """Comparing two bounded tiles of shingle sets inside a task: filters first, then verification."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -46,17 +47,21 @@ class Tile(NamedTuple):
         """How many listed shingles each set has in common with each of the other tile."""
         common = np.intersect1d(self.shingles, other.shingles)
         counts = np.zeros((len(self.sizes), len(other.sizes)), np.int64)
-        for start in range(0, len(common), _SHINGLES_PER_PRODUCT):
-            some = common[start : start + _SHINGLES_PER_PRODUCT]
-            counts += (self._incidence(some) @ other._incidence(some).T).astype(np.int64)
+        for own, theirs in zip(self._incidence(common), other._incidence(common)):
+            counts += (own @ theirs.T).astype(np.int64)
         return counts
 
-    def _incidence(self, columns: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(columns, self.shingles).clip(max=len(columns) - 1)
-        found = columns[places] == self.shingles
-        matrix = np.zeros((len(self.sizes), len(columns)), np.float32)
-        matrix[ragged.owners(self.n_listed)[found], places[found]] = 1
-        return matrix
+    def _incidence(self, columns: np.ndarray) -> Iterator[np.ndarray]:
+        """Which set has which of the sorted shingles, a bounded number of columns at a time."""
+        order = np.argsort(self.shingles)
+        shingles, owners = self.shingles[order], ragged.owners(self.n_listed)[order]
+        for start in range(0, len(columns), _SHINGLES_PER_PRODUCT):
+            some = columns[start : start + _SHINGLES_PER_PRODUCT]
+            firsts = np.searchsorted(shingles, some)
+            n_holders = np.searchsorted(shingles, some, side="right") - firsts
+            matrix = np.zeros((len(self.sizes), len(some)), np.float32)
+            matrix[owners[ragged.ranges(firsts, n_holders)], ragged.owners(n_holders)] = 1
+            yield matrix
 
 
 def candidates(left: Tile, right: Tile, threshold: Fraction, n_orders: int) -> np.ndarray:
