@@ -1,4 +1,4 @@
-"""From a raw corpus to packed training sequences.
+"""From a raw corpus to packed training sequences: ``python corpus_pipeline.py CORPUS OUTPUT``.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder,
 which also holds the labels and the benchmark. All but the last return whole rows of their input.
@@ -6,8 +6,11 @@ Rows without an id go, rows that share one count once, a null text is an empty o
 give no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro import runtime
 from lastro.llm import corpus, decontamination, exact_dedup, jaccard_join, packing, toxicity
 from lastro.llm.queries import TOKENIZER, TOXIC_FROM, training_labels
 
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = corpus.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("corpus", help="the folder or URI of the documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences as Parquet")
+    options = parser.parse_args()
+    pieces = run(runtime.session_builder("lastro-corpus").getOrCreate(), options.corpus)
+    packing.sequences(pieces).write.parquet(options.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
