@@ -5,6 +5,7 @@ After Fernandez de la Vega and Lueker, "Bin packing can be solved within 1 + e i
 the number of groups, not on the number of documents.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter, deque
 from collections.abc import Iterator, Mapping
@@ -12,11 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A length is small if at least this many fit into a sequence.
-_SMALL_PER_SEQUENCE = 4
+# A length is small if at least this many fit into a sequence. Few large lengths lose little to
+# rounding, and many leave little to greed, so the second is tried if the first wastes too much.
+_SMALL_PER_SEQUENCE = (4, 16)
+_ACCEPTED_WASTE = 0.002
 # The linear program stops within this share of its optimum, or after so many rounds.
 _GAP = 1e-4
-_MAX_ROUNDS = 100
+_MAX_ROUNDS = 400
 _PIVOTS_PER_SIZE = 20
 _EPSILON = 1e-7
 
@@ -46,8 +49,25 @@ class Run(NamedTuple):
 
 def plan(histogram: Mapping[int, int], capacity: int, n_groups: int) -> list[Pattern]:
     """Sequences that hold ``histogram[length]`` pieces of each length from 1 to ``capacity``."""
+    fewest = math.ceil(sum(length * count for length, count in histogram.items()) / capacity)
+    plans = []
+    for n_small in _SMALL_PER_SEQUENCE:
+        plans.append(_grouped_plan(histogram, capacity, n_groups, capacity // n_small))
+        if n_sequences(plans[-1]) <= math.ceil(fewest * (1 + _ACCEPTED_WASTE)):
+            break
+    return min(plans, key=n_sequences)
+
+
+def n_sequences(patterns: list[Pattern]) -> int:
+    return sum(pattern.count for pattern in patterns)
+
+
+def _grouped_plan(
+    histogram: Mapping[int, int], capacity: int, n_groups: int, longest_small: int
+) -> list[Pattern]:
+    """Round the large lengths up, optimise, put the actual ones back, and best-fit the rest."""
     left = Counter(histogram)
-    large = {n: left[n] for n in left if capacity // _SMALL_PER_SEQUENCE < n < capacity}
+    large = {length: left[length] for length in left if longest_small < length < capacity}
     groups = linear_groups(large, n_groups)
     demands = {size: sum(count for _, count in members) for size, members in groups.items()}
     patterns = []

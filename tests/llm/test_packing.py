@@ -22,7 +22,10 @@ def test_encoder_gives_the_tokenizers_own_ids(chance, name):
     parts = ["a", "the", " ", " ", "  ", "\n", "'s", "'", "é", " ", " ", "\x85", "😀", "7"]
     parts += ["!", "<|endoftext|>", "\x1f"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(2_000)]
-    ids, bounds = Encoder(path.read_text("utf-8")).encode(pa.array(texts))
+    encoder = Encoder(path.read_text("utf-8"))
+    for _ in range(2):
+        encoder.encode(pa.array(texts[:500]))
+    ids, bounds = encoder.encode(pa.array(texts))
     expected = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [one.ids for one in expected]
 
@@ -63,8 +66,8 @@ def test_plan_places_every_piece_once_within_the_capacity(histogram, n_groups):
 
 def test_configurations_find_what_best_fit_alone_misses():
     thirds = {40: 6_000, 30: 12_000}
-    assert sum(pattern.count for pattern in packing_plan.best_fit([], thirds, 100)) == 7_000
-    assert sum(pattern.count for pattern in packing_plan.plan(thirds, 100, 3)) == 6_000
+    assert packing_plan.n_sequences(packing_plan.best_fit([], thirds, 100)) == 7_000
+    assert packing_plan.n_sequences(packing_plan.plan(thirds, 100, 3)) == 6_000
 
 
 def test_groups_have_equal_cardinality_and_round_up():
