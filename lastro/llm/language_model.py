@@ -29,14 +29,14 @@ _END, _OTHER = 0, 1
 _ID_TYPE = np.dtype("<u2")
 # Documents are drawn into sixteen lots. Replicas are averaged after these many: soon at first,
 # while they would drift apart.
-_ROUND_BOUNDS = (0, 1, 4, 10, 16)
+_PHASE_BOUNDS = (0, 1, 4, 10, 16)
 _UPDATES_PER_REPLICA = 200
 _MIN_LANES = 16
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The size of the network and how it learns. A replica is one task's share of a round."""
+    """The size of the network and how it learns. A replica is one task's share of a phase."""
 
     vocabulary_size: int = 4096
     n_classes: int = 32
@@ -79,7 +79,7 @@ class LanguageModel(NamedTuple):
 def fit(documents: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Count all tokens of all rows, and train on each of them once.
 
-    Training goes in rounds. In each, replicas start from the same weights, learn from their own
+    Training goes in phases. In each, replicas start from the same weights, learn from their own
     documents by truncated backpropagation, and are averaged. Documents are dealt out by hash, so
     the model does not depend on how the input is partitioned, rounding aside. A null text is an
     empty one. Without rows the model stays the unigram one.
@@ -188,27 +188,27 @@ def _train(
         ids = lexicon.ids(lexicon.tokens.get_indexer(tokens))
         return [batch["doc_id"], ragged.as_bytes(ids, bounds)]
 
-    n_lots, rounds = _ROUND_BOUNDS[-1], list(pairwise(_ROUND_BOUNDS))
+    n_lots, phases = _PHASE_BOUNDS[-1], list(pairwise(_PHASE_BOUNDS))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "ids"), 1)
     encoded = corpus.map_texts(texts, encode, "doc_id long, ids binary")
-    in_round = [(F.col("draw") % n_lots).between(first, end - 1) for first, end in rounds]
-    sizes = (F.sum(F.when(member, F.length("ids") / _ID_TYPE.itemsize)) for member in in_round)
+    in_phase = [(F.col("draw") % n_lots).between(first, end - 1) for first, end in phases]
+    sizes = (F.sum(F.when(member, F.length("ids") / _ID_TYPE.itemsize)) for member in in_phase)
     with runtime.temporary_scratch(texts.sparkSession) as scratch:
         encoded, sizes = corpus.store_and_measure(
             encoded.select(draw.alias("draw"), "ids"), *sizes, within=scratch
         )
-        for lots, member, n_tokens in zip(rounds, in_round, sizes):
+        for lots, member, n_tokens in zip(phases, in_phase, sizes):
             if n_tokens:
                 n_replicas = math.ceil(n_tokens / settings.tokens_per_replica)
                 replica = F.expr(f"int((draw DIV {n_lots}) % {n_replicas})")
                 shares = encoded.where(member).withColumn("replica", replica)
                 shares = shares.repartitionById(n_replicas, "replica")
                 rates = tuple(settings.learning_rate * (1 - lot / n_lots) for lot in lots)
-                weights = _train_round(shares, network, weights, settings.window, rates)
+                weights = _train_phase(shares, network, weights, settings.window, rates)
     return weights
 
 
-def _train_round(
+def _train_phase(
     shares: DataFrame, network: Network, weights: np.ndarray, window: int, rates: tuple
 ) -> np.ndarray:
     """Train every replica in a task, and average them by their tokens in an aggregate."""

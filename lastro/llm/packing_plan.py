@@ -17,9 +17,9 @@ import numpy as np
 # rounding, and many leave little to greed, so the second is tried if the first wastes too much.
 _SMALL_PER_SEQUENCE = (4, 16)
 _ACCEPTED_WASTE = 0.002
-# The linear program stops within this share of its optimum, or after so many rounds.
+# The linear program stops within this share of its optimum, or after so many knapsacks.
 _GAP = 1e-4
-_MAX_ROUNDS = 400
+_MAX_KNAPSACKS = 400
 _PIVOTS_PER_SIZE = 20
 _EPSILON = 1e-7
 
@@ -122,7 +122,7 @@ def configurations(demands: Mapping[int, int], capacity: int) -> list[tuple[list
     alone = capacity // sizes
     basis, inverse, uses = np.diag(alone), np.diag(1 / alone), wanted / alone
     pool, bound = _greedy_fillings(sizes, demands, capacity), sizes @ wanted / capacity
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_KNAPSACKS):
         prices = inverse.sum(axis=0)
         for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
             entering = pool[(pool @ prices).argmax()]

@@ -48,7 +48,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = corpus.read(spark, folder)
     model = quality.fit(documents, training_labels(spark, folder, "quality"))
     scored = quality.score(documents, model)
-    return scored.select(*_verdict(GOOD_FROM), F.size("bad_lines").alias("n_bad_lines"))
+    return scored.select(*_decision(GOOD_FROM), F.size("bad_lines").alias("n_bad_lines"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,11 +67,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance of being toxic, the verdict, and its nearest example's similarity."""
+    """Each document's chance of being toxic, the decision, and its nearest example's cosine."""
     documents = corpus.read(spark, folder)
     model = toxicity.fit(documents, training_labels(spark, folder, "toxic"))
     nearest = F.expr("coalesce(array_max(evidence.similarity), 0) AS nearest_similarity")
-    return toxicity.score(documents, model).select(*_verdict(TOXIC_FROM), nearest)
+    return toxicity.score(documents, model).select(*_decision(TOXIC_FROM), nearest)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +139,7 @@ def training_labels(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return labels.select("doc_id", F.col(kind).alias("label"))
 
 
-def _verdict(threshold: float) -> list[Column]:
+def _decision(threshold: float) -> list[Column]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     held_out = F.expr(HELD_OUT_OF_CLASSIFIERS).alias("held_out")
     return [F.col("doc_id"), held_out, F.col("score"), predicted]

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro import runtime
-from lastro.llm import corpus, ragged, suffix_trees, words
+from lastro.llm import corpus, suffix_trees, words
 from lastro.operators.joins import lookup
 
 _SUFFIXES_PER_BATCH = 10_000
@@ -136,8 +136,8 @@ def _repeats(suffixes: DataFrame, shape: _Shape, scratch: str) -> DataFrame:
     )
     leaves, any_oversized = _with_prefixes(leaves, shape, scratch)
     found = _search_subtrees(leaves.where("NOT oversized"), n_leaves, shape)
-    verdicts = leaves.selectExpr("leaf", "doc_id earliest", "oversized").join(found, "leaf", "left")
-    judged = suffixes.join(corpus.store(verdicts, scratch), "leaf")
+    outcomes = leaves.selectExpr("leaf", "doc_id earliest", "oversized").join(found, "leaf", "left")
+    judged = suffixes.join(corpus.store(outcomes, scratch), "leaf")
     stretches = judged.selectExpr(
         "doc_id",
         "start + if(doc_id > earliest, 0, first) AS start",
