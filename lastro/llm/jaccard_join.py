@@ -118,11 +118,7 @@ def _link(sets: DataFrame, join: JaccardJoin, count_links: bool, scratch: str) -
     postings = sets.selectExpr("doc_id", "weight", "explode(slice(shared, 1, n_prefix)) AS shingle")
     firsts = postings.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.expr("count(*) n"))
     postings = corpus.store(lookup(postings, firsts.where("n > 1"), "shingle", "inner"), scratch)
-    # Sets with a frequent prefix shingle mostly agree on this group, so groups have few neighbours.
-    groups = postings.groupBy("doc_id", "weight").agg(
-        F.expr("struct(false AS connected, min(first) AS id) AS group")
-    )
-    tiled, most_tiles = _tiled(groups, join, scratch)
+    tiled, most_tiles = _tiled(_groups(postings), join, scratch)
     if count_links or most_tiles <= 1:
         return _compare(sets, _all_meetings(tiled, postings, scratch), join)
     stars = corpus.store(_compare(sets, _star_meetings(tiled), join), scratch)
@@ -130,6 +126,18 @@ def _link(sets: DataFrame, join: JaccardJoin, count_links: bool, scratch: str) -
     return stars.union(_compare(sets, _all_meetings(tiled, postings, scratch), join))
 
 
+def _groups(postings: DataFrame) -> DataFrame:
+    """Each set's ``group``: the least id within two steps over shared prefix shingles.
+
+    Sets around a frequent shingle nearly all agree on it, so a large group has few neighbours to
+    which its tiles must be sent.
+    """
+    near = postings.groupBy("doc_id").agg(F.min("first").alias("near"))
+    far = postings.join(near, "doc_id").groupBy("shingle").agg(F.min("near").alias("far"))
+    group = F.expr("struct(false AS connected, min(far) AS id) AS group")
+    return lookup(postings, far, "shingle").groupBy("doc_id", "weight").agg(group)
+
+
 def _tiled(groups: DataFrame, join: JaccardJoin, scratch: str) -> tuple[DataFrame, int]:
     """Each set with its ``tile`` of its group's ``n_tiles``, and the most tiles of any group."""
     sizes = groups.groupBy("group").agg(F.expr(f"ceil(sum(weight) / {join.tile_shingles}) n_tiles"))
