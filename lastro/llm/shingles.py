@@ -17,7 +17,6 @@ from lastro.llm import corpus, ragged, words
 MAX_BUSY_SHINGLES = 500_000
 
 _POSTINGS_PER_BUCKET = 1_000_000
-_MIN_BUCKETS = 64
 # A shingle is sighted as busy where this many documents of one slice have it.
 _MIN_SIGHTINGS = 4
 # Busy shingles rank after all that were counted.
@@ -77,10 +76,10 @@ def shared_shingles(texts: DataFrame, width: int, busy: np.ndarray, n_postings:
 
     They come in one global order, by the number of documents that have them, with the ``busy`` ones
     last. To be counted, the ``n_postings`` pairs of shingle and document travel in packed runs to
-    buckets of a fixed size.
+    buckets of a bounded size, one for each task.
     """
     n_tasks = runtime.parallelism(texts.sparkSession)
-    n_buckets = max(_MIN_BUCKETS, n_tasks, math.ceil(n_postings / _POSTINGS_PER_BUCKET))
+    n_buckets = max(n_tasks, math.ceil(n_postings / _POSTINGS_PER_BUCKET))
     busy_ranks = pd.Index(busy)
 
     def deal(batch: pa.RecordBatch) -> list:
@@ -104,7 +103,7 @@ def shared_shingles(texts: DataFrame, width: int, busy: np.ndarray, n_postings:
 
     return (
         corpus.map_texts(texts, deal, "bucket int, shingles binary, ids binary", 2 << 20)
-        .repartitionById(n_tasks, "bucket")
+        .repartitionById(n_buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(count, "doc_id long, rank long, shingle long")
         .groupBy("doc_id")
