@@ -33,7 +33,7 @@ def duplicate_groups(documents: DataFrame, prefix_length: int = 64) -> DataFrame
             F.xxhash64(F.substring("text", 1, prefix_length)).alias("prefix"),
         )
     )
-    same_length = _not_alone(outlines, ["length"])
+    same_length = corpus.store(_not_alone(outlines, ["length"]))
     same_prefix = _not_alone(same_length, ["length", "prefix"])
     hashed = corpus.store(
         corpus.only(texts, same_prefix).select(
