@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from lastro.llm import corpus, crf, line_features, ragged
 from lastro.llm.crf import ChainModel
 
+# For training, a longer document is several parts. The sample takes all first parts first, so one
+# huge document cannot fill it.
+_LINES_PER_PART = 500
+
 
 def fit(
     documents: DataFrame,
@@ -33,10 +37,11 @@ def fit(
     sample = corpus.labelled_sample(documents, labels, max_examples)
     schema = "draw long, line long, label int, features binary"
     lines = corpus.map_texts(sample.withColumn("draw", F.xxhash64("text")), lines_of, schema)
-    drawn = lines.orderBy("draw", "line").limit(max_lines).toArrow()
+    lines = lines.selectExpr("*", f"line DIV {_LINES_PER_PART} AS part")
+    drawn = lines.orderBy("part", "draw", "line").limit(max_lines).toArrow()
     features, _ = ragged.from_bytes(drawn["features"], np.float32)
-    _, firsts = np.unique(drawn["draw"].to_numpy(), return_index=True)
-    bounds = np.append(np.delete(firsts, np.s_[2::3]), len(drawn))
+    _, firsts = np.unique(np.add(drawn["draw"], drawn["part"]), return_index=True)
+    bounds = np.append(np.delete(np.sort(firsts), np.s_[2::3]), len(drawn))
     features = features.reshape(-1, line_features.N_FEATURES).astype(np.float64)
     return crf.fit(features, drawn["label"].to_numpy(), bounds, ridge)
 
