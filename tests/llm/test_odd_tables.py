@@ -5,6 +5,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -22,7 +23,7 @@ from lastro.llm import (
     toxicity,
 )
 from lastro.llm.queries import TOKENIZER
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, frame, labels_frame, prose
 
 LONG_TEXT = prose(random.Random(0), 200_000)
@@ -138,3 +139,16 @@ def test_rows_that_share_an_id_are_the_one_whose_text_sorts_last(tables):
 def test_texts_without_words_have_no_quality(results):
     scored = results["quality", "odd"].result()
     assert [row.score for row in scored if row.doc_id in (0, 1, 2)] == [0] * 3
+
+
+@pytest.mark.parametrize("name", ["sharding", "substrings", "language model"])
+def test_tasks_that_fail_midway_and_run_again_change_no_result(spark, chance, name):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost, as the test pretends")
+
+    operator = (PER_ROW | PER_ID)[name]
+    documents = frame(spark, enumerate([prose(chance, 80) for _ in range(30)] * 2))
+    retried = operator(documents.mapInArrow(failing_once, documents.schema))
+    assert_same_rows(rows_of(retried), rows_of(operator(documents)))
