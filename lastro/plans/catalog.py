@@ -1,9 +1,11 @@
 """Catalog tables, through which SQL users read the silver and gold layers.
 
-No statement leaves a partition missing or doubled, so a job may stop after any of them.
+No statement leaves a partition missing or doubled, so a job may stop after any of them. The one
+exception is the rare moment in which a master table gets more buckets.
 """
 
-from collections.abc import Iterable, Mapping
+import zlib
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -107,7 +109,7 @@ def _publish(
         for folder in stored.folders:
             sql(f"ALTER TABLE {table} SET LOCATION {_text(stored.path(folder))}")
         return
-    shown = stored.at(_shown_version(lake, name))
+    shown = _shown(lake, name, stored)
     if shown.version == stored.version:
         return
     registered = _partitions(lake, table)
@@ -118,7 +120,7 @@ def _publish(
             location = _text(stored.path(wanted[part]))
             sql(f"ALTER TABLE {table} PARTITION ({_values(part, ', ')}) SET LOCATION {location}")
     _drop(lake, table, registered - wanted.keys())
-    sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_SHOWN}' = '{stored.version}')")
+    sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_SHOWN}' = '{_label(stored)}')")
 
 
 def _publish_at_once(
@@ -139,11 +141,11 @@ def _publish_at_once(
         is_hidden = " OR ".join(_values(folder, " AND ") for folder in hidden) or "false"
         lake.spark.sql(
             f"CREATE OR REPLACE VIEW {_qualified(lake, name)} COMMENT {_text(comment)}"
-            f" TBLPROPERTIES ('{_SHOWN}' = '{version.version}')"
+            f" TBLPROPERTIES ('{_SHOWN}' = '{_label(version)}')"
             f" AS SELECT {', '.join(columns)} FROM {table} WHERE NOT ({is_hidden})"
         )
 
-    shown = stored.at(_shown_version(lake, name))
+    shown = _shown(lake, name, stored)
     if shown.version and shown.version == stored.version and registered == wanted:
         return
     if registered - wanted:
@@ -153,11 +155,18 @@ def _publish_at_once(
     _drop(lake, table, registered - wanted)
 
 
-def _shown_version(lake: Lakehouse, name: str) -> int:
-    table = _qualified(lake, name)
-    if not lake.spark.catalog.tableExists(table):
-        return 0
-    return int(dict(lake.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_SHOWN, 0))
+def _label(stored: Table) -> str:
+    return f"{stored.version}-{zlib.crc32(' '.join(stored.folders).encode())}"
+
+
+def _shown(lake: Lakehouse, name: str, stored: Table) -> Table:
+    """The version that the catalog shows; version 0 if it shows none, or another lakehouse."""
+    table, properties = _qualified(lake, name), {}
+    if lake.spark.catalog.tableExists(table):
+        properties = dict(lake.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+    label = properties.get(_SHOWN, "0")
+    shown = stored.at(min(int(label.partition("-")[0]), stored.version))
+    return shown if _label(shown) == label else stored.at(0)
 
 
 def _partitions(lake: Lakehouse, table: str) -> set[str]:
