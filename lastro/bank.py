@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro import runtime
 from lastro.lakehouse import STORE, Lakehouse
-from lastro.layers import silver
+from lastro.layers import parties, silver
 from lastro.model import feeds, tables
 from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
+from lastro.operators.versions import first_values
 from lastro.sources import export, files, frames, landing
 
 
@@ -41,6 +42,10 @@ class Bank(ABC):
         """Every valid version of every key of a silver table."""
         return silver.versions(table, self.history(table))
 
+    def payments(self, *columns: str) -> DataFrame:
+        """A few columns of the transactions, under the names of :func:`parties.payments`."""
+        return parties.payments(self.transactions).select(*columns)
+
     @cached_property
     def customers(self) -> DataFrame:
         return self.silver(tables.CUSTOMERS)
@@ -106,6 +111,17 @@ class ExportedBank(Bank):
     def channel(self, feed: Feed) -> DataFrame:
         return silver.current_from_feed(self.history(tables.TRANSACTIONS), feed)
 
+    def payments(self, *columns: str) -> DataFrame:
+        table = tables.TRANSACTIONS
+
+        def versions(ids: DataFrame | None) -> DataFrame:
+            history = self.history(table)
+            if ids is not None:
+                history = {feed: silver.with_keys(rows, ids) for feed, rows in history.items()}
+            return parties.payments(silver.versions(table, history))
+
+        return first_values(versions, table.key, silver.ARRIVAL_ORDER, *columns)
+
 
 def open_bank(spark: SparkSession, data_dir: str) -> Bank:
     """The bank in a folder: a lakehouse if that has a landing or store folder, else an export."""

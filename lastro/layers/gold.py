@@ -23,6 +23,7 @@ FACT_INPUTS = (
     "status",
     "data_processamento",
 )
+SUMMARY_INPUTS = ("data", "canal", "status", "valor")
 
 
 def _decoded(code: str, names: Sequence[str]) -> Column:

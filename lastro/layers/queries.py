@@ -151,4 +151,4 @@ def facts_as_booked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and total the approved transactions of each day and channel."""
-    return gold.daily_summary(parties.payments(open_bank(spark, data_dir).transactions))
+    return gold.daily_summary(open_bank(spark, data_dir).payments(*gold.SUMMARY_INPUTS))

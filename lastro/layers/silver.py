@@ -85,6 +85,12 @@ def versions(table: SilverTable, history: Mapping[Feed, DataFrame]) -> DataFrame
     return conform(unite({feed: accepted(rows, feed) for feed, rows in history.items()}), table)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The bronze rows that have one of the keys."""
+    # Unnesting an array of one keeps the optimizer from validating all rows before the join.
+    return rows.join(keys, keys.columns, "left_semi").selectExpr("inline(array(struct(*)))")
+
+
 def survivors(table: SilverTable, all_versions: DataFrame) -> DataFrame:
     """Each key's first version if the table is insert-only, else its last."""
     keep = "first" if table.insert_only else "last"

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.bank import open_bank
-from lastro.layers import gold, parties
+from lastro.layers import gold
 from lastro.learning import categories, credit, declines, forecast, segments
 from lastro.timeline import FORECAST_ORIGIN, TRAINING_CUTOFF
 
@@ -41,5 +41,5 @@ def daily_volume_forecast(
     spark: SparkSession, data_dir: str, origin: date = FORECAST_ORIGIN
 ) -> DataFrame:
     """Forecast each channel's approvals for two weeks after ``origin``, beside the real ones."""
-    summary = gold.daily_summary(parties.payments(open_bank(spark, data_dir).transactions))
+    summary = gold.daily_summary(open_bank(spark, data_dir).payments(*gold.SUMMARY_INPUTS))
     return forecast.volume_forecast(summary, origin)

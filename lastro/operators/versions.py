@@ -1,9 +1,12 @@
 """Choosing among the versions of a key, and merging new versions into stored ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lastro import runtime
 
 
 def ranking(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
@@ -28,6 +31,29 @@ def one_row_per_key(
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
+def first_values(
+    versions: Callable[[DataFrame | None], DataFrame], key: str, order: Sequence[str], *wanted: str
+) -> DataFrame:
+    """The ``wanted`` values of each key's first row, without shuffling the other columns.
+
+    The first column of ``order`` nearly always decides. Only the keys on which it ties between
+    different values are ranked on whole rows. ``versions`` gives the rows of such keys, or all.
+    """
+    narrow = versions(None).select(key, order[0], F.struct(*wanted).alias("values"))
+    place = F.rank().over(Window.partitionBy(key).orderBy(order[0]))
+    earliest = narrow.withColumn("_place", place).where("_place = 1").groupBy(key)
+    agreed = earliest.agg(F.expr("if(min(values) = max(values), min(values), NULL) AS values"))
+    stored, (n_tied,) = runtime.materialize_and_measure(
+        agreed.selectExpr(f"if(values IS NULL, {key}, NULL) AS _tied", "values.*"),
+        F.count("_tied"),
+    )
+    decided = stored.where("_tied IS NULL").drop("_tied")
+    if not n_tied:
+        return decided
+    tied = runtime.materialize(stored.select(F.col("_tied").alias(key)).dropna())
+    return decided.union(one_row_per_key(versions(tied), [key], order, "first").select(*wanted))
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The stored table after ``incoming`` has replaced older rows and added new keys.
 

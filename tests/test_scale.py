@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lastro import registry
+from lastro.bank import ExportedBank
 from lastro.layers import silver
 from lastro.model import feeds, tables
 from lastro.operators import joins, pagerank
@@ -17,7 +18,7 @@ from lastro.plans import merge
 from lastro.runtime import prepare
 from lastro.sources import buckets, landing
 from tests.compare import Expected, rows_of
-from tests.records import bronze_frame, load, row
+from tests.records import bronze_frame, load, row, write_export
 
 N_ROWS = 600_000
 
@@ -101,6 +102,15 @@ def test_versions_of_a_key_are_thinned_before_the_shuffle(spark, plan_of):
     assert re.search(r"Exchange \(\d+\)\s+\+- WindowGroupLimit", plan)
 
 
+def test_narrow_derivation_breaks_ties_on_the_columns_that_it_leaves_out(spark, tmp_path):
+    feed = feeds.TRANSFERS
+    tied = [row(feed, descricao="a", valor=9.0), row(feed, descricao="b", valor=1.0)]
+    tied += [row(feed, file=f, id_transacao="x", valor=v) for f, v in (("a", 7.0), ("b", 2.0))]
+    repeated = [row(feed, id_transacao="y")] * 2
+    bank = ExportedBank(spark, write_export(tmp_path, {feed: tied + repeated}))
+    assert rows_of(bank.payments("valor")) == [(7,), (9,), (25,)]
+
+
 def test_frequent_value_is_found_among_more_values_than_a_sketch_holds(spark):
     items = skewed(spark).selectExpr("'all' AS source", "string(if(id % 100 = 1, 1, key)) AS item")
     found = rows_of(frequent_items(items, "source", "item", min_share=0.005, max_error=0.0005))
