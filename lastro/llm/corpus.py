@@ -22,6 +22,7 @@ from lastro import runtime
 MAX_BROADCAST_IDS = 2_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -126,22 +127,22 @@ def map_texts(
     """Turn slices of ``rows`` into the columns of ``schema``, where the rows lie.
 
     A slice holds whole rows with about ``slice_bytes`` of ``text``, so a task's memory follows its
-    longest document and not the size of its partition.
+    longest document and not the size of its partition. For the same reason a session that has not
+    chosen a size for its Arrow batches gets a small one.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, None) or "8m")
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // slice_bytes
-            cuts = np.flatnonzero(np.diff(filled, prepend=-1))
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
             for start, end in pairwise([*cuts, batch.num_rows]):
                 columns = compute(batch.slice(start, end - start))
                 yield pa.record_batch(list(columns), names=target.names).cast(target)
-
-    def run_and_tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from run(batches)
         # An idle worker would otherwise keep its peak memory while later stages fill the heap.
         pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
 
-    return rows.mapInArrow(run_and_tidy, schema)
+    return rows.mapInArrow(run, schema)

@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lastro.llm import ragged, words
@@ -13,13 +14,15 @@ from lastro.llm import ragged, words
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 512
+# An encoder stops remembering new words once it knows this many.
+_MAX_KNOWN_WORDS = 500_000
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A plain byte-level tokenizer never merges across the space after a word. For such a one, each
-    distinct word of a batch is encoded only once, which is several times faster.
+    A plain byte-level tokenizer never merges across the space after a word. For such a one, only
+    words that the encoder has not met before go to the tokenizer, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -32,6 +35,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's."""
@@ -43,10 +47,21 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = ragged.as_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_words(pieces.dictionary).take(pieces.indices)
+        encoded = self._look_up(pieces.dictionary).take(pieces.indices)
         ids, bounds = ragged.from_bytes(encoded, ID_TYPE)
         return ids, bounds[np.searchsorted(cuts, offsets)]
 
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        places = pc.index_in(distinct, self._known_words)
+        new_words = distinct.filter(places.is_null())
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        new_places = np.arange(len(self._known_ids), len(ids), dtype=np.int32)
+        if len(self._known_words) < _MAX_KNOWN_WORDS:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
     def _encode_words(self, distinct: pa.Array) -> pa.Array:
         """Encode many words in each call, and part their ids again by the bytes that they spell."""
         data, offsets = ragged.from_bytes(distinct)

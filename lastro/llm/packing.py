@@ -14,8 +14,8 @@ from lastro.llm import corpus, packing_plan, ragged
 from lastro.llm.encoding import Encoder
 from lastro.llm.packing_plan import Run
 
-# The more text is encoded together, the more of its words are repeats.
-_SLICE_BYTES = 10 << 20
+# Each slice is looked up among all known words, so slices should not be too small.
+_SLICE_BYTES = 4 << 20
 
 
 def public_tokenizer(name: str) -> Path:
