@@ -141,8 +141,8 @@ def map_texts(
             for start, end in pairwise([*cuts, batch.num_rows]):
                 columns = compute(batch.slice(start, end - start))
                 yield pa.record_batch(list(columns), names=target.names).cast(target)
-        # An idle worker would otherwise keep its peak memory while later stages fill the heap.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+            # The allocators would otherwise hold on to the worker's peak, also while it is idle.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)

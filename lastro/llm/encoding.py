@@ -15,7 +15,7 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 512
 # An encoder stops remembering new words once it knows this many.
-_MAX_KNOWN_WORDS = 500_000
+_MAX_KNOWN_WORDS = 200_000
 
 
 class Encoder:

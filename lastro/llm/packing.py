@@ -15,7 +15,7 @@ from lastro.llm.encoding import Encoder
 from lastro.llm.packing_plan import Run
 
 # Each slice is looked up among all known words, so slices should not be too small.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def public_tokenizer(name: str) -> Path:

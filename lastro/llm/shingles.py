@@ -16,7 +16,7 @@ from lastro.llm import corpus, ragged, words
 # buckets. Any other is counted in one bucket.
 MAX_BUSY_SHINGLES = 500_000
 
-_POSTINGS_PER_BUCKET = 1_000_000
+_POSTINGS_PER_BUCKET = 500_000
 # A shingle is sighted as busy where this many documents of one slice have it.
 _MIN_SIGHTINGS = 4
 # Busy shingles rank after all that were counted.

@@ -150,7 +150,7 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, max_terms: int
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     significance = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
     telling = (
-        corpus.map_texts(sample, count, "term long, toxic long, clean long", 2 << 20)
+        corpus.map_texts(sample, count, "term long, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(toxic * n_clean >= clean * n_toxic * _MIN_LIFT)
