@@ -1,6 +1,7 @@
 """What all operators do with a table of documents, which has an integer ``doc_id`` and a ``text``.
 
-A null text is an empty one. Operators read no other column, so further ones may have any name.
+A null text is an empty one, and bytes that are not UTF-8 count as U+FFFD. Operators read no other
+column, so further ones may have any name.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -31,8 +32,8 @@ def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFram
 
 
 def text() -> Column:
-    """A document's text, empty instead of null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """A document's text, empty instead of null and with any invalid bytes replaced."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def texts(documents: DataFrame, *further: Column) -> DataFrame:

@@ -33,7 +33,7 @@ ROWS = [
     *[(21, "one text"), (21, "under the same id"), (21, None)],
     *[(None, "no id"), (None, None)],
     *[(22, LONG_TEXT), (23, f"{LONG_TEXT} more"), (24, "9" * 100_000)],
-    *[(2**63 - 1, "greatest id"), (-(2**63), "least id")],
+    *[(25, "to be corrupted"), (2**63 - 1, "greatest id"), (-(2**63), "least id")],
 ]
 CLASHING = (
     "count key size shard slot part row score label length prefix digest rank group node root item "
@@ -82,7 +82,9 @@ def tables(spark, tmp_path_factory) -> dict:
     def stored(rows):
         folder = str(tmp_path_factory.mktemp("documents") / "table")
         extra = (F.expr(f"nullif({len(name) % 2}, 0)").alias(name) for name in CLASHING)
-        frame(spark, rows).select(*extra, "*").write.parquet(folder)
+        # One text is deliberately corrupted with made-up bytes.
+        text = F.expr("if(doc_id = 25, text || string(X'20FF20E280'), text)")
+        frame(spark, rows).withColumn("text", text).select(*extra, "*").write.parquet(folder)
         return spark.read.parquet(folder)
 
     return {"odd": stored(ROWS), "empty": stored([]), "no plan": frame(spark, [])}
