@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -26,17 +27,23 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         self._by_word = _keeps_words_apart(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
+        vocabulary = Tokenizer.from_str(definition).get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Built on first use, so an encoder travels to its tasks without it."""
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's."""
         if not self._by_word:

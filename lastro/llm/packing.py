@@ -1,7 +1,7 @@
 """Packing tokenized documents into few training sequences, cutting only those that cannot fit."""
 
 import os
-from functools import cached_property
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -43,10 +43,10 @@ def pack(
     """
     if min(capacity, n_groups) < 1:
         raise ValueError("capacity and n_groups must be positive")
-    cutter = _Cutter(Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id)
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = corpus.texts(corpus.identified(documents))
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    pieces = corpus.map_texts(texts, cutter.pieces, schema, _SLICE_BYTES)
+    pieces = corpus.map_texts(texts, partial(_cut, encoder, capacity, end_id), schema, _SLICE_BYTES)
     pieces = corpus.store(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
     histogram = dict(pieces.groupBy("length").count().collect())
@@ -80,25 +80,15 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-class _Cutter:
-    """Turns texts into pieces. It travels without its encoder, which each task builds once."""
-
-    def __init__(self, definition: str, capacity: int, end_id: int):
-        self.definition, self.capacity, self.end_id = definition, capacity, end_id
-
-    @cached_property
-    def encoder(self) -> Encoder:
-        return Encoder(self.definition)
-
-    def pieces(self, batch: pa.RecordBatch) -> list:
-        ids, bounds = self.encoder.encode(batch["text"])
-        ids, n_ids = np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
-        n_pieces = -(-n_ids // self.capacity)
-        rows, numbers = ragged.owners(n_pieces), ragged.ranges(0, n_pieces)
-        ends = n_ids[rows] - (n_pieces[rows] - 1 - numbers) * self.capacity
-        lengths = np.minimum(ends, self.capacity)
-        packed = ragged.as_bytes(ids, ragged.bounds_of(lengths))
-        return [batch["doc_id"].take(rows), numbers, ends - lengths, lengths, packed]
+def _cut(encoder: Encoder, capacity: int, end_id: int, batch: pa.RecordBatch) -> list:
+    ids, bounds = encoder.encode(batch["text"])
+    ids, n_ids = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+    n_pieces = -(-n_ids // capacity)
+    rows, numbers = ragged.owners(n_pieces), ragged.ranges(0, n_pieces)
+    ends = n_ids[rows] - (n_pieces[rows] - 1 - numbers) * capacity
+    lengths = np.minimum(ends, capacity)
+    packed = ragged.as_bytes(ids, ragged.bounds_of(lengths))
+    return [batch["doc_id"].take(rows), numbers, ends - lengths, lengths, packed]
 
 
 def _ranked_by_length(pieces: DataFrame) -> DataFrame:
