@@ -17,6 +17,8 @@ from lastro.llm import corpus, ragged, words
 MAX_BUSY_SHINGLES = 500_000
 
 _POSTINGS_PER_BUCKET = 500_000
+# A shuffle cannot have any number of partitions, so beyond this a task counts several buckets.
+_MAX_COUNTING_TASKS = 100_000
 # A shingle is sighted as busy where this many documents of one slice have it.
 _MIN_SIGHTINGS = 4
 # Busy shingles rank after all that were counted.
@@ -76,7 +78,7 @@ def shared_shingles(texts: DataFrame, width: int, busy: np.ndarray, n_postings:
 
     They come in one global order, by the number of documents that have them, with the ``busy`` ones
     last. To be counted, the ``n_postings`` pairs of shingle and document travel in packed runs to
-    buckets of a bounded size, one for each task.
+    buckets of a bounded size, of which a task holds one at a time.
     """
     n_tasks = runtime.parallelism(texts.sparkSession)
     n_buckets = max(n_tasks, math.ceil(n_postings / _POSTINGS_PER_BUCKET))
@@ -103,7 +105,7 @@ def shared_shingles(texts: DataFrame, width: int, busy: np.ndarray, n_postings:
 
     return (
         corpus.map_texts(texts, deal, "bucket int, shingles binary, ids binary", 2 << 20)
-        .repartitionById(n_buckets, "bucket")
+        .repartitionById(min(n_buckets, max(n_tasks, _MAX_COUNTING_TASKS)), "bucket")
         .groupBy("bucket")
         .applyInArrow(count, "doc_id long, rank long, shingle long")
         .groupBy("doc_id")
