@@ -4,6 +4,7 @@ import json
 import os
 from functools import cached_property
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,37 @@ _WORDS_PER_CALL = 512
 _MAX_KNOWN_WORDS = 200_000
 
 
+class _Glossary(NamedTuple):
+    """Words with their packed ``ids``, and the ``places`` of the words by ascending ``hashes``."""
+
+    spellings: pa.Array
+    ids: pa.Array
+    hashes: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def blank(cls) -> "_Glossary":
+        """It has only the empty word, under the greatest hash, so every search ends at a word."""
+        nothing = pa.array([b""], pa.large_binary())
+        return cls(nothing, nothing, np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32))
+
+    def find(self, spellings: pa.Array) -> np.ndarray:
+        """The place of each word, or -1. A hash only says which known word to compare it with."""
+        places = self.places[np.searchsorted(self.hashes, _hashes(spellings))]
+        return np.where(pc.equal(self.spellings.take(places), spellings), places, -1)
+
+    def adding(self, spellings: pa.Array, ids: pa.Array) -> "_Glossary":
+        hashes = _hashes(spellings)
+        order = np.argsort(hashes)
+        before = np.searchsorted(self.hashes, hashes[order])
+        return _Glossary(
+            pa.concat_arrays([self.spellings, spellings]),
+            pa.concat_arrays([self.ids, ids]),
+            np.insert(self.hashes, before, hashes[order]),
+            np.insert(self.places, before, len(self.places) + order),
+        )
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -32,7 +64,7 @@ class Encoder:
         vocabulary = Tokenizer.from_str(definition).get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._known = _Glossary.blank()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -60,14 +92,14 @@ class Encoder:
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         """The packed ids of each word."""
-        places = pc.index_in(distinct, self._known_words)
-        new_words = distinct.filter(places.is_null())
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
-        new_places = np.arange(len(self._known_ids), len(ids), dtype=np.int32)
-        if len(self._known_words) < _MAX_KNOWN_WORDS:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = ids
-        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+        places = self._known.find(distinct)
+        is_new = places < 0
+        new_words = distinct.filter(is_new)
+        known_ids, new_ids = self._known.ids.take(places[~is_new]), self._encode_words(new_words)
+        if len(self._known.places) < _MAX_KNOWN_WORDS:
+            self._known = self._known.adding(new_words, new_ids)
+        places[np.argsort(is_new, kind="stable")] = np.arange(len(places))
+        return pa.concat_arrays([known_ids, new_ids]).take(places)
 
     def _encode_words(self, distinct: pa.Array) -> pa.Array:
         """Encode many words in each call, and part their ids again by the bytes that they spell."""
@@ -85,6 +117,11 @@ class Encoder:
         return np.array(encoding.ids, ID_TYPE)
 
 
+def _hashes(spellings: pa.Array) -> np.ndarray:
+    data, offsets = ragged.from_bytes(spellings)
+    return words.hash_ranges(data, offsets[:-1], np.diff(offsets))
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (

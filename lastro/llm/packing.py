@@ -14,8 +14,8 @@ from lastro.llm import corpus, packing_plan, ragged
 from lastro.llm.encoding import Encoder
 from lastro.llm.packing_plan import Run
 
-# Each slice is looked up among all known words, so slices should not be too small.
-_SLICE_BYTES = 2 << 20
+# Encoding takes about twenty times a slice's bytes in memory.
+_SLICE_BYTES = 1 << 19
 
 
 def public_tokenizer(name: str) -> Path:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lastro.llm import packing, packing_plan
+from lastro.llm import encoding, packing, packing_plan
 from lastro.llm.encoding import Encoder
 from lastro.llm.queries import TOKENIZER
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose
@@ -30,6 +30,18 @@ def test_encoder_gives_the_tokenizers_own_ids(chance, name):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [one.ids for one in expected]
 
 
+def test_ids_stay_right_when_word_hashes_collide_and_the_memory_is_full(chance, monkeypatch):
+    hashes = encoding._hashes
+    monkeypatch.setattr(encoding, "_hashes", lambda spellings: hashes(spellings) % 64)
+    monkeypatch.setattr(encoding, "_MAX_KNOWN_WORDS", 300)
+    path = packing.public_tokenizer(TOKENIZER)
+    encoder, tokenizer = Encoder(path.read_text("utf-8")), Tokenizer.from_file(str(path))
+    texts = ["", *(prose(chance, 200) for _ in range(6))]
+    for text in texts * 2:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_hold_every_document_whole_and_without_gaps(spark, chance):
     path, capacity = packing.public_tokenizer(TOKENIZER), 128
     borderline = [" a" * n_ids for n_ids in (126, 127, 128, 255)]
