@@ -136,14 +136,15 @@ def map_texts(
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow's own allocator keeps freed pages, which numpy and the tokenizer cannot use then.
+        pa.set_memory_pool(pa.system_memory_pool())
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).to_numpy()
             cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
             for start, end in pairwise([*cuts, batch.num_rows]):
                 columns = compute(batch.slice(start, end - start))
                 yield pa.record_batch(list(columns), names=target.names).cast(target)
-            # The allocators would otherwise hold on to the worker's peak, also while it is idle.
-            pa.default_memory_pool().release_unused()
+            # The allocator would otherwise hold on to the worker's peak, also while it is idle.
             pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
