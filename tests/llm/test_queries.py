@@ -48,7 +48,7 @@ def test_secret_report_counts_and_digests_the_spans_of_the_rules(spark, tmp_path
     # The credentials are made up for the test.
     texts = {1: f'é token = "{"0a1b" * 6}" AKIA{"MADEUP00" * 2}', 2: None}
     frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
-    spans = "assign:11:35,hex:11:35,access:37:57"
+    spans = "assign:2:35,hex:11:35,access:37:57"
     assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [
         (1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
