@@ -250,10 +250,12 @@ def sink_date_partitioned(
     spark: SparkSession, data_dir: str, split: datetime = REPLAY_SPLIT
 ) -> DataFrame:
     """File transactions by date as Parquet and JSON, then rewrite the dates that get new rows."""
-    transactions = runtime.materialize(ExportedBank(spark, data_dir).transactions)
+    # Gathering the dates once saves each of the four writes its shuffle.
+    gathered = ExportedBank(spark, data_dir).transactions.hint("rebalance", "data_processamento")
+    transactions = runtime.materialize(gathered.sortWithinPartitions("data_processamento"))
     is_new = F.col("timestamp_ingestao") >= instant(split)
     touched = transactions.where(is_new).select("data_processamento").distinct()
-    restated = transactions.join(touched, "data_processamento", "left_semi")
+    restated = transactions.join(F.broadcast(touched), "data_processamento", "left_semi")
 
     def write_twice(file_format: str) -> DataFrame:
         folder = runtime.scratch_folder(spark, file_format)

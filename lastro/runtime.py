@@ -37,6 +37,10 @@ def prepare(spark: SparkSession) -> None:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Spark would list folders with up to 10,000 tasks, however few cores there are to run them.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_cores),
+        # Parquet swells over tenfold in a sort, so a task that reads Spark's 128 MB would spill.
+        "spark.sql.files.maxPartitionBytes": "16m",
+        # In proportion, so that a task still takes as many small files.
+        "spark.sql.files.openCostInBytes": "512k",
     }
     for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:

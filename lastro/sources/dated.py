@@ -1,4 +1,4 @@
-"""Plain ``date=YYYY-MM-DD`` folders of Parquet or JSON Lines, for readers outside the lakehouse."""
+"""Plain ``date=YYYY-MM-DD`` folders of Parquet or gzipped JSON Lines, for outside readers."""
 
 from collections.abc import Mapping
 
@@ -11,16 +11,21 @@ from lastro.sources import files, frames
 # JSON would otherwise cut times to milliseconds.
 FORMAT_OPTIONS = {
     "parquet": {"compression": "zstd"},
-    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "compression": "gzip"},
 }
 
 
 def write_by_date(rows: DataFrame, folder: str, date_column: str, file_format: str) -> None:
-    """Store ``rows`` by date, replacing the dates that occur in them and no other."""
+    """Store ``rows`` by date, replacing the dates that occur in them and no other.
+
+    Their dates are read first, and they are shuffled only if those are scattered over the tasks.
+    So materialize rows that are costly to compute.
+    """
+    rows = rows.withColumn("date", F.col(date_column))
+    if not frames.is_gathered(rows, "date"):
+        rows = rows.hint("rebalance", "date")
     (
-        rows.withColumn("date", F.col(date_column))
-        .hint("rebalance", "date")
-        .write.format(file_format)
+        rows.write.format(file_format)
         .options(partitionOverwriteMode="dynamic", **FORMAT_OPTIONS[file_format])
         .partitionBy("date")
         .mode("overwrite")

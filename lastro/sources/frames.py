@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BYTES_PER_TASK = 128 * 1024 * 1024
+# Beyond one file for each partition, a write may leave one more for every so many rows.
+ROWS_PER_EXTRA_FILE = 20_000
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -56,6 +58,17 @@ def packed(rows: DataFrame, n_bytes: int) -> DataFrame:
     return rows.coalesce(max(n_cores, math.ceil(n_bytes / BYTES_PER_TASK)))
 
 
+def is_gathered(rows: DataFrame, partition: str) -> bool:
+    """Whether the rows can be written by ``partition`` where they lie, without many small files.
+
+    This reads that column once more, so it is for rows that come from files without a shuffle.
+    """
+    pieces = rows.select(F.spark_partition_id().alias("_task"), partition)
+    sizes = pieces.groupBy("_task", partition).count()
+    allowed = F.count_distinct(partition) + F.sum("count") / ROWS_PER_EXTRA_FILE
+    return bool(sizes.select(F.count("*") <= allowed).first()[0])
+
+
 def for_each_row(rows: DataFrame, action: Callable[[dict], None]) -> None:
     """Run a file operation for each row on the executors. It must be safe to repeat."""
 
