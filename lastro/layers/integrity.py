@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lastro.model import star
 from lastro.model.star import GoldTable
+from lastro.operators.joins import broadcast_if_small
 from lastro.sources import frames
 
 # Columns that point at a dimension: the table they are in, the dimension, and the names of their
@@ -39,14 +40,20 @@ def findings(
 
     The ``earlier`` findings of other dates stay, but for orphans whose parent has arrived since.
     """
-    mentions = [_mentions(table, gold[table]) for table in {source for source, *_ in LINKS}]
+    parents = {
+        owner: broadcast_if_small(gold[owner].select(owner.key))
+        for owner in {owner for _, owner, *_ in LINKS}
+    }
+    orphans = [
+        _orphans(source, gold[source], parents[owner], *checks) for source, owner, *checks in LINKS
+    ]
     known = frames.stack(
         gold[owner].selectExpr(f"'{check}' AS check_name", f"string({owner.key}) AS value")
         for _, owner, _, check in LINKS
     )
-    orphans = frames.stack([*mentions, *earlier]).join(known, ["check_name", "value"], "left_anti")
+    kept = (found.join(known, ["check_name", "value"], "left_anti") for found in earlier)
     bad_keys = (_bad_keys(table, rows) for table, rows in gold.items())
-    return frames.stack([orphans, *bad_keys, _drift(gold[star.FACTS], transactions)])
+    return frames.stack([*orphans, *kept, *bad_keys, _drift(gold[star.FACTS], transactions)])
 
 
 def report(found: DataFrame) -> DataFrame:
@@ -79,17 +86,22 @@ def _bad_keys(table: GoldTable, rows: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(table: GoldTable, rows: DataFrame) -> DataFrame:
-    """Every link as a suspected orphan. A frequent value is reduced before it meets any join."""
-    pairs = [
-        f"if({owner.key} IS NULL, nullif('{null_check or ''}', ''), '{check}'), string({owner.key})"
-        for source, owner, null_check, check in LINKS
-        if source is table
-    ]
-    links = f"stack({len(pairs)}, {', '.join(pairs)}) AS (check_name, value)"
-    mentioned = rows.selectExpr(f"{table.partition_by or 'date(NULL)'} AS data", links)
-    counted = mentioned.groupBy("check_name", "data", "value").agg(F.count("*").alias("n"))
-    return counted.where("check_name IS NOT NULL")
+def _orphans(
+    table: GoldTable, rows: DataFrame, parents: DataFrame, null_check: str | None, check: str
+) -> DataFrame:
+    """The links that are null or not among the ``parents``. Only those are grouped and counted.
+
+    If the parents are too many to broadcast, adaptive execution splits a frequent value's rows.
+    """
+    (key,) = parents.columns
+    links = rows.selectExpr(f"{table.partition_by or 'date(NULL)'} AS _date", key)
+    counted = links.join(parents, key, "left_anti").groupBy("_date", key).count()
+    return counted.selectExpr(
+        f"if({key} IS NULL, nullif('{null_check or ''}', ''), '{check}') AS check_name",
+        "_date AS data",
+        f"string({key}) AS value",
+        "count AS n",
+    ).where("check_name IS NOT NULL")
 
 
 def _drift(facts: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ and lets reports aggregate by instrument before that join.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro import runtime
 from lastro.functions.draws import DEFAULT_SEED, Draws
 from lastro.model.labels import CARD_CHANNEL, PIX_CHANNEL, RANDOM_KEY
-from lastro.operators.joins import enrich, lookup
+from lastro.operators.joins import enrich, is_small, lookup
 
 INSTRUMENT = ("canal", "instrument")
 
@@ -49,11 +50,24 @@ def instruments(cards: DataFrame, accounts: DataFrame, *details: str) -> DataFra
     return own.unionByName(lookup(card_links, held, "id_conta"))
 
 
+def holder_links(cards: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each card's account, and each account's owner."""
+    return cards.select("id_cartao", "id_conta"), accounts.select("id_conta", "id_cliente")
+
+
 def with_holder(
     paid: DataFrame, cards: DataFrame, accounts: DataFrame, within: str | None = None
 ) -> DataFrame:
-    """Add the ``id_conta`` and ``id_cliente`` behind each payment's instrument, null if unknown."""
-    holders = instruments(cards, accounts).drop("account_known")
+    """Add the ``id_conta`` and ``id_cliente`` behind each payment's instrument, null if unknown.
+
+    Payments stay where they are while both :func:`holder_links` can be broadcast. Beyond that they
+    meet the wider table of all instruments, which takes one shuffle instead of two.
+    """
+    links, owners = (runtime.materialize(ids, within) for ids in holder_links(cards, accounts))
+    if is_small(links) and is_small(owners):
+        named = _with_named_account(paid.join(F.broadcast(links), "id_cartao", "left"))
+        return named.join(F.broadcast(owners), "id_conta", "left")
+    holders = instruments(links, owners).drop("account_known")
     return _with_named_account(enrich(paid, holders, INSTRUMENT, "id_transacao", within=within))
 
 

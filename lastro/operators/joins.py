@@ -44,9 +44,7 @@ def enrich(
     store the table ``within``.
     """
     keys = _listed(on)
-    sizes = (f"8L + coalesce(octet_length(string(`{name}`)), 0)" for name in table.columns)
-    total_size = F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
-    table, (n_bytes,) = runtime.materialize_and_measure(table, total_size, within=within)
+    table, (n_bytes,) = runtime.materialize_and_measure(table, _total_size(table), within=within)
     if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, how)
 
@@ -55,6 +53,19 @@ def enrich(
     return salted(rows, keys, busy, row_id).join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table, which is read to measure it, may be broadcast."""
+    return table.select(_total_size(table)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked so that a join leaves the other side in place if it :func:`is_small`.
+
+    Adaptive execution would find that out only after it has shuffled the other side too.
+    """
+    return F.broadcast(table) if is_small(table) else table
+
+
 def salted(rows: DataFrame, keys: Sequence[str], busy: DataFrame, row_id: str) -> DataFrame:
     """Add a ``SALT`` that deals out the rows of the :func:`busy_keys`, and is 0 for all others."""
     salt = F.pmod(F.xxhash64(row_id), _n_salts(rows))
@@ -120,6 +131,11 @@ def with_scalars(rows: DataFrame, single_row: DataFrame) -> DataFrame:
     return rows.withColumn("_scalars", packed).selectExpr("*", "_scalars.*").drop("_scalars")
 
 
+def _total_size(table: DataFrame) -> Column:
+    sizes = (f"8L + coalesce(octet_length(string(`{name}`)), 0)" for name in table.columns)
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+
+
 def _n_shares(rows: DataFrame) -> int:
     return 4 * runtime.parallelism(rows.sparkSession)
 

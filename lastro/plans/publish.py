@@ -12,14 +12,15 @@ from lastro import runtime
 from lastro.functions import money
 from lastro.lakehouse import Lakehouse
 from lastro.layers import gold, integrity
-from lastro.layers.parties import INSTRUMENT, instruments, payments
+from lastro.layers.parties import INSTRUMENT, holder_links, instruments, payments
 from lastro.model import star, tables
 from lastro.model.labels import PIX_CHANNEL
 from lastro.model.star import GoldTable
 from lastro.model.tables import SilverTable
+from lastro.operators import joins
 from lastro.plans import catalog
 from lastro.sources import mirror
-from lastro.sources.table import REVISED, Layout, Marks, Table, partition_of
+from lastro.sources.table import REVISED, Layout, Marks, Shuffle, Table, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,10 @@ class Holdings(NamedTuple):
             runtime.materialize(self.accounts.select("id_conta", "id_cliente")),
         )
 
+    def shuffle_of_facts(self) -> Shuffle:
+        """Facts can stay where their transactions lie only if these are broadcast to them."""
+        return "if scattered" if all(map(joins.is_small, holder_links(*self))) else "always"
+
 
 def refresh_gold(lake: Lakehouse, rebuild: bool = False, recheck: bool = False) -> None:
     """The whole gold step. Only outdated tables and fact dates are rewritten, unless ``rebuild``.
@@ -72,7 +77,8 @@ def refresh_gold(lake: Lakehouse, rebuild: bool = False, recheck: bool = False)
             return target.overwrite(dimensions[table], marks)
         if rebuild or not target.marks:
             with runtime.temporary_scratch(lake.spark) as steps:
-                return target.overwrite(gold.facts(transactions, *holdings, steps), marks)
+                facts = gold.facts(transactions, *holdings, steps)
+                return target.overwrite(facts, marks, holdings.shuffle_of_facts())
         added, before = _since(target, stored)
         return refresh_facts(target, transactions, added, before, holdings, marks)
 
@@ -161,7 +167,8 @@ def refresh_facts(
         if not dates:
             return facts.mark(marks or {})
         affected = transactions.where(F.col("data_processamento").isin(dates))
-        return facts.replace_partitions(dates, gold.facts(affected, *after, steps), marks)
+        restated = gold.facts(affected, *after, steps)
+        return facts.replace_partitions(dates, restated, marks, after.shuffle_of_facts())
 
 
 def _reassigned(before: Holdings, after: Holdings) -> DataFrame:

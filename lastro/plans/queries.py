@@ -3,6 +3,7 @@
 The export is never changed. To run the jobs on a lasting lakehouse, see ``python -m lastro``.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 from itertools import pairwise
@@ -329,7 +330,7 @@ def gold_open_publication(
     """Build, refresh and rebuild gold, and tell what a plain reader of its folders then finds."""
     lake, bank = Lakehouse.scratch(spark), ExportedBank(spark, data_dir)
     is_old = F.col("timestamp_ingestao") < instant(split)
-    reads = {table: [frames.empty(spark, table.columns)] for table in star.ALL}
+    reads = {table: [] for table in star.ALL}
 
     def merge_loads(loads: Column, table: SilverTable) -> None:
         merge.merge(lake.silver(table), table, bank.versions(table).where(loads))
@@ -347,26 +348,40 @@ def gold_open_publication(
             runtime.for_each(spark, partial(merge_loads, loads), tables.ALL)
         publish.refresh_gold(lake, rebuild=loads is None)
         runtime.together(spark, validate, *(partial(read, table) for table in star.ALL))
-    return frames.stack(
-        _compared(table, *pair).selectExpr(f"'{stage}' AS stage", f"'{table.name}' AS tabela", "*")
-        for table in star.ALL
-        for stage, pair in zip(stages, pairwise(reads[table]))
-    )
+    return frames.stack(_compared(table, dict(zip(stages, reads[table]))) for table in star.ALL)
 
 
-def _compared(table: GoldTable, before: DataFrame, now: DataFrame) -> DataFrame:
-    known = before.selectExpr("struct(*) AS row", "true AS known").distinct()
-    total = money.total("valor") if table is star.FACTS else F.lit(None).cast(money.TOTAL)
-    return (
-        now.selectExpr("*", "struct(*) AS row")
-        .join(known, "row", "left")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct(table.key).alias("n_keys"),
-            F.expr("count_if(known IS NULL) AS n_new"),
-            total.alias("valor_total"),
+def _compared(table: GoldTable, reads: Mapping[str, DataFrame]) -> DataFrame:
+    """Each stage's rows and keys, and the rows that the stage before lacked, in one shuffle."""
+    tagged = frames.stack(
+        rows.withColumn("_read", F.lit(number)) for number, rows in enumerate(reads.values())
+    )
+    copies = (F.expr(f"count_if(_read = {n}) AS in_{stage}") for n, stage in enumerate(reads))
+    per_row = tagged.repartition(table.key).groupBy(*table.columns).agg(*copies)
+    per_key, lines = [], []
+    for before, stage in pairwise([None, *reads]):
+        n_rows = F.col(f"in_{stage}")
+        n_new = F.when(F.col(f"in_{before}") == 0, n_rows) if before else n_rows
+        per_key += [F.sum(n_rows).alias(f"rows_{stage}"), F.sum(n_new).alias(f"new_{stage}")]
+        total = F.lit(None).cast(money.TOTAL)
+        if table is star.FACTS:
+            total = reads[stage].select(money.total("valor")).scalar()
+        lines.append(
+            F.struct(
+                F.lit(stage).alias("stage"),
+                F.lit(table.name).alias("tabela"),
+                F.zeroifnull(f"rows_{stage}").alias("n_rows"),
+                F.col(f"keys_{stage}").alias("n_keys"),
+                F.zeroifnull(f"new_{stage}").alias("n_new"),
+                total.alias("valor_total"),
+            )
         )
+    keyed = per_row.groupBy(table.key).agg(*per_key)
+    totals = keyed.selectExpr(
+        *(f"sum({name}) AS {name}" for name in keyed.columns[1:]),
+        *(f"count(if(rows_{stage} > 0, {table.key}, NULL)) AS keys_{stage}" for stage in reads),
     )
+    return totals.select(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def gold_incremental_refresh(

@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
-from typing import Any, Self
+from typing import Any, Literal, Self
 
 from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,8 @@ from lastro import runtime
 from lastro.sources import files, frames
 
 Marks = Mapping[str, Any]
+# When a write shuffles its rows by partition. "if scattered" looks first, see `frames.is_gathered`.
+Shuffle = Literal["always", "if scattered", "never"]
 
 WRITE_COLUMN = "write"
 # The mark of a table that otherwise only grows: the last version that changed or removed rows.
@@ -180,17 +182,23 @@ class Table:
             return self
         return self.attach(folders, {mark: folders})
 
-    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> Self:
+    def overwrite(
+        self, rows: DataFrame, marks: Marks | None = None, shuffle: Shuffle = "always"
+    ) -> Self:
         """Put ``rows``, which may be computed from this version, in place of all others."""
-        return self.commit(self.stage(rows), marks)
+        return self.commit(self.stage(rows, shuffle), marks)
 
     def replace_partitions(
-        self, values: Iterable[Any], rows: DataFrame, marks: Marks | None = None
+        self,
+        values: Iterable[Any],
+        rows: DataFrame,
+        marks: Marks | None = None,
+        shuffle: Shuffle = "always",
     ) -> Self:
         """Put ``rows`` in place of what :meth:`partitions` reads; the rest stays as it is."""
         replaced = set(self.folders_of(values))
         kept = [folder for folder in self.folders if folder not in replaced]
-        return self.commit([*kept, *self.stage(rows)], marks)
+        return self.commit([*kept, *self.stage(rows, shuffle)], marks)
 
     def mark(self, marks: Marks) -> Self:
         """Record progress without changing any row."""
@@ -200,7 +208,7 @@ class Table:
         """An unused folder name that tells the version it is meant for."""
         return files.unique_name(f"{WRITE_COLUMN}={self.version + 1}")
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame, shuffle: Shuffle = "always") -> list[str]:
         """Write ``rows`` for a later :meth:`commit` or :meth:`attach`, and return their folders."""
         name, layout = self.new_folder(), self.layout
         rows, partition = frames.typed(rows, layout.columns), layout.partition_by
@@ -208,8 +216,10 @@ class Table:
             rows.write.parquet(self.path(name), compression="zstd")
             return [name]
         rows = rows.withColumn(partition, F.expr(layout.partition_as or partition))
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", partition).sortWithinPartitions(partition, *layout.sort_by)
+        if shuffle == "always" or (shuffle != "never" and not frames.is_gathered(rows, partition)):
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", partition)
+        rows = rows.sortWithinPartitions(partition, *layout.sort_by)
         rows.write.parquet(self.path(name), partitionBy=partition, compression="zstd")
         written = files.subfolders(self.path(name))
         return [f"{name}/{leaf}" for leaf in written if leaf.startswith(f"{partition}=")]
