@@ -5,12 +5,14 @@ aspects. Each comparison gives a surprise in bits, and the surprises add up to t
 channel as a whole stands in for the history that a new payer does not have yet.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro import runtime
 from lastro.layers.parties import payments, with_holder
-from lastro.operators.joins import enrich, lookup
+from lastro.operators.joins import IS_BUSY, busy_keys, enrich, flag_busy, lookup
 
 HOURS_PER_PERIOD = 3
 # The aspects that take one of a number of values, and how each is read from a transaction.
@@ -28,6 +30,9 @@ MIN_VARIANCE = 0.01
 TAIL_DEGREES = 10
 _ROUNDING_NOISE = 1e-9
 
+# Gives each row some named aggregates over the rows that have the same keys.
+_WithTotals = Callable[[DataFrame, Sequence[str], Mapping[str, Column]], DataFrame]
+
 
 def describe(
     transactions: DataFrame, cards: DataFrame, accounts: DataFrame, customers: DataFrame
@@ -55,15 +60,17 @@ def describe(
 
 
 def scores(described: DataFrame) -> DataFrame:
-    """The surprise of each aspect, their sum as ``anomaly_score`` and the largest as ``reason``."""
+    """The surprise of each aspect, their sum as ``anomaly_score`` and the largest as ``reason``.
+
+    A payer's transactions are brought together once and compared in windows. Those of the busiest
+    payers stay spread out, and get the same figures from aggregates.
+    """
     described = runtime.materialize(described)
-    scored = _with_amount_surprise(described)
-    surprises = _habit_surprises(described)
-    for habit in HABITS:
-        of_habit = surprises.where(f"habit = '{habit}'").selectExpr(
-            "payer", f"value AS {habit}", f"surprise AS {habit}_score"
-        )
-        scored = enrich(scored, of_habit, ["payer", habit], "id_transacao", counted_in=described)
+    busy = runtime.materialize(busy_keys(described, ["payer"]))
+    rows = _with_priors(flag_busy(described, ["payer"], busy), described)
+    ordinary = _with_surprises(rows.where(~F.col(IS_BUSY)).repartition("payer"), _by_window)
+    busiest = _with_surprises(runtime.materialize(rows.where(IS_BUSY)), _by_join)
+    scored = ordinary.unionByName(busiest)
     parts = [f"{aspect}_score" for aspect in ASPECTS]
     ranked = ", ".join(f"struct({aspect}_score AS bits, '{aspect}' AS name)" for aspect in ASPECTS)
     return scored.fillna(0.0, parts).selectExpr(
@@ -78,52 +85,66 @@ def scores(described: DataFrame) -> DataFrame:
     )
 
 
-def _with_amount_surprise(described: DataFrame) -> DataFrame:
-    """Surprise under a Student's t fit to the payer's other amounts; 0 below their mean."""
-    own = described.groupBy("payer", "canal").agg(
-        F.expr("count(*) - 1 AS n_others"),
-        F.expr("sum(amount) AS total"),
-        F.expr("sum(amount * amount) AS squares"),
-    )
+def _by_window(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    alike = Window.partitionBy(*keys)
+    return rows.withColumns({name: total.over(alike) for name, total in totals.items()})
+
+
+def _by_join(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    table = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return enrich(rows, table, keys, "id_transacao")
+
+
+def _with_priors(rows: DataFrame, described: DataFrame) -> DataFrame:
+    """Add how the whole channel behaves: its amounts, and its share of each of the row's values."""
     channel = described.groupBy("canal").agg(
         F.expr(f"{PRIOR_WEIGHT} * avg(amount) AS prior_total"),
         F.expr(f"{PRIOR_WEIGHT} * avg(amount * amount) AS prior_squares"),
+        *(F.count(habit).alias(f"{habit}_channel") for habit in HABITS),
     )
-    weight = f"(n_others + {PRIOR_WEIGHT})"
+    rows = enrich(rows, channel, "canal", "id_transacao")
+    for habit in HABITS:
+        popularity = described.groupBy("canal", habit).agg(F.count("*").alias(f"{habit}_alike"))
+        rows = enrich(rows, popularity, ["canal", habit], "id_transacao", counted_in=described)
+    shares = (f"{habit}_alike / nullif({habit}_channel, 0) AS {habit}_share" for habit in HABITS)
+    return rows.selectExpr(*described.columns, IS_BUSY, "prior_total", "prior_squares", *shares)
+
+
+def _with_surprises(rows: DataFrame, with_totals: _WithTotals) -> DataFrame:
+    """Add each aspect's score. A habit's is the bits by which its value is rarer than usual.
+
+    Measuring from a payer's own mean keeps those who always pay someone new from standing out.
+    """
+    for habit in HABITS:
+        rows = with_totals(rows, ["payer", habit], {f"{habit}_same": F.count("*")})
+    own = {
+        "n_own": F.count("*"),
+        "total": F.sum("amount"),
+        "squares": F.sum(F.col("amount") * F.col("amount")),
+        **{f"{habit}_own": F.count(habit) for habit in HABITS},
+    }
+    rows = _with_amount_surprise(with_totals(rows, ["payer"], own))
+    for habit in HABITS:
+        seen = f"{habit}_same - 1 + {PRIOR_WEIGHT} * {habit}_share"
+        bits = f"-log2(({seen}) / ({habit}_own - 1 + {PRIOR_WEIGHT}))"
+        rows = rows.withColumn(f"{habit}_bits", F.expr(bits))
+    rows = with_totals(rows, ["payer"], {f"{name}_usual": F.avg(f"{name}_bits") for name in HABITS})
+    for habit in HABITS:
+        surprise = F.col(f"{habit}_bits") - F.col(f"{habit}_usual")
+        rows = rows.withColumn(f"{habit}_score", F.when(surprise > _ROUNDING_NOISE, surprise))
+    return rows
+
+
+def _with_amount_surprise(rows: DataFrame) -> DataFrame:
+    """Surprise under a Student's t fit to the payer's other amounts; 0 below their mean."""
+    weight = f"(n_own - 1 + {PRIOR_WEIGHT})"
     mean_square = f"(squares - amount * amount + prior_squares) / {weight}"
     excess = "pow(greatest(amount - mean, 0), 2) / variance"
     return (
-        enrich(described, lookup(own, channel, "canal").drop("canal"), "payer", "id_transacao")
-        .selectExpr("*", f"(total - amount + prior_total) / {weight} AS mean")
+        rows.selectExpr("*", f"(total - amount + prior_total) / {weight} AS mean")
         .selectExpr("*", f"greatest({mean_square} - mean * mean, {MIN_VARIANCE}) AS variance")
         .selectExpr(
-            *described.columns,
+            *rows.columns,
             f"{(TAIL_DEGREES + 1) / 2}D * log2(1 + {excess} / {TAIL_DEGREES}) AS amount_score",
         )
     )
-
-
-def _habit_surprises(described: DataFrame) -> DataFrame:
-    """The values of each payer and habit that are rarer than the payer's usual, and by what bits.
-
-    Measuring from a payer's own mean keeps those who always pay someone new from standing out.
-    """
-    counts = runtime.materialize(
-        described.unpivot(["payer", "canal"], list(HABITS), "habit", "value")
-        .where("value IS NOT NULL")
-        .groupBy("payer", "canal", "habit", "value")
-        .agg(F.count("*").alias("n"))
-    )
-
-    def total(name: str, keys: list[str]) -> DataFrame:
-        return counts.groupBy(keys).agg(F.sum("n").alias(name))
-
-    owner, channel = ["payer", "habit"], ["canal", "habit"]
-    popularity = lookup(total("n_value", ["value", *channel]), total("n_channel", channel), channel)
-    known = lookup(lookup(counts, popularity, ["value", *channel]), total("n_own", owner), owner)
-    chance = f"(n - 1 + {PRIOR_WEIGHT} * n_value / n_channel) / (n_own - 1 + {PRIOR_WEIGHT})"
-    rarities = runtime.materialize(known.selectExpr(*owner, "value", "n", f"-log2({chance}) bits"))
-    usual = rarities.groupBy(owner).agg(F.expr("sum(n * bits) / sum(n) AS usual_bits"))
-    compared = lookup(rarities, usual, owner).withColumn("surprise", F.expr("bits - usual_bits"))
-    unusual = compared.where(f"surprise > {_ROUNDING_NOISE}")
-    return runtime.materialize(unusual.select(*owner, "value", "surprise"))
