@@ -44,5 +44,5 @@ class Recorded:
         if partitions:
             marks = {**(marks or {}), self._mark: self._record.stage(entries)}
             rows = change(self.table.partitions(partitions))
-            self.table = self.table.replace_partitions(partitions, rows, marks)
+            self.table = self.table.replace_partitions(partitions, rows, marks, "if scattered")
             self._record = self._record.attach_named(self.table, self._mark)

@@ -16,6 +16,7 @@ from lastro.layers.bronze import LOADED_AT
 from lastro.model import feeds, tables
 from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
+from lastro.operators.joins import broadcast_if_small
 from lastro.plans import catalog, merge, publish
 from lastro.sources import frames
 from lastro.sources.table import REVISED, Layout, Table
@@ -88,7 +89,9 @@ def _fall_back(lake: Lakehouse, period: Period, table: SilverTable) -> None:
             feed: frames.stack([lake.bronze(feed).rows(), lake.released(feed).rows()])
             for feed in table.feeds
         }
-        rivals = silver.versions(table, remaining).join(void, key, "left_semi")
+        keys = broadcast_if_small(void.select(key))
+        theirs = {feed: silver.with_keys(rows, keys) for feed, rows in remaining.items()}
+        rivals = silver.versions(table, theirs)
         successors = runtime.materialize(silver.survivors(table, rivals), steps)
         marks = {REVISED: stored.version + 1}
         if table.insert_only:

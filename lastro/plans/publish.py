@@ -139,7 +139,7 @@ def _since(facts: Table, stored: Mapping[SilverTable, Table]) -> tuple[DataFrame
 
     source, mark = stored[tables.TRANSACTIONS], tables.TRANSACTIONS.name
     if facts.missed_revision(source, mark):
-        missed = source.changed_rows(source.at(facts.marks[mark]))
+        missed = source.changed_rows(source.at(facts.marks[mark]), gold.FACT_INPUTS)
     else:
         missed = source.scan(facts.unread(source, mark))
     if all(stored[t].version == facts.marks[t.name] for t in (tables.CARDS, tables.ACCOUNTS)):

@@ -124,10 +124,13 @@ class Table:
         """The partitions whose folders differ from those of another version."""
         return {partition_of(folder) for folder in set(self.folders) ^ set(other.folders)}
 
-    def changed_rows(self, other: "Table") -> DataFrame:
-        """The rows that only one of two versions has. Folders that they share are not read."""
-        own = self.scan(sorted(set(self.folders) - set(other.folders)))
-        theirs = self.scan(sorted(set(other.folders) - set(self.folders)))
+    def changed_rows(self, other: "Table", columns: Sequence[str] = ("*",)) -> DataFrame:
+        """The rows, in some ``columns``, that only one of two versions has.
+
+        Folders that they share are not read.
+        """
+        own = self.scan(sorted(set(self.folders) - set(other.folders))).select(*columns)
+        theirs = self.scan(sorted(set(other.folders) - set(self.folders))).select(*columns)
         balance = own.selectExpr("*", "1 AS _side").union(theirs.selectExpr("*", "-1"))
         differing = balance.groupBy(own.columns).agg(F.expr("sum(_side) AS _side"))
         return differing.where("_side <> 0").drop("_side")
