@@ -14,6 +14,7 @@ from lastro.corrections.revision import Recorded, partition
 from lastro.lakehouse import Lakehouse
 from lastro.model import feeds, star, tables
 from lastro.model.labels import ACCOUNT_CLOSED
+from lastro.operators.joins import broadcast_if_small
 from lastro.plans import catalog, ingest, publish
 from lastro.sources import frames
 from lastro.sources.table import Layout, Table
@@ -48,7 +49,8 @@ def erase(lake: Lakehouse, customers: DataFrame) -> None:
     """
     release.catch_up(lake)
     with runtime.temporary_scratch(lake.spark) as steps:
-        people, accounts = (runtime.materialize(ids, steps) for ids in _subjects(lake, customers))
+        subjects = (runtime.materialize(ids, steps) for ids in _subjects(lake, customers))
+        people, accounts = map(broadcast_if_small, subjects)
 
         def erase_in(place: _Place) -> None:
             _erase_in(lake, place, accounts if place.subject == _PAYEE else people, steps)
