@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -46,7 +47,8 @@ def replay_loads(
 
     def stage(feed: Feed) -> list[list[str]]:
         loads = [history[feed].where(during(LOADED_AT, *span)) for span in spans]
-        return runtime.for_each(lake.spark, lake.bronze(feed).stage, loads)
+        write = partial(lake.bronze(feed).stage, shuffle="if scattered")
+        return runtime.for_each(lake.spark, write, loads)
 
     for wave in zip(*runtime.for_each(lake.spark, stage, table.feeds)):
         for feed, folders in zip(table.feeds, wave):
