@@ -1,5 +1,6 @@
 """Choosing among the versions of a key, and merging new versions into stored ones."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import Literal
 
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 
 from lastro import runtime
 
+# The rows that one task of `first_rows_gathered` sorts, however many there are in all.
+MAX_ROWS_PER_TASK = 400_000
+# Keys with versions on several dates are broadcast as hashes, up to this many.
+MAX_WANDERING_KEYS = 2_000_000
+
 
 def ranking(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
     """The columns that rank a key's rows: those of ``order``, then all others in turn.
@@ -31,6 +37,53 @@ def one_row_per_key(
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
+def first_rows_gathered(
+    rows: DataFrame, key: str, order: Sequence[str], date: str, within: str | None = None
+) -> DataFrame:
+    """Each key's first row, laid out to be written by a non-null ``date``, in one wide shuffle.
+
+    A narrow pass, stored ``within`` a folder, counts each date's rows and finds the keys that have
+    several dates, whose versions then meet on that of the first. Tasks take equal runs of the
+    dates, and share a date by key. Where too many keys wander, or one would fill a task, versions
+    are chosen first and gathered in a second shuffle.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    spans = hashed.groupBy("_hash").agg(
+        F.coalesce(F.min_by(date, order[0]), F.min(date)).alias("_home"),
+        (F.min(date) < F.max(date)).alias("_wanders"),
+        F.count("*").alias("_n"),
+    )
+    # A tie may give a wandering key another home on a retry, so it is grouped by its hash alone.
+    grouped = spans.groupBy(
+        F.expr("if(_wanders, NULL, _home) AS _only"), F.expr("if(_wanders, _hash, NULL) AS _hash")
+    )
+    census, (n_rows, most_versions, n_wandering) = runtime.materialize_and_measure(
+        grouped.agg(*map(F.expr, ("min(_home) AS _home", "sum(_n) AS _n", "max(_n) AS _most"))),
+        F.sum("_n"),
+        F.max("_most"),
+        F.count("_hash"),
+        within=within,
+    )
+    if not n_rows or most_versions > MAX_ROWS_PER_TASK or n_wandering > MAX_WANDERING_KEYS:
+        return one_row_per_key(rows, [key], order, "first").hint("rebalance", date)
+
+    n_needed = math.ceil(n_rows / MAX_ROWS_PER_TASK)
+    n_tasks = max(runtime.tasks_for(rows.sparkSession, n_rows), n_needed)
+    sizes = census.groupBy("_home").agg(F.sum("_n").alias("_n"))
+    # This window has one row per date.
+    runs = sizes.selectExpr("*", "sum(_n) OVER (ORDER BY _home) - _n AS _start")
+    wandering = census.where("_hash IS NOT NULL").select("_hash", "_home")
+    task = f"int((_start + pmod(_hash, _n)) * {n_tasks} DIV {n_rows}) AS _task"
+    dealt = (
+        hashed.join(F.broadcast(wandering), "_hash", "left")
+        .withColumn("_home", F.coalesce("_home", date))
+        .join(F.broadcast(runs), "_home", "left")
+        .select(*rows.columns, F.expr(task))
+        .repartitionById(n_tasks, "_task")
+    )
+    return one_row_per_key(dealt, [key, "_task"], order, "first").drop("_task")
+
+
 def first_values(
     versions: Callable[[DataFrame | None], DataFrame], key: str, order: Sequence[str], *wanted: str
 ) -> DataFrame:

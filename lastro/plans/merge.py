@@ -14,7 +14,7 @@ from lastro.layers import silver
 from lastro.model import feeds, tables
 from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
-from lastro.operators.versions import unseen, upsert
+from lastro.operators.versions import first_rows_gathered, unseen, upsert
 from lastro.plans import catalog, compaction
 from lastro.sources import buckets, frames
 from lastro.sources.table import Marks, Table
@@ -114,14 +114,17 @@ def with_strays(stored: Table, dates: Sequence[date]) -> Marks:
 
 def _insert(stored: Table, key: str, incoming: DataFrame, marks: Marks) -> Table:
     with runtime.temporary_scratch(stored.spark) as steps:
-        known, seen = stored.scan([]).select(key), Observation()
+        seen = Observation()
         if stored.folders:
             incoming, (id_days, n_rows) = runtime.materialize_and_measure(
                 incoming, F.collect_set(F.expr(_ID_DAY)), F.count("*"), within=steps
             )
             known = known_keys(stored, incoming.select(key), id_days, n_rows)
-        rows = unseen(known, incoming, key, silver.ARRIVAL_ORDER)
-        folders = stored.stage(rows.observe(seen, F.expr(f"{STRAYS} AS strays")))
+            rows, shuffle = unseen(known, incoming, key, silver.ARRIVAL_ORDER), "always"
+        else:
+            day, shuffle = stored.layout.partition_by, "never"
+            rows = first_rows_gathered(incoming, key, silver.ARRIVAL_ORDER, day, steps)
+        folders = stored.stage(rows.observe(seen, F.expr(f"{STRAYS} AS strays")), shuffle)
     strays = seen.get["strays"] if folders else []
     return stored.attach(folders, {**marks, **with_strays(stored, strays)})
 
