@@ -85,6 +85,16 @@ def versions(table: SilverTable, history: Mapping[Feed, DataFrame]) -> DataFrame
     return conform(unite({feed: accepted(rows, feed) for feed, rows in history.items()}), table)
 
 
+def outline(table: SilverTable, history: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The key, load time and date of a dated table's :func:`versions`, and of some invalid rows.
+
+    No other column is read or validated, so a merge can afford to plan with it.
+    """
+    rows = conform(unite(history), table).select(table.key, ARRIVAL_ORDER[0], table.partition_by)
+    keyless = table.columns[table.key].fault(table.key, "string")
+    return rows.where(f"NOT ({keyless}) AND {table.partition_by} IS NOT NULL")
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The bronze rows that have one of the keys."""
     # Unnesting an array of one keeps the optimizer from validating all rows before the join.

@@ -38,7 +38,12 @@ def one_row_per_key(
 
 
 def first_rows_gathered(
-    rows: DataFrame, key: str, order: Sequence[str], date: str, within: str | None = None
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    date: str,
+    within: str | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Each key's first row, laid out to be written by a non-null ``date``, in one wide shuffle.
 
@@ -46,9 +51,13 @@ def first_rows_gathered(
     several dates, whose versions then meet on that of the first. Tasks take equal runs of the
     dates, and share a date by key. Where too many keys wander, or one would fill a task, versions
     are chosen first and gathered in a second shuffle.
+
+    That pass can read a cheaper ``outline``: the key, date and first column of ``order`` of all
+    the rows, and maybe of others.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(key))
-    spans = hashed.groupBy("_hash").agg(
+    narrow = hashed if outline is None else outline.withColumn("_hash", F.xxhash64(key))
+    spans = narrow.groupBy("_hash").agg(
         F.coalesce(F.min_by(date, order[0]), F.min(date)).alias("_home"),
         (F.min(date) < F.max(date)).alias("_wanders"),
         F.count("*").alias("_n"),
@@ -119,6 +128,17 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[str
     return stored.join(touched, key, "left_anti").unionByName(winners)
 
 
-def unseen(stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The first version of each incoming key that is not stored yet."""
+def unseen(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    order: Sequence[str],
+    first_rows: Callable[[DataFrame, str, Sequence[str]], DataFrame] | None = None,
+) -> DataFrame:
+    """The first version of each incoming key that is not stored yet.
+
+    If ``first_rows`` chooses the versions it comes last, so that the rows stay as it lays them out.
+    """
+    if first_rows:
+        return first_rows(incoming.join(stored, key, "left_anti"), key, order)
     return one_row_per_key(incoming, [key], order, "first").join(stored, key, "left_anti")

@@ -1,7 +1,8 @@
 """Bronze to silver: quarantine what is invalid and merge the rest into the stored tables."""
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -14,7 +15,8 @@ from lastro.layers import silver
 from lastro.model import feeds, tables
 from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
-from lastro.operators.versions import first_rows_gathered, unseen, upsert
+from lastro.operators.joins import broadcast_if_small
+from lastro.operators.versions import MAX_ROWS_PER_TASK, first_rows_gathered, unseen, upsert
 from lastro.plans import catalog, compaction
 from lastro.sources import buckets, frames
 from lastro.sources.table import Marks, Table
@@ -32,8 +34,22 @@ STRAY_DATES = "stray_dates"
 # A well-formed transaction id starts with its channel's prefix and its day.
 _ID_STEM = r"regexp_extract(id_transacao, r'^\D{0,8}\d{0,8}', 0)"
 _ID_DIGITS = r"regexp_extract(id_transacao, r'^\D*([12]\d{7})', 1)"
-_ID_DAY = f"try_cast(regexp_replace({_ID_DIGITS}, '(....)(..)(..)', '$1-$2-$3') AS date)"
-STRAYS = f"collect_set(if({_ID_DAY} <=> data_processamento, NULL, data_processamento))"
+_PARSED_DAY = f"try_cast(regexp_replace({_ID_DIGITS}, '(....)(..)(..)', '$1-$2-$3') AS date)"
+# Most ids name their own row's date, and that can be seen without parsing them.
+_OWN_DIGITS = (
+    "string(year(data_processamento) * 10000"
+    " + month(data_processamento) * 100 + day(data_processamento))"
+)
+_NAMES_OWN_DAY = " OR ".join(
+    f"startswith(id_transacao, '{feed.id_prefix}' || {_OWN_DIGITS})"
+    for feed in tables.TRANSACTIONS.feeds
+)
+_ID_DAY = (
+    f"if(year(data_processamento) DIV 1000 IN (1, 2) AND ({_NAMES_OWN_DAY}),"
+    f" data_processamento, {_PARSED_DAY})"
+)
+_STRAY = f"if({_ID_DAY} <=> data_processamento, NULL, data_processamento)"
+STRAYS = f"collect_set({_STRAY})"
 
 
 def refresh_silver(lake: Lakehouse) -> bool:
@@ -75,7 +91,7 @@ def update_table(lake: Lakehouse, table: SilverTable) -> Table:
         return stored
     loads = {feed: source.scan(new[feed]) for feed, source in sources.items()}
     marks = {feed.name: source.version for feed, source in sources.items()}
-    return merge(stored, table, silver.versions(table, loads), marks)
+    return merge_loads(stored, table, loads, marks)
 
 
 def update_quarantine(lake: Lakehouse, feed: Feed) -> Table:
@@ -94,12 +110,27 @@ def quarantine(stored: Table, feed: Feed, rows: DataFrame, marks: Marks | None =
     return compaction.keep_compact(stored.append(refused, marks))
 
 
+def merge_loads(
+    stored: Table, table: SilverTable, loads: Mapping[Feed, DataFrame], marks: Marks | None = None
+) -> Table:
+    """Validate, type and :func:`merge` some bronze rows of each of a table's feeds."""
+    outline = silver.outline(table, loads) if table.insert_only else None
+    return merge(stored, table, silver.versions(table, loads), marks, outline)
+
+
 def merge(
-    stored: Table, table: SilverTable, incoming: DataFrame, marks: Marks | None = None
+    stored: Table,
+    table: SilverTable,
+    incoming: DataFrame,
+    marks: Marks | None = None,
+    outline: DataFrame | None = None,
 ) -> Table:
-    """Merge valid, typed versions into a silver table. Merging them again changes no row."""
+    """Merge valid, typed versions into a silver table. Merging them again changes no row.
+
+    An insert is planned on their :func:`silver.outline`, if that is at hand.
+    """
     if table.insert_only:
-        merged = compaction.keep_compact(_insert(stored, table.key, incoming, marks or {}))
+        merged = compaction.keep_compact(_insert(stored, table.key, incoming, outline, marks or {}))
     else:
         upserted = partial(upsert, key=table.key, order=silver.ARRIVAL_ORDER)
         merged = buckets.rewrite(stored, incoming, upserted, marks)
@@ -112,19 +143,28 @@ def with_strays(stored: Table, dates: Sequence[date]) -> Marks:
     return {STRAY_DATES: sorted({*stored.marks.get(STRAY_DATES, ()), *map(str, dates)})}
 
 
-def _insert(stored: Table, key: str, incoming: DataFrame, marks: Marks) -> Table:
+def _insert(
+    stored: Table, key: str, incoming: DataFrame, outline: DataFrame | None, marks: Marks
+) -> Table:
+    day, order, seen = stored.layout.partition_by, silver.ARRIVAL_ORDER, Observation()
     with runtime.temporary_scratch(stored.spark) as steps:
-        seen = Observation()
+        if outline is None:
+            outline = runtime.materialize(incoming.select(key, order[0], day), steps)
+        gathered = partial(first_rows_gathered, date=day, within=steps, outline=outline)
         if stored.folders:
-            incoming, (id_days, n_rows) = runtime.materialize_and_measure(
-                incoming, F.collect_set(F.expr(_ID_DAY)), F.count("*"), within=steps
-            )
-            known = known_keys(stored, incoming.select(key), id_days, n_rows)
-            rows, shuffle = unseen(known, incoming, key, silver.ARRIVAL_ORDER), "always"
+            per_day = dict(outline.groupBy(F.expr(_ID_DAY)).count().collect())
+            id_days, n_rows = list(filter(None, per_day)), sum(per_day.values())
+            known = known_keys(stored, outline.select(key), id_days, n_rows)
+            if n_rows <= MAX_BROADCAST_KEYS:
+                rows, shuffle = unseen(known, incoming, key, order), "always"
+            else:
+                resent = broadcast_if_small(runtime.materialize(known, steps))
+                rows, shuffle = unseen(resent, incoming, key, order, gathered), "never"
         else:
-            day, shuffle = stored.layout.partition_by, "never"
-            rows = first_rows_gathered(incoming, key, silver.ARRIVAL_ORDER, day, steps)
-        folders = stored.stage(rows.observe(seen, F.expr(f"{STRAYS} AS strays")), shuffle)
+            rows, shuffle = gathered(incoming, key, order), "never"
+        # Spark compiles a column of its own, but would interpret this inside the observation.
+        rows = rows.withColumn("_stray", F.expr(_STRAY))
+        folders = stored.stage(rows.observe(seen, F.collect_set("_stray").alias("strays")), shuffle)
     strays = seen.get["strays"] if folders else []
     return stored.attach(folders, {**marks, **with_strays(stored, strays)})
 
@@ -133,17 +173,19 @@ def known_keys(stored: Table, ids: DataFrame, id_days: Sequence[date], n_ids: in
     """The stored transaction ids that a batch's ``ids`` could repeat, without all of history.
 
     An id is stored on the day that it names or on one of the ``STRAY_DATES``, so no other date is
-    listed. Files are sorted by id, so one range for each prefix and day lets Parquet statistics
-    skip most of those too. A batch that is small enough to broadcast also sifts the rest where it
-    is read; a larger one meets it in the shuffle.
+    listed. A large batch meets those ids in a shuffle of ids alone. For a small one, files are
+    sorted by id, so one range for each prefix and day lets Parquet statistics skip most of them,
+    and its broadcast hashes sift the rest where it is read.
     """
     (key,) = ids.columns
     keys = stored.partitions([*id_days, *stored.marks.get(STRAY_DATES, ())]).select(key)
+    if n_ids > MAX_BROADCAST_KEYS:
+        n_tasks = max(runtime.tasks_for(stored.spark, n_ids), math.ceil(n_ids / MAX_ROWS_PER_TASK))
+        wanted = ids.repartition(n_tasks, key).hint("shuffle_hash")
+        return keys.repartition(n_tasks, key).join(wanted, key, "left_semi")
     ranges = ids.groupBy(F.expr(_ID_STEM)).agg(F.min(key), F.max(key)).take(MAX_ID_RANGES + 1)
     if len(ranges) <= MAX_ID_RANGES:
-        keys = keys.where(frames.any_of([F.col(key).between(low, high) for _, low, high in ranges]))
-    if n_ids > MAX_BROADCAST_KEYS:
-        return keys
+        keys = keys.where(frames.in_ranges(key, ((low, high) for _, low, high in ranges)))
     hashes = F.broadcast(ids.select(F.xxhash64(key).alias("hash")))
     return keys.join(hashes, F.xxhash64(key) == F.col("hash"), "left_semi")
 

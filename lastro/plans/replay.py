@@ -12,7 +12,6 @@ from lastro import runtime
 from lastro.bank import Bank, ExportedBank
 from lastro.functions.clock import during
 from lastro.lakehouse import Lakehouse
-from lastro.layers import silver
 from lastro.layers.bronze import LOADED_AT
 from lastro.model.feeds import Feed
 from lastro.model.tables import SilverTable
@@ -43,7 +42,7 @@ def merge_history(lake: Lakehouse, bank: Bank, table: SilverTable, *splits: date
     def merge_in_turn() -> None:
         for span in pairwise([None, *splits, None]):
             loads = {feed: rows.where(during(LOADED_AT, *span)) for feed, rows in history.items()}
-            merge.merge(lake.silver(table), table, silver.versions(table, loads))
+            merge.merge_loads(lake.silver(table), table, loads)
 
     def quarantine_once(feed: Feed) -> None:
         source = hashlib.sha256(repr(sorted(history[feed].inputFiles())).encode()).hexdigest()

@@ -36,12 +36,26 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def any_of(conditions: Sequence[Column]) -> Column:
-    """Whether any condition holds, as a balanced tree so that many do not exhaust the stack."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    middle = len(conditions) // 2
-    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+def in_ranges(column: str, ranges: Iterable[tuple[str, str]]) -> Column:
+    """Whether a text lies in any of some closed ranges, as a filter that Parquet can skip by.
+
+    The comparisons form a binary search, so a row meets only a few of them.
+    """
+    value, ordered = F.col(column), sorted(ranges)
+
+    def top(some: Sequence[tuple[str, str]]) -> str:
+        return max(high for _, high in some)
+
+    def outside_gaps(some: Sequence[tuple[str, str]]) -> Column:
+        if len(some) == 1:
+            return F.lit(True)
+        lower, upper = some[: len(some) // 2], some[len(some) // 2 :]
+        in_lower = (value <= top(lower)) & outside_gaps(lower)
+        return in_lower | ((value >= upper[0][0]) & outside_gaps(upper))
+
+    if not ordered:
+        return F.lit(False)
+    return value.between(ordered[0][0], top(ordered)) & outside_gaps(ordered)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
