@@ -3,6 +3,7 @@
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -169,16 +170,18 @@ def _insert(
     return stored.attach(folders, {**marks, **with_strays(stored, strays)})
 
 
-def known_keys(stored: Table, ids: DataFrame, id_days: Sequence[date], n_ids: int) -> DataFrame:
+def known_keys(
+    stored: Table, ids: DataFrame, id_days: Sequence[date], n_ids: int, *details: str
+) -> DataFrame:
     """The stored transaction ids that a batch's ``ids`` could repeat, without all of history.
 
     An id is stored on the day that it names or on one of the ``STRAY_DATES``, so no other date is
     listed. A large batch meets those ids in a shuffle of ids alone. For a small one, files are
     sorted by id, so one range for each prefix and day lets Parquet statistics skip most of them,
-    and its broadcast hashes sift the rest where it is read.
+    and its broadcast hashes sift the rest where it is read. The ids come with their ``details``.
     """
     (key,) = ids.columns
-    keys = stored.partitions([*id_days, *stored.marks.get(STRAY_DATES, ())]).select(key)
+    keys = stored.partitions([*id_days, *stored.marks.get(STRAY_DATES, ())]).select(key, *details)
     if n_ids > MAX_BROADCAST_KEYS:
         n_tasks = max(runtime.tasks_for(stored.spark, n_ids), math.ceil(n_ids / MAX_ROWS_PER_TASK))
         wanted = ids.repartition(n_tasks, key).hint("shuffle_hash")
@@ -222,12 +225,18 @@ def outcomes(lake: Lakehouse, table: SilverTable, before: Table) -> DataFrame:
     new = {feed: before.unread(source, feed.name) for feed, source in sources.items()}
     loads = {feed: source.scan(new[feed]) for feed, source in sources.items()}
     key = f"{table.key} AS record_id"
-    offered = silver.survivors(table, silver.versions(table, loads))
-    replaced = "false" if table.insert_only else "stored = offered"
+    versions = silver.versions(table, loads)
+    if table.insert_only:
+        firsts = silver.survivors(table, versions.select(table.key, *silver.ARRIVAL_ORDER))
+        offered = runtime.materialize(firsts.select(table.key))
+        (now, earlier), replaced = _rows_around(offered, after, before), "false"
+    else:
+        offered = silver.survivors(table, versions)
+        now, earlier, replaced = after.rows(), before.rows(), "stored = offered"
     return (
         offered.selectExpr(key, "struct(*) AS offered")
-        .join(after.rows().selectExpr(key, "struct(*) AS stored", "*"), "record_id")
-        .join(before.rows().selectExpr(key, "true AS existed"), "record_id", "left")
+        .join(now.selectExpr(key, "struct(*) AS stored", "*"), "record_id")
+        .join(earlier.selectExpr(key, "true AS existed"), "record_id", "left")
         .selectExpr(
             f"'{table.name}' AS tabela",
             "record_id",
@@ -236,3 +245,21 @@ def outcomes(lake: Lakehouse, table: SilverTable, before: Table) -> DataFrame:
             "timestamp_ingestao",
         )
     )
+
+
+def _rows_around(ids: DataFrame, after: Table, before: Table) -> tuple[DataFrame, DataFrame]:
+    """Of two versions of the transactions, parts that hold all their rows with one of the ``ids``.
+
+    An id is stored once, so only those missing from the new folders are sought in the shared ones.
+    """
+    (key,), details = ids.columns, ("status", "timestamp_ingestao")
+    shared = set(after.folders) & set(before.folders)
+    new, gone = (
+        version.scan(sorted(set(version.folders) - shared)).select(key, *details)
+        for version in (after, before)
+    )
+    missing = runtime.materialize(ids.join(new, key, "left_anti"))
+    id_days, n_ids = missing.selectExpr(f"collect_set({_PARSED_DAY})", "count(*)").first()
+    history = replace(after, folders=sorted(shared))
+    kept = runtime.materialize(known_keys(history, missing, id_days, n_ids, *details))
+    return new.union(kept), gone.union(kept)
