@@ -72,10 +72,12 @@ def damage(report: DataFrame) -> DataFrame:
 
 def _bad_keys(table: GoldTable, rows: DataFrame) -> DataFrame:
     date = table.partition_by or "date(NULL)"
-    date_of_nulls = F.expr(f"if({table.key} IS NULL, {date}, NULL)")
+    dated = rows.selectExpr(f"{table.key} AS key", f"{date} AS _date")
+    keys = dated.selectExpr("*", "if(key IS NULL, _date, NULL) AS date_of_nulls")
     return (
-        rows.groupBy(F.col(table.key).alias("key"), date_of_nulls)
-        .agg(F.count("*").alias("n"), F.expr(f"min({date}) AS first_date"))
+        frames.dealt(keys, "key", "date_of_nulls")
+        .groupBy("key", "date_of_nulls")
+        .agg(F.count("*").alias("n"), F.min("_date").alias("first_date"))
         .where("key IS NULL OR n > 1")
         .selectExpr(
             f"if(key IS NULL, 'null', 'duplicate') || '_key:{table.name}' AS check_name",

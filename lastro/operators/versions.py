@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro import runtime
+from lastro.sources import frames
 
 # The rows that one task of `first_rows_gathered` sorts, however many there are in all.
 MAX_ROWS_PER_TASK = 400_000
@@ -57,6 +58,7 @@ def first_rows_gathered(
     """
     hashed = rows.withColumn("_hash", F.xxhash64(key))
     narrow = hashed if outline is None else outline.withColumn("_hash", F.xxhash64(key))
+    narrow = frames.dealt(narrow.select("_hash", date, order[0]), "_hash")
     spans = narrow.groupBy("_hash").agg(
         F.coalesce(F.min_by(date, order[0]), F.min(date)).alias("_home"),
         (F.min(date) < F.max(date)).alias("_wanders"),

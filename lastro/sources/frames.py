@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 BYTES_PER_TASK = 128 * 1024 * 1024
 # Beyond one file for each partition, a write may leave one more for every so many rows.
 ROWS_PER_EXTRA_FILE = 20_000
+# The keys that one task groups after `dealt`, however many there are in all.
+MAX_KEYS_PER_TASK = 400_000
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -66,6 +68,20 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Narrow rows, which are read to count them, ready to be grouped by nearly unique ``keys``.
+
+    Spark sizes tasks by compressed bytes, and so would give one millions of keys to hold. Rows
+    that are few enough are left to it.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(rows.count() / MAX_KEYS_PER_TASK)
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_tasks <= min(n_partitions, spark.sparkContext.defaultParallelism):
+        return rows
+    return rows.repartition(n_tasks, *keys)
+
+
 def packed(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Read many small files of ``n_bytes`` in all with fewer tasks, but leave no core idle."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
