@@ -21,14 +21,32 @@ from lastro.streaming.views.base import View
 
 WAVES = 3
 
+Span = tuple[datetime | None, datetime | None]
 
-def _spans(rows: DataFrame, time: str, waves: int) -> list[tuple[datetime | None, datetime | None]]:
+
+def _spans(rows: DataFrame, time: str, waves: int) -> list[Span]:
     """Consecutive, equally long spans of a time column that together cover all rows."""
     first, last = rows.select(F.min(time), F.max(time)).first()
     cuts = [first + (last - first) * wave / waves for wave in range(1, waves)] if first else []
     return list(pairwise([None, *cuts, None]))
 
 
+def _split(rows: DataFrame, time: str, spans: Sequence[Span]) -> list[DataFrame]:
+    """The stored rows of each span, read from just the files that have any.
+
+    Spark does not skip Parquet data by a time without a zone, so each span would decode it all.
+    """
+    conditions = [during(time, *span) for span in spans]
+    if len(rows.inputFiles()) > 1:
+        name = F.col("_metadata.file_name")
+        per_file = rows.groupBy(name).agg(*map(F.bool_or, conditions)).collect()
+        conditions = [
+            name.isin([file[0] for file in per_file if file[position]]) & condition
+            for position, condition in enumerate(conditions, 1)
+        ]
+    return [rows.where(condition) for condition in conditions]
+
+
 def replay_files(
     lake: Lakehouse, file_rows: DataFrame, feeds: Sequence[Feed], waves: int = WAVES
 ) -> None:
@@ -46,7 +64,7 @@ def replay_loads(
     spans = _spans(frames.stack(history.values()), LOADED_AT, waves)
 
     def stage(feed: Feed) -> list[list[str]]:
-        loads = [history[feed].where(during(LOADED_AT, *span)) for span in spans]
+        loads = _split(history[feed], LOADED_AT, spans)
         write = partial(lake.bronze(feed).stage, shuffle="if scattered")
         return runtime.for_each(lake.spark, write, loads)
 
